@@ -1,0 +1,68 @@
+"""The most likely one-to-one matching of two kinds of events on a timeline.
+
+A group of up to ``block_size`` events is solved exactly in one piece. A larger one is cut into
+blocks of consecutive events that are each solved exactly; what they leave over, mostly at their
+seams, is pooled across the group and matched again. So no task holds more than a block, every event is
+considered however hot its group, and only such oversized groups can fall short of the best total.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from doortally.functions.numbers import quotient
+from doortally.models.kernels import best_matching
+from doortally.operators.ordered import in_even_sections, with_running
+from doortally.workspace import checkpoint
+
+BLOCK_SIZE = 1_000
+
+# From a block's first and second events to the matrix of log odds that two of them belong together.
+Evidence = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+
+
+def gender_sign(gender: str) -> Column:
+    """+1 for male, -1 for female and 0 for anything else, in the vocabulary of any feed."""
+    return F.when(F.col(gender).isin("male", "Man"), 1).when(F.col(gender).isin("female", "Woman"), -1).otherwise(0)
+
+
+def match_events(events: DataFrame, keys: Sequence[str], evidence: Evidence, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The pairs that maximise the summed ``log_odds`` per group, as the items ``first`` and ``second``.
+
+    ``events`` has the keys, ``is_first``, a text ``item`` that is unique on its side, the columns that
+    ``evidence`` reads, and ``position``: its time, shifted so that likely partners lie close together.
+    """
+    order = ["position", "is_first", "item"]
+    sections = in_even_sections(events, [*keys, *order])
+    ranked = with_running(sections, keys, F.col("section"), order, {"rank": F.lit(1)})
+    pairs = checkpoint(_solve(ranked.withColumn("block", quotient(F.col("rank"), block_size)), keys, evidence))
+
+    oversized = sections.groupBy(*keys).count().where(F.col("count") > block_size)
+    if oversized.isEmpty():
+        return pairs
+    paired = pairs.select(F.stack(F.lit(2), F.lit(True), "first", F.lit(False), "second").alias("is_first", "item"))
+    left_over = checkpoint(sections.join(oversized, list(keys), "left_semi").join(paired, paired.columns, "left_anti"))
+    blocks = left_over.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    dealt = left_over.join(blocks, list(keys)).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    return pairs.unionByName(checkpoint(_solve(dealt, keys, evidence)))
+
+
+def _solve(blocks: DataFrame, keys: Sequence[str], evidence: Evidence) -> DataFrame:
+    def solve_block(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["position", "item"])
+        first, second = block[block["is_first"]], block[~block["is_first"]]
+        log_odds = evidence(first, second) if len(first) and len(second) else np.zeros((0, 0))
+        rows, columns = best_matching(log_odds)
+        items = {"first": first["item"].to_numpy()[rows], "second": second["item"].to_numpy()[columns]}
+        return pd.DataFrame({**items, "log_odds": log_odds[rows, columns]})
+
+    return spread_groups(blocks, [*keys, "block"]).applyInPandas(solve_block, "first string, second string, log_odds double")
+
+
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows over all shuffle partitions. Spark would merge small ones, but here few bytes are much work."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).groupBy(*keys)
