@@ -1,5 +1,8 @@
 """Exact integer arithmetic, and numbers that arrive as text."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -12,6 +15,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """A constant array. Parsing one text is far quicker than ``lit``, which calls the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, without a detour through floating point."""
     return F.call_function("div", dividend, F.lit(divisor))

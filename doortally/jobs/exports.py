@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ
 from doortally.functions.labels import local_text
-from doortally.operators.crossings import count_steps, dedup_by_timestamp, split_crossings
-from doortally.operators.ordered import number_lines
-from doortally.operators.pairing import lifo_stays, pair_fifo
+from doortally.operators.crossings import dedup_by_timestamp, split_crossings
+from doortally.operators.numbering import number_lines
+from doortally.operators.pairing import lifo_stays, pair, pair_fifo
 from doortally.schemas import CAMERA, CAMERA_DDL
 from doortally.sources.csv_files import read_csv, write_csv
 from doortally.sources.feeds import Source
+from doortally.workspace import checkpoint
 
 _STAYS = "client_id bigint, gender string, activity_time_in string, activity_time_out string"
 _PAIRS = f"{CAMERA_DDL}, gender string, activity_date_in string, activity_date_out string"
@@ -21,10 +22,10 @@ def export_stays(source: Source, output: str, tz: str = DEFAULT_TZ) -> None:
 
     Genders are taken as written, so unknown ones pair among themselves. Open entries have no exit.
     """
-    crossings = split_crossings(dedup_by_timestamp(source.crossings(), ["client_id"]), tz)
+    needed = source.crossings().select("id", "client_id", "activity_date", "activity", "gender")
+    crossings = split_crossings(checkpoint(dedup_by_timestamp(needed, ["client_id"])), tz)
     # Inside a struct a null gender equals itself, and so forms a group like any other.
-    keys = ["client_id", "date", "who"]
-    stays = lifo_stays(count_steps(crossings.withColumn("who", F.struct("gender")), keys), keys)
+    stays = pair(crossings.withColumn("who", F.struct("gender")), ["client_id", "date", "who"], lifo_stays)
     times = [local_text(f"time_{end}", tz).alias(f"activity_time_{end}") for end in ("in", "out")]
     write_csv(stays.select("client_id", "who.gender", *times), f"{output}/stays")
 

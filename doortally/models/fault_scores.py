@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import DEFAULT_TZ, FIVE_MINUTES, local_date, micros_between
 from doortally.functions.nulls import all_present
 from doortally.functions.timetext import parse_instant
-from doortally.operators.ordered import number_rows
+from doortally.operators.numbering import number_rows
 from doortally.operators.sets import union_all
 from doortally.schemas import CAMERA, CAMERA_DAY, COUNTERS
 from doortally.workspace import checkpoint

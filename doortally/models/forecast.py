@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ
+from doortally.functions.numbers import array_literal
 from doortally.operators.crossings import hourly_entries
 from doortally.schemas import ZONE, ZONE_DDL
 from doortally.sources.store import Table
@@ -101,4 +102,4 @@ def _fleet_pattern(zones: DataFrame) -> tuple[Column, Column]:
 
     shares = [F.sum(F.col("by_hour")[hour]) / F.sum("entries") for hour in HOURS]
     pattern = zones.agg(F.array(*map(factor, WEEKDAYS)), F.array(*shares)).first()
-    return F.lit(pattern[0]).cast("array<double>"), F.lit(pattern[1]).cast("array<double>")
+    return array_literal(pattern[0], "double"), array_literal(pattern[1], "double")

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import DAY, DEFAULT_TZ, MINUTE, local_micros
 from doortally.functions.nulls import all_present
-from doortally.functions.numbers import quotient
+from doortally.functions.numbers import array_literal, quotient
 from doortally.models.kernels import gender_evidence, lognormal_log_density
 from doortally.models.matching import BLOCK_SIZE, gender_sign, match_events, spread_groups
 from doortally.operators.crossings import count_steps, split_crossings
-from doortally.operators.pairing import dwell_us
+from doortally.operators.pairing import both_sides, dwell_us
 from doortally.schemas import CAMERA, ZONE, ZONE_DAY, ZONE_DDL
 from doortally.workspace import checkpoint
 
@@ -99,8 +99,8 @@ def learn_stay_lengths(events: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float
         .agg(F.sum(F.col("score").cast("decimal(24,4)")).alias("score"))
         .groupBy(ZONE)
         .agg(
-            F.lit(MEDIANS.tolist())[best % len(MEDIANS)].alias("median_minutes"),
-            F.lit(SPREADS.tolist())[quotient(best, len(MEDIANS))].alias("spread"),
+            array_literal(MEDIANS, "double")[best % len(MEDIANS)].alias("median_minutes"),
+            array_literal(SPREADS, "double")[quotient(best, len(MEDIANS))].alias("spread"),
         )
     )
 
@@ -108,14 +108,10 @@ def learn_stay_lengths(events: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float
 def _as_stays(events: DataFrame, pairs: DataFrame) -> DataFrame:
     """Put each exit on the row of its entry."""
     exits = pairs.select(F.col("second").alias("id"), "first", "log_odds")
-    is_entry = F.col("is_entry")
-    sides = [
-        F.max(F.when(side, F.col(column))).alias(f"{name}_{suffix}")
-        for side, suffix in [(is_entry, "in"), (~is_entry, "out")]
-        for name, column in {"id": "id", "device": "device_id", "gender": "gender", "time": "time"}.items()
-    ]
+    sides = both_sides(["id", "device", "gender", "time"])
     return (
-        events.join(exits, "id", "left")
+        events.withColumnRenamed("device_id", "device")
+        .join(exits, "id", "left")
         .groupBy(*ZONE_DAY, F.coalesce("first", "id").alias("stay"))
         .agg(*sides, F.max("log_odds").alias("log_odds"), F.max("median_minutes").alias("median_minutes"))
         .drop("stay")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from doortally.functions.numbers import quotient
 from doortally.models.kernels import best_matching
-from doortally.operators.ordered import in_even_sections, with_running
-from doortally.workspace import checkpoint
+from doortally.operators.ordered import Groups, per_group
+from doortally.workspace import checkpoint, shuffle_partitions
 
 BLOCK_SIZE = 1_000
 
@@ -35,16 +35,17 @@ def match_events(events: DataFrame, keys: Sequence[str], evidence: Evidence, blo
     ``events`` has the keys, ``is_first``, a text ``item`` that is unique on its side, the columns that
     ``evidence`` reads, and ``position``: its time, shifted so that likely partners lie close together.
     """
-    order = ["position", "is_first", "item"]
-    sections = in_even_sections(events, [*keys, *order])
-    ranked = with_running(sections, keys, F.col("section"), order, {"rank": F.lit(1)})
-    pairs = checkpoint(_solve(ranked.withColumn("block", quotient(F.col("rank"), block_size)), keys, evidence))
 
-    oversized = sections.groupBy(*keys).count().where(F.col("count") > block_size)
+    def cut_into_blocks(rows: DataFrame, groups: Groups) -> DataFrame:
+        ranked = groups.timeline(rows, "position", "is_first", "item").sums_before(rank=F.lit(1)).rows
+        return ranked.select(*events.columns, quotient(F.col("rank"), block_size).alias("block"))
+
+    pairs = checkpoint(_solve(per_group(events, keys, cut_into_blocks), keys, evidence))
+    oversized = events.groupBy(*keys).count().where(F.col("count") > block_size)
     if oversized.isEmpty():
         return pairs
     paired = pairs.select(F.stack(F.lit(2), F.lit(True), "first", F.lit(False), "second").alias("is_first", "item"))
-    left_over = checkpoint(sections.join(oversized, list(keys), "left_semi").join(paired, paired.columns, "left_anti"))
+    left_over = checkpoint(events.join(oversized, list(keys), "left_semi").join(paired, paired.columns, "left_anti"))
     blocks = left_over.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     dealt = left_over.join(blocks, list(keys)).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
     return pairs.unionByName(checkpoint(_solve(dealt, keys, evidence)))
@@ -64,5 +65,4 @@ def _solve(blocks: DataFrame, keys: Sequence[str], evidence: Evidence) -> DataFr
 
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows over all shuffle partitions. Spark would merge small ones, but here few bytes are much work."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)

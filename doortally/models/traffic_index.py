@@ -4,13 +4,13 @@ A camera-day's visitors are modelled as the camera's level times the date's fact
 fitted in turn (iterative proportional fitting) on the camera-days that exist.
 """
 
-import json
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ
+from doortally.functions.numbers import array_literal
 from doortally.reports.traffic import camera_day_visitors
 from doortally.schemas import CAMERA
 from doortally.workspace import checkpoint
@@ -26,7 +26,7 @@ def like_for_like_index(line_counts: DataFrame, tz: str = DEFAULT_TZ, iterations
     dates = days.groupBy("date", "day").agg(F.count("*").alias("cameras"), F.sum("visitors").alias("visitors"))
     calendar = sorted(dates.select("day", "visitors").collect())
     visitors = [row.visitors for row in calendar]
-    slot = (F.array_position(_array([row.day for row in calendar], "int"), F.col("day")) - 1).cast("int")
+    slot = (F.array_position(array_literal([row.day for row in calendar], "int"), F.col("day")) - 1).cast("int")
     schedules = checkpoint(
         days.groupBy(CAMERA)
         .agg(F.sort_array(F.collect_list(slot)).alias("slots"), F.sum("visitors").alias("visitors"))
@@ -39,18 +39,13 @@ def like_for_like_index(line_counts: DataFrame, tz: str = DEFAULT_TZ, iterations
         factors = [total / level for total, level in zip(visitors, _levels_by_date(schedules, factors), strict=True)]
 
     mean = fmean(factors or [1.0])
-    index = _array([100 * factor / mean for factor in factors], "double")
+    index = array_literal([100 * factor / mean for factor in factors], "double")
     return dates.select("date", "cameras", "visitors", index[slot].alias("traffic_index"))
 
 
 def _levels_by_date(schedules: DataFrame, factors: list[float]) -> list[float]:
     """For each date, the summed levels of the cameras that reported on it."""
-    factor = _array(factors, "double")
+    factor = array_literal(factors, "double")
     level = F.col("visitors") / F.aggregate("slots", F.lit(0.0), lambda total, slot: total + factor[slot])
     by_date = schedules.withColumn("level", level).select(F.explode("slots").alias("slot"), "level")
     return [total for _, total in sorted(by_date.groupBy("slot").sum("level").collect())]
-
-
-def _array(values: list, element_type: str) -> Column:
-    """An array literal. Parsing one text is far quicker than making a call to the JVM per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

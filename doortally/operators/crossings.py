@@ -7,12 +7,12 @@ anything is sorted. Within a step the exits come first, so nobody leaves at the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DEFAULT_TZ, bucket_start, local_date, local_hour
+from doortally.functions.clock import DEFAULT_TZ, local_date, local_hour
 from doortally.functions.nulls import all_present
-from doortally.operators.ordered import earlier_rows
+from doortally.operators.ordered import Timeline
 from doortally.schemas import CAMERA, ZONE
 
 GENDERS = ["female", "male"]
@@ -36,14 +36,14 @@ def pairable(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def zone_crossings(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The entries and exits of known zones, of any gender or device, with redelivered rows kept once."""
+    """The entries and exits of known zones, of any gender or device. ``distinct()`` removes redelivered ones."""
     known = split_crossings(crossings.where(all_present(*ZONE)), tz)
-    return known.select("id", *ZONE, "date", "time", "is_entry").distinct()
+    return known.select("id", *ZONE, "date", "time", "is_entry")
 
 
 def hourly_entries(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """``entries`` per zone, local ``date`` and clock ``hour``. Hours without any give no row."""
-    entries = zone_crossings(crossings, tz).where("is_entry")
+    entries = zone_crossings(crossings, tz).where("is_entry").distinct()
     return entries.groupBy(*ZONE, "date", local_hour("time", tz).alias("hour")).agg(F.count("*").alias("entries"))
 
 
@@ -63,72 +63,27 @@ def count_steps(crossings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def ledger(
-    steps: DataFrame, keys: Sequence[str], section: Column | None = None, order: Sequence[str] = ("time",)
-) -> DataFrame:
+def ledger(steps: Timeline, look_ahead: bool = False) -> DataFrame:
     """Follow each group's steps in order, ignoring the exits that find nobody inside. Adds:
 
     ``entries_before``, ``matched_before``
         the entries of earlier steps, and their exits that found somebody
     ``matched``
         this step's exits that find somebody
-    ``matched_in_all``
-        the same over the whole group
-    ``lowest_ahead``
+    ``lowest_ahead`` (only with ``look_ahead``)
         the fewest people inside at any moment from this step's exits on
 
     This looks sequential but is not. Call the exits so far minus the earlier entries the *deficit*. An
     exit is ignored exactly when it takes the deficit to a new positive record, so the number ignored
-    so far is a running maximum. Sums and maxima can be found section by section (see
-    :mod:`doortally.operators.ordered`); by default a section is five minutes.
+    so far is a running maximum.
     """
-    cell = [*keys, "_section"]
-    entries, exits, deficit, zero = F.col("entries"), F.col("exits"), F.col("_deficit"), F.lit(0)
-
-    before, after = earlier_rows(cell, order), earlier_rows(cell, [F.desc(name) for name in order])
-    local = (
-        steps.withColumn("_section", bucket_start("time") if section is None else section)
-        .withColumns(
-            {
-                "_entries": F.coalesce(F.sum(entries).over(before), zero),
-                "_exits": F.coalesce(F.sum(exits).over(before), zero),
-            }
-        )
-        .withColumn("_deficit", F.col("_exits") + exits - F.col("_entries"))
-        .withColumns({"_record": F.max(deficit).over(before), "_record_ahead": F.max(deficit).over(after)})
-    )
-
-    before, after = earlier_rows(keys, ["_section"]), earlier_rows(keys, [F.desc("_section")])
-    whole = Window.partitionBy(*keys)
-    carried_deficit = F.col("_carried_exits") - F.col("_carried_entries")
-    section_record = carried_deficit + deficit
-    carry = (
-        local.groupBy(cell)
-        .agg(F.sum(entries).alias("entries"), F.sum(exits).alias("exits"), F.max(deficit).alias("_deficit"))
-        .withColumns(
-            {
-                "_carried_entries": F.coalesce(F.sum(entries).over(before), zero),
-                "_carried_exits": F.coalesce(F.sum(exits).over(before), zero),
-            }
-        )
-        .withColumns(
-            {
-                "_carried_record": F.max(section_record).over(before),
-                "_carried_record_ahead": F.max(section_record).over(after),
-                "matched_in_all": F.sum(exits).over(whole) - F.greatest(zero, F.max(section_record).over(whole)),
-            }
-        )
-        .drop("entries", "exits", "_deficit")
-    )
-
-    ignored_before = F.greatest(zero, "_carried_record", carried_deficit + F.col("_record"))
-    ignored_so_far = F.greatest(ignored_before, carried_deficit + deficit)
-    record_ahead = F.greatest("_carried_record_ahead", carried_deficit + F.greatest(deficit, "_record_ahead"))
-    return local.join(carry, cell).select(
-        *steps.columns,
-        (F.col("_carried_entries") + F.col("_entries")).alias("entries_before"),
-        (F.col("_carried_exits") + F.col("_exits") - ignored_before).alias("matched_before"),
-        (exits - (ignored_so_far - ignored_before)).alias("matched"),
-        "matched_in_all",
-        F.greatest(zero, ignored_so_far - record_ahead).alias("lowest_ahead"),
-    )
+    entries, exits, zero = F.col("entries"), F.col("exits"), F.lit(0)
+    deficit = F.col("exits_before") + exits - F.col("entries_before")
+    counted = steps.sums_before(entries_before=entries, exits_before=exits).maxima_before(record=deficit)
+
+    ignored_before, ignored_so_far = F.greatest(zero, "record"), F.greatest(zero, "record", deficit)
+    results = {"matched_before": F.col("exits_before") - ignored_before, "matched": exits - ignored_so_far + ignored_before}
+    if look_ahead:
+        counted = counted.backwards().maxima_before(record_ahead=deficit)
+        results["lowest_ahead"] = F.greatest(zero, ignored_so_far - F.greatest(deficit, "record_ahead"))
+    return counted.rows.withColumns(results)

@@ -6,10 +6,10 @@ Neither compares tracks two by two, so a crowd that appears all at once costs no
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import FIVE_MINUTES, SECOND, wall_time
+from doortally.functions.clock import SECOND, wall_time
 from doortally.functions.numbers import floor_to
 from doortally.operators.graph import connected_components, find_roots
-from doortally.operators.ordered import with_previous
+from doortally.operators.ordered import Groups, per_group
 from doortally.operators.tracks import track_spans
 from doortally.schemas import SESSION, TRACK
 from doortally.workspace import checkpoint
@@ -25,17 +25,19 @@ def stitch_tracks(frames: DataFrame, max_gap: int = 2 * SECOND) -> DataFrame:
     ``max_gap`` and with ties to the smaller number. Only mutual choices link. On the session's
     timeline of starts and ends, that is exactly an end directly followed by a start.
     """
-    spans = checkpoint(track_spans(frames))
-    marks = (
-        spans.select(*TRACK, F.posexplode(F.array("start", "end")).alias("is_end", "at"))
-        .groupBy(*SESSION, "at", F.col("is_end").cast("boolean").alias("is_end"))
-        .agg(F.min("object_id").alias("node"))
-    )
-    ending = F.when(F.col("is_end"), F.struct("at", "node"))
-    timeline = with_previous(marks, SESSION, floor_to(F.col("at"), FIVE_MINUTES), ["at", "is_end"], ended=ending)
-    links = timeline.where(~F.col("is_end") & (F.col("at") - F.col("ended.at") <= max_gap))
-    roots = find_roots(links.withColumn("parent", F.col("ended.node")), SESSION)
 
+    def links(tracks: DataFrame, sessions: Groups) -> DataFrame:
+        marks = (
+            tracks.select(*TRACK, F.posexplode(F.array("start", "end")).alias("is_end", "at"))
+            .groupBy(*SESSION, "at", F.col("is_end").cast("boolean").alias("is_end"))
+            .agg(F.min("object_id").alias("node"))
+        )
+        timeline = sessions.timeline(marks, "at", "is_end").previous(ended=F.when(F.col("is_end"), F.struct("at", "node")))
+        linked = timeline.rows.where(~F.col("is_end") & (F.col("at") - F.col("ended.at") <= max_gap))
+        return linked.select(*SESSION, "node", F.col("ended.node").alias("parent"))
+
+    spans = checkpoint(track_spans(frames))
+    roots = find_roots(per_group(spans, SESSION, links), SESSION)
     placed = spans.join(roots.withColumnRenamed("node", "object_id"), TRACK, "left").withColumns(
         {"chain_id": F.coalesce("root", "object_id"), "position": F.coalesce("depth", F.lit(0)) + 1}
     )

@@ -17,67 +17,62 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, HOUR, bucket_start, shifted
 from doortally.operators.crossings import count_steps, pairable
-from doortally.operators.ordered import with_running
+from doortally.operators.ordered import Groups, Timeline, per_group
 from doortally.operators.pairing import dwell_us, meet
 from doortally.schemas import ZONE
-from doortally.workspace import checkpoint
 
 QUEUE = [*ZONE, "gender"]
 
-_ORDER = ["time", "is_entry", "device_id", "entries"]
-
 
 def pair_zone_max_stay(crossings: DataFrame, tz: str = DEFAULT_TZ, max_stay: int = 2 * HOUR) -> DataFrame:
     """Each entry takes its zone's first unused exit that is later by at most ``max_stay`` microseconds."""
-    steps = count_steps(pairable(crossings, tz), [*QUEUE, "is_entry", "device_id"])
-    timeline = checkpoint(_count_timeline(steps, max_stay))
-    exits = checkpoint(_places_taken(timeline.where(~F.col("is_entry")), max_stay))
 
-    entries = timeline.withColumns({"after": F.col("arrived"), "size": F.col("entries")}).select(exits.columns)
-    numbered = with_running(exits, QUEUE, bucket_start("time"), ["time", "device_id"], {"pairs": F.col("size")})
-    numbered = numbered.withColumn("skipped", F.col("after") - F.col("pairs"))
-    ranges = entries.unionByName(numbered, allowMissingColumns=True).withColumnRenamed("device_id", "device")
+    def pair_queues(rows: DataFrame, groups: Groups) -> DataFrame:
+        steps = count_steps(rows, [*QUEUE, "is_entry", "device"])
+        ranges = _queue_places(_clamps(steps, groups, max_stay))
+        ranges = ranges.sums_before(pairs_before=F.when(~F.col("is_entry"), F.col("size"))).rows
+        return meet(ranges.withColumn("skipped", F.col("after") - F.col("pairs_before")), groups, ["time", "device", "skipped"])
 
-    pairs = meet(ranges, QUEUE, ["time", "device", "skipped"]).where(F.isnotnull("time_out"))
+    usable = pairable(crossings, tz).withColumnRenamed("device_id", "device")
+    pairs = per_group(usable, QUEUE, pair_queues).where(F.isnotnull("time_out"))
     pair_no = (F.col("place") - F.col("skipped_out")).alias("pair_no")
     return pairs.select(*QUEUE, pair_no, "device_in", "time_in", "device_out", "time_out", dwell_us())
 
 
-def _count_timeline(steps: DataFrame, max_stay: int) -> DataFrame:
-    """Add how many entries have ``arrived`` and ``timed_out``, and the ``exits_before``, to each step."""
-    is_deadline, entries = F.col("is_deadline"), F.col("entries")
-    roles = F.when(F.col("is_entry"), F.lit([False, True])).otherwise(F.lit([False]))
-    timeline = steps.withColumn("is_deadline", F.explode(roles)).withColumns(
-        {
-            "time": F.when(is_deadline, shifted("time", max_stay)).otherwise(F.col("time")),
-            "entries": F.when(is_deadline, 0).otherwise(entries),
-            "deadlines": F.when(is_deadline, entries).otherwise(0),
-        }
+def _clamps(steps: DataFrame, groups: Groups, max_stay: int) -> Timeline:
+    """The steps with their ``period`` and running counts, and the exits among them with ``low`` and ``high``."""
+    is_deadline, is_exit, entries = F.col("is_deadline"), ~F.col("is_entry"), F.col("entries")
+    roles = F.when(is_exit, F.lit([False])).otherwise(F.lit([False, True]))
+    with_deadlines = steps.withColumn("is_deadline", F.explode(roles)).withColumn(
+        "time", F.when(is_deadline, shifted("time", max_stay)).otherwise(F.col("time"))
     )
-    sums = {"arrived": entries, "timed_out": F.col("deadlines"), "exits_before": F.col("exits")}
-    return with_running(timeline, QUEUE, bucket_start("time"), _ORDER, sums).where(~is_deadline)
-
-
-def _places_taken(exits: DataFrame, max_stay: int) -> DataFrame:
-    """The places in the queue, ``after + 1 .. after + size``, whose entries each step of exits takes."""
-    exits_before, arrived = F.col("exits_before"), F.col("arrived")
-    clamps = exits.withColumns(
-        {
-            "period": bucket_start("time", max_stay),
-            "low": F.col("timed_out") - exits_before,
-            "high": arrived - exits_before - F.col("exits"),
-        }
+    counted = groups.timeline(with_deadlines, "time", "is_entry", "device", "is_deadline").sums_before(
+        arrived=F.when(~is_deadline, entries), timed_out=F.when(is_deadline, entries), exits_before=F.col("exits")
     )
-    period = [*QUEUE, "period"]
-    extremes = {"low_before": F.col("low"), "minus_high_before": -F.col("high")}
-    so_far = with_running(clamps, period, bucket_start("time"), _ORDER, maxima=extremes)
+    bounds = {
+        "period": bucket_start("time", max_stay),
+        "low": F.when(is_exit, F.col("timed_out") - F.col("exits_before")),
+        "high": F.when(is_exit, F.col("arrived") - F.col("exits_before") - F.col("exits")),
+    }
+    return counted.then(lambda rows: rows.where(~is_deadline).withColumns(bounds))
+
+
+def _queue_places(clamps: Timeline) -> Timeline:
+    """Add the places in the queue, ``after + 1 .. after + size``, that entries fill and that exits take."""
+    is_entry, arrived = F.col("is_entry"), F.col("arrived")
     surplus = _clamp(F.col("opening_surplus"), F.col("low_before"), -F.col("minus_high_before"))
-    after = F.greatest(surplus, "low") + exits_before
+    gone = F.greatest(surplus, "low") + F.col("exits_before")
+    places = {
+        "after": F.when(is_entry, arrived).otherwise(gone),
+        "size": F.when(is_entry, F.col("entries")).otherwise(F.least("exits", arrived - gone)),
+    }
+    period = [*QUEUE, "period"]
+    openings = _opening_surplus(clamps.rows.where(~is_entry))
     return (
-        so_far.join(_opening_surplus(clamps), period)
-        .withColumns({"after": after, "size": F.least("exits", arrived - after)})
-        .where(F.col("size") > 0)
-        .select(*QUEUE, "is_entry", "time", "device_id", "after", "size")
+        clamps.regrouped(period)
+        .maxima_before(low_before=F.col("low"), minus_high_before=-F.col("high"))
+        .then(lambda rows: rows.join(openings, period, "left").withColumns(places))
+        .regrouped(QUEUE)
     )
 
 

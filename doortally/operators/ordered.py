@@ -1,27 +1,51 @@
-"""Order-dependent computations on groups that are too large for one task.
+"""Order-dependent computations per group, such as running totals, however large a group is.
 
-A plain window sorts a whole group in one task, and one busy camera can be a third of a feed. Here a
-group is cut into *sections*, stretches of its order such as five minutes of time. Windows run inside
-the sections in parallel, and only a row or two per section meet in a second, small window that
-carries the result from section to section.
+A window sorts a whole group in one task. That is the cheapest plan for ordinary groups, and a
+bottleneck when one camera is a third of a feed. :func:`per_group` therefore weighs the groups first
+and runs the same computation in two ways:
 
-A section expression must never fall along the order, and group keys must not be null.
+* Ordinary groups are shuffled once by their key. Every later step is a window or aggregate in place.
+* Hot groups are range-partitioned into *sections*. Windows run inside the sections in parallel, and a
+  small second window carries one summary from each section to the next.
+
+A computation sees neither. It asks its :class:`Groups` for a :class:`Timeline` and works on that.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doortally.functions.numbers import quotient
-from doortally.workspace import checkpoint
+from doortally.operators.numbering import in_even_sections
+from doortally.workspace import checkpoint, shuffle_partitions
+
+# A group with more rows than this is worth dividing among tasks.
+HOT_GROUP_SETTING = "spark.doortally.hotGroupRows"
+HOT_GROUP_ROWS = 250_000
 
-# The most numbers that one task unfolds from one range.
+# The most numbers that one task unfolds from one range of a hot group.
 BLOCK_SIZE = 65_536
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
+
+def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
+    """``compute`` of the ordinary groups' rows, together with ``compute`` of the hot groups' rows.
+
+    Weighing costs one aggregate over the key columns. Only the largest groups, twice as many as there
+    are shuffle partitions, are looked at: any other is below half a partition's fair share. Groups are
+    known by a hash here, since a collision would merely treat an ordinary group as hot.
+    """
+    spark, group = rows.sparkSession, F.xxhash64(*keys)
+    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+    large = rows.groupBy(group).count().where(F.col("count") > limit)
+    hot = [code for code, _ in large.orderBy(F.desc("count")).take(2 * shuffle_partitions(spark))]
+    if not hot:
+        return compute(rows.repartition(*keys), Groups(tuple(keys)))
+    is_hot = group.isin(hot)
+    ordinary = compute(rows.where(~is_hot).repartition(*keys), Groups(tuple(keys)))
+    return ordinary.unionByName(compute(rows.where(is_hot), HotGroups(tuple(keys))))
 
 
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -29,95 +53,122 @@ def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSp
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    section: Column,
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add sums (0 at first) and maxima (null at first) over the strictly earlier rows of each group."""
-    cell = [*keys, "_section"]
-    in_section, in_group = earlier_rows(cell, order), earlier_rows(keys, ["_section"])
-    carried, running = {}, {}
-    for name, value in (sums or {}).items():
-        carried[f"_{name}"] = F.sum(F.sum(value)).over(in_group)
-        running[name] = F.coalesce(f"_{name}", F.lit(0)) + F.coalesce(F.sum(value).over(in_section), F.lit(0))
-    for name, value in (maxima or {}).items():
-        carried[f"_{name}"] = F.max(F.max(value)).over(in_group)
-        running[name] = F.greatest(f"_{name}", F.max(value).over(in_section))
-
-    rows = rows.withColumn("_section", section)
-    carry = rows.groupBy(cell).agg(*(value.alias(name) for name, value in carried.items()))
-    return rows.join(carry, cell).withColumns(running).drop("_section", *carried)
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], section: Column, order: Sequence[Column | str], **values: Column
-) -> DataFrame:
-    """Add each of ``values`` as the group's previous row has it; ``order`` must have no ties.
-
-    With a descending order this gives the next row's values.
-    """
-    in_section = Window.partitionBy(*keys, "_section").orderBy(*order)
-    in_group = Window.partitionBy(*keys).orderBy(*order)
-    marked = rows.withColumn("_section", section).withColumns(
-        {
-            "_first": F.lag(F.lit(False), default=True).over(in_section),
-            "_last": F.lead(F.lit(False), default=True).over(in_section),
-            **{name: F.lag(value).over(in_section) for name, value in values.items()},
-        }
-    )
-    edges = marked.where(F.col("_first") | F.col("_last"))
-    firsts = edges.withColumns({name: F.lag(value).over(in_group) for name, value in values.items()})
-    return marked.where(~F.col("_first")).unionByName(firsts.where("_first")).drop("_section", "_first", "_last")
-
-
-def in_even_sections(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into stretches of similar size, adding ``section`` and ``row_in_section``, both from 0.
-
-    For orders that time alone doesn't divide. Spark samples the boundaries anew on each evaluation,
-    so the result is checkpointed: every later use, and every retry, sees the same sections.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    row_in_section = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    return checkpoint(ordered.withColumns({"section": F.spark_partition_id(), "row_in_section": row_in_section}))
+@dataclass(frozen=True)
+class Timeline:
+    """The ``rows`` of some groups, in an ``order`` without ties. Methods add columns by keyword."""
 
+    rows: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    is_backwards: bool = False
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number a whole table from 1 without gaps, in a new first column, with no single-task sort."""
-    sections = in_even_sections(rows, order)
-    # One count per shuffle partition, however many rows there are.
-    sizes = dict(sections.groupBy("section").count().collect())
-    starts = accumulate((sizes.get(section, 0) for section in range(max(sizes, default=0))), initial=1)
-    start = F.lit(list(starts)).cast("array<bigint>")[F.col("section")]
-    return sections.select((start + F.col("row_in_section")).alias(name), *rows.columns)
+    def backwards(self) -> Self:
+        """The same rows in reverse, so that *before* and *previous* look ahead."""
+        return replace(self, is_backwards=not self.is_backwards)
 
+    def regrouped(self, keys: Sequence[str]) -> Self:
+        """The same order under other keys, which may only cut the original groups into consecutive stretches."""
+        return replace(self, keys=tuple(keys))
 
-def number_lines(lines: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by their place in the file."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(lines.withColumns(place), list(place), name).drop(*place)
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Filter the rows or add columns to them."""
+        return replace(self, rows=step(self.rows))
 
+    def sums_before(self, **values: Column) -> Self:
+        """Sums over the group's strictly earlier rows; 0 on its first."""
+        earlier = earlier_rows(self.keys, self._sorted(*self.order))
+        return self._adding({name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in values.items()})
 
-def unfold_ranges(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Turn rows that stand for the numbers ``after + 1 .. after + size`` into one row per number.
+    def maxima_before(self, **values: Column) -> Self:
+        """Maxima over the group's strictly earlier rows; null on its first."""
+        earlier = earlier_rows(self.keys, self._sorted(*self.order))
+        return self._adding({name: F.max(value).over(earlier) for name, value in values.items()})
 
-    Ranges are cut into blocks and shuffled before they are unfolded, so a range of billions is spread
-    over the cluster. The result is partitioned by ``keys`` and its new ``block`` column.
-    """
-    first, last = F.col("after") + 1, F.col("after") + F.col("size")
-    block_start = F.col("block") * BLOCK_SIZE
-    numbers = F.sequence(F.greatest(first, block_start), F.least(last, block_start + (BLOCK_SIZE - 1)))
-    return (
-        rows.where(F.col("size") > 0)
-        .withColumn("block", F.explode(F.sequence(quotient(first, BLOCK_SIZE), quotient(last, BLOCK_SIZE))))
-        .repartition(*keys, "block")
-        .withColumn(name, F.explode(numbers))
-        .drop("after", "size")
-    )
+    def previous(self, **values: Column) -> Self:
+        """Values as the group's previous row has them; null on its first."""
+        in_order = Window.partitionBy(*self.keys).orderBy(*self._sorted(*self.order))
+        return self._adding({name: F.lag(value).over(in_order) for name, value in values.items()})
+
+    def _sorted(self, *columns: str) -> list[Column]:
+        return [F.desc(name) if self.is_backwards else F.asc(name) for name in columns]
+
+    def _adding(self, columns: dict[str, Column]) -> Self:
+        return replace(self, rows=self.rows.withColumns(columns))
+
+
+class _SectionedTimeline(Timeline):
+    """A timeline whose rows are in sections. It is two plain ones: rows in a section, and sections in a group."""
+
+    def sums_before(self, **values: Column) -> Self:
+        return self._in_two_levels(Timeline.sums_before, values, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+
+    def maxima_before(self, **values: Column) -> Self:
+        return self._in_two_levels(Timeline.maxima_before, values, F.max, F.greatest)
+
+    def previous(self, **values: Column) -> Self:
+        last = F.min_by if self.is_backwards else F.max_by
+        # A struct tells a previous row whose value is null from no previous row.
+        boxed = {name: F.struct(value.alias("value")) for name, value in values.items()}
+        return self._in_two_levels(
+            Timeline.previous, boxed, lambda value: last(value, "row_in_section"), lambda *boxes: F.coalesce(*boxes).value
+        )
+
+    def _in_two_levels(
+        self,
+        step: Callable[..., Timeline],
+        values: dict[str, Column],
+        summarise: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> Self:
+        cell = (*self.keys, "section")
+        inside = step(Timeline(self.rows, cell, ("row_in_section",), self.is_backwards), **values).rows
+
+        summaries = self.rows.groupBy(*cell).agg(*(summarise(value).alias(name) for name, value in values.items()))
+        sections = Timeline(summaries, self.keys, ("section",), self.is_backwards).previous(_continues=F.lit(True))
+        carried = step(sections, **{f"_{name}": F.col(name) for name in values}).rows
+        # Only one group can continue across each boundary, so this has fewer rows than there are sections.
+        carried = F.broadcast(checkpoint(carried.where("_continues").drop("_continues", *values)))
+
+        joined = inside.join(carried, list(cell), "left")
+        combined = joined.withColumns({name: combine(F.col(name), F.col(f"_{name}")) for name in values})
+        return replace(self, rows=combined.drop(*(f"_{name}" for name in values)))
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Groups that each fit a task, with their rows already partitioned by group. Keys must not be null."""
+
+    keys: tuple[str, ...]
+
+    def finer(self, *keys: str) -> Self:
+        return replace(self, keys=(*self.keys, *keys))
+
+    def timeline(self, rows: DataFrame, *order: str) -> Timeline:
+        return Timeline(rows, self.keys, order)
+
+    def unfold(self, ranges: DataFrame, name: str) -> DataFrame:
+        """Turn rows that stand for the numbers ``after + 1 .. after + size`` into one row per number.
+
+        Equal numbers of a group get the same ``block``, and grouping by it too needs no further shuffle.
+        """
+        numbers = F.explode(F.sequence(F.col("after") + 1, F.col("after") + F.col("size")))
+        return ranges.where(F.col("size") > 0).withColumn(name, numbers).withColumn("block", F.lit(0))
+
+
+class HotGroups(Groups):
+    """Groups that must be spread over many tasks."""
+
+    def timeline(self, rows: DataFrame, *order: str) -> Timeline:
+        return _SectionedTimeline(in_even_sections(rows, [*self.keys, *order]), self.keys, order)
+
+    def unfold(self, ranges: DataFrame, name: str) -> DataFrame:
+        """Ranges are cut into blocks and shuffled first, so that even a range of billions is unfolded in parallel."""
+        first, last = F.col("after") + 1, F.col("after") + F.col("size")
+        block_start = F.col("block") * BLOCK_SIZE
+        numbers = F.sequence(F.greatest(first, block_start), F.least(last, block_start + (BLOCK_SIZE - 1)))
+        return (
+            ranges.where(F.col("size") > 0)
+            .withColumn("block", F.explode(F.sequence(quotient(first, BLOCK_SIZE), quotient(last, BLOCK_SIZE))))
+            .repartition(shuffle_partitions(ranges.sparkSession), *self.keys, "block")
+            .withColumn(name, F.explode(numbers))
+        )

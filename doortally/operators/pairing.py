@@ -1,160 +1,164 @@
 """One-to-one pairing of anonymous entries and exits, to measure how long people stay.
 
 No policy walks through a queue or a stack. The :func:`~doortally.operators.crossings.ledger` gives
-each entry and each exit that finds somebody a number, and equal numbers meet in a shuffle:
+each entry and each exit that finds somebody a number, and equal numbers are then brought together:
 
 * first in, first out: the n-th entry leaves with the n-th such exit;
 * last in, first out: an entry that brings the crowd up to n leaves when it next falls below n.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DEFAULT_TZ, bucket_start, micros_between
+from doortally.functions.clock import DEFAULT_TZ, micros_between
 from doortally.operators.crossings import count_steps, ledger, pairable
-from doortally.operators.ordered import in_even_sections, unfold_ranges, with_previous, with_running
-from doortally.schemas import CAMERA
+from doortally.operators.ordered import Groups, per_group
+from doortally.schemas import CAMERA_DAY
 
 # People are paired within a camera, a local date and, unless the policy pools them, a gender.
-POOL = ["date", *CAMERA]
-GROUP = [*POOL, "gender"]
+GROUP = [*CAMERA_DAY, "gender"]
+
+# From the steps of some groups to their stays.
+Policy = Callable[[DataFrame, Groups], DataFrame]
+
+
+def pair(crossings: DataFrame, keys: Sequence[str], policy: Policy) -> DataFrame:
+    """Apply a policy to the output of ``split_crossings``, within the groups that ``keys`` name."""
+    needed = crossings.select(*keys, "time", "is_entry")
+    return per_group(needed, keys, lambda rows, groups: policy(count_steps(rows, keys), groups))
 
 
 def pair_fifo(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] = GROUP) -> DataFrame:
     """Each entry, in time order, takes the earliest unused exit that is strictly later."""
-    return fifo_stays(count_steps(pairable(crossings, tz), keys), keys).where(F.isnotnull("time_out"))
+    return pair(pairable(crossings, tz), keys, fifo_stays).where(F.isnotnull("time_out"))
 
 
 def pair_lifo(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] = GROUP) -> DataFrame:
     """Each exit closes the most recent open entry. Entries that stay open have a null ``time_out``."""
-    return lifo_stays(count_steps(pairable(crossings, tz), keys), keys)
+    return pair(pairable(crossings, tz), keys, lifo_stays)
 
 
 def pair_lifo_complete(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] = GROUP) -> DataFrame:
     """:func:`pair_lifo` without the open entries, numbered without gaps."""
-    return lifo_stays(count_steps(pairable(crossings, tz), keys), keys, keep_open=False)
+    return pair(pairable(crossings, tz), keys, partial(lifo_stays, keep_open=False))
 
 
 def pair_latest_entry(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] = GROUP) -> DataFrame:
     """Each exit takes the entry just before it. Older open entries are forgotten."""
-    runs = entry_runs(count_steps(pairable(crossings, tz), keys), keys)
+    runs = pair(pairable(crossings, tz), keys, entry_runs)
     return _as_stays(runs.withColumnRenamed("latest_entry", "time_in"), keys)
 
 
 def pair_earliest_entry(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] = GROUP) -> DataFrame:
     """Each exit takes the first entry since the previous exit."""
-    runs = entry_runs(count_steps(pairable(crossings, tz), keys), keys)
+    runs = pair(pairable(crossings, tz), keys, entry_runs)
     return _as_stays(runs.withColumnRenamed("earliest_entry", "time_in"), keys)
 
 
-def pair_fifo_pooled(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] = POOL) -> DataFrame:
+def pair_fifo_pooled(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] = CAMERA_DAY) -> DataFrame:
     """First in, first out regardless of gender. Of the exits at one instant, only the smallest id counts."""
-    is_entry = F.col("is_entry")
-    steps = (
-        pairable(crossings, tz)
-        .groupBy(*keys, "time", "is_entry", F.when(is_entry, F.col("id")).alias("entry_id"))
-        .agg(F.min_by("gender", "id").alias("gender"), F.count_if(is_entry).alias("entries"))
-        .withColumn("exits", (~is_entry).cast("long"))
-    )
-    account = _ledger_by_id(steps, keys, "entry_id")
-    pairs = meet(_queue_places(account.drop("is_entry")), keys, ["time", "gender"])
-    return pairs.where(F.isnotnull("time_out")).select(
-        *keys, "time_in", "time_out", "gender_in", "gender_out", dwell_us()
-    )
+
+    def pool(rows: DataFrame, groups: Groups) -> DataFrame:
+        is_entry = F.col("is_entry")
+        steps = (
+            rows.groupBy(*keys, "time", "is_entry", F.when(is_entry, F.col("id")).alias("entry_id"))
+            .agg(F.min_by("gender", "id").alias("gender"), F.count_if(is_entry).alias("entries"))
+            .withColumn("exits", (~is_entry).cast("long"))
+        )
+        account = ledger(groups.timeline(steps, "time", "is_entry", "entry_id"))
+        return meet(_queue_places(account.drop("is_entry")), groups, ["time", "gender"])
+
+    pairs = per_group(pairable(crossings, tz), keys, pool).where(F.isnotnull("time_out"))
+    return pairs.select(*keys, "time_in", "time_out", "gender_in", "gender_out", dwell_us())
 
 
 def unmatched_crossings(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] = GROUP) -> DataFrame:
     """What :func:`pair_fifo` leaves over: each an ``open_entry`` or an ``orphan_exit``. Ties go by id."""
-    account = _ledger_by_id(count_steps(pairable(crossings, tz), [*keys, "is_entry", "id"]), keys, "id")
-    beyond_last_exit = F.col("entries_before") + F.col("entries") - F.col("matched_in_all")
-    copies = F.when(F.col("is_entry"), F.least("entries", beyond_last_exit)).otherwise(
-        F.col("exits") - F.col("matched")
-    )
-    left_over = unfold_ranges(account.withColumns({"after": F.lit(0), "size": copies}), ["id"], "copy")
-    kind = F.when(F.col("is_entry"), "open_entry").otherwise("orphan_exit")
-    return left_over.select(*keys, "id", F.col("time").alias("activity_date"), kind.alias("kind"))
 
+    def left_over(rows: DataFrame, groups: Groups) -> DataFrame:
+        order = ["time", "is_entry", "id"]
+        account = ledger(groups.timeline(count_steps(rows, [*keys, "is_entry", "id"]), *order))
+        account = groups.timeline(account, *order).backwards().sums_before(matched_ahead=F.col("matched")).rows
+        beyond_last_exit = F.col("entries_before") + F.col("entries") - F.col("matched_before") - F.col("matched_ahead")
+        open_entries, orphan_exits = F.least("entries", beyond_last_exit), F.col("exits") - F.col("matched")
+        copies = F.when(F.col("is_entry"), open_entries).otherwise(orphan_exits)
+        kind = F.when(F.col("is_entry"), "open_entry").otherwise("orphan_exit")
+        unfolded = groups.finer("id").unfold(account.withColumns({"after": F.lit(0), "size": copies}), "copy")
+        return unfolded.select(*keys, "id", F.col("time").alias("activity_date"), kind.alias("kind"))
+
+    return per_group(pairable(crossings, tz), keys, left_over)
 
-def fifo_stays(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per entry under first in, first out, with a null ``time_out`` if it finds no exit."""
-    pairs = meet(_queue_places(ledger(steps, keys)), keys, ["time"])
-    return _as_stays(pairs.withColumnRenamed("place", "pair_no"), keys)
 
+def fifo_stays(steps: DataFrame, groups: Groups) -> DataFrame:
+    """Policy: one row per entry under first in, first out, with a null ``time_out`` if it finds no exit."""
+    pairs = meet(_queue_places(ledger(groups.timeline(steps, "time"))), groups, ["time"])
+    return _as_stays(pairs.withColumnRenamed("place", "pair_no"), groups.keys)
 
-def lifo_stays(steps: DataFrame, keys: Sequence[str], keep_open: bool = True) -> DataFrame:
-    """One row per entry under last in, first out, numbered by entry time and then by exit time."""
+
+def lifo_stays(steps: DataFrame, groups: Groups, keep_open: bool = True) -> DataFrame:
+    """Policy: one row per entry under last in, first out, numbered by entry time and then by exit time."""
     staying = F.col("entries_before") - F.col("matched_before") - F.col("matched")
     # Of simultaneous entries the top one leaves first, so it gets the lowest number. The entries
     # before it that never leave are as many as the fewest people inside from here on.
     numbered_before = F.col("entries_before") - (F.lit(0) if keep_open else F.col("lowest_ahead"))
-    ranges = ledger(steps, keys).select(
-        *keys,
+    ranges = ledger(groups.timeline(steps, "time"), look_ahead=not keep_open).select(
+        *groups.keys,
         "time",
-        bucket_start("time").alias("section"),
         (numbered_before + staying + F.col("entries") + 1).alias("number_plus_level"),
         _entry_and_exit_ranges(staying, staying),
     )
-    levels = unfold_ranges(ranges, [*keys, "section"], "level")
     # On one level entries and exits alternate, so an entry's exit is simply the next row.
-    backwards = [F.desc("time"), F.desc("is_entry")]
-    followed = with_previous(levels, [*keys, "block", "level"], F.col("section"), backwards, time_out=F.col("time"))
-    stays = followed.where("is_entry").withColumns(
-        {"pair_no": F.col("number_plus_level") - F.col("level"), "time_in": F.col("time")}
-    )
-    return _as_stays(stays if keep_open else stays.where(F.isnotnull("time_out")), keys)
+    levels = groups.finer("level").timeline(groups.unfold(ranges, "level"), "time", "is_entry")
+    entries = levels.backwards().previous(time_out=F.col("time")).rows.where("is_entry")
+    stays = entries.withColumns({"pair_no": F.col("number_plus_level") - F.col("level"), "time_in": F.col("time")})
+    return _as_stays(stays if keep_open else stays.where(F.isnotnull("time_out")), groups.keys)
 
 
-def entry_runs(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each unbroken run of entries with the exit that ends it.
+def entry_runs(steps: DataFrame, groups: Groups) -> DataFrame:
+    """Policy: each unbroken run of entries with the exit that ends it.
 
     Columns: the keys, ``pair_no``, ``earliest_entry``, ``latest_entry`` and ``time_out``.
     """
     time, has_entries, has_exits = F.col("time"), F.col("entries") > 0, F.col("exits") > 0
-    section = bucket_start("time")
-    linked = with_previous(steps, keys, section, ["time"], latest_entry=F.when(has_entries, time))
     in_run = F.isnotnull("latest_entry")
     ends_run, starts_run = has_exits & in_run, has_entries & (has_exits | ~in_run)
-    counted = with_running(
-        linked,
-        keys,
-        section,
-        ["time"],
-        sums={"runs_before": ends_run.cast("long")},
-        maxima={"earliest_entry": F.when(starts_run, time)},
+    runs = (
+        groups.timeline(steps, "time")
+        .previous(latest_entry=F.when(has_entries, time))
+        .maxima_before(earliest_entry=F.when(starts_run, time))
+        .then(lambda rows: rows.where(ends_run))
+        .sums_before(runs_before=F.lit(1))
     )
     pair_no = (F.col("runs_before") + 1).alias("pair_no")
-    return counted.where(ends_run).select(*keys, pair_no, "earliest_entry", "latest_entry", time.alias("time_out"))
+    return runs.rows.select(*groups.keys, pair_no, "earliest_entry", "latest_entry", time.alias("time_out"))
 
 
-def meet(ranges: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def meet(ranges: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFrame:
     """Bring together the entry and the exit that hold the same ``place`` in a group's queue.
 
     ``ranges`` has ``is_entry`` and the places ``after + 1 .. after + size``. Each of ``columns`` comes
     back twice, as ``<name>_in`` and ``<name>_out``.
     """
+    return groups.unfold(ranges, "place").groupBy(*groups.keys, "block", "place").agg(*both_sides(columns)).drop("block")
+
+
+def both_sides(columns: Sequence[str]) -> list[Column]:
+    """Aggregates over the two rows of a stay: each column as its entry has it and as its exit has it."""
     is_entry = F.col("is_entry")
-    sides = [
+    return [
         F.max(F.when(side, F.col(name))).alias(f"{name}_{suffix}")
         for name in columns
         for side, suffix in [(is_entry, "in"), (~is_entry, "out")]
     ]
-    return unfold_ranges(ranges, keys, "place").groupBy(*keys, "block", "place").agg(*sides).drop("block")
 
 
 def dwell_us() -> Column:
     return micros_between("time_in", "time_out").alias("dwell_us")
 
 
-def _ledger_by_id(steps: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """The ledger of steps that are single ids. A stuck clock can put any number of them at one instant,
-    so the sections are cut by size and not by time."""
-    order = ["time", "is_entry", id_column]
-    sections = in_even_sections(steps, [*keys, *order]).drop("row_in_section")
-    return ledger(sections, keys, F.col("section"), order)
-
-
 def _queue_places(account: DataFrame) -> DataFrame:
     return account.select("*", _entry_and_exit_ranges(F.col("entries_before"), F.col("matched_before")))
 

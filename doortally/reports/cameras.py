@@ -8,7 +8,7 @@ from doortally.functions.nulls import all_present
 from doortally.functions.timetext import parse_instant, written_offset
 from doortally.operators.counters import far_readings
 from doortally.operators.detections import timed_detections
-from doortally.operators.ordered import with_previous
+from doortally.operators.ordered import Groups, per_group
 from doortally.operators.sets import union_all
 from doortally.periods import OPENING_HOUR, in_business_hours
 from doortally.reports.traffic import camera_day_visitors
@@ -31,18 +31,17 @@ def counter_faults(line_counts: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     }
     faults = F.explode(F.array(*(F.when(is_broken, fault) for fault, is_broken in rules.items())))
     by_itself = readings.withColumn("fault", faults).where(F.isnotnull("fault")).select(columns).distinct()
-    return by_itself.unionByName(_falling_readings(readings).withColumn("fault", F.lit("fell")).select(columns))
+    return by_itself.unionByName(per_group(readings.where(F.col("visitor_in") >= 0), CAMERA_DAY, _falling_readings))
 
 
-def _falling_readings(readings: DataFrame) -> DataFrame:
+def _falling_readings(readings: DataFrame, days: Groups) -> DataFrame:
     """Readings of one instant are ordered by their count, so only the first can be below its predecessor."""
-    instants = (
-        readings.where(F.col("visitor_in") >= 0)
-        .groupBy(*CAMERA_DAY, "bucket_start", "recording_time")
-        .agg(F.min(F.struct("visitor_in", "id")).alias("first"), F.max("visitor_in").alias("highest"))
+    instants = readings.groupBy(*CAMERA_DAY, "recording_time").agg(
+        F.min(F.struct("visitor_in", "id")).alias("first"), F.max("visitor_in").alias("highest")
     )
-    linked = with_previous(instants, CAMERA_DAY, F.col("bucket_start"), ["recording_time"], previous=F.col("highest"))
-    return linked.where(F.col("first.visitor_in") < F.col("previous")).withColumn("id", F.col("first.id"))
+    linked = days.timeline(instants, "recording_time").previous(previous=F.col("highest")).rows
+    fell = linked.where(F.col("first.visitor_in") < F.col("previous"))
+    return fell.select("first.id", F.lit("fell").alias("fault"), *CAMERA, "recording_time")
 
 
 def camera_outages(line_counts: DataFrame, tz: str = DEFAULT_TZ, longer_than: int = 2 * HOUR) -> DataFrame:

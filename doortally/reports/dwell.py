@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DEFAULT_TZ, MINUTE, SECOND, bucket_start, micros_between
+from doortally.functions.clock import DEFAULT_TZ, MINUTE, SECOND, micros_between
 from doortally.functions.numbers import exact_sum, rounded_mean, rounded_ratio
 from doortally.operators.counters import far_readings
 from doortally.operators.crossings import count_steps, pairable
-from doortally.operators.ordered import with_running
-from doortally.operators.pairing import GROUP, POOL, entry_runs, fifo_stays, lifo_stays
+from doortally.operators.ordered import Groups, per_group
+from doortally.operators.pairing import entry_runs, fifo_stays, lifo_stays
 from doortally.operators.percentiles import approx_percentiles, exact_percentiles, histogram_of
 from doortally.operators.sets import union_all
-from doortally.schemas import CAMERA, ZONE
+from doortally.schemas import CAMERA, CAMERA_DAY, ZONE
 from doortally.workspace import checkpoint
 
+POLICIES = ["fifo", "pooled", "lifo", "latest", "earliest"]
+
 SHORT_STAY = MINUTE
 
 # From this many people in view a scene counts as busy.
@@ -22,24 +24,8 @@ BUSY_CROWD = 5
 
 def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per zone, the number of stays and their mean and longest dwell under each of the five policies."""
-    steps = checkpoint(count_steps(pairable(crossings, tz), GROUP))
-    pooled_steps = steps.groupBy(*POOL, "time").agg(
-        F.sum("entries").alias("entries"), F.least(F.sum("exits"), F.lit(1)).alias("exits")
-    )
-    run_dwells = F.create_map(
-        *(F.lit("latest"), micros_between("latest_entry", "time_out")),
-        *(F.lit("earliest"), micros_between("earliest_entry", "time_out")),
-    )
-    every_policy = F.explode(F.lit(["fifo", "pooled", "lifo", "latest", "earliest"])).alias("policy")
-    facts = [
-        fifo_stays(steps, GROUP).select(*ZONE, F.lit("fifo").alias("policy"), "dwell_us"),
-        fifo_stays(pooled_steps, POOL).select(*ZONE, F.lit("pooled").alias("policy"), "dwell_us"),
-        lifo_stays(steps, GROUP).select(*ZONE, F.lit("lifo").alias("policy"), "dwell_us"),
-        entry_runs(steps, GROUP).select(*ZONE, F.explode(run_dwells).alias("policy", "dwell_us")),
-        steps.groupBy(ZONE).agg(F.sum("entries").alias("entries")).select("*", every_policy),
-    ]
     return (
-        union_all(*facts)
+        per_group(pairable(crossings, tz), CAMERA_DAY, _dwells_by_policy)
         .groupBy(*ZONE, "policy")
         .agg(
             F.sum("entries").alias("entries"),
@@ -51,6 +37,26 @@ def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ) -> Dat
     )
 
 
+def _dwells_by_policy(crossings: DataFrame, cameras: Groups) -> DataFrame:
+    """The ``dwell_us`` of every policy's stays, and beside them the ``entries`` that each policy was given."""
+    genders = cameras.finer("gender")
+    steps = count_steps(crossings, genders.keys)
+    pooled_steps = steps.groupBy(*cameras.keys, "time").agg(
+        F.sum("entries").alias("entries"), F.least(F.sum("exits"), F.lit(1)).alias("exits")
+    )
+    run_dwells = F.create_map(
+        *(F.lit("latest"), micros_between("latest_entry", "time_out")),
+        *(F.lit("earliest"), micros_between("earliest_entry", "time_out")),
+    )
+    return union_all(
+        fifo_stays(steps, genders).select(*ZONE, F.lit("fifo").alias("policy"), "dwell_us"),
+        fifo_stays(pooled_steps, cameras).select(*ZONE, F.lit("pooled").alias("policy"), "dwell_us"),
+        lifo_stays(steps, genders).select(*ZONE, F.lit("lifo").alias("policy"), "dwell_us"),
+        entry_runs(steps, genders).select(*ZONE, F.explode(run_dwells).alias("policy", "dwell_us")),
+        steps.select(*ZONE, F.explode(F.lit(POLICIES)).alias("policy"), "entries"),
+    )
+
+
 def dwell_percentiles(pairs: DataFrame) -> DataFrame:
     """Exact percentiles of the dwell in seconds, and the share of very short stays, per zone and gender."""
     group = [*ZONE, "gender"]
@@ -85,17 +91,20 @@ def dwell_by_crowding(
         pairs.select(*CAMERA, F.col("time_in").alias("time"), "dwell_us"),
         readings.select(*CAMERA, F.col("recording_time").alias("time"), "visitor_peak"),
     )
-    timeline = events.groupBy(*CAMERA, "time").agg(
-        F.max("visitor_peak").alias("crowd"), F.count("dwell_us").alias("pairs"), exact_sum("dwell_us").alias("dwell")
-    )
     reading = F.when(F.isnotnull("crowd"), F.struct("time", "crowd"))
-    carried = with_running(checkpoint(timeline), CAMERA, bucket_start("time"), ["time"], maxima={"earlier": reading})
-
     latest = F.coalesce(reading, "earlier")
     crowd = F.when(micros_between(latest.time, "time") <= max_age, latest.crowd)
-    crowding = F.when(crowd >= BUSY_CROWD, "busy").when(crowd > 0, "light").when(crowd == 0, "empty")
+    crowding = F.when(crowd >= BUSY_CROWD, "busy").when(crowd > 0, "light").when(crowd == 0, "empty").otherwise("unknown")
+
+    def entries_by_crowding(rows: DataFrame, cameras: Groups) -> DataFrame:
+        instants = rows.groupBy(*CAMERA, "time").agg(
+            F.max("visitor_peak").alias("crowd"), F.count("dwell_us").alias("pairs"), exact_sum("dwell_us").alias("dwell")
+        )
+        carried = cameras.timeline(instants, "time").maxima_before(earlier=reading).rows
+        return carried.where(F.col("pairs") > 0).select(*ZONE, crowding.alias("crowding"), "pairs", "dwell")
+
     return (
-        carried.where(F.col("pairs") > 0)
-        .groupBy(*ZONE, crowding.otherwise("unknown").alias("crowding"))
+        per_group(checkpoint(events), CAMERA, entries_by_crowding)
+        .groupBy(*ZONE, "crowding")
         .agg(F.sum("pairs").alias("pairs"), rounded_ratio(F.sum("dwell"), F.sum("pairs")).alias("avg_dwell_us"))
     )

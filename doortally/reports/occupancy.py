@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, FIVE_MINUTES, bucket_start, shifted, wall_time
-from doortally.functions.numbers import floor_to
 from doortally.operators.crossings import count_steps, hourly_entries, ledger, zone_crossings
 from doortally.operators.detections import timed_detections
-from doortally.operators.ordered import with_running
+from doortally.operators.ordered import Groups, per_group
 from doortally.operators.tracks import track_spans
 from doortally.schemas import TRACK, ZONE, ZONE_DAY
+from doortally.workspace import checkpoint
 
 # A sliding window is this many five-minute buckets long.
 WINDOW_BUCKETS = 3
@@ -17,25 +17,25 @@ WINDOW_BUCKETS = 3
 
 def zone_occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """People inside each zone per five-minute bucket. Each date starts at 0, and it never gets less."""
-    account = ledger(count_steps(zone_crossings(crossings, tz), ZONE_DAY), ZONE_DAY)
     before = F.col("entries_before") - F.col("matched_before")
     after_first_exit = F.when(F.col("matched") > 0, before - 1)
     after = before - F.col("matched") + F.col("entries")
-    return (
-        account.groupBy(*ZONE_DAY, bucket_start("time").alias("bucket_start"))
-        .agg(
+
+    def buckets(rows: DataFrame, days: Groups) -> DataFrame:
+        account = ledger(days.timeline(count_steps(rows.distinct(), ZONE_DAY), "time"))
+        return account.groupBy(*ZONE_DAY, bucket_start("time").alias("bucket_start")).agg(
             F.sum("entries").alias("entries"),
             F.sum("exits").alias("exits"),
             F.sum(F.col("exits") - F.col("matched")).alias("ignored_exits"),
             F.max(F.greatest(after_first_exit, after)).alias("peak"),
             F.max_by(after, "time").alias("closing"),
         )
-        .drop("date")
-    )
+
+    return per_group(zone_crossings(crossings, tz), ZONE_DAY, buckets).drop("date")
 
 
 def sliding_footfall(crossings: DataFrame) -> DataFrame:
-    """Entries and exits per zone in every sliding window, from the output of ``zone_crossings``."""
+    """Entries and exits per zone in every sliding window, from the distinct rows of ``zone_crossings``."""
     buckets = count_steps(crossings.withColumn("time", bucket_start("time")), ZONE)
     starts = F.array(*(shifted("time", -back * FIVE_MINUTES) for back in range(WINDOW_BUCKETS)))
     window_end = shifted("window_start", WINDOW_BUCKETS * FIVE_MINUTES).alias("window_end")
@@ -68,22 +68,21 @@ def weekday_hour_profile(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFram
 
 def concurrent_tracks(detections: DataFrame) -> DataFrame:
     """The most far-camera tracks present at one instant per zone and date, and the first such instant."""
-    frames = timed_detections(detections, "far").withColumn("date", F.col("seen_at").cast("date"))
-    is_end = F.col("is_end") == 1
-    changes = (
-        track_spans(frames, ["date", *TRACK])
-        .select(*ZONE_DAY, F.posexplode(F.array("start", "end")).alias("is_end", "at"))
-        .groupBy(*ZONE_DAY, "at")
-        .agg(F.count_if(~is_end).alias("starts"), F.count_if(is_end).alias("ends"))
-    )
-    still_there = {"still_there": F.col("starts") - F.col("ends")}
-    present = F.col("still_there") + F.col("starts")
-    return (
-        with_running(changes, ZONE_DAY, floor_to(F.col("at"), FIVE_MINUTES), ["at"], still_there)
-        .groupBy(ZONE_DAY)
-        .agg(
+    is_end, present = F.col("is_end") == 1, F.col("still_there") + F.col("starts")
+
+    def peaks(spans: DataFrame, days: Groups) -> DataFrame:
+        changes = (
+            spans.select(*ZONE_DAY, F.posexplode(F.array("start", "end")).alias("is_end", "at"))
+            .groupBy(*ZONE_DAY, "at")
+            .agg(F.count_if(~is_end).alias("starts"), F.count_if(is_end).alias("ends"))
+        )
+        crowds = days.timeline(changes, "at").sums_before(still_there=F.col("starts") - F.col("ends")).rows
+        return crowds.groupBy(ZONE_DAY).agg(
             F.sum("starts").alias("tracks"),
             F.max(present).alias("peak"),
             wall_time(F.min_by("at", F.struct(-present, "at"))).alias("peak_at"),
         )
-    )
+
+    frames = timed_detections(detections, "far").withColumn("date", F.col("seen_at").cast("date"))
+    spans = track_spans(frames, ["date", *TRACK]).select(*ZONE_DAY, "start", "end")
+    return per_group(checkpoint(spans), ZONE_DAY, peaks)

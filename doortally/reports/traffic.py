@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, FIVE_MINUTES, MINUTE, local_hour, micros_between, shifted, week_start
 from doortally.operators.counters import far_readings, max_counter, rows_at_extreme
-from doortally.operators.ordered import with_previous
+from doortally.operators.ordered import Groups, per_group
 from doortally.schemas import CAMERA, CAMERA_DAY, ZONE, ZONE_DAY
 
 
@@ -29,17 +29,19 @@ def readings_at_peak(line_counts: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 def hourly_counter_traffic(line_counts: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """People per hour and direction from the cumulative counters. A counter that falls was restarted at 0."""
-    series = [*CAMERA_DAY, "direction"]
     value, previous = F.col("value"), F.col("previous")
     directions = F.stack(F.lit(2), F.lit("in"), "visitor_in", F.lit("out"), "visitor_out").alias("direction", "value")
-    readings = far_readings(line_counts, tz).select("*", directions)
-    values = max_counter(readings, [*series, "bucket_start", "recording_time"], "value")
     gain = F.when(value >= previous, value - previous).otherwise(value)
-    return (
-        with_previous(values, series, F.col("bucket_start"), ["recording_time"], previous=value)
-        .groupBy(*CAMERA_DAY, local_hour("recording_time", tz).alias("hour"), "direction")
-        .agg(F.sum(gain).alias("people"), F.count_if(value < previous).alias("restarts"))
-    )
+
+    def hourly(readings: DataFrame, days: Groups) -> DataFrame:
+        series = days.finer("direction")
+        values = max_counter(readings.select("*", directions), [*series.keys, "recording_time"], "value")
+        steps = series.timeline(values, "recording_time").previous(previous=value).rows
+        return steps.groupBy(*CAMERA_DAY, local_hour("recording_time", tz).alias("hour"), "direction").agg(
+            F.sum(gain).alias("people"), F.count_if(value < previous).alias("restarts")
+        )
+
+    return per_group(far_readings(line_counts, tz), CAMERA_DAY, hourly)
 
 
 def peak_series_filled(line_counts: DataFrame, tz: str = DEFAULT_TZ, carry_for: int = 30 * MINUTE) -> DataFrame:

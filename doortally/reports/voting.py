@@ -6,10 +6,8 @@ Every function takes the clean frames of near cameras.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import FIVE_MINUTES, wall_micros
 from doortally.functions.nulls import all_present
-from doortally.functions.numbers import floor_to
-from doortally.operators.ordered import with_previous
+from doortally.operators.ordered import Groups, per_group
 from doortally.operators.votes import RULES, hold_vote, resolve_label, winning
 from doortally.schemas import CAMERA, TRACK, ZONE
 from doortally.workspace import checkpoint
@@ -59,13 +57,16 @@ def vote_tier_summary(frames: DataFrame) -> DataFrame:
 
 def emotion_transitions(frames: DataFrame) -> DataFrame:
     """Per zone, how often one emotion follows another from a track's frame to its next."""
-    one_per_instant = (
-        frames.where(all_present("seen_at", "emotion")).groupBy(*TRACK, "seen_at").agg(F.min("emotion").alias("to_emotion"))
-    )
-    section = floor_to(wall_micros("seen_at"), FIVE_MINUTES)
+
+    def transitions(rows: DataFrame, tracks: Groups) -> DataFrame:
+        usable = rows.where(all_present("seen_at", "emotion"))
+        one_per_instant = usable.groupBy(*TRACK, "seen_at").agg(F.min("emotion").alias("to_emotion"))
+        followed = tracks.timeline(one_per_instant, "seen_at").previous(from_emotion=F.col("to_emotion"))
+        return followed.rows.select(*ZONE, "from_emotion", "to_emotion")
+
     from_same_emotion = F.sum("transitions").over(Window.partitionBy(*ZONE, "from_emotion"))
     return (
-        with_previous(one_per_instant, TRACK, section, ["seen_at"], from_emotion=F.col("to_emotion"))
+        per_group(frames, TRACK, transitions)
         .where(F.isnotnull("from_emotion"))
         .groupBy(*ZONE, "from_emotion", "to_emotion")
         .agg(F.count("*").alias("transitions"))

@@ -14,7 +14,7 @@ from doortally.functions.clock import DEFAULT_TZ
 from doortally.functions.nulls import all_present
 from doortally.functions.numbers import parse_real_number, parse_whole_number
 from doortally.functions.timetext import parse_instant
-from doortally.operators.ordered import number_lines
+from doortally.operators.numbering import number_lines
 from doortally.periods import ALL_ARRIVALS, Arrivals, in_business_hours
 from doortally.schemas import CAMERA, COUNTERS, FEEDS
 

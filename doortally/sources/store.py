@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doortally.operators.ordered import number_rows
+from doortally.operators.numbering import number_rows
 from doortally.periods import ALL_DATES
 from doortally.sources import files
 from doortally.workspace import cached

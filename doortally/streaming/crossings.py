@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import FIVE_MINUTES, bucket_start, instant_of, local_date, shifted, wall_micros
 from doortally.functions.nulls import all_present
 from doortally.jobs.warehouse import PAIRS
-from doortally.operators.crossings import count_steps, pairable, split_crossings
+from doortally.operators.crossings import pairable, split_crossings
 from doortally.operators.detections import timed_detections
-from doortally.operators.pairing import GROUP, fifo_stays
+from doortally.operators.pairing import GROUP, fifo_stays, pair
 from doortally.operators.sets import union_all
 from doortally.operators.sightings import CELL, REACH, entry_cells, match_sightings, sighting_cells
 from doortally.reports.occupancy import WINDOW_BUCKETS, sliding_footfall
@@ -45,7 +45,7 @@ class PairFifo(Stream):
         self.journal.put_batch(crossings, batch)
         dates, groups = dates_in(crossings), crossings.select(GROUP).distinct()
         known = self.journal.read(dates).join(groups, GROUP, "left_semi")
-        self.stays.replace_groups(fifo_stays(count_steps(known, GROUP), GROUP), groups, dates)
+        self.stays.replace_groups(pair(known, GROUP, fifo_stays), groups, dates)
 
     def result(self) -> DataFrame:
         return self.stays.read()

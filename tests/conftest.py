@@ -3,6 +3,7 @@ import os
 import pytest
 
 from doortally.jobs.warehouse import Warehouse
+from doortally.operators import ordered
 from doortally.session import build_session
 from doortally.sources.feeds import Source
 from tests import awkward
@@ -35,6 +36,28 @@ def awkward_folder(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the test ends."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def hot_groups(configure, monkeypatch):
+    """Make tiny groups count as hot, and keep Spark from merging their sections again."""
+    configure({ordered.HOT_GROUP_SETTING: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ordered, "BLOCK_SIZE", 4)
+
+
 @pytest.fixture
 def source_of(spark, tmp_path_factory):
     """Make a source folder from lists of rows, by table name."""

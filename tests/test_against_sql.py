@@ -9,6 +9,12 @@ from tests.rows import write_source
 
 STATED = [name for name in QUERIES if name in sql.names()]
 
+ORDER_DEPENDENT = [
+    *(name for name in STATED if name.startswith("pair")),
+    *("unmatched_crossings", "dwell_export_job", "dwell_by_crowding", "zone_occupancy", "concurrent_tracks"),
+    *("hourly_counter_traffic", "counter_faults", "emotion_transitions", "stitch_tracks", "monitor_snapshot_refresh"),
+]
+
 
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory):
@@ -28,6 +34,12 @@ def test_on_awkward_tables(spark, awkward_folder, name):
     assert_same(QUERIES[name](spark, awkward_folder), expected)
 
 
+@pytest.mark.parametrize("name", ORDER_DEPENDENT)
+@pytest.mark.usefixtures("hot_groups")
+def test_with_groups_divided_among_tasks(spark, awkward_folder, name):
+    assert_same(QUERIES[name](spark, awkward_folder), stated(name, awkward_folder))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_folder, name):
     assert QUERIES[name](spark, empty_folder).collect() == []
