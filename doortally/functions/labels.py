@@ -38,10 +38,14 @@ def peak_hour_label(bucket_label: Column | str) -> Column:
     return F.concat(start, F.lit(":00 - "), end.cast("string"), F.lit(":00"))
 
 
+def offset_text(offset: Column) -> Column:
+    """A UTC offset in microseconds as ``+07:00``."""
+    return F.concat(F.when(offset < 0, "-").otherwise("+"), _hours_and_minutes(F.abs(offset)))
+
+
 def local_text(instant: Column | str, tz: str) -> Column:
     """An instant as local text that loses nothing: ``2024-03-04 09:05:07.000250+07:00``."""
     micros = local_micros(instant, tz)
-    offset = micros - F.unix_micros(instant)
     return F.concat(
         date_of(micros).cast("string"),
         F.lit(" "),
@@ -50,6 +54,5 @@ def local_text(instant: Column | str, tz: str) -> Column:
         _padded(quotient(F.pmod(micros, F.lit(MINUTE)), SECOND)),
         F.lit("."),
         _padded(F.pmod(micros, F.lit(SECOND)), 6),
-        F.when(offset < 0, "-").otherwise("+"),
-        _hours_and_minutes(F.abs(offset)),
+        offset_text(micros - F.unix_micros(instant)),
     )

@@ -1,20 +1,21 @@
 """Times as cameras write them: ``2024-03-04 09:05:07.25+07:00``, ``...T09:05:07Z``, ``... +0700``.
 
-Anything outside this grammar, or not a real date, reads as null. Spark's own casts accept far more
-(a bare year, a zone name, padding), so they are applied only to text that has passed the pattern.
+Anything outside this grammar, or not a real date, reads as null. Spark's own cast accepts far more
+(a bare year, a zone name, padding), so it is applied only to text that has passed the pattern.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doortally.functions.numbers import as_column
+from doortally.functions.clock import HOUR, MINUTE, wall_micros
+from doortally.functions.numbers import as_column, quotient
 
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_OFFSET = r"Z|[+-](?:(?:0[0-9]|1[0-7]):?[0-5][0-9]|18:?00)"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME_OF_DAY = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)"
 
-# Group 1 is the wall-clock reading and group 2 the offset.
-TIME_TEXT = rf"\A({_DATE}[ T]{_TIME_OF_DAY})(?: ?({_OFFSET}))?\z"
+# Group 1 is the wall-clock reading.
+TIME_TEXT = rf"\A({_DATE}[ T]{_TIME_OF_DAY})(?: ?(?:{_OFFSET}))?\z"
 
 
 def parse_wall_time(text: Column | str) -> Column:
@@ -24,14 +25,12 @@ def parse_wall_time(text: Column | str) -> Column:
 
 def parse_instant(text: Column | str) -> Column:
     """The instant. Text without an offset is taken as UTC."""
-    readable = F.regexp_extract(text, TIME_TEXT, 0)
-    after_seconds = F.substr(as_column(text), F.lit(len("YYYY-MM-DD HH:MM:SS") + 1))
-    missing_offset = F.when(after_seconds.rlike("[Z+-]"), "").otherwise("Z")
-    return F.concat(readable, missing_offset).try_cast("timestamp")
+    return F.timestamp_micros(wall_micros(parse_wall_time(text)) - F.zeroifnull(offset_micros(text)))
 
 
-def written_offset(text: Column | str) -> Column:
-    """The offset of readable text in the form ``+07:00``; null if it has none."""
-    offset = F.regexp_extract(text, TIME_TEXT, 2)
-    numeric = F.regexp_replace(offset, r"\A(?:Z|-00:?00)\z", "+00:00")
-    return F.nullif(F.regexp_replace(numeric, r":?([0-9]{2})\z", ":$1"), F.lit(""))
+def offset_micros(text: Column | str) -> Column:
+    """The offset that readable text ends with; null if it has none. This doesn't check that it is readable."""
+    # "+07:00" and "+0700" both end in "+0700" without their colons, and that reads as the number 700.
+    ending = F.substring(F.replace(F.substring(text, -6, 6), F.lit(":")), -5, 5)
+    hhmm = F.when(F.substring(ending, 1, 1).isin("+", "-"), ending.try_cast("bigint"))
+    return F.when(as_column(text).endswith("Z"), 0).otherwise(quotient(hhmm, 100) * HOUR + hhmm % 100 * MINUTE)

@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import DEFAULT_TZ, local_date
 from doortally.jobs.warehouse import Warehouse
 from doortally.periods import ALL_ARRIVALS, ALL_DATES, Arrivals, Dates
+from doortally.schemas import TABLES, ddl
 from doortally.sources import export
 from doortally.sources.feeds import Source
-from doortally.sources.store import DatedTable
+from doortally.sources.store import DatedTable, Table
 from doortally.workspace import cached, checkpoint, side_by_side
 
 
+def import_files(source: Source, path: str, feed: str) -> None:
+    """Append one feed's JSON-lines files to the source's export, numbered on from its last line."""
+    table = Table(source.spark, source.path("feed_export"), ddl(TABLES["feed_export"]))
+    (last_line_no,) = table.read().agg(F.max("line_no")).first()
+    lines = export.read_export_files(source.spark, path, feed)
+    table.append(lines.withColumn("line_no", F.col("line_no") + (last_line_no or 0)))
+
+
 def accepted_readings(lines: DataFrame, tz: str) -> DataFrame:
     """The rows for the readings store among decoded counter lines, dated by when they were recorded."""
     readings = export.loaded(lines).withColumnRenamed("id", "id_dynamo")

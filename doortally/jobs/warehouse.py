@@ -29,6 +29,8 @@ PAIRS = f"date date, {CAMERA_DDL}, gender string, pair_no bigint, time_in timest
 VISITS = f"{TRACK_DDL}, date date, {_AUDIT}, {SPAN_DDL}, gender string, age string, confidence double"
 FIRST_VISITS = f"{TRACK_DDL}, date date, {_AUDIT}, {SPAN_DDL}, hour string, gender string, age string, confidence double"
 
+HISTORIES = ["history_state", "history_peak_day", "history_demographic", "visit_history_state", "visit_history_hours"]
+
 # Snapshot ids ascend by whichever of these columns a report has.
 _SNAPSHOT_ORDER = ["date", "client_id", "zone_id", "hour", "gender", "count", "device_id"]
 

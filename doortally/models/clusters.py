@@ -1,5 +1,7 @@
 """Groups of zones whose days have the same shape, such as lunchtime or evening trade, by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -50,15 +52,14 @@ def cluster_zones(profiles: DataFrame, model_folder: str, clusters: int = 4, res
 
 
 def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
-    zones = profiles.count()
-    if zones < 2:
+    zones, shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if shapes < 2:
         return profiles.withColumn("cluster", F.lit(0))
     # Seeds pick rows by position, so the layout must depend on the zones alone for reruns to agree.
     laid_out = profiles.repartition(1 + zones // _ZONES_PER_TASK, *ZONE).sortWithinPartitions(ZONE)
     points = checkpoint(laid_out.withColumn("features", array_to_vector("profile")))
 
-    def fit_from(seed: int):
-        return lambda: KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9, predictionCol="cluster").fit(points)
-
-    models = side_by_side(profiles.sparkSession, *map(fit_from, range(restarts)))
+    # MLlib fails if seeding finds fewer than k centres, so there must be that many shapes and steps.
+    kmeans = partial(KMeans, k=min(clusters, shapes), initSteps=clusters, maxIter=100, tol=1e-9, predictionCol="cluster")
+    models = side_by_side(profiles.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(restarts)))
     return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(points).drop("features")

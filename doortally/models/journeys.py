@@ -6,19 +6,17 @@ by gender, so the members of a party don't all claim the same face.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DEFAULT_TZ, SECOND, local_micros, wall_micros
-from doortally.functions.labels import local_text
+from doortally.functions.clock import DEFAULT_TZ, SECOND, local_micros, local_time, wall_micros
 from doortally.functions.timetext import parse_instant
 from doortally.models.kernels import gender_evidence
-from doortally.models.matching import gender_sign, match_events
-from doortally.operators.detections import CAMERA_TYPES, clean_detections
+from doortally.models.matching import Evidence, Side, gender_sign, match_events
+from doortally.operators.detections import recode_gender, valid_detections
 from doortally.operators.sets import union_all
 from doortally.operators.tracks import resolve_people
-from doortally.schemas import TRACK, ZONE_DAY
+from doortally.schemas import CAMERA_DAY, TRACK, ZONE_DAY
 from doortally.workspace import checkpoint
 
 # Seconds from a crossing to the start of the person's track: the typical delay and its standard deviation.
@@ -29,70 +27,75 @@ BREAK_EVEN = 3.0
 
 MISREAD_RATE = 0.1
 
+_STAY = ["id_in", "time_in", "id_out", "time_out", "dwell_us"]
+_TRACK = ["device_id", "session_id", "object_id", "duration_us"]
+
 
 def cross_camera_journeys(stays: DataFrame, detections: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One row per counted entry among the ``stays`` of ``pair_most_likely``, with its far and its near track.
 
     A track belongs to one journey at most. ``age`` and ``emotion`` are the near track's, and ``gender``
-    is the majority of the up to four feeds' readings; all are null where nothing tells.
+    is the majority among the entry, the exit and the two tracks; all are null where nothing tells.
     """
-    visits = checkpoint(stays.where(F.isnotnull("id_in")))
-    tracks = checkpoint(_tracks(detections, tz))
-    entries = visits.withColumn("camera_type", F.explode(F.lit(CAMERA_TYPES))).withColumns(
+    is_far = F.col("camera_type") == "far"
+    delay, tolerance = (F.when(is_far, far).otherwise(near) for far, near in zip(DELAYS["far"], DELAYS["near"]))
+    events = union_all(_entries(stays, tz), _track_starts(detections, tz)).withColumns(
         {
-            "is_first": F.lit(True),
-            "item": F.concat_ws("/", "camera_type", "id_in"),
-            "device_id": F.col("device_in"),
-            "at": local_micros("time_in", tz),
-            "sign": gender_sign("gender_in"),
+            # A far track must be on the entry's own camera, while any near camera of the zone will do.
+            "view": F.struct("camera_type", F.when(is_far, F.col("device_id")).alias("device_id")),
+            "position": (F.col("at") / SECOND - F.when(F.col("is_first"), 0).otherwise(delay)) / tolerance,
         }
     )
-    starts = tracks.withColumns({"is_first": F.lit(False), "at": wall_micros("time_in")})
-    links = match_events(_timeline(entries, starts), [*ZONE_DAY, "camera_type"], _evidence())
-    linked = tracks.join(links, tracks["item"] == links["second"])
-
-    journeys = visits
-    for kind in CAMERA_TYPES:
-        details = F.struct("device_id", "session_id", "object_id", "duration_us", "sign", "age", "emotion")
-        journeys = journeys.withColumn("first", F.concat_ws("/", F.lit(kind), "id_in")).join(
-            linked.where(F.col("camera_type") == kind).select("first", details.alias(kind)), "first", "left"
-        )
-
-    signs = [gender_sign("gender_in"), gender_sign("gender_out"), F.zeroifnull("far.sign"), F.zeroifnull("near.sign")]
-    lean = sum(signs[1:], signs[0])
-    identity = ["device_id", "session_id", "object_id", "duration_us"]
+    matched = match_events(checkpoint(events), [*ZONE_DAY, "view"], _same_person())
+
+    entry = F.when(F.col("is_first"), F.col("item")).otherwise(F.col("partner"))
+    tracks = [F.first(F.when(F.col("camera_type") == kind, F.col("track")), True).alias(kind) for kind in DELAYS]
+    journeys = matched.where(entry.isNotNull()).groupBy(*ZONE_DAY, entry).agg(F.first("stay", True).alias("stay"), *tracks)
+
+    crossed = gender_sign("stay.gender_in") + gender_sign("stay.gender_out")
+    lean = crossed + F.zeroifnull("far.sign") + F.zeroifnull("near.sign")
     return journeys.select(
         *ZONE_DAY,
-        *("id_in", "time_in", "id_out", "time_out", "dwell_us"),
-        *(F.col(f"{kind}.{name}").alias(f"{kind}_{name}") for kind in ("far", "near") for name in identity),
+        *(f"stay.{name}" for name in _STAY),
+        *(F.col(f"{kind}.{name}").alias(f"{kind}_{name}") for kind in DELAYS for name in _TRACK),
         F.when(lean > 0, "male").when(lean < 0, "female").alias("gender"),
         "near.age",
         "near.emotion",
     )
 
 
-def _tracks(detections: DataFrame, tz: str) -> DataFrame:
-    # Matching by the second needs true local time, so here a camera's offset is converted, not discarded.
-    corrected = detections.withColumn("recording_time", local_text(parse_instant("recording_time"), tz))
-    tracks = resolve_people(clean_detections(corrected), [*TRACK, "camera_type"]).where(F.isnotnull("date"))
-    return tracks.withColumns({"item": F.concat_ws("/", "camera_type", *TRACK), "sign": gender_sign("gender")})
+def _entries(stays: DataFrame, tz: str) -> DataFrame:
+    """Each entry twice: once to find a far track and once to find a near one."""
+    return stays.where(F.isnotnull("id_in")).select(
+        *ZONE_DAY,
+        F.col("device_in").alias("device_id"),
+        F.explode(F.lit(list(DELAYS))).alias("camera_type"),
+        F.lit(True).alias("is_first"),
+        F.col("id_in").alias("item"),
+        local_micros("time_in", tz).alias("at"),
+        gender_sign("gender_in").alias("sign"),
+        F.struct(*_STAY, "gender_in", "gender_out").alias("stay"),
+    )
 
 
-def _timeline(entries: DataFrame, starts: DataFrame) -> DataFrame:
-    """Both kinds of event by ``position``: seconds on a clock that is put back by the typical delay for tracks."""
-    columns = [*ZONE_DAY, "camera_type", "is_first", "item", "device_id", "at", "sign"]
-    typical = F.when(F.col("camera_type") == "far", DELAYS["far"][0]).otherwise(DELAYS["near"][0])
-    position = F.col("at") / SECOND - F.when(F.col("is_first"), 0).otherwise(typical)
-    events = union_all(entries.select(columns), starts.select(columns))
-    return events.withColumns({"position": position, "device_id": F.col("device_id").cast("string")})
+def _track_starts(detections: DataFrame, tz: str) -> DataFrame:
+    # Matching by the second needs true local time, so here a camera's offset is converted, not discarded.
+    frames = recode_gender(valid_detections(detections, seen_at=local_time(parse_instant("recording_time"), tz)))
+    tracks = resolve_people(frames, [*TRACK, "camera_type"]).withColumn("sign", gender_sign("gender"))
+    return tracks.where(F.isnotnull("date")).select(
+        *CAMERA_DAY,
+        "camera_type",
+        F.lit(False).alias("is_first"),
+        F.concat_ws("/", "device_id", "session_id", "object_id").alias("item"),
+        wall_micros("time_in").alias("at"),
+        "sign",
+        F.struct(*_TRACK, "sign", "age", "emotion").alias("track"),
+    )
 
 
-def _evidence():
-    def log_odds(entries: pd.DataFrame, starts: pd.DataFrame) -> np.ndarray:
-        camera_type = starts["camera_type"].iloc[0]
-        off_by = (starts["position"].to_numpy() - entries["position"].to_numpy()[:, None]) / DELAYS[camera_type][1]
-        odds = (BREAK_EVEN**2 - off_by**2) / 2 + gender_evidence(entries["sign"], starts["sign"], MISREAD_RATE)
-        same_camera = entries["device_id"].to_numpy()[:, None] == starts["device_id"].to_numpy()
-        return np.where(same_camera | (camera_type == "near"), odds, -np.inf)
+def _same_person() -> Evidence:
+    def log_odds(entries: Side, starts: Side) -> np.ndarray:
+        off_by = starts["position"] - entries["position"][:, None]
+        return (BREAK_EVEN**2 - off_by**2) / 2 + gender_evidence(entries["sign"], starts["sign"], MISREAD_RATE)
 
-    return log_odds
+    return Evidence(["position", "sign"], log_odds)

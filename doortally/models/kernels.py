@@ -8,6 +8,10 @@ from pyspark import cloudpickle
 # These functions travel with the tasks that call them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Gains are compared in steps of this size. In a crowd most are nearly equal, and telling those apart
+# would cost the longest searches for no real improvement.
+GAIN_RESOLUTION = 1 / 64
+
 
 def best_matching(gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row and column indices of the one-to-one pairs with the greatest total gain.
@@ -17,23 +21,19 @@ def best_matching(gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     if gain.shape[0] > gain.shape[1]:
         return best_matching(gain.T)[::-1]
-    cost = -np.maximum(gain, 0)
+    cost = -np.ceil(np.maximum(gain, 0) / GAIN_RESOLUTION)
     price, owner = np.zeros(cost.shape[1]), np.full(cost.shape[1], -1)
-    for row in np.flatnonzero((gain > 0).any(axis=1)):
+    for row in np.flatnonzero(cost.any(axis=1)):
         distance, came_from = cost[row] - price, np.full(len(price), -1)
-        unreached = np.ones(len(price), dtype=bool)
-        while True:
-            # Among equally near columns, a free one ends the search soonest.
-            nearest = np.flatnonzero(unreached & (distance == distance[unreached].min()))
-            column = nearest[owner[nearest].argmin()]
-            if owner[column] < 0:
-                break
-            unreached[column] = False
+        # Among equally near columns a free one goes first, since it ends the search. Visited ones never do.
+        handicap = np.where(owner < 0, 0, 0.5)
+        while owner[column := (distance + handicap).argmin()] >= 0:
+            handicap[column] = np.inf
             onward = cost[owner[column]] - price
             onward += distance[column] - onward[column]
-            shorter = unreached & (onward < distance)
-            distance[shorter], came_from[shorter] = onward[shorter], column
-        price[~unreached] += distance[~unreached] - distance[column]
+            came_from[onward < distance] = column
+            np.minimum(distance, onward, out=distance)
+        price += np.minimum(distance - distance[column], 0)
         while came_from[column] >= 0:
             owner[column] = owner[came_from[column]]
             column = came_from[column]

@@ -10,6 +10,7 @@ how well it predicts the exits that way, day by day, and the best total wins.
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +18,15 @@ from doortally.functions.clock import DAY, DEFAULT_TZ, MINUTE, local_micros
 from doortally.functions.nulls import all_present
 from doortally.functions.numbers import array_literal, quotient
 from doortally.models.kernels import gender_evidence, lognormal_log_density
-from doortally.models.matching import BLOCK_SIZE, gender_sign, match_events, spread_groups
+from doortally.models.matching import BLOCK_SIZE, Evidence, Side, gender_sign, match_events
 from doortally.operators.crossings import count_steps, split_crossings
 from doortally.operators.pairing import both_sides, dwell_us
-from doortally.schemas import CAMERA, ZONE, ZONE_DAY, ZONE_DDL
-from doortally.workspace import checkpoint
+from doortally.schemas import ZONE, ZONE_DAY
+from doortally.workspace import checkpoint, shuffle_partitions
 
 # The candidate distributions: medians in minutes, and standard deviations of the logarithm.
-MEDIANS = np.geomspace(0.5, 240, 48)
-SPREADS = np.array([0.2, 0.3, 0.4, 0.55, 0.7, 0.9, 1.2])
+MEDIANS = np.geomspace(0.5, 240, 40)
+SPREADS = np.array([0.2, 0.35, 0.55, 0.8, 1.1])
 
 # The assumed chances that a camera misses a crossing, and that it misreads a gender.
 MISS_RATE = 0.05
@@ -44,76 +45,76 @@ def pair_most_likely(
     A stay whose entry or exit was missed has nulls on that side. ``log_odds`` says how much likelier
     a pair is than its two crossings being unrelated, and ``median_minutes`` is the zone's learnt stay.
     """
-    known = split_crossings(crossings.where(all_present(*ZONE)), tz)
-    events = checkpoint(known.select("id", "date", *CAMERA, "time", "is_entry", "gender").distinct())
-    events = checkpoint(events.join(learn_stay_lengths(events, tz, miss_rate), ZONE))
-
-    def evidence(entries: pd.DataFrame, exits: pd.DataFrame) -> np.ndarray:
-        stay = exits["minute"].to_numpy() - entries["minute"].to_numpy()[:, None]
-        fits_stay = lognormal_log_density(stay, exits["median_minutes"].iloc[0], exits["spread"].iloc[0])
-        exits_per_minute = len(exits) / max(np.ptp(exits["minute"].to_numpy()), 60)
-        # The other explanation: this entry's exit was missed, and so was this exit's entry.
-        unrelated = np.log(miss_rate**2 * exits_per_minute / (1 - miss_rate))
-        return fits_stay - unrelated + gender_evidence(entries["sign"], exits["sign"], misread_rate)
-
-    minute = F.unix_micros("time") / MINUTE
-    timeline = events.select(
-        *ZONE_DAY,
-        *("is_entry", "median_minutes", "spread"),
-        minute.alias("minute"),
-        F.when(F.col("is_entry"), minute).otherwise(minute - F.col("median_minutes")).alias("position"),
-        F.col("id").alias("item"),
-        gender_sign("gender").alias("sign"),
+    known = split_crossings(crossings.where(all_present(*ZONE)), tz).withColumnRenamed("device_id", "device")
+    events = checkpoint(known.select(*ZONE_DAY, "id", "device", "time", "is_entry", "gender").distinct())
+
+    is_entry, minute = F.col("is_entry"), F.unix_micros("time") / MINUTE
+    timeline = events.join(checkpoint(learn_stay_lengths(events, tz, miss_rate)), ZONE).withColumns(
+        {
+            "item": F.col("id"),
+            "is_first": is_entry,
+            "position": F.when(is_entry, minute).otherwise(minute - F.col("median_minutes")),
+            "minute": minute,
+            "sign": gender_sign("gender"),
+        }
+    )
+    return (
+        match_events(timeline, ZONE_DAY, _same_person(miss_rate, misread_rate), block_size)
+        .groupBy(*ZONE_DAY, "median_minutes", F.least("item", "partner").alias("stay"))
+        .agg(*both_sides(["id", "device", "gender", "time"]), F.max("log_odds").alias("log_odds"))
+        .withColumn("dwell_us", dwell_us())
+        .drop("stay")
     )
-    pairs = match_events(timeline.withColumnRenamed("is_entry", "is_first"), ZONE_DAY, evidence, block_size)
-    return _as_stays(events, pairs)
 
 
 def learn_stay_lengths(events: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float = MISS_RATE) -> DataFrame:
     """Each zone's log-normal distribution of stays, as ``median_minutes`` and ``spread``."""
     medians, spreads = (axis.ravel() for axis in np.meshgrid(MEDIANS, SPREADS))
-    minutes_per_day = DAY // MINUTE
-    # The chance of leaving 0, 1, 2, ... clock minutes after entering, under each candidate.
-    lags = np.maximum(np.arange(minutes_per_day), 0.3)[:, None]
-    leaving = np.exp(lognormal_log_density(lags, medians, spreads))
-    leaving = (leaving / leaving.sum(axis=0)).astype("float32")
-
-    def score_day(day: pd.DataFrame) -> pd.DataFrame:
-        entries = np.bincount(day["time"], day["entries"], minlength=minutes_per_day).astype("float32")
-        exits = day[day["exits"] > 0].sort_values("time")
-        entered_at = exits["time"].to_numpy()[:, None] - np.arange(minutes_per_day)
-        from_seen_entries = np.where(entered_at >= 0, entries[entered_at], 0) @ leaving
-        expected = (1 - miss_rate) * from_seen_entries + miss_rate * (entries.sum() + 1) / minutes_per_day
-        expected_in_all = (1 - miss_rate) * (entries.cumsum()[::-1] @ leaving)
-        score = exits["exits"].to_numpy() @ np.log(expected) - expected_in_all
-        return day[ZONE].head(1).assign(scores=[score])
+    day_length = DAY // MINUTE
+
+    def score_day(leaving: np.ndarray, minutes: np.ndarray, entries: np.ndarray, exits: np.ndarray) -> np.ndarray:
+        """The Poisson log-likelihood of a day's exits under every candidate."""
+        entered = np.bincount(minutes, entries, minlength=day_length).astype("float32")
+        # Row m lists the entries of minute m, of the minute before it, and so on back.
+        looking_back = sliding_window_view(np.pad(entered[::-1], (0, day_length - 1)), day_length)[::-1]
+        from_seen_entries = looking_back[minutes[exits > 0]] @ leaving
+        expected = (1 - miss_rate) * from_seen_entries + miss_rate * (entered.sum() + 1) / day_length
+        return exits[exits > 0] @ np.log(expected) - (1 - miss_rate) * (entered.cumsum()[::-1].copy() @ leaving)
+
+    @F.pandas_udf("array<double>")
+    def score_days(*columns: pd.Series) -> pd.Series:
+        # The chance of leaving 0, 1, 2, ... clock minutes after entering, with a column per candidate.
+        density = np.exp(lognormal_log_density(np.maximum(np.arange(day_length), 0.3)[:, None], medians, spreads))
+        leaving = (density / density.sum(axis=0)).round(12).astype("float32")
+        return pd.Series([score_day(leaving, *day) for day in zip(*columns)])
 
     minute_of_day = quotient(F.pmod(local_micros("time", tz), F.lit(DAY)), MINUTE)
-    per_minute = count_steps(events.withColumn("time", minute_of_day), ZONE_DAY)
     best = F.max_by("candidate", F.struct("score", "candidate"))
     return (
-        spread_groups(per_minute, ZONE_DAY)
-        .applyInPandas(score_day, f"{ZONE_DDL}, scores array<double>")
-        .select(*ZONE, F.posexplode("scores").alias("candidate", "score"))
+        count_steps(events.withColumn("time", minute_of_day), ZONE_DAY)
+        .repartition(shuffle_partitions(events.sparkSession), *ZONE_DAY)
+        .groupBy(ZONE_DAY)
+        .agg(F.sort_array(F.collect_list(F.struct("time", "entries", "exits"))).alias("day"))
+        .select(*ZONE, F.posexplode(score_days("day.time", "day.entries", "day.exits")).alias("candidate", "score"))
         .groupBy(*ZONE, "candidate")
-        .agg(F.sum(F.col("score").cast("decimal(24,4)")).alias("score"))
+        .agg(F.round(F.sum("score"), 3).alias("score"))
         .groupBy(ZONE)
         .agg(
-            array_literal(MEDIANS, "double")[best % len(MEDIANS)].alias("median_minutes"),
-            array_literal(SPREADS, "double")[quotient(best, len(MEDIANS))].alias("spread"),
+            array_literal(medians, "double")[best].alias("median_minutes"),
+            array_literal(spreads, "double")[best].alias("spread"),
         )
     )
 
 
-def _as_stays(events: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Put each exit on the row of its entry."""
-    exits = pairs.select(F.col("second").alias("id"), "first", "log_odds")
-    sides = both_sides(["id", "device", "gender", "time"])
-    return (
-        events.withColumnRenamed("device_id", "device")
-        .join(exits, "id", "left")
-        .groupBy(*ZONE_DAY, F.coalesce("first", "id").alias("stay"))
-        .agg(*sides, F.max("log_odds").alias("log_odds"), F.max("median_minutes").alias("median_minutes"))
-        .drop("stay")
-        .withColumn("dwell_us", dwell_us())
-    )
+def _same_person(miss_rate: float, misread_rate: float) -> Evidence:
+    def log_odds(entries: Side, exits: Side) -> np.ndarray:
+        stay = exits["minute"] - entries["minute"][:, None]
+        if not stay.size:
+            return stay
+        exits_per_minute = len(exits["minute"]) / max(np.ptp(exits["minute"]), 60)
+        # The other explanation: this entry's exit was missed, and so was this exit's entry.
+        unrelated = np.log(miss_rate**2 * exits_per_minute / (1 - miss_rate))
+        fits_stay = lognormal_log_density(stay, exits["median_minutes"], exits["spread"])
+        return fits_stay - unrelated + gender_evidence(entries["sign"], exits["sign"], misread_rate)
+
+    return Evidence(["minute", "sign", "median_minutes", "spread"], log_odds)

@@ -6,11 +6,12 @@ seams, is pooled across the group and matched again. So no task holds more than
 considered however hot its group, and only such oversized groups can fall short of the best total.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.numbers import quotient
@@ -18,10 +19,18 @@ from doortally.models.kernels import best_matching
 from doortally.operators.ordered import Groups, per_group
 from doortally.workspace import checkpoint, shuffle_partitions
 
-BLOCK_SIZE = 1_000
+BLOCK_SIZE = 600
 
-# From a block's first and second events to the matrix of log odds that two of them belong together.
-Evidence = Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+# One side of a block: an array per numeric column, with an element per event.
+Side = Mapping[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """``log_odds`` turns the ``columns`` of a block's first and second events into a first-by-second matrix."""
+
+    columns: Sequence[str]
+    log_odds: Callable[[Side, Side], np.ndarray]
 
 
 def gender_sign(gender: str) -> Column:
@@ -30,39 +39,53 @@ def gender_sign(gender: str) -> Column:
 
 
 def match_events(events: DataFrame, keys: Sequence[str], evidence: Evidence, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The pairs that maximise the summed ``log_odds`` per group, as the items ``first`` and ``second``.
+    """Add each event's ``partner`` and their ``log_odds``, null if it stays alone, for the best sum per group.
 
-    ``events`` has the keys, ``is_first``, a text ``item`` that is unique on its side, the columns that
-    ``evidence`` reads, and ``position``: its time, shifted so that likely partners lie close together.
+    ``events`` has the keys, ``is_first``, an ``item`` that names it within its group and side, and a
+    ``position``: its time, shifted so that likely partners lie close together.
     """
 
     def cut_into_blocks(rows: DataFrame, groups: Groups) -> DataFrame:
-        ranked = groups.timeline(rows, "position", "is_first", "item").sums_before(rank=F.lit(1)).rows
-        return ranked.select(*events.columns, quotient(F.col("rank"), block_size).alias("block"))
-
-    pairs = checkpoint(_solve(per_group(events, keys, cut_into_blocks), keys, evidence))
-    oversized = events.groupBy(*keys).count().where(F.col("count") > block_size)
-    if oversized.isEmpty():
-        return pairs
-    paired = pairs.select(F.stack(F.lit(2), F.lit(True), "first", F.lit(False), "second").alias("is_first", "item"))
-    left_over = checkpoint(events.join(oversized, list(keys), "left_semi").join(paired, paired.columns, "left_anti"))
-    blocks = left_over.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    dealt = left_over.join(blocks, list(keys)).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-    return pairs.unionByName(checkpoint(_solve(dealt, keys, evidence)))
-
-
-def _solve(blocks: DataFrame, keys: Sequence[str], evidence: Evidence) -> DataFrame:
-    def solve_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["position", "item"])
-        first, second = block[block["is_first"]], block[~block["is_first"]]
-        log_odds = evidence(first, second) if len(first) and len(second) else np.zeros((0, 0))
-        rows, columns = best_matching(log_odds)
-        items = {"first": first["item"].to_numpy()[rows], "second": second["item"].to_numpy()[columns]}
-        return pd.DataFrame({**items, "log_odds": log_odds[rows, columns]})
-
-    return spread_groups(blocks, [*keys, "block"]).applyInPandas(solve_block, "first string, second string, log_odds double")
-
-
-def spread_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group rows over all shuffle partitions. Spark would merge small ones, but here few bytes are much work."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+        timeline = groups.timeline(rows, "position", "is_first", "item")
+        ranked = timeline.sums_before(before=F.lit(1)).backwards().sums_before(ahead=F.lit(1)).rows
+        is_cut = F.col("before") + F.col("ahead") >= block_size
+        return ranked.select(*events.columns, is_cut.alias("is_cut"), quotient(F.col("before"), block_size).alias("block"))
+
+    matched = checkpoint(_solve(per_group(events, keys, cut_into_blocks), keys, evidence))
+    tries_again = F.col("is_cut") & F.isnull("partner")
+    left_over = matched.where(tries_again).drop("partner", "log_odds")
+    if not left_over.isEmpty():
+        blocks = left_over.groupBy(*keys).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        dealt = left_over.join(blocks, list(keys)).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+        matched = matched.where(~tries_again).unionByName(checkpoint(_solve(dealt.drop("blocks"), keys, evidence)))
+    return matched.drop("is_cut")
+
+
+def _solve(events: DataFrame, keys: Sequence[str], evidence: Evidence) -> DataFrame:
+    """Pack each ``block`` into a row, send only its numbers through Python, and unpack it again."""
+    names, log_odds_of = list(evidence.columns), evidence.log_odds
+
+    def solve_block(is_first: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, second = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+        odds = log_odds_of(*({name: column[side] for name, column in zip(names, columns)} for side in (first, second)))
+        rows, cells = best_matching(odds)
+        partner, log_odds = np.full(len(is_first), -1, dtype="int32"), np.zeros(len(is_first))
+        partner[first[rows]], partner[second[cells]] = second[cells], first[rows]
+        log_odds[first[rows]] = log_odds[second[cells]] = odds[rows, cells]
+        return partner, log_odds
+
+    @F.pandas_udf("partner array<int>, log_odds array<double>")
+    def solve(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(solve_block, *columns)), columns=["partner", "log_odds"])
+
+    order = ["position", "is_first", "item"]
+    event = F.struct(*order, *(name for name in events.columns if name not in [*keys, "block", *order]))
+    partners = F.transform("solved.partner", lambda index: F.get("events", index)["item"])
+    return (
+        events.repartition(shuffle_partitions(events.sparkSession), *keys, "block")
+        .groupBy(*keys, "block")
+        .agg(F.sort_array(F.collect_list(event)).alias("events"))
+        .withColumn("solved", solve(*(f"events.{name}" for name in ["is_first", *names])))
+        .select(*keys, F.inline(F.arrays_zip("events", partners, "solved.log_odds")).alias("event", "partner", "odds"))
+        .select(*keys, "event.*", "partner", F.when(F.isnotnull("partner"), F.col("odds")).alias("log_odds"))
+    )

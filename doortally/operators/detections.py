@@ -13,7 +13,7 @@ CAMERA_TYPES = ["near", "far"]
 # The two labels that the gender model gives a frame.
 MAN, WOMAN = "Man", "Woman"
 
-_UUID = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+_UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 _DIGITS = r"\A[0-9]+\z"
 
 
@@ -28,11 +28,11 @@ def _checks() -> dict[str, Column]:
     }
 
 
-def valid_detections(detections: DataFrame) -> DataFrame:
+def valid_detections(detections: DataFrame, seen_at: Column | None = None) -> DataFrame:
     """The detections that belong to a track, typed, with their genders as the camera gave them.
 
-    ``seen_at`` is the camera's own wall-clock reading, or null if its text is unreadable. Repeated
-    rows are kept, since every frame votes.
+    Unless it is given, ``seen_at`` is the camera's own wall-clock reading, or null if its text is
+    unreadable. Repeated rows are kept, since every frame votes.
     """
     for check in _checks().values():
         detections = detections.where(check)
@@ -43,7 +43,7 @@ def valid_detections(detections: DataFrame) -> DataFrame:
         *CAMERA,
         F.lower("session_id").alias("session_id"),
         F.col("object_id").try_cast("int").alias("object_id"),
-        parse_wall_time("recording_time").alias("seen_at"),
+        (parse_wall_time("recording_time") if seen_at is None else seen_at).alias("seen_at"),
         "gender",
         "age",
         "emotion",
@@ -72,4 +72,6 @@ def clean_detections(detections: DataFrame, camera_type: str | None = None) -> D
 
 def timed_detections(detections: DataFrame, camera_type: str | None = None) -> DataFrame:
     """The clean detections that have a ``seen_at``."""
-    return clean_detections(detections, camera_type).where(all_present("seen_at"))
+    frames = clean_detections(detections, camera_type)
+    # Filters are not pushed through a generator, so the time text is parsed once and not twice.
+    return frames.withColumn("seen_at", F.explode(F.array("seen_at"))).where(all_present("seen_at"))

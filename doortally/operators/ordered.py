@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doortally.functions.numbers import quotient
@@ -26,8 +26,9 @@ from doortally.workspace import checkpoint, shuffle_partitions
 HOT_GROUP_SETTING = "spark.doortally.hotGroupRows"
 HOT_GROUP_ROWS = 250_000
 
-# The most numbers that one task unfolds from one range of a hot group.
-BLOCK_SIZE = 65_536
+
+def _hot_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
@@ -38,8 +39,7 @@ def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame
     known by a hash here, since a collision would merely treat an ordinary group as hot.
     """
     spark, group = rows.sparkSession, F.xxhash64(*keys)
-    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    large = rows.groupBy(group).count().where(F.col("count") > limit)
+    large = rows.groupBy(group).count().where(F.col("count") > _hot_group_rows(spark))
     hot = [code for code, _ in large.orderBy(F.desc("count")).take(2 * shuffle_partitions(spark))]
     if not hot:
         return compute(rows.repartition(*keys), Groups(tuple(keys)))
@@ -143,6 +143,10 @@ class Groups:
     def finer(self, *keys: str) -> Self:
         return replace(self, keys=(*self.keys, *keys))
 
+    def shared(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows for several uses. These all read the one shuffle, so there is nothing to do."""
+        return rows
+
     def timeline(self, rows: DataFrame, *order: str) -> Timeline:
         return Timeline(rows, self.keys, order)
 
@@ -158,17 +162,21 @@ class Groups:
 class HotGroups(Groups):
     """Groups that must be spread over many tasks."""
 
+    def shared(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows)
+
     def timeline(self, rows: DataFrame, *order: str) -> Timeline:
         return _SectionedTimeline(in_even_sections(rows, [*self.keys, *order]), self.keys, order)
 
     def unfold(self, ranges: DataFrame, name: str) -> DataFrame:
         """Ranges are cut into blocks and shuffled first, so that even a range of billions is unfolded in parallel."""
+        block_size = _hot_group_rows(ranges.sparkSession)
         first, last = F.col("after") + 1, F.col("after") + F.col("size")
-        block_start = F.col("block") * BLOCK_SIZE
-        numbers = F.sequence(F.greatest(first, block_start), F.least(last, block_start + (BLOCK_SIZE - 1)))
+        block_start = F.col("block") * block_size
+        numbers = F.sequence(F.greatest(first, block_start), F.least(last, block_start + (block_size - 1)))
         return (
             ranges.where(F.col("size") > 0)
-            .withColumn("block", F.explode(F.sequence(quotient(first, BLOCK_SIZE), quotient(last, BLOCK_SIZE))))
+            .withColumn("block", F.explode(F.sequence(quotient(first, block_size), quotient(last, block_size))))
             .repartition(shuffle_partitions(ranges.sparkSession), *self.keys, "block")
             .withColumn(name, F.explode(numbers))
         )

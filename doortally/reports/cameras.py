@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, HOUR, bucket_start, instant_on, local_date, micros_between
+from doortally.functions.labels import offset_text
 from doortally.functions.nulls import all_present
-from doortally.functions.timetext import parse_instant, written_offset
+from doortally.functions.timetext import offset_micros, parse_instant
 from doortally.operators.counters import far_readings
 from doortally.operators.detections import timed_detections
 from doortally.operators.ordered import Groups, per_group
@@ -79,19 +80,20 @@ def camera_clock_audit(detections: DataFrame) -> DataFrame:
 
     Reports read that text as local time, so another offset, or frames ``ahead`` of arrival, distort them.
     """
-    offset = F.coalesce(written_offset("recording_time"), F.lit("none"))
-    clock = F.when(F.isnull("recorded"), "unreadable").otherwise(offset)
+    readable = F.isnotnull("recorded")
+    clock = F.coalesce(offset_text(F.col("offset")), F.when(F.col("readable"), "none").otherwise("unreadable"))
     lag = micros_between("recorded", "created_at")
     return (
         detections.where(all_present(*CAMERA))
         .withColumn("recorded", parse_instant("recording_time"))
-        .groupBy(*CAMERA, clock.alias("clock"))
+        .groupBy(*CAMERA, readable.alias("readable"), F.when(readable, offset_micros("recording_time")).alias("offset"))
         .agg(
             F.count("*").alias("sightings"),
             F.min(lag).alias("min_lag_us"),
             F.max(lag).alias("max_lag_us"),
             F.count_if(lag < 0).alias("ahead"),
         )
+        .select(*CAMERA, clock.alias("clock"), "sightings", "min_lag_us", "max_lag_us", "ahead")
     )
 
 

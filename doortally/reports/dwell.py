@@ -40,7 +40,7 @@ def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ) -> Dat
 def _dwells_by_policy(crossings: DataFrame, cameras: Groups) -> DataFrame:
     """The ``dwell_us`` of every policy's stays, and beside them the ``entries`` that each policy was given."""
     genders = cameras.finer("gender")
-    steps = count_steps(crossings, genders.keys)
+    steps = cameras.shared(count_steps(crossings, genders.keys))
     pooled_steps = steps.groupBy(*cameras.keys, "time").agg(
         F.sum("entries").alias("entries"), F.least(F.sum("exits"), F.lit(1)).alias("exits")
     )

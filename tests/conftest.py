@@ -1,9 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from doortally.jobs.warehouse import Warehouse
-from doortally.operators import ordered
+from doortally.operators.ordered import HOT_GROUP_SETTING
 from doortally.session import build_session
 from doortally.sources.feeds import Source
 from tests import awkward
@@ -36,26 +37,13 @@ def awkward_folder(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings until the test ends."""
-    earlier = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
-@pytest.fixture
-def hot_groups(configure, monkeypatch):
-    """Make tiny groups count as hot, and keep Spark from merging their sections again."""
-    configure({ordered.HOT_GROUP_SETTING: "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(ordered, "BLOCK_SIZE", 4)
+@pytest.fixture(scope="session")
+def hot_spark(spark):
+    """A session in which tiny groups count as hot, and in which Spark doesn't merge their sections again."""
+    session = spark.newSession()
+    session.conf.set(HOT_GROUP_SETTING, "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture
@@ -67,3 +55,20 @@ def source_of(spark, tmp_path_factory):
 @pytest.fixture
 def target(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "target"))
+
+
+@pytest.fixture(scope="session")
+def ahead(request, spark):
+    """``ahead(test, work)`` starts ``work`` for each selected case of a parametrised test, several at a time.
+
+    Small Spark jobs leave most cores idle. It returns a function from a case's parameters to its result.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test, work):
+        cases = [tuple(item.callspec.params.values()) for item in request.session.items if item.obj is test]
+        running = {case: pool.submit(work, *case) for case in cases}
+        return lambda *case: running[case].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -15,31 +15,34 @@ ORDER_DEPENDENT = [
     *("hourly_counter_traffic", "counter_faults", "emotion_transitions", "stitch_tracks", "monitor_snapshot_refresh"),
 ]
 
+CASES = [
+    *((name, tables) for tables in ("sample", "awkward") for name in STATED),
+    *((name, "awkward with hot groups") for name in ORDER_DEPENDENT),
+]
 
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_source(tmp_path_factory.mktemp("empty"))
 
+@pytest.fixture(scope="module")
+def both_results(ahead, spark, hot_spark, sample, awkward_folder):
+    def run_both(name, tables):
+        folder = sample("sf0.01") if tables == "sample" else awkward_folder
+        return QUERIES[name](hot_spark if "hot" in tables else spark, folder).toArrow(), stated(name, folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample, name):
-    folder = sample("sf0.01")
-    assert_same(QUERIES[name](spark, folder), stated(name, folder))
+    return ahead(test_query_equals_its_sql, run_both)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_folder, name):
-    expected = stated(name, awkward_folder)
-    assert len(expected) > 0
-    assert_same(QUERIES[name](spark, awkward_folder), expected)
+@pytest.fixture(scope="module")
+def rows_from_nothing(ahead, spark, tmp_path_factory):
+    folder = write_source(tmp_path_factory.mktemp("empty"))
+    return ahead(test_empty_tables_give_no_rows, lambda name: QUERIES[name](spark, folder).collect())
 
 
-@pytest.mark.parametrize("name", ORDER_DEPENDENT)
-@pytest.mark.usefixtures("hot_groups")
-def test_with_groups_divided_among_tasks(spark, awkward_folder, name):
-    assert_same(QUERIES[name](spark, awkward_folder), stated(name, awkward_folder))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_equals_its_sql(both_results, name, tables):
+    actual, expected = both_results(name, tables)
+    assert len(expected) > 0
+    assert_same(actual, expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+def test_empty_tables_give_no_rows(rows_from_nothing, name):
+    assert rows_from_nothing(name) == []
