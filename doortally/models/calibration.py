@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.operators.detections import CAMERA_TYPES, MAN, WOMAN, valid_detections
+from doortally.operators.ordered import with_group_totals
 from doortally.operators.sets import union_all
 from doortally.schemas import TRACK
 from doortally.workspace import checkpoint, side_by_side
@@ -16,18 +17,12 @@ MIN_FRAMES = 3
 def agreement_by_confidence(detections: DataFrame) -> DataFrame:
     """Per camera type and confidence, the ``frames`` of tracks with a majority and those ``agreeing`` with it."""
     frames = valid_detections(detections.where(F.col("gender").isin(MAN, WOMAN)))
-    is_man = F.col("gender") == MAN
-    majorities = (
-        frames.groupBy(TRACK)
-        .agg(F.count_if(is_man).alias("men"), F.count_if(~is_man).alias("women"))
-        .where((F.col("men") + F.col("women") >= MIN_FRAMES) & (F.col("men") != F.col("women")))
-        .select(*TRACK, (F.col("men") > F.col("women")).alias("mostly_man"))
-    )
+    is_man, men, women = F.col("gender") == MAN, F.col("men"), F.col("women")
     return (
-        frames.where(F.col("confidence").between(0, 1))
-        .join(majorities, TRACK)
+        with_group_totals(frames, TRACK, men=F.count_if(is_man), women=F.count_if(~is_man))
+        .where((men + women >= MIN_FRAMES) & (men != women) & F.col("confidence").between(0, 1))
         .groupBy("camera_type", "confidence")
-        .agg(F.count("*").alias("frames"), F.count_if(is_man == F.col("mostly_man")).alias("agreeing"))
+        .agg(F.count("*").alias("frames"), F.count_if(is_man == (men > women)).alias("agreeing"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, bucket_start, local_date
 from doortally.functions.nulls import all_present
+from doortally.operators.ordered import with_group_totals
 from doortally.schemas import CAMERA, CAMERA_DAY, COUNTERS
 
 
@@ -67,12 +68,9 @@ def max_counter(readings: DataFrame, keys: Sequence[str], counter: str, at_least
 
 
 def rows_at_extreme(rows: DataFrame, keys: Sequence[str], value: str, highest: bool = True) -> DataFrame:
-    """Every row that holds its group's highest (or lowest) ``value``.
-
-    An aggregate and a join, because Spark can split a hot key in a join but not in a window.
-    """
-    extreme = F.max(value) if highest else F.min(value)
-    return rows.join(rows.groupBy(*keys).agg(extreme.alias(value)), [*keys, value], "left_semi").select(rows.columns)
+    """Every row that holds its group's highest (or lowest) ``value``."""
+    compared = with_group_totals(rows, keys, extreme=F.max(value) if highest else F.min(value))
+    return compared.where(F.col(value) == F.col("extreme")).select(rows.columns)
 
 
 def distinct_readings(line_counts: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import SECOND, wall_time
 from doortally.functions.numbers import floor_to
 from doortally.operators.graph import connected_components, find_roots
-from doortally.operators.ordered import Groups, per_group
+from doortally.operators.ordered import Groups, per_group, with_group_totals
 from doortally.operators.tracks import track_spans
 from doortally.schemas import SESSION, TRACK
 from doortally.workspace import checkpoint
@@ -41,12 +41,10 @@ def stitch_tracks(frames: DataFrame, max_gap: int = 2 * SECOND) -> DataFrame:
     placed = spans.join(roots.withColumnRenamed("node", "object_id"), TRACK, "left").withColumns(
         {"chain_id": F.coalesce("root", "object_id"), "position": F.coalesce("depth", F.lit(0)) + 1}
     )
-    chains = placed.groupBy(*SESSION, "chain_id").agg(
-        F.max("position").alias("chain_length"), (F.max("end") - F.min("start")).alias("chain_duration_us")
-    )
-    return placed.join(chains, [*SESSION, "chain_id"]).select(
-        *TRACK, "chain_id", "position", "chain_length", "chain_duration_us"
-    )
+    totals = {"chain_length": F.max("position"), "chain_start": F.min("start"), "chain_end": F.max("end")}
+    chains = with_group_totals(checkpoint(placed), [*SESSION, "chain_id"], **totals)
+    duration = (F.col("chain_end") - F.col("chain_start")).alias("chain_duration_us")
+    return chains.select(*TRACK, "chain_id", "position", "chain_length", duration)
 
 
 def find_parties(frames: DataFrame, start_gap: int = 3 * SECOND, end_gap: int = 10 * SECOND) -> DataFrame:
@@ -60,12 +58,9 @@ def find_parties(frames: DataFrame, start_gap: int = 3 * SECOND, end_gap: int =
     components = connected_components(_touching_cells(spans, start_gap, end_gap), SESSION)
 
     members = spans.join(components, [*SESSION, "node"], "left").withColumn("party", F.coalesce("component", "node"))
-    parties = members.groupBy(*SESSION, "party").agg(
-        F.min("object_id").alias("party_id"),
-        F.count("*").alias("party_size"),
-        wall_time(F.min("start")).alias("party_start"),
-    )
-    return members.join(parties, [*SESSION, "party"]).select(*TRACK, "party_id", "party_size", "party_start")
+    totals = {"party_id": F.min("object_id"), "party_size": F.count("*"), "first_start": F.min("start")}
+    parties = with_group_totals(checkpoint(members.select(*TRACK, "party", "start")), [*SESSION, "party"], **totals)
+    return parties.select(*TRACK, "party_id", "party_size", wall_time("first_start").alias("party_start"))
 
 
 def _touching_cells(spans: DataFrame, start_gap: int, end_gap: int) -> DataFrame:

@@ -31,21 +31,37 @@ def _hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
-    """``compute`` of the ordinary groups' rows, together with ``compute`` of the hot groups' rows.
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that a row is in a hot group, or None if there is none. Costs one aggregate over the keys.
 
-    Weighing costs one aggregate over the key columns. Only the largest groups, twice as many as there
-    are shuffle partitions, are looked at: any other is below half a partition's fair share. Groups are
-    known by a hash here, since a collision would merely treat an ordinary group as hot.
+    Only the largest groups, twice as many as there are shuffle partitions, can be hot: any other is
+    below half a partition's fair share. Groups are known by a hash here, since a collision would merely
+    treat an ordinary group as hot.
     """
     spark, group = rows.sparkSession, F.xxhash64(*keys)
     large = rows.groupBy(group).count().where(F.col("count") > _hot_group_rows(spark))
     hot = [code for code, _ in large.orderBy(F.desc("count")).take(2 * shuffle_partitions(spark))]
-    if not hot:
+    return group.isin(hot) if hot else None
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
+    """``compute`` of the ordinary groups' rows, together with ``compute`` of the hot groups' rows."""
+    hot = _hot_groups(rows, keys)
+    if hot is None:
         return compute(rows.repartition(*keys), Groups(tuple(keys)))
-    is_hot = group.isin(hot)
-    ordinary = compute(rows.where(~is_hot).repartition(*keys), Groups(tuple(keys)))
-    return ordinary.unionByName(compute(rows.where(is_hot), HotGroups(tuple(keys))))
+    ordinary = compute(rows.where(~hot).repartition(*keys), Groups(tuple(keys)))
+    return ordinary.unionByName(compute(rows.where(hot), HotGroups(tuple(keys))))
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of the whole group to each of its rows."""
+    hot = _hot_groups(rows, keys)
+    in_place = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+    if hot is None:
+        return rows.withColumns(in_place)
+    # There are few hot groups, so their totals are broadcast and their rows are not shuffled at all.
+    summaries = rows.where(hot).groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.where(~hot).withColumns(in_place).unionByName(rows.where(hot).join(F.broadcast(summaries), list(keys)))
 
 
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

@@ -11,8 +11,8 @@ from doortally.operators.tracks import track_spans
 from doortally.schemas import TRACK, ZONE, ZONE_DAY
 from doortally.workspace import checkpoint
 
-# A sliding window is this many five-minute buckets long.
-WINDOW_BUCKETS = 3
+# A sliding window of this length starts on every five-minute mark.
+WINDOW_LENGTH = 3 * FIVE_MINUTES
 
 
 def zone_occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -34,15 +34,20 @@ def zone_occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return per_group(zone_crossings(crossings, tz), ZONE_DAY, buckets).drop("date")
 
 
-def sliding_footfall(crossings: DataFrame) -> DataFrame:
-    """Entries and exits per zone in every sliding window, from the distinct rows of ``zone_crossings``."""
-    buckets = count_steps(crossings.withColumn("time", bucket_start("time")), ZONE)
-    starts = F.array(*(shifted("time", -back * FIVE_MINUTES) for back in range(WINDOW_BUCKETS)))
-    window_end = shifted("window_start", WINDOW_BUCKETS * FIVE_MINUTES).alias("window_end")
+def in_sliding_windows(crossings: DataFrame) -> DataFrame:
+    """Each of the ``zone_crossings`` once for every window that holds it, with that ``window_start``."""
+    starts = [shifted(bucket_start("time"), -back) for back in range(0, WINDOW_LENGTH, FIVE_MINUTES)]
+    return crossings.withColumn("window_start", F.explode(F.array(starts)))
+
+
+def sliding_footfall(windowed: DataFrame) -> DataFrame:
+    """Entries and exits per zone and window from :func:`in_sliding_windows`, counting each id once."""
+    is_entry, window_end = F.col("is_entry"), shifted("window_start", WINDOW_LENGTH).alias("window_end")
     return (
-        buckets.withColumn("window_start", F.explode(starts))
+        windowed.select(*ZONE, "window_start", "id", is_entry)
+        .distinct()
         .groupBy(*ZONE, "window_start")
-        .agg(window_end, F.sum("entries").alias("entries"), F.sum("exits").alias("exits"))
+        .agg(window_end, F.count_if(is_entry).alias("entries"), F.count_if(~is_entry).alias("exits"))
     )
 
 

@@ -112,6 +112,11 @@ class DatedTable(Table):
     def read(self, dates: SomeDates = ALL_DATES) -> DataFrame:
         return self._read([self._folder(day) for day in self.dates() if day in dates])
 
+    def read_with_following(self, dates: Collection[DateText]) -> DataFrame:
+        """``dates`` and the next stored date after each, for computations that look past midnight."""
+        stored = list(filter(None, self.dates()))
+        return self.read({*dates, *(min((later for later in stored if later > day), default=day) for day in dates)})
+
     def read_latest_date(self) -> DataFrame:
         return self.read(list(filter(None, self.dates()))[-1:])
 
@@ -150,10 +155,6 @@ class DatedTable(Table):
             self.replace_dates(self._merged.read(), json.loads(pending))
             files.write_marker(self.spark, self._pending_dates, "")
 
-    def replace_groups(self, rows: DataFrame, groups: DataFrame, dates: Collection[DateText]) -> None:
-        """Within ``dates``, make ``rows`` the whole content of the groups whose keys ``groups`` lists."""
-        self.merge(dates, lambda stored: stored.join(groups, groups.columns, "left_anti").unionByName(rows))
-
     @property
     def _merged(self) -> Table:
         return Table(self.spark, f"{self.path}/_merge/rows", self.columns)

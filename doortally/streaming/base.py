@@ -10,6 +10,7 @@ either filed under that number or a merge that may be repeated, so each row take
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doortally.functions.clock import DAY, DEFAULT_TZ, micros_between
+from doortally.functions.numbers import as_column
+from doortally.periods import date_array
 from doortally.sources.feeds import Source
-from doortally.sources.store import DatedTable, Table
-from doortally.workspace import cached, side_by_side
+from doortally.sources.store import DatedTable, Table, dates_in
+from doortally.workspace import cached, checkpoint, side_by_side
 
 MAX_DELAY = DAY
 
@@ -29,6 +32,29 @@ def within_delay(event_time: Column | str) -> Column:
     return F.coalesce(micros_between(event_time, "created_at") <= MAX_DELAY, F.lit(False))
 
 
+class Touched:
+    """The groups that a batch has rows of, as a filter that needs no shuffle and so meets no hot key.
+
+    Groups are hashed into a fixed number of buckets, which bounds what is broadcast. Any other group of
+    the batch's dates that shares a bucket counts as touched too, and is merely recomputed needlessly.
+    """
+
+    BUCKETS = 1 << 20
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str], date: Column | str = "date", dates: set[str] | None = None):
+        date, bucket = as_column(date), F.pmod(F.xxhash64(*keys), F.lit(self.BUCKETS))
+        self.dates = dates_in(batch.withColumn("date", date)) if dates is None else dates
+        self._buckets = F.broadcast(checkpoint(batch.select(bucket.alias("touched_bucket")).distinct()))
+        self._is_touched = (bucket == F.col("touched_bucket")) & F.array_contains(date_array(self.dates), date)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._buckets, self._is_touched, "left_semi")
+
+    def replaced_by(self, recomputed: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """For a merge: from stored rows to the same with the touched groups' rows exchanged."""
+        return lambda stored: stored.join(self._buckets, self._is_touched, "left_anti").union(recomputed.select(stored.columns))
+
+
 class Stream(ABC):
     """A stream that keeps its tables and its checkpoint together in ``<target>/<name>``."""
 

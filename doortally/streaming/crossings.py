@@ -9,19 +9,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import FIVE_MINUTES, bucket_start, instant_of, local_date, shifted, wall_micros
+from doortally.functions.clock import instant_of, local_date, wall_micros
 from doortally.functions.nulls import all_present
 from doortally.jobs.warehouse import PAIRS
 from doortally.operators.crossings import pairable, split_crossings
 from doortally.operators.detections import timed_detections
 from doortally.operators.pairing import GROUP, fifo_stays, pair
 from doortally.operators.sets import union_all
-from doortally.operators.sightings import CELL, REACH, entry_cells, match_sightings, sighting_cells
-from doortally.reports.occupancy import WINDOW_BUCKETS, sliding_footfall
+from doortally.operators.sightings import CELL, entry_cells, match_sightings, sighting_cells
+from doortally.reports.occupancy import in_sliding_windows, sliding_footfall
 from doortally.schemas import CAMERA_DDL, TRACK, TRACK_DDL, ZONE, ZONE_DDL
-from doortally.sources.store import DatedTable, dates_in
-from doortally.streaming.base import Stream, within_delay
-from doortally.workspace import checkpoint, side_by_side
+from doortally.sources.store import DatedTable
+from doortally.streaming.base import Stream, Touched, within_delay
+from doortally.workspace import side_by_side
 
 
 class PairFifo(Stream):
@@ -42,10 +42,11 @@ class PairFifo(Stream):
         return pairable(crossings, self.tz).withColumn("on_time", within_delay("time"))
 
     def apply(self, crossings: DataFrame, batch: int) -> None:
-        self.journal.put_batch(crossings, batch)
-        dates, groups = dates_in(crossings), crossings.select(GROUP).distinct()
-        known = self.journal.read(dates).join(groups, GROUP, "left_semi")
-        self.stays.replace_groups(pair(known, GROUP, fifo_stays), groups, dates)
+        touched, _ = side_by_side(
+            self.spark, lambda: Touched(crossings, GROUP), lambda: self.journal.put_batch(crossings, batch)
+        )
+        stays = pair(touched.among(self.journal.read(touched.dates)), GROUP, fifo_stays)
+        self.stays.merge(touched.dates, touched.replaced_by(stays))
 
     def result(self) -> DataFrame:
         return self.stays.read()
@@ -68,28 +69,21 @@ class SlidingFootfall(Stream):
 
     def prepare(self, crossings: DataFrame) -> DataFrame:
         usable = split_crossings(crossings.where(all_present(*ZONE)), self.tz)
-        return usable.withColumns({"on_time": within_delay("time"), "time": bucket_start("time")})
+        return usable.withColumn("on_time", within_delay("time"))
 
     def apply(self, crossings: DataFrame, batch: int) -> None:
-        self.journal.put_batch(crossings, batch)
-        buckets = checkpoint(crossings.select(*ZONE, "time").distinct())
-        # A bucket is part of the windows that start in it and just before, and those reach just beyond it.
-        starts = self._around(buckets, range(1 - WINDOW_BUCKETS, 1))
-        needed = self._around(buckets, range(1 - WINDOW_BUCKETS, WINDOW_BUCKETS))
-        touched = starts.withColumnRenamed("time", "window_start")
-
-        known = self.journal.read(dates_in(needed)).join(needed, [*ZONE, "time"], "left_semi").distinct()
-        self.windows.replace_groups(
-            sliding_footfall(known).join(touched, [*ZONE, "window_start"]), touched, dates_in(touched)
+        window_date = local_date("window_start", self.tz)
+        touched, _ = side_by_side(
+            self.spark,
+            lambda: Touched(in_sliding_windows(crossings), [*ZONE, "window_start"], window_date),
+            lambda: self.journal.put_batch(crossings, batch),
         )
+        known = touched.among(in_sliding_windows(self.journal.read_with_following(touched.dates)))
+        self.windows.merge(touched.dates, touched.replaced_by(sliding_footfall(known).withColumn("date", window_date)))
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("date")
 
-    def _around(self, buckets: DataFrame, offsets: range) -> DataFrame:
-        times = F.explode(F.array(*(shifted("time", offset * FIVE_MINUTES) for offset in offsets)))
-        return buckets.withColumn("time", times).distinct().withColumn("date", local_date("time", self.tz))
-
 
 class EntrySightings(Stream):
     """Match entries with the faces that their zone's near cameras see just afterwards, whichever arrives first."""
@@ -121,21 +115,18 @@ class EntrySightings(Stream):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         entries, sightings = rows.where(F.isnotnull("activity_date")), rows.where(F.isnotnull("sighted_at"))
-        cells, *_ = side_by_side(
+        cells = union_all(entry_cells(entries), sighting_cells(sightings))
+        touched, *_ = side_by_side(
             self.spark,
-            lambda: checkpoint(union_all(entry_cells(entries), sighting_cells(sightings)).select(CELL).distinct()),
+            lambda: Touched(cells, CELL, local_date(F.timestamp_micros("cell"), self.tz)),
             lambda: self.entries.put_batch(entries, batch),
             lambda: self.sightings.put_batch(sightings, batch),
         )
-        dates, next_dates = (
-            dates_in(cells.withColumn("date", local_date(F.timestamp_micros(F.col("cell") + ahead), self.tz)))
-            for ahead in (0, REACH)
-        )
         matches = match_sightings(
-            entry_cells(self.entries.read(dates)).join(cells, CELL, "left_semi").distinct(),
-            sighting_cells(self.sightings.read(dates | next_dates)).join(cells, CELL, "left_semi"),
+            touched.among(entry_cells(self.entries.read(touched.dates))).distinct(),
+            touched.among(sighting_cells(self.sightings.read_with_following(touched.dates))),
         )
-        self.matches.replace_groups(matches, cells, dates)
+        self.matches.merge(touched.dates, touched.replaced_by(matches))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("date", "cell")

@@ -19,7 +19,7 @@ from doortally.operators.tracks import MAX_SILENCE, number_appearances, resolve_
 from doortally.operators.visits import far_frames, first_visits, slice_visits, upsert_visits
 from doortally.schemas import SPAN_DDL, TRACK, TRACK_DDL
 from doortally.sources.store import DatedTable, dates_in
-from doortally.streaming.base import Stream, within_delay
+from doortally.streaming.base import Stream, Touched, within_delay
 from doortally.workspace import checkpoint, side_by_side
 
 _FRAME = f"date date, {TRACK_DDL}, seen_at timestamp_ntz, gender string, confidence double"
@@ -57,11 +57,14 @@ class _Visits(Stream):
         return frames.withColumn("date", local_date("created_at", self.tz)).select(self.journal.schema.names)
 
     def apply(self, frames: DataFrame, batch: int) -> None:
-        self.journal.put_batch(frames, batch)
-        touched = frames.select(*TRACK, "created_at").distinct()
-        known = checkpoint(self.journal.read(dates_in(frames)).join(touched, touched.columns, "left_semi"))
+        touched, _ = side_by_side(
+            self.spark,
+            lambda: Touched(frames, [*TRACK, "created_at"], local_date("created_at", self.tz)),
+            lambda: self.journal.put_batch(frames, batch),
+        )
+        known = touched.among(self.journal.read(touched.dates))
         dates = dates_in(known.withColumn("date", F.col("seen_at").cast("date"))) - {None}
-        self.slices.replace_groups(slice_visits(known), touched, dates)
+        self.slices.merge(dates, touched.replaced_by(slice_visits(known)))
         self.visits.replace_dates(self.fold(self.slices.read(dates)), dates)
 
     def result(self) -> DataFrame:
@@ -110,36 +113,34 @@ class DemographicTracks(Stream):
 
     def apply(self, frames: DataFrame, batch: int) -> None:
         self.appearances.finish_merge()
-        new, dates, _ = side_by_side(
-            self.spark,
-            lambda: checkpoint(track_spans(frames)),
-            lambda: dates_in(frames),
-            lambda: self.journal.put_batch(frames, batch),
+        (stretches, dates), _ = side_by_side(
+            self.spark, lambda: self._open_stretches(frames), lambda: self.journal.put_batch(frames, batch)
         )
-        stretches = new
-        if dates and self.appearances.exists():
-            reopened = checkpoint(self._appearances_near(new))
-            days = F.explode(F.sequence(date_of(F.col("start")), date_of(F.col("end"))))
-            dates |= dates_in(reopened.select(days.alias("date")))
-            widest = [F.min("start").alias("start"), F.max("end").alias("end")]
-            stretches = new.unionByName(reopened).groupBy(TRACK).agg(*widest)
-
-        def in_stretch(time: str):
-            return wall_micros(time).between(F.col("start"), F.col("end"))
-
-        known = self.journal.read(dates).join(stretches, TRACK).where(in_stretch("seen_at"))
+        known = Touched(stretches, TRACK, dates=dates).among(self.journal.read(dates))
         people = resolve_people(number_appearances(known), [*TRACK, "appearance_no"])
-        people = people.withColumn("date", F.col("time_out").cast("date")).select(self.appearances.schema.names)
+
+        in_stretch = wall_micros("time_out").between(F.col("start"), F.col("end"))
+        fresh = people.join(stretches, TRACK).where(in_stretch).withColumn("date", F.col("time_out").cast("date"))
 
         def replace_stretches(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(stretches, TRACK, "left").where(F.isnull("start") | ~in_stretch("time_out"))
-            return untouched.select(stored.columns).unionByName(people)
+            untouched = stored.join(stretches, TRACK, "left").where(F.isnull("start") | ~in_stretch)
+            return untouched.select(stored.columns).union(fresh.select(stored.columns))
 
         self.appearances.merge(dates, replace_stretches)
 
     def result(self) -> DataFrame:
         return self.appearances.read().drop("date")
 
+    def _open_stretches(self, frames: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Per track, the ``start`` and ``end`` of all that new frames can change; and the dates that this is on."""
+        new, dates = checkpoint(track_spans(frames)), dates_in(frames)
+        if not dates or not self.appearances.exists():
+            return new, dates
+        reopened = checkpoint(self._appearances_near(new))
+        days = F.explode(F.sequence(date_of(F.col("start")), date_of(F.col("end"))))
+        widest = new.unionByName(reopened).groupBy(TRACK).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        return checkpoint(widest), dates | dates_in(reopened.select(days.alias("date")))
+
     def _appearances_near(self, new: DataFrame) -> DataFrame:
         """The spans of the stored appearances that a track's new frames can extend or join."""
         earliest, latest = F.col("start") - MAX_SILENCE, F.col("end") + MAX_SILENCE

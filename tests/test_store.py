@@ -91,7 +91,7 @@ def test_merge_stopped_while_swapping_dates_is_finished_by_the_next(table, rows,
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(DatedTable, "replace_dates", lose_a_date_and_stop)
-        table.replace_groups(rows((2, 2, "new")), rows((2, 2, "")).select("key"), {"2024-03-01", "2024-03-02"})
+        table.merge({"2024-03-01", "2024-03-02"}, lambda stored: stored.replace("old", "new"))
     table.merge({"2024-03-03"}, lambda stored: stored.unionByName(rows((3, 3, "next"))))
     assert values(table.read(), "key", "value") == [(1, "only copy"), (2, "new"), (3, "next")]
 

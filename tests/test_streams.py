@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doortally.sources.feeds import Source
+from doortally.streaming.base import Touched
 from doortally.streaming.catalog import STREAMS
 from doortally.streaming.crossings import EntrySightings, PairFifo, SlidingFootfall
 from doortally.streaming.detections import DemographicTracks, VisitsUpsert
@@ -43,7 +44,10 @@ def after_rough_ride(ahead, spark, tmp_path_factory):
                 result = STREAMS[name](source, target).catch_up()
         return result.toArrow(), stated(f"stream_{name}", folder)
 
-    return ahead(test_batches_order_and_crashes_change_nothing, ride)
+    with pytest.MonkeyPatch.context() as patch:
+        # With so few buckets many untouched groups share one with a touched group, as they do at scale.
+        patch.setattr(Touched, "BUCKETS", 256)
+        yield ahead(test_batches_order_and_crashes_change_nothing, ride)
 
 
 @pytest.fixture
