@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +22,12 @@ from doortally.jobs import (
     visit_history,
     visit_monitor,
 )
-from doortally.jobs.warehouse import HISTORIES, Warehouse
+from doortally.jobs.warehouse import HISTORIES, SNAPSHOTS, Warehouse
 from doortally.periods import POLL_INTERVAL, Arrivals, Dates, instant_literal, with_zone
 from doortally.plans.catalog import QUERIES
 from doortally.schemas import FEEDS
 from doortally.session import build_session
+from doortally.sources import database
 from doortally.sources.feeds import Source
 from doortally.streaming.catalog import STREAMS
 
@@ -34,7 +37,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder under which the export is written"},
     "--save": {"help": "a new folder for the whole result as Parquet; without it the first rows are shown"},
     "--tz": {"default": DEFAULT_TZ, "help": "time zone of the sites (default: %(default)s)"},
-    "--clock": {"type": datetime.fromisoformat, "help": "time of the run, local unless it has an offset (default: now)"},
+    "--clock": {"type": datetime.fromisoformat, "help": "time of the run, local without an offset (default: now)"},
     "--date": {"type": date.fromisoformat, "help": "local date to process (default: the clock's)"},
     "--last-date": {"type": date.fromisoformat, "help": "process all dates from --date through this one"},
     "--after": {"type": datetime.fromisoformat, "help": "take arrivals after this time"},
@@ -42,11 +45,17 @@ OPTIONS = {
     "--table": {"choices": HISTORIES, "default": HISTORIES[0]},
     "--files": {"required": True, "help": "JSON-lines files, plain or compressed"},
     "--feed": {"required": True, "choices": list(FEEDS)},
+    "--url": {"required": True, "help": "JDBC URL of the database"},
+    "--login": {"type": Path, "help": "JSON file with the user, the password and any other JDBC options"},
     "--interval": {"help": 'keep running with a batch every, say, "5 minutes"; without it, stop when caught up'},
     "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": 'one of the names that "list" shows'},
+    "report": {"choices": [*SNAPSHOTS, *HISTORIES]},
     "stream": {"choices": list(STREAMS)},
 }
 
+JOB = ("--source", "--target", "--tz", "--clock")
+DAILY_JOB = (*JOB, "--date", "--last-date")
+
 
 class Run:
     """The parsed options, and the objects that jobs take in their place."""
@@ -77,7 +86,8 @@ class Run:
 
     @property
     def dates(self) -> Dates:
-        first = self.options.date or self.spark.range(1).select(local_date(instant_literal(self.clock), self.tz)).first()[0]
+        today = self.spark.range(1).select(local_date(instant_literal(self.clock), self.tz))
+        first = self.options.date or today.first()[0]
         return Dates(first, self.options.last_date or first)
 
     def deliver(self, result: DataFrame) -> None:
@@ -87,108 +97,158 @@ class Run:
             result.show(truncate=40)
 
 
-def _list_queries(_: Run) -> None:
+# What a command does. It may return an exit code.
+Action = Callable[[Run], int | None]
+
+COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {}
+
+
+def command(name: str, *options: str) -> Callable[[Action], Action]:
+    """Make a function a command, with its docstring as the help."""
+
+    def register(action: Action) -> Action:
+        COMMANDS[name] = (action, options)
+        return action
+
+    return register
+
+
+@command("list")
+def _list(_: Run) -> None:
+    """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _monitor_visits(run: Run) -> None:
-    after = None if run.options.catch_up else run.after or run.clock - POLL_INTERVAL
-    visit_monitor.run(run.source, run.target, Arrivals(after, run.clock), run.clock, run.tz)
+@command("query", "query", "--source", "--save")
+def _query(run: Run) -> None:
+    """Run a ready-made query."""
+    run.deliver(QUERIES[run.options.query](run.spark, run.options.source))
+
+
+@command("live-monitor", *JOB, "--catch-up")
+def _live_monitor(run: Run) -> None:
+    """Load the last five minutes of readings and rebuild the live snapshots."""
+    live_monitor.run(run.source, run.target, run.clock, run.tz, run.options.catch_up)
+
 
+@command("daily-history", *DAILY_JOB)
+def _daily_history(run: Run) -> None:
+    """Write visitor counts, mean dwell and hourly peaks."""
+    daily_history.run(run.source, run.target, run.dates, run.clock, run.tz)
 
+
+@command("daily-demographics", *DAILY_JOB)
+def _daily_demographics(run: Run) -> None:
+    """Write counts and mean stay by gender, age and emotion."""
+    daily_demographics.run(run.source, run.target, run.dates, run.clock, run.tz)
+
+
+@command("check", *DAILY_JOB[1:], "--table")
 def _check(run: Run) -> int:
+    """Exit with 1 if a history lacks rows for a date."""
     failed = history_check.failed_dates(getattr(run.target, run.options.table), run.dates)
     for day in failed:
         print(f"{run.options.table} has no rows for {day}")
     return 1 if failed else 0
 
 
+@command("late-rerun", *JOB, "--after", "--save")
+def _late_rerun(run: Run) -> None:
+    """Rewrite the hourly peaks of dates that got late readings, and report the changes."""
+    run.deliver(daily_history.rerun_late_dates(run.source, run.target, run.clock, Arrivals(run.after), run.tz))
+
+
+@command("visit-monitor", *JOB, "--after", "--catch-up")
+def _visit_monitor(run: Run) -> None:
+    """Turn the newest slices of far detections into stored visits and snapshots."""
+    after = None if run.options.catch_up else run.after or run.clock - POLL_INTERVAL
+    visit_monitor.run(run.source, run.target, Arrivals(after, run.clock), run.clock, run.tz)
+
+
+@command("visit-history", *DAILY_JOB)
+def _visit_history(run: Run) -> None:
+    """Write daily and hourly counts from the stored visits."""
+    visit_history.run(run.source, run.target, run.dates, run.clock, run.tz)
+
+
+@command("import-files", "--source", "--files", "--feed")
+def _import_files(run: Run) -> None:
+    """Add exported JSON-lines files to the source's export table."""
+    ingest.import_files(run.source, run.options.files, run.options.feed)
+
+
+@command("validate-export", "--source", "--target", "--tz", "--save")
+def _validate_export(run: Run) -> None:
+    """Quarantine bad export lines and count all outcomes."""
+    run.deliver(ingest.validate_export(run.source, run.target, run.tz))
+
+
+@command("stage-crossings", *DAILY_JOB)
+def _stage_crossings(run: Run) -> None:
+    """Stage the export's crossings."""
+    ingest.stage_crossings(run.source, run.target, run.dates, run.tz)
+
+
+@command("stage-detections", *DAILY_JOB)
+def _stage_detections(run: Run) -> None:
+    """Stage the export's near detections."""
+    ingest.stage_detections(run.source, run.target, run.dates, run.tz)
+
+
+@command("compact-readings", *DAILY_JOB)
+def _compact_readings(run: Run) -> None:
+    """Rewrite the readings without repeated loads."""
+    upkeep.compact_readings(run.source, run.target, run.dates, run.tz)
+
+
+@command("set-aside-rejects", *DAILY_JOB)
+def _set_aside_rejects(run: Run) -> None:
+    """Store the detections that fit no track, with the reason."""
+    upkeep.set_aside_rejects(run.source, run.target, run.dates, run.tz)
+
+
+@command("sketch-tracks", *DAILY_JOB)
+def _sketch_tracks(run: Run) -> None:
+    """Store daily sketches for counting different people."""
+    upkeep.sketch_tracks(run.source, run.target, run.dates)
+
+
+@command("export-stays", "--source", "--output", "--tz")
+def _export_stays(run: Run) -> None:
+    """Write last-in first-out stays as CSV."""
+    exports.export_stays(run.source, run.options.output, run.tz)
+
+
+@command("export-pairs", "--source", "--output", "--tz")
+def _export_pairs(run: Run) -> None:
+    """Write first-in first-out pairs as ordered CSV."""
+    exports.export_pairs(run.source, run.options.output, run.tz)
+
+
+@command("publish", "report", "--target", "--url", "--login")
+def _publish(run: Run) -> None:
+    """Reload the database table of the same name from a stored snapshot or history."""
+    login = json.loads(run.options.login.read_text()) if run.options.login else {}
+    report = getattr(run.target, run.options.report).read()
+    database.publish(report, database.Connection(run.options.url, login), run.options.report)
+
+
+@command("stream", "stream", "--source", "--target", "--tz", "--interval")
 def _stream(run: Run) -> None:
+    """Start or resume a stream."""
     stream = STREAMS[run.options.stream](run.source, run.options.target, run.tz)
     stream.start(run.options.interval).awaitTermination()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="doortally", description="Footfall analytics for camera feeds.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, summary: str, options: Sequence[str], action: Callable[[Run], int | None]) -> None:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        for option in options:
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (action, option_names) in COMMANDS.items():
+        subparser = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
+        for option in option_names:
             subparser.add_argument(option, **OPTIONS[option])
         subparser.set_defaults(action=action)
 
-    job = ["--source", "--target", "--tz", "--clock"]
-    daily = [*job, "--date", "--last-date"]
-    export = ["--source", "--output", "--tz"]
-
-    command("list", "list the ready-made queries", [], _list_queries)
-    command(
-        "query",
-        "run a ready-made query",
-        ["query", "--source", "--save"],
-        lambda run: run.deliver(QUERIES[run.options.query](run.spark, run.options.source)),
-    )
-    command(
-        "live-monitor",
-        "load the last five minutes of readings and rebuild the live snapshots",
-        [*job, "--catch-up"],
-        lambda run: live_monitor.run(run.source, run.target, run.clock, run.tz, run.options.catch_up),
-    )
-    command(
-        "visit-monitor",
-        "turn the newest slices of far detections into stored visits and snapshots",
-        [*job, "--after", "--catch-up"],
-        _monitor_visits,
-    )
-    for name, summary, module in [
-        ("daily-history", "write visitor counts, mean dwell and hourly peaks", daily_history),
-        ("daily-demographics", "write counts and mean stay by gender, age and emotion", daily_demographics),
-        ("visit-history", "write daily and hourly counts from the stored visits", visit_history),
-    ]:
-        command(name, summary, daily, lambda run, job=module.run: job(run.source, run.target, run.dates, run.clock, run.tz))
-    for name, summary, step in [
-        ("stage-crossings", "stage the export's crossings", ingest.stage_crossings),
-        ("stage-detections", "stage the export's near detections", ingest.stage_detections),
-        ("compact-readings", "rewrite the readings without repeated loads", upkeep.compact_readings),
-        ("set-aside-rejects", "store the detections that fit no track, with the reason", upkeep.set_aside_rejects),
-    ]:
-        command(name, summary, daily, lambda run, step=step: step(run.source, run.target, run.dates, run.tz))
-    command(
-        "sketch-tracks",
-        "store daily sketches for counting different people",
-        daily,
-        lambda run: upkeep.sketch_tracks(run.source, run.target, run.dates),
-    )
-    command(
-        "late-rerun",
-        "rewrite the hourly peaks of dates that got late readings, and report the changes",
-        [*job, "--after", "--save"],
-        lambda run: run.deliver(daily_history.rerun_late_dates(run.source, run.target, run.clock, Arrivals(run.after), run.tz)),
-    )
-    command("check", "exit with 1 if a history lacks rows for a date", [*daily[1:], "--table"], _check)
-    command(
-        "import-files",
-        "add exported JSON-lines files to the source's export table",
-        ["--source", "--files", "--feed"],
-        lambda run: ingest.import_files(run.source, run.options.files, run.options.feed),
-    )
-    command(
-        "validate-export",
-        "quarantine bad export lines and count all outcomes",
-        ["--source", "--target", "--tz", "--save"],
-        lambda run: run.deliver(ingest.validate_export(run.source, run.target, run.tz)),
-    )
-    for name, summary, write in [
-        ("export-stays", "write last-in first-out stays as CSV", exports.export_stays),
-        ("export-pairs", "write first-in first-out pairs as ordered CSV", exports.export_pairs),
-    ]:
-        command(name, summary, export, lambda run, write=write: write(run.source, run.options.output, run.tz))
-    command("stream", "start or resume a stream", ["stream", "--source", "--target", "--tz", "--interval"], _stream)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = build_parser().parse_args(arguments)
+    options = parser.parse_args(arguments)
     return options.action(Run(options)) or 0

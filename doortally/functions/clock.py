@@ -70,7 +70,7 @@ def instant_on(date: Column | str, hour: int, tz: str) -> Column:
     return instant_of(F.unix_date(date).cast("long") * DAY + hour * HOUR, tz)
 
 
-def bucket_start(instant: Column | str, length: int = FIVE_MINUTES) -> Column:
+def bucket_start(instant: Column | str, length: Column | int = FIVE_MINUTES) -> Column:
     """The start of the bucket ``[start, start + length)`` that holds an instant."""
     return F.timestamp_micros(floor_to(F.unix_micros(instant), length))
 

@@ -25,7 +25,7 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def floor_to(value: Column, step: int) -> Column:
+def floor_to(value: Column, step: Column | int) -> Column:
     """The largest multiple of ``step`` that is not above ``value``."""
     return value - F.pmod(value, F.lit(step))
 

@@ -19,8 +19,8 @@ def run(table: DatedTable, dates: Dates = ALL_DATES) -> DataFrame:
         .select(F.explode(F.sequence("first", "last")).alias("day"))
         .select(F.date_from_unix_date("day").alias("date"))
     )
-    row_count = F.coalesce("count", F.lit(0))
-    return calendar.join(counts, "date", "left").select("date", row_count.alias("row_count"), (row_count > 0).alias("passed"))
+    checked = calendar.join(counts, "date", "left").select("date", F.zeroifnull("count").alias("row_count"))
+    return checked.withColumn("passed", F.col("row_count") > 0)
 
 
 def failed_dates(table: DatedTable, dates: Dates = ALL_DATES) -> list[date]:

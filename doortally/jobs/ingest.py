@@ -63,7 +63,9 @@ def _stage(source: Source, target: Warehouse, feed: str, staging: DatedTable, da
     lines = export.decode(source.export(), feed, tz).withColumn("date", local_date("created_at", tz))
     with cached(lines.where(dates.cover_date("date") | F.isnull("date"))) as taken:
         side_by_side(
-            target.spark, lambda: _quarantine(taken, target), lambda: staging.overwrite_loaded_dates(export.loaded(taken))
+            target.spark,
+            lambda: _quarantine(taken, target),
+            lambda: staging.overwrite_loaded_dates(export.loaded(taken)),
         )
 
 

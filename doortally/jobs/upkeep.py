@@ -26,4 +26,5 @@ def set_aside_rejects(source: Source, target: Warehouse, dates: Dates = ALL_DATE
 
 def sketch_tracks(source: Source, target: Warehouse, dates: Dates = ALL_DATES) -> None:
     """Rewrite ``dates`` of ``track_sketches``, from which different people can be counted over any period."""
-    target.track_sketches.replace_dates(track_sketches(source.detections()).where(dates.cover_date("date")), dates)
+    detections = source.detections().where(dates.cover_time_text("recording_time"))
+    target.track_sketches.replace_dates(track_sketches(detections), dates)

@@ -21,14 +21,17 @@ _VISIT_STATE = "gender string, age string, count bigint, avg_dwell_us bigint"
 _VISIT_PEAK = "hour string, gender string, age string, count bigint"
 
 _READING = f"created_at timestamp, recording_time timestamp, {CAMERA_DDL}, {COUNTERS_DDL}"
+_STAY = "time_in timestamp, time_out timestamp, dwell_us bigint"
+_VISIT = f"{TRACK_DDL}, date date, {_AUDIT}, {SPAN_DDL}"
 _PERSON = "gender string, age int, emotion string"
 
 QUARANTINE = "line_no bigint, feed string, payload string, outcome string"
 READINGS = f"line_no bigint, date date, id_dynamo string, {_READING}"
-PAIRS = f"date date, {CAMERA_DDL}, gender string, pair_no bigint, time_in timestamp, time_out timestamp, dwell_us bigint"
-VISITS = f"{TRACK_DDL}, date date, {_AUDIT}, {SPAN_DDL}, gender string, age string, confidence double"
-FIRST_VISITS = f"{TRACK_DDL}, date date, {_AUDIT}, {SPAN_DDL}, hour string, gender string, age string, confidence double"
+PAIRS = f"date date, {CAMERA_DDL}, gender string, pair_no bigint, {_STAY}"
+VISITS = f"{_VISIT}, gender string, age string, confidence double"
+FIRST_VISITS = f"{_VISIT}, hour string, gender string, age string, confidence double"
 
+SNAPSHOTS = ["monitor_state", "monitor_peak", "visit_monitor_state", "visit_monitor_peak"]
 HISTORIES = ["history_state", "history_peak_day", "history_demographic", "visit_history_state", "visit_history_hours"]
 
 # Snapshot ids ascend by whichever of these columns a report has.

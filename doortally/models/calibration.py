@@ -1,5 +1,7 @@
 """What a confidence score is worth: the chance that a frame's gender agrees with its track's majority."""
 
+from functools import partial
+
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ def confidence_calibration(detections: DataFrame) -> DataFrame:
         featuresCol="confidence", labelCol="rate", weightCol="frames", predictionCol="calibrated"
     )
 
-    def calibrate(camera_type: str):
+    def calibrate(camera_type: str) -> DataFrame:
         own = points.where(F.col("camera_type") == camera_type).withColumn("rate", F.col("agreeing") / F.col("frames"))
-        return lambda: regression.copy().fit(own).transform(own).drop("rate")
+        return regression.copy().fit(own).transform(own).drop("rate")
 
-    return union_all(*side_by_side(detections.sparkSession, *map(calibrate, CAMERA_TYPES)))
+    return union_all(*side_by_side(detections.sparkSession, *(partial(calibrate, kind) for kind in CAMERA_TYPES)))

@@ -60,6 +60,7 @@ def _assign(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
     points = checkpoint(laid_out.withColumn("features", array_to_vector("profile")))
 
     # MLlib fails if seeding finds fewer than k centres, so there must be that many shapes and steps.
-    kmeans = partial(KMeans, k=min(clusters, shapes), initSteps=clusters, maxIter=100, tol=1e-9, predictionCol="cluster")
-    models = side_by_side(profiles.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(restarts)))
+    kmeans = KMeans(k=min(clusters, shapes), initSteps=clusters, maxIter=100, tol=1e-9, predictionCol="cluster")
+    fits = [partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(restarts)]
+    models = side_by_side(profiles.sparkSession, *fits)
     return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(points).drop("features")

@@ -1,101 +1,98 @@
 """One person across three feeds: the crossings that count them, and the tracks that describe them.
 
 Feeds share no person id. But whoever crosses the line appears on that far camera at once, and on one
-of the zone's near cameras a moment later. Entries and tracks are matched one to one by that delay and
-by gender, so the members of a party don't all claim the same face.
+of the zone's near cameras a moment later, in the order of entering. So entries are paired with track
+starts one to one, like entries with exits, and the members of a party don't all claim the same face.
+
+The surest links are made first: equal genders, at the usual delay. What is left over then links
+regardless of gender, and with some slack for cameras that round their times.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DEFAULT_TZ, SECOND, local_micros, local_time, wall_micros
+from doortally.functions.clock import SECOND, local_time, shifted, wall_micros
 from doortally.functions.timetext import parse_instant
-from doortally.models.kernels import gender_evidence
-from doortally.models.matching import Evidence, Side, gender_sign, match_events
+from doortally.models.likely_stays import gender_sign
 from doortally.operators.detections import recode_gender, valid_detections
+from doortally.operators.max_stay import pair_within
 from doortally.operators.sets import union_all
 from doortally.operators.tracks import resolve_people
-from doortally.schemas import CAMERA_DAY, TRACK, ZONE_DAY
-from doortally.workspace import checkpoint
-
-# Seconds from a crossing to the start of the person's track: the typical delay and its standard deviation.
-DELAYS = {"far": (0.0, 1.0), "near": (2.5, 1.5)}
+from doortally.schemas import CAMERA, TRACK, ZONE, ZONE_DAY
+from doortally.workspace import checkpoint, side_by_side
 
-# Going by time alone, a track this many standard deviations off is as likely somebody else's.
-BREAK_EVEN = 3.0
+# How long after a crossing the person's track usually starts, at the latest.
+USUAL_DELAY = {"far": SECOND, "near": 4 * SECOND}
+SLACK = SECOND
 
-MISREAD_RATE = 0.1
+# A far track must be on the entry's own camera, while any near camera of the zone will do.
+_VIEW = [*ZONE, "camera_type", "far_device_id"]
+_TRACK_DETAILS = ["device_id", "session_id", "object_id", "duration_us"]
 
-_STAY = ["id_in", "time_in", "id_out", "time_out", "dwell_us"]
-_TRACK = ["device_id", "session_id", "object_id", "duration_us"]
 
-
-def cross_camera_journeys(stays: DataFrame, detections: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+def cross_camera_journeys(stays: DataFrame, detections: DataFrame) -> DataFrame:
     """One row per counted entry among the ``stays`` of ``pair_most_likely``, with its far and its near track.
 
     A track belongs to one journey at most. ``age`` and ``emotion`` are the near track's, and ``gender``
     is the majority among the entry, the exit and the two tracks; all are null where nothing tells.
     """
-    is_far = F.col("camera_type") == "far"
-    delay, tolerance = (F.when(is_far, far).otherwise(near) for far, near in zip(DELAYS["far"], DELAYS["near"]))
-    events = union_all(_entries(stays, tz), _track_starts(detections, tz)).withColumns(
-        {
-            # A far track must be on the entry's own camera, while any near camera of the zone will do.
-            "view": F.struct("camera_type", F.when(is_far, F.col("device_id")).alias("device_id")),
-            "position": (F.col("at") / SECOND - F.when(F.col("is_first"), 0).otherwise(delay)) / tolerance,
-        }
+    visits, tracks = side_by_side(
+        stays.sparkSession,
+        lambda: checkpoint(stays.where(F.isnotnull("id_in"))),
+        lambda: checkpoint(_tracks(detections)),
     )
-    matched = match_events(checkpoint(events), [*ZONE_DAY, "view"], _same_person())
+    events = _events(visits, tracks)
+    sure = checkpoint(_link(events.where(F.col("sign") != 0), [*_VIEW, "sign"], slack=0))
+    both_ends = F.stack(F.lit(2), F.lit(True), "id_in", F.lit(False), "item").alias("is_entry", "item")
+    used = sure.select("camera_type", both_ends)
+    links = sure.unionByName(_link(checkpoint(events.join(used, used.columns, "left_anti")), _VIEW, SLACK))
 
-    entry = F.when(F.col("is_first"), F.col("item")).otherwise(F.col("partner"))
-    tracks = [F.first(F.when(F.col("camera_type") == kind, F.col("track")), True).alias(kind) for kind in DELAYS]
-    journeys = matched.where(entry.isNotNull()).groupBy(*ZONE_DAY, entry).agg(F.first("stay", True).alias("stay"), *tracks)
+    details = F.struct(*_TRACK_DETAILS, "sign", "age", "emotion")
+    seen_as = [F.max(F.when(F.col("camera_type") == kind, details)).alias(kind) for kind in USUAL_DELAY]
+    journeys = visits.join(links.join(tracks, ["camera_type", "item"]).groupBy("id_in").agg(*seen_as), "id_in", "left")
 
-    crossed = gender_sign("stay.gender_in") + gender_sign("stay.gender_out")
-    lean = crossed + F.zeroifnull("far.sign") + F.zeroifnull("near.sign")
+    lean = gender_sign("gender_in") + gender_sign("gender_out") + F.zeroifnull("far.sign") + F.zeroifnull("near.sign")
     return journeys.select(
         *ZONE_DAY,
-        *(f"stay.{name}" for name in _STAY),
-        *(F.col(f"{kind}.{name}").alias(f"{kind}_{name}") for kind in DELAYS for name in _TRACK),
+        *("id_in", "time_in", "id_out", "time_out", "dwell_us"),
+        *(F.col(f"{kind}.{name}").alias(f"{kind}_{name}") for kind in USUAL_DELAY for name in _TRACK_DETAILS),
         F.when(lean > 0, "male").when(lean < 0, "female").alias("gender"),
         "near.age",
         "near.emotion",
     )
 
 
-def _entries(stays: DataFrame, tz: str) -> DataFrame:
-    """Each entry twice: once to find a far track and once to find a near one."""
-    return stays.where(F.isnotnull("id_in")).select(
-        *ZONE_DAY,
+def _tracks(detections: DataFrame) -> DataFrame:
+    # Linking by the second needs true instants, so here a camera's offset is converted, not discarded.
+    frames = recode_gender(valid_detections(detections, seen_at=local_time(parse_instant("recording_time"), "UTC")))
+    tracks = resolve_people(frames, [*TRACK, "camera_type"]).where(F.isnotnull("time_in"))
+    start = F.timestamp_micros(wall_micros("time_in"))
+    return tracks.withColumns({"item": F.concat_ws("/", *TRACK), "time": start, "sign": gender_sign("gender")})
+
+
+def _events(visits: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The starts of tracks, and each entry twice: once to find a far track and once to find a near one."""
+    entries = visits.select(
+        *ZONE,
         F.col("device_in").alias("device_id"),
-        F.explode(F.lit(list(DELAYS))).alias("camera_type"),
-        F.lit(True).alias("is_first"),
+        F.explode(F.lit(list(USUAL_DELAY))).alias("camera_type"),
         F.col("id_in").alias("item"),
-        local_micros("time_in", tz).alias("at"),
+        F.col("time_in").alias("time"),
         gender_sign("gender_in").alias("sign"),
-        F.struct(*_STAY, "gender_in", "gender_out").alias("stay"),
+        F.lit(True).alias("is_entry"),
     )
+    starts = tracks.select(*CAMERA, "camera_type", "item", "time", "sign", F.lit(False).alias("is_entry"))
+    far_device_id = F.when(F.col("camera_type") == "far", F.col("device_id")).otherwise(0)
+    return union_all(entries, starts).withColumn("far_device_id", far_device_id).where(F.isnotnull("far_device_id"))
 
 
-def _track_starts(detections: DataFrame, tz: str) -> DataFrame:
-    # Matching by the second needs true local time, so here a camera's offset is converted, not discarded.
-    frames = recode_gender(valid_detections(detections, seen_at=local_time(parse_instant("recording_time"), tz)))
-    tracks = resolve_people(frames, [*TRACK, "camera_type"]).withColumn("sign", gender_sign("gender"))
-    return tracks.where(F.isnotnull("date")).select(
-        *CAMERA_DAY,
-        "camera_type",
-        F.lit(False).alias("is_first"),
-        F.concat_ws("/", "device_id", "session_id", "object_id").alias("item"),
-        wall_micros("time_in").alias("at"),
-        "sign",
-        F.struct(*_TRACK, "sign", "age", "emotion").alias("track"),
-    )
-
+def _link(events: DataFrame, keys: list[str], slack: int) -> DataFrame:
+    """Pair entries with tracks that start from ``slack`` before them through ``slack`` after the usual delay."""
+    # Pairing takes only what is strictly later, so the entries wait from just before their window.
+    waiting = events.withColumn("time", shifted("time", F.when(F.col("is_entry"), -slack - 1).otherwise(0)))
+    pairs = pair_within(waiting, keys, "item", _usual_delay() + 2 * slack + 1)
+    return pairs.select("camera_type", F.col("item_in").alias("id_in"), F.col("item_out").alias("item"))
 
-def _same_person() -> Evidence:
-    def log_odds(entries: Side, starts: Side) -> np.ndarray:
-        off_by = starts["position"] - entries["position"][:, None]
-        return (BREAK_EVEN**2 - off_by**2) / 2 + gender_evidence(entries["sign"], starts["sign"], MISREAD_RATE)
 
-    return Evidence(["position", "sign"], log_odds)
+def _usual_delay() -> Column:
+    return F.when(F.col("camera_type") == "far", USUAL_DELAY["far"]).otherwise(USUAL_DELAY["near"])

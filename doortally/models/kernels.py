@@ -1,6 +1,7 @@
-"""The NumPy steps that tasks apply to one block of bounded size at a time."""
+"""The NumPy steps that tasks apply to the counts of one zone and day, whose size the clock bounds."""
 
 import sys
+from collections import Counter
 
 import numpy as np
 from pyspark import cloudpickle
@@ -8,48 +9,54 @@ from pyspark import cloudpickle
 # These functions travel with the tasks that call them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Gains are compared in steps of this size. In a crowd most are nearly equal, and telling those apart
-# would cost the longest searches for no real improvement.
-GAIN_RESOLUTION = 1 / 64
 
+def best_flows(gain: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> list[tuple[int, int, int]]:
+    """The ``(row, column, amount)`` flows with the greatest total of whole-number gains per unit.
 
-def best_matching(gain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column indices of the one-to-one pairs with the greatest total gain.
-
-    Leaving a row or column alone gains 0, so only pairs with a positive gain are made. This is the
-    Hungarian method: each row in turn gets a column along the cheapest path of reassignments.
+    No row sends more than its supply and no column takes more than its demand; what is left gains 0.
+    This is the transportation problem, solved by successive shortest paths: each row in turn sends
+    along the cheapest chain of reassignments that ends at a column with room.
     """
-    if gain.shape[0] > gain.shape[1]:
-        return best_matching(gain.T)[::-1]
-    cost = -np.ceil(np.maximum(gain, 0) / GAIN_RESOLUTION)
-    price, owner = np.zeros(cost.shape[1]), np.full(cost.shape[1], -1)
-    for row in np.flatnonzero(cost.any(axis=1)):
-        distance, came_from = cost[row] - price, np.full(len(price), -1)
-        # Among equally near columns a free one goes first, since it ends the search. Visited ones never do.
-        handicap = np.where(owner < 0, 0, 0.5)
-        while owner[column := (distance + handicap).argmin()] >= 0:
+    # A last column with room for everything stands for staying alone.
+    cost = np.pad(np.where(gain > 0, -gain, 1), [(0, 0), (0, 1)]).astype("float32")
+    room, price = np.append(demand, supply.sum()), np.zeros(len(demand) + 1, dtype="float32")
+    senders = [Counter() for _ in room]
+
+    def cheapest_chain(start: int) -> list[tuple[int, int | None, int]]:
+        """Dijkstra's search. Returns ``(row, from column, to column)`` moves, from the end back to ``start``."""
+        distance, mover, leaves = cost[start] - price, np.full(len(room), start), {start: None}
+        # Among equally near columns one with room goes first, since it ends the search. Visited ones never do.
+        handicap = (room == 0) * np.float32(0.5)
+        while not room[column := (distance + handicap).argmin()]:
             handicap[column] = np.inf
-            onward = cost[owner[column]] - price
-            onward += distance[column] - onward[column]
-            came_from[onward < distance] = column
-            np.minimum(distance, onward, out=distance)
-        price += np.minimum(distance - distance[column], 0)
-        while came_from[column] >= 0:
-            owner[column] = owner[came_from[column]]
-            column = came_from[column]
-        owner[column] = row
-    columns = np.flatnonzero(owner >= 0)
-    columns = columns[gain[owner[columns], columns] > 0]
-    return owner[columns], columns
-
-
-def lognormal_log_density(value: np.ndarray, median: np.ndarray, spread: np.ndarray) -> np.ndarray:
+            for row in senders[column]:
+                if row not in leaves:
+                    leaves[row], onward = column, cost[row] - price
+                    onward += distance[column] - onward[column]
+                    mover[onward < distance] = row
+                    np.minimum(distance, onward, out=distance)
+        price[:] += np.minimum(distance - distance[column], 0)
+        moves = []
+        while column is not None:
+            moves.append((row := int(mover[column]), leaves[row], column))
+            column = leaves[row]
+        return moves
+
+    for start, left in enumerate(supply):
+        while left:
+            moves = cheapest_chain(start)
+            end = moves[0][2]
+            amount = min(left, room[end], *(senders[old][row] for row, old, _ in moves[:-1]))
+            for row, old, new in moves:
+                senders[new][row] += amount
+                if old is not None:
+                    senders[old] -= Counter({row: amount})
+            left, room[end] = left - amount, room[end] - amount
+    return sorted((row, column, amount) for column, sent in enumerate(senders[:-1]) for row, amount in sent.items())
+
+
+def lognormal_log_density(value: np.ndarray, median: np.ndarray | float, spread: np.ndarray | float) -> np.ndarray:
     """The log of the log-normal density; minus infinity at 0 and below."""
     log_value = np.log(np.where(value > 0, value, 1.0))
     log_density = -0.5 * ((log_value - np.log(median)) / spread) ** 2 - log_value - np.log(spread * np.sqrt(2 * np.pi))
     return np.where(value > 0, log_density, -np.inf)
-
-
-def gender_evidence(first: np.ndarray, second: np.ndarray, misread_rate: float) -> np.ndarray:
-    """Log odds that two readings of gender (+1, -1, or 0 for unknown) are of one person and not of two."""
-    return np.log1p(np.outer(first, second) * (1 - 2 * misread_rate) ** 2)

@@ -6,39 +6,49 @@ shifts all later pairs of the day. Here an entry or an exit stays alone when tha
 Learning needs no pairs. If stays follow some distribution, a zone's exits per minute are its entries
 per minute smeared out by that distribution. Each of a grid of log-normal distributions is scored by
 how well it predicts the exits that way, day by day, and the best total wins.
+
+Pairing needs no single crossings either. Those of one gender in one *cell*, a minute or a few, are
+alike to the model, so the most likely pairing is a best flow from entry cells to exit cells. That is
+solved exactly on the counts, at a cost that the length of a day bounds however busy the zone is.
+Only then are the flows dealt out to the crossings, in time order.
 """
 
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DAY, DEFAULT_TZ, MINUTE, local_micros
 from doortally.functions.nulls import all_present
-from doortally.functions.numbers import array_literal, quotient
-from doortally.models.kernels import gender_evidence, lognormal_log_density
-from doortally.models.matching import BLOCK_SIZE, Evidence, Side, gender_sign, match_events
+from doortally.functions.numbers import array_literal, floor_to, quotient
+from doortally.models.kernels import best_flows, lognormal_log_density
 from doortally.operators.crossings import count_steps, split_crossings
+from doortally.operators.ordered import Groups, HotGroups, per_group
 from doortally.operators.pairing import both_sides, dwell_us
 from doortally.schemas import ZONE, ZONE_DAY
 from doortally.workspace import checkpoint, shuffle_partitions
 
 # The candidate distributions: medians in minutes, and standard deviations of the logarithm.
-MEDIANS = np.geomspace(0.5, 240, 40)
+MEDIANS = np.geomspace(1, 240, 36)
 SPREADS = np.array([0.2, 0.35, 0.55, 0.8, 1.1])
 
 # The assumed chances that a camera misses a crossing, and that it misreads a gender.
 MISS_RATE = 0.05
 MISREAD_RATE = 0.05
 
+# The model's resolution: cells per median stay, though none is shorter than a minute, and steps of log odds.
+CELLS_PER_STAY = 16
+LOG_ODDS_STEP = 1 / 16
+
+
+def gender_sign(gender: str) -> Column:
+    """+1 for male, -1 for female and 0 for anything else, in the vocabulary of any feed."""
+    return F.when(F.col(gender).isin("male", "Man"), 1).when(F.col(gender).isin("female", "Woman"), -1).otherwise(0)
+
 
 def pair_most_likely(
-    crossings: DataFrame,
-    tz: str = DEFAULT_TZ,
-    miss_rate: float = MISS_RATE,
-    misread_rate: float = MISREAD_RATE,
-    block_size: int = BLOCK_SIZE,
+    crossings: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float = MISS_RATE, misread_rate: float = MISREAD_RATE
 ) -> DataFrame:
     """One row per stay within a zone and date, across its cameras. Each crossing id is in exactly one row.
 
@@ -48,19 +58,21 @@ def pair_most_likely(
     known = split_crossings(crossings.where(all_present(*ZONE)), tz).withColumnRenamed("device_id", "device")
     events = checkpoint(known.select(*ZONE_DAY, "id", "device", "time", "is_entry", "gender").distinct())
 
-    is_entry, minute = F.col("is_entry"), F.unix_micros("time") / MINUTE
-    timeline = events.join(checkpoint(learn_stay_lengths(events, tz, miss_rate)), ZONE).withColumns(
-        {
-            "item": F.col("id"),
-            "is_first": is_entry,
-            "position": F.when(is_entry, minute).otherwise(minute - F.col("median_minutes")),
-            "minute": minute,
-            "sign": gender_sign("gender"),
-        }
+    cell_length = F.ceil(F.col("median_minutes") / CELLS_PER_STAY) * MINUTE
+    in_cells = events.join(checkpoint(learn_stay_lengths(events, tz, miss_rate)), ZONE).withColumns(
+        {"minute": quotient(floor_to(F.unix_micros("time"), cell_length), MINUTE), "sign": gender_sign("gender")}
     )
+
+    def number(rows: DataFrame, sides: Groups) -> DataFrame:
+        ranked = sides.timeline(rows, "minute", "sign", "time", "id").sums_before(rank=F.lit(1)).rows
+        return ranked.select(*in_cells.columns, (F.col("rank") + 1).alias("place"))
+
+    side = [*ZONE_DAY, "is_entry"]
+    stay = F.when(F.col("is_entry"), F.col("place")).otherwise(F.coalesce("entry_place", -F.col("place")))
     return (
-        match_events(timeline, ZONE_DAY, _same_person(miss_rate, misread_rate), block_size)
-        .groupBy(*ZONE_DAY, "median_minutes", F.least("item", "partner").alias("stay"))
+        per_group(in_cells, side, number)
+        .join(_paired_exits(in_cells, miss_rate, misread_rate), [*side, "place"], "left")
+        .groupBy(*ZONE_DAY, "median_minutes", stay.alias("stay"))
         .agg(*both_sides(["id", "device", "gender", "time"]), F.max("log_odds").alias("log_odds"))
         .withColumn("dwell_us", dwell_us())
         .drop("stay")
@@ -91,11 +103,8 @@ def learn_stay_lengths(events: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float
     minute_of_day = quotient(F.pmod(local_micros("time", tz), F.lit(DAY)), MINUTE)
     best = F.max_by("candidate", F.struct("score", "candidate"))
     return (
-        count_steps(events.withColumn("time", minute_of_day), ZONE_DAY)
-        .repartition(shuffle_partitions(events.sparkSession), *ZONE_DAY)
-        .groupBy(ZONE_DAY)
-        .agg(F.sort_array(F.collect_list(F.struct("time", "entries", "exits"))).alias("day"))
-        .select(*ZONE, F.posexplode(score_days("day.time", "day.entries", "day.exits")).alias("candidate", "score"))
+        _one_row_per_day(count_steps(events.withColumn("time", minute_of_day), ZONE_DAY), ["time", "entries", "exits"])
+        .select(*ZONE, F.posexplode(score_days("time", "entries", "exits")).alias("candidate", "score"))
         .groupBy(*ZONE, "candidate")
         .agg(F.round(F.sum("score"), 3).alias("score"))
         .groupBy(ZONE)
@@ -106,15 +115,46 @@ def learn_stay_lengths(events: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float
     )
 
 
-def _same_person(miss_rate: float, misread_rate: float) -> Evidence:
-    def log_odds(entries: Side, exits: Side) -> np.ndarray:
-        stay = exits["minute"] - entries["minute"][:, None]
-        if not stay.size:
-            return stay
-        exits_per_minute = len(exits["minute"]) / max(np.ptp(exits["minute"]), 60)
-        # The other explanation: this entry's exit was missed, and so was this exit's entry.
-        unrelated = np.log(miss_rate**2 * exits_per_minute / (1 - miss_rate))
-        fits_stay = lognormal_log_density(stay, exits["median_minutes"], exits["spread"])
-        return fits_stay - unrelated + gender_evidence(entries["sign"], exits["sign"], misread_rate)
+def _paired_exits(in_cells: DataFrame, miss_rate: float, misread_rate: float) -> DataFrame:
+    """The ``place`` of each paired exit among its zone-day's exits in cell order, with its ``entry_place``."""
 
-    return Evidence(["minute", "sign", "median_minutes", "spread"], log_odds)
+    def solve_day(median: float, spread: float, is_entry: np.ndarray, *cells: np.ndarray) -> list[dict]:
+        (minute_in, sign_in, entries), (minute_out, sign_out, exits) = (
+            [column[side] for column in cells] for side in (is_entry, ~is_entry)
+        )
+        # The other explanation of two crossings: one's exit was missed, and so was the other's entry. In a
+        # crowd that would beat any single pair and leave everybody alone, so the rate counts up to 1 only.
+        exits_per_minute = min(1, (exits.sum() + 1) / max(np.ptp(cells[0]), 60))
+        unrelated = np.log(miss_rate**2 * exits_per_minute / (1 - miss_rate))
+        fits_stay = lognormal_log_density(minute_out - minute_in[:, None], median, spread)
+        fits_gender = np.log1p(np.outer(sign_in, sign_out) * (1 - 2 * misread_rate) ** 2)
+        log_odds = fits_stay + fits_gender - unrelated
+
+        flows, dealt_in, dealt_out = [], entries.cumsum() - entries, exits.cumsum() - exits
+        for source, sink, size in best_flows(np.round(log_odds / LOG_ODDS_STEP), entries, exits):
+            shift = dealt_in[source] - dealt_out[sink]
+            flows.append({"after": dealt_out[sink], "size": size, "shift": shift, "log_odds": log_odds[source, sink]})
+            dealt_in[source] += size
+            dealt_out[sink] += size
+        return flows
+
+    @F.pandas_udf("array<struct<after: bigint, size: bigint, shift: bigint, log_odds: double>>")
+    def solve_days(*columns: pd.Series) -> pd.Series:
+        return pd.Series(list(map(solve_day, *columns)))
+
+    model, cell = ["median_minutes", "spread"], ["is_entry", "minute", "sign"]
+    days = _one_row_per_day(in_cells.groupBy(*ZONE_DAY, *model, *cell).count(), [*cell, "count"], *model)
+    flows = days.select(*ZONE_DAY, F.inline(solve_days(*model, *cell, "count")))
+    exits = HotGroups(tuple(ZONE_DAY)).unfold(flows, "place")
+    entry_place = (F.col("place") + F.col("shift")).alias("entry_place")
+    return exits.select(*ZONE_DAY, F.lit(False).alias("is_entry"), "place", entry_place, "log_odds")
+
+
+def _one_row_per_day(counts: DataFrame, columns: list[str], *constants: str) -> DataFrame:
+    """Turn a zone-day's counts by minute into one array per column, in the order of those columns."""
+    return (
+        counts.repartition(shuffle_partitions(counts.sparkSession), *ZONE_DAY)
+        .groupBy(*ZONE_DAY, *constants)
+        .agg(F.sort_array(F.collect_list(F.struct(columns))).alias("day"))
+        .select(*ZONE_DAY, *constants, *(f"day.{name}" for name in columns))
+    )

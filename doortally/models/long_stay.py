@@ -96,4 +96,4 @@ def _features() -> Column:
         F.col("gender") == "male",
         *(F.col("emotion") == emotion for emotion in EMOTIONS),
     ]
-    return array_to_vector(F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))).alias("features")
+    return array_to_vector(F.array([F.zeroifnull(value.cast("double")) for value in values])).alias("features")

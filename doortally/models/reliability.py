@@ -6,6 +6,8 @@ of men. The evidence of a track is its *margin*, its ``Man`` frames minus its ``
 frames are reduced once to a histogram of margins per camera, and only that is iterated over.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,15 +56,16 @@ def _smoothed(hits: Column, trials: Column) -> Column:
 
 
 def _fit_within_rows(cells: DataFrame, iterations: int) -> DataFrame:
-    def total(items: Column, value) -> Column:
+    def total(items: Column, value: Callable[[Column], Column]) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + value(item))
 
     def improve(fit: Column, _: Column) -> Column:
         def expected(name: str, camera: Column, accuracy: Column) -> Column:
             return total(camera.cells, lambda cell: _expectations(cell, accuracy, fit.male_share)[name])
 
-        accuracy = F.zip_with("cameras", fit.accuracy, lambda one, old: _smoothed(expected("correct", one, old), one.frames))
-        men = F.zip_with("cameras", fit.accuracy, lambda one, old: expected("male", one, old))
+        correct = F.zip_with("cameras", fit.accuracy, lambda camera, accuracy: expected("correct", camera, accuracy))
+        men = F.zip_with("cameras", fit.accuracy, lambda camera, accuracy: expected("male", camera, accuracy))
+        accuracy = F.zip_with(correct, "cameras.frames", _smoothed)
         male_share = _smoothed(total(men, lambda count: count), F.col("zone_tracks"))
         return F.struct(accuracy.alias("accuracy"), male_share.alias("male_share"))
 

@@ -82,7 +82,10 @@ def ledger(steps: Timeline, look_ahead: bool = False) -> DataFrame:
     counted = steps.sums_before(entries_before=entries, exits_before=exits).maxima_before(record=deficit)
 
     ignored_before, ignored_so_far = F.greatest(zero, "record"), F.greatest(zero, "record", deficit)
-    results = {"matched_before": F.col("exits_before") - ignored_before, "matched": exits - ignored_so_far + ignored_before}
+    results = {
+        "matched_before": F.col("exits_before") - ignored_before,
+        "matched": exits - (ignored_so_far - ignored_before),
+    }
     if look_ahead:
         counted = counted.backwards().maxima_before(record_ahead=deficit)
         results["lowest_ahead"] = F.greatest(zero, ignored_so_far - F.greatest(deficit, "record_ahead"))

@@ -3,7 +3,7 @@
 Neither compares tracks two by two, so a crowd that appears all at once costs no more than its size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import SECOND, wall_time
@@ -32,7 +32,8 @@ def stitch_tracks(frames: DataFrame, max_gap: int = 2 * SECOND) -> DataFrame:
             .groupBy(*SESSION, "at", F.col("is_end").cast("boolean").alias("is_end"))
             .agg(F.min("object_id").alias("node"))
         )
-        timeline = sessions.timeline(marks, "at", "is_end").previous(ended=F.when(F.col("is_end"), F.struct("at", "node")))
+        ending = F.when(F.col("is_end"), F.struct("at", "node"))
+        timeline = sessions.timeline(marks, "at", "is_end").previous(ended=ending)
         linked = timeline.rows.where(~F.col("is_end") & (F.col("at") - F.col("ended.at") <= max_gap))
         return linked.select(*SESSION, "node", F.col("ended.node").alias("parent"))
 
@@ -70,13 +71,15 @@ def _touching_cells(spans: DataFrame, start_gap: int, end_gap: int) -> DataFrame
     gap, so those that come before a track of ``node`` are just those that start near enough to it, and
     the running extremes of their ends tell whether any also ends near enough.
     """
-    starts = spans.groupBy(*SESSION, "node", "start").agg(F.min("end").alias("first_end"), F.max("end").alias("last_end"))
+    starts = spans.groupBy(*SESSION, "node", "start").agg(
+        F.min("end").alias("first_end"), F.max("end").alias("last_end")
+    )
     own = F.col("node")
 
-    def moved(starts_by: int, ends_by: int):
+    def moved(starts_by: int, ends_by: int) -> Column:
         return F.struct((own.start + starts_by * start_gap).alias("start"), (own.end + ends_by * end_gap).alias("end"))
 
-    def role(node, other, is_own: bool):
+    def role(node: Column, other: Column, is_own: bool) -> Column:
         return F.struct(node.alias("node"), other.alias("other"), F.lit(is_own).alias("in_node"))
 
     roles = [role(own, moved(x, y), True) for x, y in _NEIGHBOURS]

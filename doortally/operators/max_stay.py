@@ -1,4 +1,4 @@
-"""First-in first-out pairing across a zone's cameras and across midnight, with a maximum stay.
+"""First-in first-out pairing in which an entry gives up after a maximum stay.
 
 Number a group's entries in order, and let ``gone`` count those that have left the queue, paired or
 timed out. A step of n exits first skips the entries that have timed out and then takes up to n more:
@@ -9,9 +9,11 @@ Measured as ``surplus``, which is ``gone`` minus the exits so far, that is a cla
 and a ``high`` that depend on running counts alone. Within a period no longer than the maximum stay,
 nobody can both arrive and time out, so no ``low`` is above an earlier ``high`` and any run of clamps
 collapses to one: the running maximum of ``low`` and the running minimum of ``high``. Only the
-periods themselves, a dozen a day, have to be taken one after another.
+periods themselves have to be taken one after another.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,32 +23,41 @@ from doortally.operators.ordered import Groups, Timeline, per_group
 from doortally.operators.pairing import dwell_us, meet
 from doortally.schemas import ZONE
 
-QUEUE = [*ZONE, "gender"]
+_CHUNK = 128
 
 
 def pair_zone_max_stay(crossings: DataFrame, tz: str = DEFAULT_TZ, max_stay: int = 2 * HOUR) -> DataFrame:
-    """Each entry takes its zone's first unused exit that is later by at most ``max_stay`` microseconds."""
+    """Stays of at most ``max_stay`` microseconds per zone and gender, across cameras and across midnight."""
+    events = pairable(crossings, tz).withColumnRenamed("device_id", "device")
+    return pair_within(events, [*ZONE, "gender"], "device", max_stay)
+
+
+def pair_within(events: DataFrame, keys: Sequence[str], label: str, max_stay: Column | int) -> DataFrame:
+    """Each entry takes its group's first unused exit that is later by at most ``max_stay`` microseconds.
+
+    ``events`` has the keys, ``time``, ``is_entry`` and a ``label`` column, which orders simultaneous
+    events and comes back for both sides. ``max_stay`` may depend on the keys.
+    """
 
     def pair_queues(rows: DataFrame, groups: Groups) -> DataFrame:
-        steps = count_steps(rows, [*QUEUE, "is_entry", "device"])
-        ranges = _queue_places(_clamps(steps, groups, max_stay))
-        ranges = ranges.sums_before(pairs_before=F.when(~F.col("is_entry"), F.col("size"))).rows
-        return meet(ranges.withColumn("skipped", F.col("after") - F.col("pairs_before")), groups, ["time", "device", "skipped"])
+        places = _queue_places(_clamps(count_steps(rows, [*keys, "is_entry", label]), groups, label, max_stay))
+        ranges = places.sums_before(pairs_before=F.when(~F.col("is_entry"), F.col("size"))).rows
+        skipped = F.col("after") - F.col("pairs_before")
+        return meet(ranges.withColumn("skipped", skipped), groups, ["time", label, "skipped"])
 
-    usable = pairable(crossings, tz).withColumnRenamed("device_id", "device")
-    pairs = per_group(usable, QUEUE, pair_queues).where(F.isnotnull("time_out"))
+    pairs = per_group(events, keys, pair_queues).where(F.isnotnull("time_out"))
     pair_no = (F.col("place") - F.col("skipped_out")).alias("pair_no")
-    return pairs.select(*QUEUE, pair_no, "device_in", "time_in", "device_out", "time_out", dwell_us())
+    return pairs.select(*keys, pair_no, f"{label}_in", "time_in", f"{label}_out", "time_out", dwell_us())
 
 
-def _clamps(steps: DataFrame, groups: Groups, max_stay: int) -> Timeline:
+def _clamps(steps: DataFrame, groups: Groups, label: str, max_stay: Column | int) -> Timeline:
     """The steps with their ``period`` and running counts, and the exits among them with ``low`` and ``high``."""
     is_deadline, is_exit, entries = F.col("is_deadline"), ~F.col("is_entry"), F.col("entries")
     roles = F.when(is_exit, F.lit([False])).otherwise(F.lit([False, True]))
     with_deadlines = steps.withColumn("is_deadline", F.explode(roles)).withColumn(
         "time", F.when(is_deadline, shifted("time", max_stay)).otherwise(F.col("time"))
     )
-    counted = groups.timeline(with_deadlines, "time", "is_entry", "device", "is_deadline").sums_before(
+    counted = groups.timeline(with_deadlines, "time", "is_entry", label, "is_deadline").sums_before(
         arrived=F.when(~is_deadline, entries), timed_out=F.when(is_deadline, entries), exits_before=F.col("exits")
     )
     bounds = {
@@ -66,38 +77,57 @@ def _queue_places(clamps: Timeline) -> Timeline:
         "after": F.when(is_entry, arrived).otherwise(gone),
         "size": F.when(is_entry, F.col("entries")).otherwise(F.least("exits", arrived - gone)),
     }
-    period = [*QUEUE, "period"]
-    openings = _opening_surplus(clamps.rows.where(~is_entry))
+    period = [*clamps.keys, "period"]
+    openings = _opening_surplus(clamps.rows, clamps.keys)
     return (
         clamps.regrouped(period)
         .maxima_before(low_before=F.col("low"), minus_high_before=-F.col("high"))
         .then(lambda rows: rows.join(openings, period, "left").withColumns(places))
-        .regrouped(QUEUE)
+        .regrouped(clamps.keys)
     )
 
 
-def _opening_surplus(clamps: DataFrame) -> DataFrame:
+def _opening_surplus(clamps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The surplus with which each period begins; null for the first.
 
-    A period whose ``low`` reaches the previous ``high`` forgets all that came before, as happens after
-    every quiet night. Only the few periods of one such spell are folded together.
+    A period whose ``low`` reaches its own ``high`` or the previous one forgets all that came before, as
+    happens after every pause as long as the maximum stay. Only the summaries of the periods of one such
+    spell are folded together, so their number depends on the clock and not on how busy the group is.
     """
-    by_period = Window.partitionBy(QUEUE).orderBy("period")
-    periods = clamps.groupBy(*QUEUE, "period").agg(F.max("low").alias("low"), F.min("high").alias("high"))
-    forgets = F.col("low") >= F.lag("high").over(by_period)
+    by_period = Window.partitionBy(*keys).orderBy("period")
     spells = (
-        periods.withColumn("forgets", forgets)
+        clamps.groupBy(*keys, "period")
+        .agg(F.max("low").alias("low"), F.min("high").alias("high"))
+        .where(F.isnotnull("low"))
+        .withColumn("forgets", F.col("low") >= F.least("high", F.lag("high").over(by_period)))
         .withColumn("spell", F.count_if("forgets").over(by_period))
-        .groupBy(*QUEUE, "spell")
+        .groupBy(*keys, "spell")
         .agg(F.sort_array(F.collect_list(F.struct("period", "low", "high"))).alias("periods"))
     )
-    closing = F.aggregate(
-        "periods",
-        F.array().cast("array<bigint>"),
-        lambda done, period: F.array_append(done, _clamp(F.try_element_at(done, F.lit(-1)), period.low, period.high)),
+
+    def through_period(surplus: Column, period: Column) -> Column:
+        return _clamp(surplus, period.low, period.high)
+
+    def through_chunk(surplus: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, surplus, through_period)
+
+    # Listing the states along an array takes quadratic time, so it is done for chunks and then inside each.
+    firsts = F.sequence(F.lit(1), F.size("periods"), F.lit(_CHUNK))
+    chunks = F.transform(firsts, lambda first: F.slice("periods", first, _CHUNK))
+    return (
+        spells.select(*keys, _with_states(chunks, F.lit(None).cast("long"), through_chunk))
+        .select(*keys, _with_states(F.col("item"), F.col("state"), through_period))
+        .select(*keys, "item.period", through_period(F.col("state"), F.col("item")).alias("closing"))
+        .select(*keys, "period", F.lag("closing").over(by_period).alias("opening_surplus"))
+    )
+
+
+def _with_states(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Generator: each ``item`` of an array with the ``state`` that a fold has reached before it."""
+    states = F.aggregate(
+        items, F.array(start), lambda so_far, item: F.array_append(so_far, step(F.element_at(so_far, -1), item))
     )
-    unfolded = spells.select(*QUEUE, F.inline(F.arrays_zip("periods.period", closing)).alias("period", "closing"))
-    return unfolded.select(*QUEUE, "period", F.lag("closing").over(by_period).alias("opening_surplus"))
+    return F.inline(F.arrays_zip(items, F.slice(states, 1, F.size(items)))).alias("item", "state")
 
 
 def _clamp(value: Column, low: Column, high: Column) -> Column:

@@ -116,7 +116,7 @@ class _SectionedTimeline(Timeline):
     """A timeline whose rows are in sections. It is two plain ones: rows in a section, and sections in a group."""
 
     def sums_before(self, **values: Column) -> Self:
-        return self._in_two_levels(Timeline.sums_before, values, F.sum, lambda own, carried: own + F.zeroifnull(carried))
+        return self._in_two_levels(Timeline.sums_before, values, F.sum, lambda own, carry: own + F.zeroifnull(carry))
 
     def maxima_before(self, **values: Column) -> Self:
         return self._in_two_levels(Timeline.maxima_before, values, F.max, F.greatest)
@@ -126,7 +126,10 @@ class _SectionedTimeline(Timeline):
         # A struct tells a previous row whose value is null from no previous row.
         boxed = {name: F.struct(value.alias("value")) for name, value in values.items()}
         return self._in_two_levels(
-            Timeline.previous, boxed, lambda value: last(value, "row_in_section"), lambda *boxes: F.coalesce(*boxes).value
+            Timeline.previous,
+            boxed,
+            lambda value: last(value, "row_in_section"),
+            lambda own, carry: F.coalesce(own, carry).value,
         )
 
     def _in_two_levels(
@@ -136,6 +139,7 @@ class _SectionedTimeline(Timeline):
         summarise: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> Self:
+        """Take ``step`` inside the sections and over their summaries, then ``combine`` the two results."""
         cell = (*self.keys, "section")
         inside = step(Timeline(self.rows, cell, ("row_in_section",), self.is_backwards), **values).rows
 

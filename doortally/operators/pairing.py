@@ -142,7 +142,8 @@ def meet(ranges: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFrame
     ``ranges`` has ``is_entry`` and the places ``after + 1 .. after + size``. Each of ``columns`` comes
     back twice, as ``<name>_in`` and ``<name>_out``.
     """
-    return groups.unfold(ranges, "place").groupBy(*groups.keys, "block", "place").agg(*both_sides(columns)).drop("block")
+    places = groups.unfold(ranges, "place")
+    return places.groupBy(*groups.keys, "block", "place").agg(*both_sides(columns)).drop("block")
 
 
 def both_sides(columns: Sequence[str]) -> list[Column]:

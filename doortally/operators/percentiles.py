@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.numbers import floor_to
@@ -24,7 +24,7 @@ def exact_percentiles(
     count, below = F.col("count"), F.col("below")
     positions = {name: fraction * (F.col("total") - 1) for name, fraction in fractions.items()}
 
-    def holds(rank):
+    def holds(rank: Column) -> Column:
         return (below <= rank) & (rank < below + count)
 
     wanted = [holds(to_rank(position)) for position in positions.values() for to_rank in (F.floor, F.ceil)]
@@ -43,7 +43,7 @@ def exact_percentiles(
     below_in_band = F.coalesce(F.sum(count).over(earlier_rows(band, [value])), F.lit(0))
     ranked = banded.join(bands, band).withColumn("below", below + below_in_band)
 
-    def interpolated(position):
+    def interpolated(position: Column) -> Column:
         lower, upper = (F.max(F.when(holds(to_rank(position)), F.col(value))) for to_rank in (F.floor, F.ceil))
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
@@ -65,7 +65,10 @@ def approx_percentiles(
     """
     sketch = F.percentile_approx(value, [point / out_of for point in points], round(1 / rank_error))
     groups = rows.groupBy(*keys).agg(
-        F.count(value).alias("count"), F.min(value).alias("least"), F.max(value).alias("most"), sketch.alias("estimates")
+        F.count(value).alias("count"),
+        F.min(value).alias("least"),
+        F.max(value).alias("most"),
+        sketch.alias("estimates"),
     )
     estimates = groups.select("*", F.inline(F.arrays_zip(F.lit(list(points)), "estimates")).alias("point", "estimate"))
     # The sketch works in doubles, which can round a huge value to beyond the group's extremes.

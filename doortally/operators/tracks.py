@@ -17,10 +17,14 @@ PERSON = ["gender", "age", "emotion", "confidence"]
 MAX_SILENCE = FIVE_MINUTES
 
 
-def first_and_last_seen() -> list[Column]:
+def _first_and_last_seen() -> list[Column]:
     return [F.min("seen_at").alias("time_in"), F.max("seen_at").alias("time_out")]
 
 
+def _whole_span() -> list[Column]:
+    return [F.min("time_in").alias("time_in"), F.max("time_out").alias("time_out")]
+
+
 def add_duration(spans: DataFrame) -> DataFrame:
     return spans.withColumn("duration_us", wall_micros("time_out") - wall_micros("time_in"))
 
@@ -40,13 +44,12 @@ def assemble_tracks(frames: DataFrame, keys: Sequence[str], voted: Sequence[str]
     """
     attributes = [*voted, "age"] if with_age else voted
     top_confidence = F.max("confidence").alias("confidence")
-    tallies = judge_votes(label_votes(frames, keys, attributes, *first_and_last_seen(), top_confidence), keys)
+    tallies = judge_votes(label_votes(frames, keys, attributes, *_first_and_last_seen(), top_confidence), keys)
     results = [winning("label", attribute).alias(attribute) for attribute in voted]
     if with_age:
         results.append(_median_age().alias("age"))
     tracks = tallies.groupBy(*keys).agg(
-        F.min("time_in").alias("time_in"),
-        F.max("time_out").alias("time_out"),
+        *_whole_span(),
         F.sum(F.when(F.col("attribute") == voted[0], F.col("sightings"))).alias("sightings"),
         top_confidence,
         *results,
@@ -75,7 +78,7 @@ def _appearance_parts(frames: DataFrame) -> DataFrame:
     silence = wall_micros("time_in") - wall_micros(F.lag("time_out").over(in_order))
     return (
         frames.groupBy(*TRACK, _part().alias("part"))
-        .agg(*first_and_last_seen(), F.count("*").alias("sightings"))
+        .agg(*_first_and_last_seen(), F.count("*").alias("sightings"))
         .withColumn("is_return", silence > MAX_SILENCE)
         .withColumn("appearance_no", (F.count_if("is_return").over(in_order) + 1).cast("int"))
     )
@@ -90,7 +93,7 @@ def split_appearances(frames: DataFrame) -> DataFrame:
     appearances = (
         _appearance_parts(frames)
         .groupBy(*TRACK, "appearance_no")
-        .agg(F.min("time_in").alias("time_in"), F.max("time_out").alias("time_out"), F.sum("sightings").alias("sightings"))
+        .agg(*_whole_span(), F.sum("sightings").alias("sightings"))
     )
     return add_duration(appearances).select(*TRACK, "appearance_no", *SPAN, "sightings")
 

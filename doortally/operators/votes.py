@@ -35,9 +35,9 @@ def label_votes(frames: DataFrame, keys: Sequence[str], attributes: Sequence[str
     Columns: the keys, ``attribute``, ``label``, ``sightings``, and the number (``scored``) and
     ``variance`` of the label's confidences.
     """
-    ballots = [F.struct(F.lit(name).alias("attribute"), F.col(name).cast("string").alias("label")) for name in attributes]
+    ballots = [F.struct(F.lit(name), F.col(name).cast("string").alias("label")) for name in attributes]
     return (
-        frames.select("*", F.inline(F.array(*ballots)))
+        frames.select("*", F.inline(F.array(*ballots)).alias("attribute", "label"))
         .groupBy(*keys, "attribute", "label")
         .agg(
             F.count("*").alias("sightings"),

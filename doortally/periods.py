@@ -78,6 +78,12 @@ class Dates:
         through_last = F.col(column) <= self.last if self.last else F.lit(True)
         return F.col(column).isNotNull() & from_first & through_last
 
+    def cover_time_text(self, column: str) -> Column:
+        """Time text starts with its date, so it can be compared as it is, without being parsed."""
+        from_first = F.col(column) >= str(self.first) if self.first else F.lit(True)
+        through_last = F.col(column) < str(self.last + timedelta(days=1)) if self.last else F.lit(True)
+        return from_first & through_last
+
     def cover_instant(self, column: str, tz: str) -> Column:
         from_first = F.col(column) >= instant_on(F.lit(self.first), 0, tz) if self.first else F.lit(True)
         through_last = F.col(column) < instant_on(F.lit(self.last), 24, tz) if self.last else F.lit(True)

@@ -1,7 +1,8 @@
 -- uses: far_readings
 WITH readings AS (
     SELECT DISTINCT *,
-        [[visitor_peak, female_peak, male_peak], [visitor_in, female_in, male_in], [visitor_out, female_out, male_out]] AS splits
+        [[visitor_peak, female_peak, male_peak], [visitor_in, female_in, male_in],
+            [visitor_out, female_out, male_out]] AS splits
     FROM far_readings
 ), faults AS (
     SELECT 'missing' AS fault, * FROM readings WHERE list_count(flatten(splits)) < 9

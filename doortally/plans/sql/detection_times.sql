@@ -8,7 +8,8 @@ WITH parts AS (
     FROM detections
 ), offsets AS (
     SELECT *,
-        if(t.sign = '-', -1, 1) * coalesce(try_cast(t.hours AS INT) * 60 + try_cast(t.minutes AS INT), 0) AS offset_minutes
+        if(t.sign = '-', -1, 1)
+            * coalesce(try_cast(t.hours AS INT) * 60 + try_cast(t.minutes AS INT), 0) AS offset_minutes
     FROM parts
 )
 SELECT * EXCLUDE (t, offset_minutes),

@@ -5,7 +5,8 @@ WITH series AS (
     WHERE value >= 0
     GROUP BY ALL
 ), steps AS (
-    SELECT *, lag(value, 1, 0) OVER (PARTITION BY date, client_id, zone_id, device_id, direction ORDER BY wall) AS previous
+    SELECT *,
+        lag(value, 1, 0) OVER (PARTITION BY date, client_id, zone_id, device_id, direction ORDER BY wall) AS previous
     FROM series
 )
 SELECT date, client_id, zone_id, device_id, hour(wall)::INT AS hour, direction,

@@ -4,7 +4,8 @@ WITH RECURSIVE fit AS (
     FROM camera_days
     WHERE visitors > 0
     UNION ALL
-    SELECT pass + 1, date, camera, visitors, sum(visitors) OVER (PARTITION BY date) / sum(level) OVER (PARTITION BY date)
+    SELECT pass + 1, date, camera, visitors,
+        sum(visitors) OVER (PARTITION BY date) / sum(level) OVER (PARTITION BY date)
     FROM (SELECT *, sum(visitors) OVER (PARTITION BY camera) / sum(factor) OVER (PARTITION BY camera) AS level FROM fit)
     WHERE pass < 20
 )

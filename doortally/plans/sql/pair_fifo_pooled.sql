@@ -2,7 +2,8 @@
 WITH RECURSIVE kept AS (
     SELECT *
     FROM usable_crossings
-    QUALIFY activity = 'in' OR row_number() OVER (PARTITION BY client_id, zone_id, device_id, activity, us ORDER BY id) = 1
+    QUALIFY activity = 'in'
+        OR row_number() OVER (PARTITION BY client_id, zone_id, device_id, activity, us ORDER BY id) = 1
 ), events AS MATERIALIZED (
     SELECT *, dense_rank() OVER (ORDER BY date, client_id, zone_id, device_id) AS grp,
         row_number() OVER (PARTITION BY date, client_id, zone_id, device_id ORDER BY us, activity DESC, id) AS n

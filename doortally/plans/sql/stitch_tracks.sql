@@ -10,7 +10,8 @@ WITH RECURSIVE spans AS MATERIALIZED (
     SELECT session, object_id, object_id AS chain_id, 1 AS position
     FROM spans s ANTI JOIN links l ON l.session = s.session AND l.later = s.object_id
     UNION ALL
-    SELECT c.session, later, chain_id, position + 1 FROM chains c JOIN links l ON l.session = c.session AND earlier = object_id
+    SELECT c.session, later, chain_id, position + 1
+    FROM chains c JOIN links l ON l.session = c.session AND earlier = object_id
 )
 SELECT track.*, chain_id, position, (count(*) OVER chain)::INT AS chain_length,
     max(ends) OVER chain - min(starts) OVER chain AS chain_duration_us

@@ -1,7 +1,8 @@
 -- uses: voting_units
 -- Every label of every vote with its count, spread and place. The spread really repeats each confidence m times.
 WITH tallies AS (
-    SELECT scope, track, part, attribute, label, count(*) AS sightings, list(confidence ORDER BY confidence) AS confidences
+    SELECT scope, track, part, attribute, label, count(*) AS sightings,
+        list(confidence ORDER BY confidence) AS confidences
     FROM (SELECT *, unnest(['gender', 'emotion']) AS attribute, unnest([gender, emotion]) AS label FROM voting_units)
     GROUP BY ALL
 ), votes AS (

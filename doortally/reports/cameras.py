@@ -1,6 +1,6 @@
 """The health of single cameras: impossible counters, outages, wrong clocks and feeds that disagree."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, HOUR, bucket_start, instant_on, local_date, micros_between
@@ -21,7 +21,7 @@ def counter_faults(line_counts: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     readings = far_readings(line_counts, tz)
     columns = ["id", "fault", *CAMERA, "recording_time"]
 
-    def split_exceeds_total(measure: str):
+    def split_exceeds_total(measure: str) -> Column:
         total, female, male = (F.col(f"{who}_{measure}").cast("long") for who in ("visitor", "female", "male"))
         return (F.least(total, female, male) >= 0) & (female + male > total)
 

@@ -94,14 +94,17 @@ def dwell_by_crowding(
     reading = F.when(F.isnotnull("crowd"), F.struct("time", "crowd"))
     latest = F.coalesce(reading, "earlier")
     crowd = F.when(micros_between(latest.time, "time") <= max_age, latest.crowd)
-    crowding = F.when(crowd >= BUSY_CROWD, "busy").when(crowd > 0, "light").when(crowd == 0, "empty").otherwise("unknown")
+    crowding = F.when(crowd >= BUSY_CROWD, "busy").when(crowd > 0, "light").when(crowd == 0, "empty")
+    crowding = crowding.otherwise("unknown").alias("crowding")
 
     def entries_by_crowding(rows: DataFrame, cameras: Groups) -> DataFrame:
         instants = rows.groupBy(*CAMERA, "time").agg(
-            F.max("visitor_peak").alias("crowd"), F.count("dwell_us").alias("pairs"), exact_sum("dwell_us").alias("dwell")
+            F.max("visitor_peak").alias("crowd"),
+            F.count("dwell_us").alias("pairs"),
+            exact_sum("dwell_us").alias("dwell"),
         )
         carried = cameras.timeline(instants, "time").maxima_before(earlier=reading).rows
-        return carried.where(F.col("pairs") > 0).select(*ZONE, crowding.alias("crowding"), "pairs", "dwell")
+        return carried.where(F.col("pairs") > 0).select(*ZONE, crowding, "pairs", "dwell")
 
     return (
         per_group(checkpoint(events), CAMERA, entries_by_crowding)

@@ -78,7 +78,9 @@ def busiest_hours(line_counts: DataFrame, tz: str = DEFAULT_TZ, top: int = 3) ->
 
 def footfall_rollup(line_counts: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Visitors per zone, per client and for the fleet, each by week and over all time."""
-    days = camera_day_visitors(line_counts, tz).withColumns({"week_start": week_start("date"), "camera": F.struct(CAMERA)})
+    days = camera_day_visitors(line_counts, tz).select(
+        *ZONE, week_start("date").alias("week_start"), F.struct(CAMERA).alias("camera"), "visitors"
+    )
     totals = [[*level, *period] for level in (ZONE, ["client_id"], []) for period in (["week_start"], [])]
     level = F.when(F.isnotnull("zone_id"), "zone").when(F.isnotnull("client_id"), "client").otherwise("all")
     return (

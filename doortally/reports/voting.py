@@ -21,7 +21,8 @@ def confidence_spread(frames: DataFrame, attribute: str) -> DataFrame:
     """For tracks with a tied vote, how steady each label's confidence is, and which is the steadiest."""
     is_lowest = F.col("spread") == F.min("spread").over(Window.partitionBy(TRACK))
     steadiest = F.coalesce(is_lowest, F.lit(False)).alias("steadiest")
-    return _tied_votes(frames, attribute).select(*TRACK, F.col("label").alias(attribute), "sightings", "spread", steadiest)
+    label = F.col("label").alias(attribute)
+    return _tied_votes(frames, attribute).select(*TRACK, label, "sightings", "spread", steadiest)
 
 
 def settle_among_leaders(frames: DataFrame, attribute: str) -> DataFrame:

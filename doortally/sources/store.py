@@ -31,6 +31,17 @@ def dates_in(rows: DataFrame) -> set[DateText]:
     return {day for (day,) in rows.select("date").distinct().select(F.col("date").cast("string")).collect()}
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """A schema's columns, picked from ``rows`` by name. A missing one is an error."""
+    return rows.select(schema.names).to(schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, so that it plans no work for it."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 class Table:
     """A Parquet folder with a declared schema."""
 
@@ -70,7 +81,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Empty the table and reload it."""
-        self._conform(rows).write.mode("overwrite").parquet(self.path)
+        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
 
     def refresh_snapshot(self, report: DataFrame, order: Sequence[Column | str]) -> None:
         """Empty the table and reload it, with an ``id`` that runs from 1 without gaps in ``order``."""
@@ -82,17 +93,13 @@ class Table:
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).to(self.schema)
-
     def _writer(self, rows: DataFrame, **labels: Column) -> DataFrameWriter:
         # Rebalancing gives files of a good size: it merges thin partitions and splits a hot date.
-        balanced = self._conform(rows).hint("rebalance", *self.partitioning).withColumns(labels)
+        balanced = conform(rows, self.schema).hint("rebalance", *self.partitioning).withColumns(labels)
         return balanced.write.partitionBy([*self.partitioning, *labels])
 
     def _overwrite_partitions(self, writer: DataFrameWriter) -> None:

@@ -41,7 +41,10 @@ class Touched:
 
     BUCKETS = 1 << 20
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str], date: Column | str = "date", dates: set[str] | None = None):
+    def __init__(
+        self, batch: DataFrame, keys: Sequence[str], date: Column | str = "date", dates: set[str] | None = None
+    ):
+        """``date`` gives a row's date. ``dates`` are those to recompute, by default the batch's own."""
         date, bucket = as_column(date), F.pmod(F.xxhash64(*keys), F.lit(self.BUCKETS))
         self.dates = dates_in(batch.withColumn("date", date)) if dates is None else dates
         self._buckets = F.broadcast(checkpoint(batch.select(bucket.alias("touched_bucket")).distinct()))
@@ -52,7 +55,11 @@ class Touched:
 
     def replaced_by(self, recomputed: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """For a merge: from stored rows to the same with the touched groups' rows exchanged."""
-        return lambda stored: stored.join(self._buckets, self._is_touched, "left_anti").union(recomputed.select(stored.columns))
+
+        def exchange(stored: DataFrame) -> DataFrame:
+            return stored.join(self._buckets, self._is_touched, "left_anti").union(recomputed.select(stored.columns))
+
+        return exchange
 
 
 class Stream(ABC):

@@ -22,7 +22,9 @@ UNREADABLE = [
     *("0000-00-00 00:00:00", " 2024-03-10 10:00:00", "2024-03-10 10:00:00\n", "2024-03-10 10:00:00 "),
     *("2024-03-10 10:00:00.1234567", "2024-03-10 10:00:00+18:01", "2024-03-10 10:00:00+07", "2024-03-10 10:00:00 UTC"),
 ]
-ODD_TEXT = ["", " male", "Female", 'a "quoted", word', "two\nlines", "cr\r\nlf", "back\\slash", "#", "店", "\U0001f600", "￮"]
+ODD_TEXT = ["", " male", "Female", 'a "quoted", word', "two\nlines", "cr\r\nlf", "back\\slash", "#", "店"]
+# These two sort one way by code point and the other way in UTF-16.
+ODD_TEXT += ["\U0001f600", "\uffee"]
 ODD_NUMBERS = ["3.0", "3.9", "-0.5", "007", "n/a", "", " 1", "+1", "1e3", "3.", "１２", str(INT_MAX + 1), "9" * 400]
 
 
@@ -50,7 +52,8 @@ class _Maker(random.Random):
     def moment(self) -> datetime:
         if self.random() < 0.1:
             return at("2024-02-28 00:00") + timedelta(seconds=self.uniform(0, 14 * 86400))
-        jitter = timedelta(seconds=self.choice(STEPS) + self.choice(SECONDS), microseconds=self.choice([0, 0, 0, 1, -1]))
+        seconds = self.choice(STEPS) + self.choice(SECONDS)
+        jitter = timedelta(seconds=seconds, microseconds=self.choice([0, 0, 0, 1, -1]))
         return at(self.choice(ANCHORS)) + jitter
 
     def item(self, moment: datetime) -> dict:
@@ -63,11 +66,12 @@ class _Maker(random.Random):
         }
 
     def time_text(self, moment: datetime) -> str | None:
+        zero_offset = self.choice(["Z", " Z", "-00:00", "+0000"])
         styles = [
             moment.isoformat("T"),
             moment.strftime("%Y-%m-%d %H:%M:%S.%f %z"),
             moment.replace(tzinfo=None).isoformat(" ", "milliseconds"),
-            moment.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f") + self.choice(["Z", " Z", "-00:00", "+0000"]),
+            moment.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f") + zero_offset,
             moment.astimezone(timezone(timedelta(minutes=self.choice([-1080, -210, 1080])))).isoformat(),
         ]
         usual = self.choice(styles) if self.random() < 0.25 else moment.astimezone(LOCAL).isoformat(" ")
@@ -94,7 +98,8 @@ class _Maker(random.Random):
     def detection(self) -> dict:
         moment = self.moment()
         # Most numbers belong to one cluster of moments, so that short tracks start and end close together.
-        number = self.randrange(3) if self.random() < 0.3 else round(moment.timestamp() / 100) % 10**6 * 10 + self.randrange(6)
+        cluster = round(moment.timestamp() / 100) % 10**6
+        number = self.randrange(3) if self.random() < 0.3 else cluster * 10 + self.randrange(6)
         return {
             **self.item(moment),
             "updated_at": self.mostly(moment),
@@ -118,4 +123,5 @@ class _Maker(random.Random):
         text = payload(dict(self.sample(kept, len(kept))) | {"note": "extra"})
         broken = [text[:-1], text[:40], text + "}", text + " x", f"[{text}]", text.replace('"', "'"), f"{text},{text}"]
         hollow = ["", "{}", "null", '{"Item":null}', '{"Item":[]}', '{"Item":"x"}', '{"Item":{}}']
-        return {"feed": self.mostly(feed, feed.upper(), rate=0.02) or "", "payload": self.mostly(text, *broken, *hollow)}
+        feed_as_written = self.mostly(feed, feed.upper(), rate=0.02) or ""
+        return {"feed": feed_as_written, "payload": self.mostly(text, *broken, *hollow)}

@@ -2,9 +2,10 @@
 
 import pytest
 
-from doortally.cli import main
+from doortally.cli import COMMANDS, DAILY_JOB, main
 from doortally.jobs.warehouse import Warehouse
-from tests.rows import at, reading, values
+from doortally.plans.trial import scratch_database
+from tests.rows import at, crossing, detection, exported, reading, values
 
 
 def test_list_describes_every_query(capsys):
@@ -28,3 +29,29 @@ def test_query_saves_its_result_but_never_over_existing_files(spark, source_of,
     assert values(spark.read.parquet(str(tmp_path / "result")), "visitors") == [4]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main([*arguments, "--save", str(tmp_path)])
+
+
+def test_live_snapshot_is_published_to_a_database_in_place_of_the_earlier_one(spark, source_of, tmp_path):
+    source = source_of(feed_export=exported("line_counts", [reading("10:01", male_in=1), reading("10:06", male_in=2)]))
+    connection = scratch_database(spark)
+    for clock in ("2024-03-04 10:05", "2024-03-04 10:10"):
+        main(["live-monitor", "--source", source.folder, "--target", str(tmp_path), "--clock", clock])
+        main(["publish", "monitor_state", "--target", str(tmp_path), "--url", connection.url])
+    published = connection.reader(spark).load(dbtable="monitor_state")
+    assert values(published, "id", "count", "created_at") == [(1, 0, at("10:10")), (2, 2, at("10:10"))]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        *(name for name, (_, options) in COMMANDS.items() if options == DAILY_JOB and name != "daily-history"),
+        *("visit-monitor", "late-rerun", "validate-export", "export-stays", "export-pairs", "stream monitor_state"),
+    ],
+)
+def test_every_other_job_runs_and_writes_under_its_folder(source_of, tmp_path, command):
+    feeds = {"line_counts": [reading("10:01")], "crossings": [crossing("10:01", "in")]}
+    source = source_of(**feeds, detections=[detection("10:01")], feed_export=exported("crossings", [None]))
+    known = {"--source": source.folder, "--target": tmp_path, "--output": tmp_path, "--clock": "2024-03-04 10:05"}
+    _, options = COMMANDS[command.split()[0]]
+    assert main([*command.split(), *(f"{option}={known[option]}" for option in options if option in known)]) == 0
+    assert any(tmp_path.iterdir())

@@ -34,7 +34,7 @@ def assert_ranks_within(estimates, exact, error):
 
 def test_dwell_percentiles(spark, folder):
     result = values(crossings.approx_dwell_percentiles(spark, folder), "client_id", "percentile", "pairs", "dwell_us")
-    select = "SELECT client_id AS key, list(dwell_us ORDER BY dwell_us) AS values FROM stated GROUP BY ROLLUP (client_id)"
+    select = "SELECT client_id AS key, list(dwell_us ORDER BY dwell_us) AS values FROM stated GROUP BY ROLLUP (1)"
     estimates = [(client, point / 100, *rest) for client, point, *rest in result]
     assert_ranks_within(estimates, stated("pair_fifo", folder, select), 0.005)
 
@@ -42,7 +42,8 @@ def test_dwell_percentiles(spark, folder):
 def test_arrival_lag(spark, folder):
     result = values(health.approx_arrival_lag(spark, folder), "feed", "per_mille", "row_count", "lag_us")
     lags = "SELECT feed, epoch_us(created_at) - event_us AS lag FROM stated WHERE lag IS NOT NULL"
-    exact = stated("feed_items", folder, f"SELECT feed AS key, list(lag ORDER BY lag) AS values FROM ({lags}) GROUP BY 1")
+    select = f"SELECT feed AS key, list(lag ORDER BY lag) AS values FROM ({lags}) GROUP BY feed"
+    exact = stated("feed_items", folder, select)
     assert_ranks_within([(feed, point / 1000, *rest) for feed, point, *rest in result], exact, 0.0005)
 
 

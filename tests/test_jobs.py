@@ -21,10 +21,11 @@ from doortally.periods import ALL_DATES, Arrivals, Dates
 from doortally.plans.trial import scratch_database
 from doortally.schemas import CROSSINGS
 from doortally.sources.database import DatabaseTable
+from doortally.workspace import checkpoint
 from tests.compare import assert_same
 from tests.rows import at, crossing, detection, exported, payload, reading, values, wall
 
-MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
+MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
 CLOCK = at("2024-03-06 00:10")
 
 
@@ -77,10 +78,10 @@ def test_imported_files_are_numbered_on_from_the_last_line(source_of, tmp_path):
 
 
 def test_daily_history_by_date_equals_one_run_and_a_rerun_can_empty_a_date(spark, source_of, target, tmp_path):
-    tuesday = [crossing("2024-03-05 08:00", "in"), crossing("2024-03-05 08:10", "out")]
+    tuesday = [crossing(f"2024-03-05 08:{minute}", way) for minute, way in [("00", "in"), ("10", "out"), ("30", "out")]]
     # This entry of Monday arrives on Tuesday, where it uses up the first exit.
     straggler = crossing("23:00", "in", arrived="2024-03-05 06:00")
-    crossings = [crossing("10:00", "in"), crossing("10:01", "out"), straggler, *tuesday, crossing("2024-03-05 08:30", "out")]
+    crossings = [crossing("10:00", "in"), crossing("10:01", "out"), straggler, *tuesday]
     source = source_of(crossings=crossings, line_counts=[reading("12:00"), reading("2024-03-05 12:00")])
     by_date = Warehouse(spark, str(tmp_path / "by_date"))
     daily_history.run(source, target, ALL_DATES, CLOCK)
@@ -92,7 +93,7 @@ def test_daily_history_by_date_equals_one_run_and_a_rerun_can_empty_a_date(spark
 
     daily_history.run(source_of(), target, Dates.only(MONDAY), CLOCK)
     assert values(target.dwell_pairs.read(), "date") == [TUESDAY]
-    assert history_check.failed_dates(target.history_state, Dates(MONDAY, date(2024, 3, 6))) == [MONDAY, date(2024, 3, 6)]
+    assert history_check.failed_dates(target.history_state, Dates(MONDAY, WEDNESDAY)) == [MONDAY, WEDNESDAY]
 
 
 def test_late_rerun_rewrites_only_touched_dates_and_then_nothing_changes(source_of, target):
@@ -159,12 +160,15 @@ def test_stay_export_has_a_header_and_empty_fields_and_replaces_the_earlier_one(
     assert file.read_text().splitlines() == [header, "1, male,2024-03-04 09:05:07.000250+07:00,"]
 
 
-def test_database_extracts_of_single_days_add_up(spark, source_of):
+def test_database_extracts_of_single_days_add_up_despite_a_retried_task(spark, source_of):
     table = DatabaseTable(spark, scratch_database(spark), "crossings", CROSSINGS)
     table.create()
     assert table.extract(["gender"]).isEmpty()
     rows = [crossing("23:59:59.999999", "in", ""), crossing("2024-03-05 00:00", "out", None)]
     table.append(source_of(crossings=rows).crossings().select(CROSSINGS.names[::-1]))
+    # What a task leaves behind if it commits, loses its executor and runs again.
+    committed = checkpoint(table.connection.reader(spark).load(dbtable="crossings"))
+    table.connection.writer(committed, "crossings").mode("append").save()
 
     columns = ["date", "activity_date", "gender"]
     expected = [(MONDAY, at("23:59:59.999999"), ""), (TUESDAY, at("2024-03-05 00:00"), None)]

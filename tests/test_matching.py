@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from hypothesis.extra.numpy import array_shapes, arrays
+from hypothesis.extra.numpy import arrays
 
 from doortally.models.journeys import cross_camera_journeys
-from doortally.models.kernels import best_matching
+from doortally.models.kernels import best_flows
 from doortally.models.likely_stays import pair_most_likely
 from doortally.operators.pairing import pair_fifo
 from doortally.sources.feeds import Source
@@ -22,13 +22,22 @@ MEDIAN_MINUTES = {1: 5, 2: 30}
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(arrays(float, array_shapes(min_dims=2, max_dims=2, min_side=0, max_side=6), elements=st.integers(-9, 20)))
-def test_best_matching_equals_trying_every_assignment(gain):
-    rows, columns = best_matching(gain)
-    assert len(set(rows)) == len(set(columns)) == len(rows)
-    wide = np.maximum(gain if len(gain) <= len(gain.T) else gain.T, 0)
+@given(
+    gain=arrays(int, (4, 4), elements=st.integers(-5, 20), fill=st.nothing()),
+    unit_rows=st.lists(st.integers(0, 3), max_size=6),
+    unit_columns=st.lists(st.integers(0, 3), max_size=6),
+)
+def test_best_flows_equal_trying_every_assignment_of_single_units(gain, unit_rows, unit_columns):
+    supply, demand = (np.bincount(np.array(units, dtype=int), minlength=4) for units in (unit_rows, unit_columns))
+    sent = np.zeros_like(gain)
+    for row, column, amount in best_flows(gain, supply, demand):
+        sent[row, column] = amount
+    assert (sent.sum(axis=1) <= supply).all() and (sent.sum(axis=0) <= demand).all()
+
+    units = np.maximum(gain, 0)[unit_rows][:, unit_columns]
+    wide = units if len(units) <= len(units.T) else units.T
     choices = itertools.permutations(range(wide.shape[1]), len(wide))
-    assert gain[rows, columns].sum() == max(wide[range(len(wide)), list(choice)].sum() for choice in choices)
+    assert (sent * gain).sum() == max(wide[range(len(wide)), list(choice)].sum() for choice in choices)
 
 
 def simulated_crossings():
@@ -45,22 +54,23 @@ def simulated_crossings():
     return rows
 
 
-@pytest.mark.parametrize("block_size", [600, 30])
-def test_most_likely_pairs_recover_far_more_true_stays_than_a_queue(source_of, block_size):
+def test_most_likely_pairs_recover_far_more_true_stays_than_a_queue(source_of):
     rows = simulated_crossings()
-    crossings, who = source_of(crossings=rows).crossings(), {row["activity_date"]: row["id"].split("/")[0] for row in rows}
+    crossings = source_of(crossings=rows).crossings()
+    who = {row["activity_date"]: row["id"].split("/")[0] for row in rows}
 
     def true_pairs(stays):
-        return sum(who[entered] == who[left] for entered, left in values(stays.where("dwell_us > 0"), "time_in", "time_out"))
+        pairs = values(stays.where("dwell_us > 0"), "time_in", "time_out")
+        return sum(who[entered] == who[left] for entered, left in pairs)
 
-    stays = pair_most_likely(crossings, block_size=block_size)
+    stays = pair_most_likely(crossings)
     assert dict(values(stays, "zone_id", "median_minutes")) == pytest.approx(MEDIAN_MINUTES, rel=0.15)
     assert true_pairs(stays) > 0.6 * len(rows) / 2
     assert true_pairs(stays) > 2 * true_pairs(pair_fifo(crossings))
 
 
 def test_every_crossing_is_in_exactly_one_stay_even_in_hot_groups(hot_spark, awkward_folder):
-    stays = pair_most_likely(Source(hot_spark, awkward_folder).crossings(), block_size=20)
+    stays = pair_most_likely(Source(hot_spark, awkward_folder).crossings())
     used = [crossing_id for pair in values(stays, "id_in", "id_out") for crossing_id in pair if crossing_id]
     assert sorted(used) == sorted(stated("zone_crossings", awkward_folder)["id"].to_pylist())
     assert stays.where("dwell_us <= 0 OR log_odds <= 0").isEmpty()

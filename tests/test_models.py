@@ -44,7 +44,8 @@ def test_forecast_learns_a_pattern_and_never_sees_the_held_out_week(source_of, t
         return [crossing(START + timedelta(days=day, hours=12), "in") for day in days for _ in range(per_day)]
 
     past = entries(range(14), 10)
-    odd = [past[0], crossing(START, "in", zone_id=None), crossing(START, "in", activity_date=None), crossing(START, "IN")]
+    odd = [past[0], crossing(START, "IN")]
+    odd += [crossing(START, "in", zone_id=None), crossing(START, "in", activity_date=None)]
     quiet, busy = (
         forecast.backtest_last_week(source_of(crossings=past + odd + entries(range(14, 21), count)).crossings(), folder)
         for count, folder in [(1, str(tmp_path / "quiet")), (50, str(tmp_path / "busy"))]
@@ -107,12 +108,14 @@ def test_calibration_is_the_best_non_decreasing_fit(source_of):
         for _ in range(dice.randrange(1, 8)):
             confidence = dice.choice([*np.linspace(0, 1, 21).tolist(), -0.0, None, 1.5, float("nan")])
             gender = dice.choice(["Man", "Man", "Man", "Woman", "man", None])
-            rows.append(detection("10:00", number, camera_type=["near", "far"][number % 2], gender=gender, confidence=confidence))
+            camera_type = ["near", "far"][number % 2]
+            rows.append(detection("10:00", number, camera_type=camera_type, gender=gender, confidence=confidence))
     result = confidence_calibration(source_of(detections=rows).detections()).toPandas()
 
     frames = pd.DataFrame(rows).query("gender in ['Man', 'Woman']").assign(man=lambda rows: rows["gender"] == "Man")
     share, size = (frames.groupby("object_id")["man"].transform(how) for how in ("mean", "size"))
-    examples = frames.assign(agrees=frames["man"] == (share > 0.5))[(size >= 3) & (share != 0.5)].query("0 <= confidence <= 1")
+    frames["agrees"] = frames["man"] == (share > 0.5)
+    examples = frames[(size >= 3) & (share != 0.5)].query("0 <= confidence <= 1")
     for camera_type, own in examples.groupby("camera_type"):
         counts, hits = (own.groupby("confidence")["agrees"].agg(how).tolist() for how in ("size", "sum"))
         # The min-max formula of isotonic regression, over all stretches around each point.
@@ -146,7 +149,8 @@ def test_fault_scores_put_planted_faults_first_and_excuse_a_fleet_wide_holiday(s
         directions = ["in", "in" if (device, day) == moved else "out"]
         feeds["crossings"] += [crossing(noon, activity, **own) for activity in directions * people]
         feeds["detections"] += [detection(noon, confidence=dice.uniform(0.6, 0.9), **own) for _ in range(2 * people)]
-    feeds["crossings"] += [crossing(START, "in", device_id=None), crossing(START, "in", activity_date=None, created_at=None)]
+    feeds["crossings"].append(crossing(START, "in", device_id=None))
+    feeds["crossings"].append(crossing(START, "in", activity_date=None, created_at=None))
 
     scores = camera_fault_scores(**source_of(**feeds).feeds())
     assert values(scores, "rank") == list(range(1, 8 * 12 + 1))

@@ -42,16 +42,19 @@ def test_policy_by_hand(source_of, policy, expected):
 
 
 def test_maximum_stay_is_inclusive_and_a_timed_out_entry_uses_nothing_up(source_of):
-    rows = [crossing("22:59:59.999999", "in"), crossing("23:00", "in"), crossing("2024-03-05 01:00", "out", device_id=2)]
+    entries = [crossing("22:59:59.999999", "in"), crossing("23:00", "in")]
+    rows = [*entries, crossing("2024-03-05 01:00", "out", device_id=2)]
     stays = pair_zone_max_stay(source_of(crossings=rows).crossings())
     assert values(stays, "pair_no", "time_in", "device_out") == [(1, at("23:00"), 2)]
 
 
 @pytest.mark.parametrize("session", ["spark", "hot_spark"])
-def test_maximum_stay_equals_a_plain_search_when_a_zone_never_rests(request, source_of, session):
+def test_maximum_stay_equals_a_plain_search_when_a_zone_never_rests(request, source_of, session, monkeypatch):
+    monkeypatch.setattr("doortally.operators.max_stay._CHUNK", 3)
     dice, rows, expected = random.Random(7), [], []
     for zone, entry_share in enumerate([0.3, 0.5, 0.5, 0.7]):
-        events = [(at("20:00") + timedelta(minutes=dice.randrange(600)), dice.random() < entry_share) for _ in range(900)]
+        times = (at("20:00") + timedelta(minutes=dice.randrange(600)) for _ in range(900))
+        events = [(time, dice.random() < entry_share) for time in times]
         rows += [crossing(time, "in" if is_entry else "out", zone_id=zone) for time, is_entry in events]
         exits, pairs = sorted(time for time, is_entry in events if not is_entry), []
         for entered in sorted(time for time, is_entry in events if is_entry):

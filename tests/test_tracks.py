@@ -18,7 +18,8 @@ def after(seconds):
 
 def test_each_rule_of_the_vote(source_of):
     tie = [("a", 0.5), ("a", 0.9), ("b", 0.7), ("b", 0.8)]
-    ballots = [[("a", 0.1), ("a", 0.2), ("b", 0.9)], tie, [*tie, ("c", 0.1)], [*tie, (None, 0.1)], [("a", 0.9), ("b", 0.1)]]
+    majority, no_repeats = [("a", 0.1), ("a", 0.2), ("b", 0.9)], [("a", 0.9), ("b", 0.1)]
+    ballots = [majority, tie, [*tie, ("c", 0.1)], [*tie, (None, 0.1)], no_repeats]
     rows = [
         detection("10:00", number, emotion=label, confidence=confidence)
         for number, ballot in enumerate(ballots)
@@ -52,9 +53,8 @@ def test_a_chain_of_hundreds_of_fragments(source_of):
 def test_parties_in_a_crowd_equal_those_from_comparing_all_tracks(source_of):
     dice = random.Random(9)
     spans = [(dice.randrange(90), 100 + dice.randrange(200)) for _ in range(550)]
-    source = source_of(
-        detections=[detection(after(time), number, camera_type="far") for number, span in enumerate(spans) for time in span]
-    )
+    rows = [detection(after(time), number, camera_type="far") for number, span in enumerate(spans) for time in span]
+    source = source_of(detections=rows)
     expected = stated("visitor_groups", source.folder)
     assert 50 < max(expected["party_size"].to_pylist()) < 500
     assert_same(find_parties(timed_detections(source.detections())), expected)
