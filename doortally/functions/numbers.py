@@ -35,6 +35,11 @@ def exact_sum(value: Column | str) -> Column:
     return F.sum(as_column(value).cast("decimal(28,0)"))
 
 
+def sums_by(category: Column, categories: Iterable[int], value: Column) -> Column:
+    """Aggregate: an array with the sum of ``value`` for each of a few categories, 0 where there is none."""
+    return F.array([F.sum(F.when(category == one, value).otherwise(0)) for one in categories])
+
+
 def rounded_ratio(total: Column, count: Column) -> Column:
     """``total / count`` rounded half up, for a total of 0 or more; null if the count is 0."""
     return F.when(count > 0, quotient(2 * total + count, 2 * count))

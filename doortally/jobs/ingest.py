@@ -30,16 +30,24 @@ def accepted_readings(lines: DataFrame, tz: str) -> DataFrame:
     return readings.withColumn("date", local_date("recording_time", tz))
 
 
-def load_readings(source: Source, target: Warehouse, arrivals: Arrivals = ALL_ARRIVALS, tz: str = DEFAULT_TZ) -> None:
-    """Append the far-camera counter readings that arrived in a window to ``readings``."""
-    lines = export.decode(source.export(), "line_counts", tz)
+def load_readings(
+    lines: DataFrame, target: Warehouse, arrivals: Arrivals = ALL_ARRIVALS, tz: str = DEFAULT_TZ
+) -> int | None:
+    """Append the far-camera counter readings among export lines that arrived in a window to ``readings``.
+
+    Returns the first line number that a later window can need; None if there is no telling.
+    """
+    line_no = F.col("line_no")
     # A line without an arrival time is in no window, so it is quarantined by the first run that sees it.
-    with cached(lines.where(arrivals.cover() | F.isnull("created_at"))) as taken:
-        side_by_side(
+    is_due, is_open = (window.cover() | F.isnull("created_at") for window in (arrivals, Arrivals(arrivals.after)))
+    with cached(export.decode(lines, "line_counts", tz).where(is_open)) as decoded:
+        (next_line_no,), *_ = side_by_side(
             target.spark,
-            lambda: _quarantine(taken, target),
-            lambda: target.readings.append_new(accepted_readings(taken, tz), ["line_no"]),
+            decoded.agg(F.coalesce(F.min(F.when(~is_due, line_no)), F.max(line_no))).first,
+            lambda: _quarantine(decoded.where(is_due), target),
+            lambda: target.readings.append_new(accepted_readings(decoded.where(is_due), tz), ["line_no"]),
         )
+    return next_line_no
 
 
 def stage_crossings(source: Source, target: Warehouse, dates: Dates = ALL_DATES, tz: str = DEFAULT_TZ) -> None:

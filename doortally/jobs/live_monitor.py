@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ
 from doortally.jobs.ingest import load_readings
+from doortally.jobs.progress import Mark
 from doortally.jobs.warehouse import Warehouse, publish_snapshot
 from doortally.periods import ALL_ARRIVALS, Arrivals
 from doortally.reports.monitor import monitor_peak, monitor_state
@@ -20,17 +21,19 @@ def run(source: Source, target: Warehouse, clock: datetime, tz: str = DEFAULT_TZ
     If earlier runs failed or were skipped, the window reaches back to the last one that finished.
     With ``catch_up`` the whole export is taken. Either way no line is stored twice.
     """
-    poll = Arrivals.poll_at(clock)
-    if catch_up:
-        arrivals = ALL_ARRIVALS
-    else:
-        arrivals = Arrivals(min(poll.after, target.monitor_progress.resume_point(poll.after)), poll.through)
-    load_readings(source, target, arrivals, tz)
+    poll, lines, arrivals = Arrivals.poll_at(clock), source.export(), ALL_ARRIVALS
+    if not catch_up:
+        done = target.monitor_progress.resume_point(poll.after)
+        arrivals = Arrivals(min(poll.after, done.through), poll.through)
+        # Arrival times are inside the JSON, so only line numbers spare a run from parsing the whole export.
+        if done.next_line_no is not None and done.through <= poll.after:
+            lines = lines.where(F.col("line_no") >= done.next_line_no)
+    next_line_no = load_readings(lines, target, arrivals, tz)
 
     today, masters = as_line_counts(target.readings.read_latest_date()), source.masters()
     side_by_side(
         target.spark,
-        lambda: target.monitor_progress.record(poll.through),
+        lambda: target.monitor_progress.record(Mark(poll.through, next_line_no)),
         lambda: publish_snapshot(target.monitor_state, monitor_state(today, tz), masters, clock),
         lambda: publish_snapshot(target.monitor_peak, monitor_peak(today, tz), masters, clock),
     )

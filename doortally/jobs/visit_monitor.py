@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, slice_end
+from doortally.jobs.progress import Mark
 from doortally.jobs.warehouse import Warehouse, publish_snapshot
 from doortally.operators.visits import VISIT, far_frames, first_visits, slice_visits, upsert_visits
 from doortally.periods import EPOCH, Arrivals, last_mark, latest_instant, with_zone
@@ -25,7 +26,7 @@ def run(source: Source, target: Warehouse, arrivals: Arrivals, clock: datetime,
     spark, detections = target.spark, source.detections()
     after, through = (bound and last_mark(with_zone(spark, bound, tz)) for bound in (arrivals.after, arrivals.through))
     through = through or latest_instant(detections, slice_end("created_at"))
-    todo = Arrivals(target.visit_progress.resume_point(after), through)
+    todo = Arrivals(target.visit_progress.resume_point(after).through, through)
 
     if through and not todo.is_empty():
         visits = checkpoint(slice_visits(far_frames(detections, todo)))
@@ -35,7 +36,7 @@ def run(source: Source, target: Warehouse, arrivals: Arrivals, clock: datetime,
             lambda: upsert(target.visits, visits),
             lambda: insert_new(target.first_visits, visits),
         )
-        target.visit_progress.record(through)
+        target.visit_progress.record(Mark(through))
 
     masters, clock = source.masters(), with_zone(spark, clock, tz)
     state, peak = visit_state(target.visits.read_latest_date()), visit_peak(target.first_visits.read_latest_date())

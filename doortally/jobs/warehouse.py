@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doortally.jobs.progress import Progress
 from doortally.operators.names import Masters, enrich_names
-from doortally.periods import instant_literal, latest_instant
+from doortally.periods import instant_literal
 from doortally.schemas import CAMERA_DDL, COUNTERS_DDL, CROSSINGS, DETECTIONS, NAMED_ZONE_DDL, SPAN_DDL, TRACK_DDL, ddl
 from doortally.sources.store import DatedTable, SomeDates, Table
 
@@ -60,7 +61,7 @@ class Warehouse:
 
         self.monitor_state = plain("monitor_state", f"{_SNAPSHOT}, {_COUNTER_STATE}")
         self.monitor_peak = plain("monitor_peak", f"{_SNAPSHOT}, {_COUNTER_PEAK}")
-        self.monitor_progress = Progress(plain("monitor_progress", Progress.COLUMNS))
+        self.monitor_progress = Progress(spark, f"{folder}/monitor_progress")
 
         self.staged_crossings = dated("staged_crossings", f"date date, {ddl(CROSSINGS)}")
         self.dwell_pairs = dated("dwell_pairs", PAIRS)
@@ -90,31 +91,11 @@ class Warehouse:
         self.first_visits = dated("first_visits", FIRST_VISITS)
         self.visit_monitor_state = plain("visit_monitor_state", f"{_SNAPSHOT}, {_VISIT_STATE}")
         self.visit_monitor_peak = plain("visit_monitor_peak", f"{_SNAPSHOT}, {_VISIT_PEAK}")
-        self.visit_progress = Progress(plain("visit_progress", Progress.COLUMNS))
+        self.visit_progress = Progress(spark, f"{folder}/visit_progress")
         self.visit_history_state = dated("visit_history_state", f"{_HISTORY}, {_VISIT_STATE}")
         self.visit_history_hours = dated("visit_history_hours", f"{_HISTORY}, {_VISIT_PEAK}")
 
 
-class Progress:
-    """A log of the arrival times through which a job has finished, so that a restart knows where to go on."""
-
-    COLUMNS = "finished_through timestamp"
-
-    def __init__(self, log: Table):
-        self.log = log
-
-    def resume_point(self, first_start: datetime | None) -> datetime | None:
-        """Where the last finished run ended. The very first run logs its start, in case it never finishes."""
-        if self.log.exists() and (finished := latest_instant(self.log.read(), "finished_through")):
-            return finished
-        if first_start:
-            self.record(first_start)
-        return first_start
-
-    def record(self, through: datetime) -> None:
-        self.log.append(self.log.spark.range(0, 1, 1, 1).select(instant_literal(through).alias("finished_through")))
-
-
 def stamp_audit_columns(report: DataFrame, clock: datetime) -> DataFrame:
     """Add the load time. The clock is an argument so that a rerun can give exactly the same rows."""
     return report.withColumns(dict.fromkeys(["created_at", "updated_at"], instant_literal(clock)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ
+from doortally.functions.numbers import sums_by
 from doortally.operators.crossings import hourly_entries
 from doortally.schemas import ZONE
 from doortally.sources.store import Table
@@ -22,7 +23,7 @@ _ZONES_PER_TASK = 100_000
 
 def zone_profiles(crossings: DataFrame, tz: str = DEFAULT_TZ, min_entries: int = 20) -> DataFrame:
     """Each zone's ``entries``, their ``peak_hour`` and their ``profile``: the 24 shares by local hour."""
-    by_hour = F.array(*(F.sum(F.when(F.col("hour") == hour, F.col("entries")).otherwise(0)) for hour in HOURS))
+    by_hour = sums_by(F.col("hour"), HOURS, F.col("entries"))
     zones = hourly_entries(crossings, tz).groupBy(ZONE).agg(F.sum("entries").alias("entries"), by_hour.alias("by_hour"))
     return zones.where(F.col("entries") >= min_entries).select(
         *ZONE,

@@ -44,6 +44,9 @@ VOLUMES = ["readings", "crossings", "frames"]
 MIN_DAYS = 5
 MIN_CAMERAS = 5
 
+# A longer silence means that the camera was taken down, or that one of its dates is wrong.
+MAX_PAUSE_DAYS = 60
+
 # The median absolute deviation of a normal distribution is this fraction of its standard deviation.
 _MAD_PER_SIGMA = 0.6745
 
@@ -51,7 +54,7 @@ _MAD_PER_SIGMA = 0.6745
 def camera_fault_scores(
     line_counts: DataFrame, crossings: DataFrame, detections: DataFrame, tz: str = DEFAULT_TZ, alert_at: float = 4.0
 ) -> DataFrame:
-    """Every day from a camera's first to its last, silent ones too, by ``rank`` of its ``score``.
+    """Every day on which a camera was in service, silent ones too, by ``rank`` of its ``score``.
 
     ``signal`` names the day's worst symptom and ``score`` is its size. From ``alert_at`` upwards,
     ``suspect`` says what that points to. Days without a symptom, or without enough history, score 0.
@@ -108,11 +111,16 @@ def _daily_counts(line_counts: DataFrame, crossings: DataFrame, detections: Data
 
 
 def _days_in_service(counts: DataFrame) -> DataFrame:
+    """The days with data, and the silent ones between them."""
     counts = counts.where(all_present(*CAMERA_DAY))
-    day_numbers = F.sequence(F.min(F.unix_date("date")), F.max(F.unix_date("date")))
-    calendar = counts.groupBy(CAMERA).agg(F.explode(day_numbers).alias("day"))
-    days = calendar.select(F.date_from_unix_date("day").alias("date"), *CAMERA)
-    return days.join(counts, CAMERA_DAY, "left").fillna(0, VOLUMES)
+    pause = F.datediff(F.lead("date").over(Window.partitionBy(CAMERA).orderBy("date")), "date") - 1
+    silent = (
+        counts.withColumn("pause", pause)
+        .where(F.col("pause").between(1, MAX_PAUSE_DAYS))
+        .withColumn("later", F.explode(F.sequence(F.lit(1), "pause")))
+        .select(F.date_add("date", "later").alias("date"), *CAMERA)
+    )
+    return union_all(counts, silent).fillna(0, VOLUMES)
 
 
 def _signals(days: DataFrame) -> DataFrame:

@@ -4,14 +4,13 @@ A few weeks say little about a quiet zone's pattern, so its factors and shares a
 fleet's. The model is a table with one row per zone, and both fitting and forecasting are aggregates.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ
-from doortally.functions.numbers import array_literal
+from doortally.functions.numbers import array_literal, sums_by
 from doortally.operators.crossings import hourly_entries
+from doortally.periods import start_of_last_week
 from doortally.schemas import ZONE, ZONE_DDL
 from doortally.sources.store import Table
 from doortally.workspace import checkpoint
@@ -28,21 +27,17 @@ PRIOR_ENTRIES = 100
 GRACE_DAYS = 1
 
 
-def fit(hourly: DataFrame, first_unseen: date) -> DataFrame:
+def fit(hourly: DataFrame, first_unseen: Column) -> DataFrame:
     """The model for the ``hourly_entries`` before a date."""
-    weekday, hour, entries = F.weekday("date"), F.col("hour"), F.col("entries")
-
-    def sums(condition, values: range, amount: Column) -> Column:
-        return F.array(*(F.sum(F.when(condition == value, amount).otherwise(0)) for value in values))
-
+    entries = F.col("entries")
     zones = checkpoint(
         hourly.where(F.col("date") < first_unseen)
         .groupBy(ZONE)
         .agg(
             F.collect_set("date").alias("open_dates"),
             F.sum(entries).alias("entries"),
-            sums(weekday, WEEKDAYS, entries).alias("by_weekday"),
-            sums(hour, HOURS, entries).alias("by_hour"),
+            sums_by(F.weekday("date"), WEEKDAYS, entries).alias("by_weekday"),
+            sums_by(F.col("hour"), HOURS, entries).alias("by_hour"),
         )
         .withColumn("level", entries / F.size("open_dates"))
         .withColumn("days", F.transform("by_weekday", _open_days_on))
@@ -55,7 +50,7 @@ def fit(hourly: DataFrame, first_unseen: date) -> DataFrame:
     def hour_share(seen: Column, at: Column) -> Column:
         return (seen + PRIOR_ENTRIES * fleet_shares[at]) / (entries + PRIOR_ENTRIES)
 
-    silent_days = F.datediff(F.lit(first_unseen), F.array_max("open_dates")) - 1
+    silent_days = F.datediff(first_unseen, F.array_max("open_dates")) - 1
     return zones.select(
         *ZONE,
         F.transform("by_weekday", weekday_factor).alias("weekday_factors"),
@@ -64,9 +59,9 @@ def fit(hourly: DataFrame, first_unseen: date) -> DataFrame:
     )
 
 
-def predict(model: DataFrame, first: date, days: int = 7) -> DataFrame:
+def predict(model: DataFrame, first: Column, days: int = 7) -> DataFrame:
     """The ``predicted`` entries of every zone of a model, for each hour of ``days`` dates."""
-    dates = F.lit([first + timedelta(days=ahead) for ahead in range(days)])
+    dates = F.array([F.date_add(first, ahead) for ahead in range(days)])
     predicted = F.col("level") * F.col("weekday_factors")[F.weekday("date")] * F.col("share")
     return (
         model.withColumn("date", F.explode(dates))
@@ -78,9 +73,7 @@ def predict(model: DataFrame, first: date, days: int = 7) -> DataFrame:
 def backtest_last_week(crossings: DataFrame, model_folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Fit on all but the last seven dates, save the model, and put its forecast beside the ``actual`` entries."""
     hourly = checkpoint(hourly_entries(crossings, tz))
-    (last,) = hourly.agg(F.max("date")).first()
-    first = (last or date.max) - timedelta(days=6)
-
+    first = start_of_last_week(hourly)
     model = Table(crossings.sparkSession, f"{model_folder}/footfall_forecast", MODEL)
     model.replace(fit(hourly, first))
     hour = [*ZONE, "date", "hour"]

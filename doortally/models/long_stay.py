@@ -5,7 +5,6 @@ linger at that camera. The cameras' rates are a table that is joined, so the mod
 grow with the fleet.
 """
 
-from datetime import date, timedelta
 from math import tau
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import DAY, SECOND, wall_micros
 from doortally.operators.detections import timed_detections
+from doortally.periods import start_of_last_week
 from doortally.schemas import CAMERA, CAMERA_DAY, CAMERA_DDL, TRACK
 from doortally.sources.store import Table
 from doortally.workspace import checkpoint
@@ -75,9 +75,7 @@ class LongStayModel:
 def backtest_last_week(detections: DataFrame, model_folder: str) -> DataFrame:
     """Fit on the tracks before the last seven dates, and score those of these dates with the saved model."""
     sightings = checkpoint(first_sightings(detections))
-    (last,) = sightings.agg(F.max("date")).first()
-    held_out = F.col("date") >= (last or date.max) - timedelta(days=6)
-
+    held_out = F.col("date") >= start_of_last_week(sightings)
     model = LongStayModel(detections.sparkSession, model_folder)
     model.fit(sightings.where(~held_out))
     return model.score(sightings.where(held_out)).select(*TRACK, "date", "long_stay", "probability")

@@ -186,7 +186,10 @@ class HotGroups(Groups):
         return checkpoint(rows)
 
     def timeline(self, rows: DataFrame, *order: str) -> Timeline:
-        return _SectionedTimeline(in_even_sections(rows, [*self.keys, *order]), self.keys, order)
+        sections = in_even_sections(rows, [*self.keys, *order])
+        # What was hot as raw rows can be tiny by now, as when it was all copies of one row.
+        kind = _SectionedTimeline if sections.rdd.getNumPartitions() > 1 else Timeline
+        return kind(sections, self.keys, order)
 
     def unfold(self, ranges: DataFrame, name: str) -> DataFrame:
         """Ranges are cut into blocks and shuffled first, so that even a range of billions is unfolded in parallel."""

@@ -30,9 +30,17 @@ def instant_literal(moment: datetime) -> Column:
 
 
 def latest_instant(rows: DataFrame, instant: Column | str) -> datetime | None:
-    """The latest value of a timestamp column, or None if there is none."""
+    """The latest value of a timestamp column, as far as a ``datetime`` reaches; None if there is none."""
     (micros,) = rows.agg(F.unix_micros(F.max(instant))).first()
-    return None if micros is None else EPOCH + micros * MICROSECOND
+    if micros is None:
+        return None
+    return EPOCH + min(micros * MICROSECOND, _since_epoch(datetime.max.replace(tzinfo=timezone.utc)))
+
+
+def start_of_last_week(rows: DataFrame) -> Column:
+    """As a constant, the first of the seven dates that end with the latest ``date`` of some rows."""
+    (last,) = rows.agg(F.unix_date(F.max("date"))).first()
+    return F.date_from_unix_date(F.lit((last or 0) - 6))
 
 
 def with_zone(spark: SparkSession, moment: datetime, tz: str) -> datetime:

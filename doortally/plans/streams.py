@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doortally.sources.feeds import Source
-from doortally.streaming import crossings, detections, readings
+from doortally.streaming import crossings, detections, final_peaks, readings
 from doortally.streaming.base import Stream
 from doortally.workspace import scratch_folder
 
@@ -27,6 +27,11 @@ def stream_monitor_peak(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(readings.MonitorPeak, spark, folder)
 
 
+def stream_final_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute peaks, each written once when the watermark has passed its bucket."""
+    return _catch_up(final_peaks.FinalPeaks, spark, folder)
+
+
 def stream_camera_silence(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts on counting cameras from which nothing arrived for two hours."""
     return _catch_up(readings.CameraSilence, spark, folder)

@@ -74,14 +74,19 @@ def _typed_items(export: DataFrame, feed: str) -> DataFrame:
     # placed behind the payload only if the whole payload is well formed.
     framed = F.concat(F.lit('{"line":'), "payload", F.lit(',"read_to_end":true}'))
     parsed = F.from_json(framed, f"line struct<Item: struct<{attributes}>>, read_to_end boolean", _STRICT_JSON)
-    # Filters are not pushed through a generator, so a line is parsed once and not once per attribute.
-    lines = export.where(F.col("feed") == feed).select("line_no", "feed", "payload", F.inline(F.array(parsed)))
-    well_formed = all_present("line.Item", "read_to_end").alias("well_formed")
-    return lines.select("line_no", "feed", "payload", well_formed, *map(_attribute, FEEDS[feed]))
 
+    def typed(record: Column) -> Column:
+        item = record["line"]["Item"]
+        well_formed = (item.isNotNull() & record["read_to_end"].isNotNull()).alias("well_formed")
+        return F.struct(well_formed, *(_attribute(item, field) for field in FEEDS[feed]))
 
-def _attribute(field: StructField) -> Column:
-    value = F.coalesce(f"line.Item.{field.name}.S", f"line.Item.{field.name}.N")
+    # Filters are not pushed through a generator, so a line is parsed and typed once, however it is filtered.
+    attributes_once = F.inline(F.transform(F.array(parsed), typed))
+    return export.where(F.col("feed") == feed).select("line_no", "feed", "payload", attributes_once)
+
+
+def _attribute(item: Column, field: StructField) -> Column:
+    value = F.coalesce(item[field.name]["S"], item[field.name]["N"])
     if isinstance(field.dataType, TimestampType):
         value = parse_instant(value)
     elif isinstance(field.dataType, IntegralType):

@@ -1,65 +1,13 @@
-"""What all streams share.
-
-Camera feeds arrive in any order, days late at times, and a watermark would drop such rows depending
-on where batches happen to end. So state lives in stored tables partitioned by date. A batch opens only
-the dates it touches and recomputes only the groups it touches. Whether a row is *too late* is decided
-from its own two timestamps, never from what else has arrived.
-
-Spark redelivers an unfinished batch after a restart, with the same number and rows. Every write is
-either filed under that number or a merge that may be repeated, so each row takes effect once.
-"""
+"""What all streams share: following the files of a feed, and starting, stopping and resuming."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from doortally.functions.clock import DAY, DEFAULT_TZ, micros_between
-from doortally.functions.numbers import as_column
-from doortally.periods import date_array
+from doortally.functions.clock import DEFAULT_TZ
 from doortally.sources.feeds import Source
-from doortally.sources.store import DatedTable, Table, dates_in
-from doortally.workspace import cached, checkpoint, side_by_side
-
-MAX_DELAY = DAY
-
-
-def within_delay(event_time: Column | str) -> Column:
-    """Whether a row is known to have arrived at most ``MAX_DELAY`` after it happened."""
-    return F.coalesce(micros_between(event_time, "created_at") <= MAX_DELAY, F.lit(False))
-
-
-class Touched:
-    """The groups that a batch has rows of, as a filter that needs no shuffle and so meets no hot key.
-
-    Groups are hashed into a fixed number of buckets, which bounds what is broadcast. Any other group of
-    the batch's dates that shares a bucket counts as touched too, and is merely recomputed needlessly.
-    """
-
-    BUCKETS = 1 << 20
-
-    def __init__(
-        self, batch: DataFrame, keys: Sequence[str], date: Column | str = "date", dates: set[str] | None = None
-    ):
-        """``date`` gives a row's date. ``dates`` are those to recompute, by default the batch's own."""
-        date, bucket = as_column(date), F.pmod(F.xxhash64(*keys), F.lit(self.BUCKETS))
-        self.dates = dates_in(batch.withColumn("date", date)) if dates is None else dates
-        self._buckets = F.broadcast(checkpoint(batch.select(bucket.alias("touched_bucket")).distinct()))
-        self._is_touched = (bucket == F.col("touched_bucket")) & F.array_contains(date_array(self.dates), date)
-
-    def among(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._buckets, self._is_touched, "left_semi")
-
-    def replaced_by(self, recomputed: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """For a merge: from stored rows to the same with the touched groups' rows exchanged."""
-
-        def exchange(stored: DataFrame) -> DataFrame:
-            return stored.join(self._buckets, self._is_touched, "left_anti").union(recomputed.select(stored.columns))
-
-        return exchange
 
 
 class Stream(ABC):
@@ -76,11 +24,11 @@ class Stream(ABC):
 
     @abstractmethod
     def prepare(self, *feeds: DataFrame) -> DataFrame:
-        """Filter and type the streams of ``feeds`` row by row. Rows with a false ``on_time`` are set aside."""
+        """The streaming query over the streams of ``feeds``."""
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Bring the stored tables up to date with one batch of prepared rows."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the prepared rows go."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -90,35 +38,9 @@ class Stream(ABC):
         """Start or resume: every ``interval`` (say ``"5 minutes"``), or without one until the files there are done."""
         rows = self.prepare(*(self.source.stream(feed, files_per_batch) for feed in self.feeds))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(self._handle_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return self.sink(rows.writeStream).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Work through all files that have arrived, stop, and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
-
-    def table(self, name: str, columns: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", columns)
-
-    def dated_table(self, name: str, columns: str) -> DatedTable:
-        return DatedTable(self.spark, f"{self.folder}/{name}", columns)
-
-    def set_aside(self) -> DataFrame:
-        """The rows that came too late to count."""
-        return self._late_rows().read()
-
-    def _late_rows(self) -> Table:
-        prepared = self.prepare(*map(self.source.table, self.feeds))
-        return self.table("too_late", prepared.drop("on_time").schema.toDDL())
-
-    def _handle_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            if "on_time" not in rows.columns:
-                self.apply(rows, batch)
-                return
-            side_by_side(
-                self.spark,
-                lambda: self.apply(rows.where("on_time").drop("on_time"), batch),
-                lambda: self._late_rows().put_batch(rows.where(~F.col("on_time")), batch),
-            )

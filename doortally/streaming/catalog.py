@@ -3,6 +3,7 @@
 from doortally.streaming.base import Stream
 from doortally.streaming.crossings import EntrySightings, PairFifo, SlidingFootfall
 from doortally.streaming.detections import DemographicTracks, VisitsInsertNew, VisitsUpsert
+from doortally.streaming.final_peaks import FinalPeaks
 from doortally.streaming.readings import CameraSilence, IngestLineCounts, MonitorPeak, MonitorState
 
 STREAMS: dict[str, type[Stream]] = {
@@ -11,6 +12,7 @@ STREAMS: dict[str, type[Stream]] = {
         IngestLineCounts,
         MonitorState,
         MonitorPeak,
+        FinalPeaks,
         CameraSilence,
         PairFifo,
         SlidingFootfall,

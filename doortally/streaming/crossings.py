@@ -20,11 +20,11 @@ from doortally.operators.sightings import CELL, entry_cells, match_sightings, si
 from doortally.reports.occupancy import in_sliding_windows, sliding_footfall
 from doortally.schemas import CAMERA_DDL, TRACK, TRACK_DDL, ZONE, ZONE_DDL
 from doortally.sources.store import DatedTable
-from doortally.streaming.base import Stream, Touched, within_delay
+from doortally.streaming.merging import MergingStream, Touched, within_delay
 from doortally.workspace import side_by_side
 
 
-class PairFifo(Stream):
+class PairFifo(MergingStream):
     """Pair entries and exits first in, first out as they arrive. People still inside have no exit yet."""
 
     name = "pair_fifo"
@@ -52,7 +52,7 @@ class PairFifo(Stream):
         return self.stays.read()
 
 
-class SlidingFootfall(Stream):
+class SlidingFootfall(MergingStream):
     """Keep entries and exits per zone over fifteen minutes current, counting redelivered crossings once."""
 
     name = "sliding_footfall"
@@ -85,7 +85,7 @@ class SlidingFootfall(Stream):
         return self.windows.read().drop("date")
 
 
-class EntrySightings(Stream):
+class EntrySightings(MergingStream):
     """Match entries with the faces that their zone's near cameras see just afterwards, whichever arrives first."""
 
     name = "entry_sightings"

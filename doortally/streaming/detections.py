@@ -19,13 +19,13 @@ from doortally.operators.tracks import MAX_SILENCE, number_appearances, resolve_
 from doortally.operators.visits import far_frames, first_visits, slice_visits, upsert_visits
 from doortally.schemas import SPAN_DDL, TRACK, TRACK_DDL
 from doortally.sources.store import DatedTable, dates_in
-from doortally.streaming.base import Stream, Touched, within_delay
+from doortally.streaming.merging import MergingStream, Touched, within_delay
 from doortally.workspace import checkpoint, side_by_side
 
 _FRAME = f"date date, {TRACK_DDL}, seen_at timestamp_ntz, gender string, confidence double"
 
 
-class _Visits(Stream):
+class _Visits(MergingStream):
     """Keep the visits of every arrival slice stored, and fold them into one row per track and date.
 
     Slices are set by ``created_at`` and not by batches. More frames of a slice can even move its visit
@@ -87,7 +87,7 @@ class VisitsInsertNew(_Visits):
     fold = staticmethod(first_visits)
 
 
-class DemographicTracks(Stream):
+class DemographicTracks(MergingStream):
     """Resolve each near-camera appearance into a person's gender, age and emotion.
 
     Appearances are stored while still open, under the date on which they end, and replaced when new

@@ -24,11 +24,11 @@ from doortally.reports.monitor import peak_split
 from doortally.schemas import CAMERA, CAMERA_DAY, CAMERA_DDL, ddl
 from doortally.sources import export
 from doortally.sources.store import DatedTable, Table, dates_in
-from doortally.streaming.base import Stream
+from doortally.streaming.merging import MergingStream
 from doortally.workspace import checkpoint, side_by_side
 
 
-class IngestLineCounts(Stream):
+class IngestLineCounts(MergingStream):
     """Append newly exported far-camera readings to a store by date, and quarantine bad lines."""
 
     name = "ingest_line_counts"
@@ -56,7 +56,7 @@ class IngestLineCounts(Stream):
         return self.readings.read()
 
 
-class _WinningReadings(Stream):
+class _WinningReadings(MergingStream):
     """Keep the winners of a contest stored. Each batch's readings compete with the stored winners."""
 
     feeds = ("line_counts",)
@@ -98,7 +98,7 @@ class MonitorPeak(_WinningReadings):
         return enrich_names(peak_split(self.winners.read(), self.tz).drop("age"), self.source.masters())
 
 
-class CameraSilence(Stream):
+class CameraSilence(MergingStream):
     """Raise an alert when nothing has arrived from a camera for two hours, and close it when it is back.
 
     The stored rows are spells of contact, each with the silence after it. A spell is filed under the

@@ -51,6 +51,19 @@ def test_scheduled_polls_take_their_window_and_make_up_for_a_failed_one(source_o
     assert values(target.monitor_peak.read(), "id", "created_at") == [(n, at("10:10:30")) for n in range(1, 7)]
 
 
+def test_polls_skip_settled_lines_and_together_equal_one_catch_up(spark, source_of, target, tmp_path):
+    times = ["10:01", "10:02", "10:12", "10:03", "10:07", "10:13"]
+    source = source_of(feed_export=exported("line_counts", [reading(time) for time in times]))
+    for clock, next_line_no in [("10:05", 3), ("10:10", 3), ("10:15", 6)]:
+        live_monitor.run(source, target, at(clock))
+        assert target.monitor_progress.resume_point(None) == (at(clock), next_line_no)
+
+    at_once = Warehouse(spark, str(tmp_path / "at_once"))
+    live_monitor.run(source, at_once, at("10:15"), catch_up=True)
+    assert_same(target.readings.read(), at_once.readings.read())
+    assert_same(target.monitor_peak.read(), at_once.monitor_peak.read())
+
+
 def test_snapshots_hold_only_the_latest_date(source_of, target):
     source = source_of(feed_export=exported("line_counts", [reading("10:00"), reading("2024-03-05 09:00")]))
     live_monitor.run(source, target, CLOCK, catch_up=True)

@@ -41,6 +41,24 @@ def test_policy_by_hand(source_of, policy, expected):
     assert minutes(policy(source_of(crossings=rows).crossings())) == expected
 
 
+@pytest.mark.parametrize(
+    ("policy", "first_pairs", "last_pairs"),
+    [
+        (pairing.pair_fifo, [(1, 3), (2, 4)], []),
+        (pairing.pair_fifo_pooled, [(1, 3), (2, 4)], [(14, 16)]),
+        (pairing.pair_lifo, [(1, 4), (2, 3)], [(14, None), (15, None)]),
+        (pairing.pair_lifo_complete, [(1, 4), (2, 3)], []),
+        (pairing.pair_latest_entry, [(2, 3)], []),
+        (pairing.pair_earliest_entry, [(1, 3)], []),
+    ],
+)
+def test_orphan_exits_shift_no_later_pair(source_of, policy, first_pairs, last_pairs):
+    women = "in in out out out in out out in out out in out in in".split()
+    rows = [crossing(f"10:{minute:02}", activity) for minute, activity in enumerate(women, 1)]
+    stays = policy(source_of(crossings=[*rows, crossing("10:16", "out", "male")]).crossings())
+    assert minutes(stays) == [*first_pairs, (6, 7), (9, 10), (12, 13), *last_pairs]
+
+
 def test_maximum_stay_is_inclusive_and_a_timed_out_entry_uses_nothing_up(source_of):
     entries = [crossing("22:59:59.999999", "in"), crossing("23:00", "in")]
     rows = [*entries, crossing("2024-03-05 01:00", "out", device_id=2)]

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doortally.sources.feeds import Source
-from doortally.streaming.base import Touched
 from doortally.streaming.catalog import STREAMS
 from doortally.streaming.crossings import EntrySightings, PairFifo, SlidingFootfall
 from doortally.streaming.detections import DemographicTracks, VisitsUpsert
+from doortally.streaming.final_peaks import FinalPeaks
+from doortally.streaming.merging import MergingStream, Touched
 from doortally.streaming.readings import CameraSilence, MonitorPeak
 from tests import awkward
 from tests.compare import assert_same, stated
@@ -62,7 +63,7 @@ def feed(spark, tmp_path):
     return deliver
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", [name for name in STREAMS if issubclass(STREAMS[name], MergingStream)])
 def test_batches_order_and_crashes_change_nothing(after_rough_ride, name):
     assert_same(*after_rough_ride(name))
 
@@ -73,7 +74,18 @@ def test_late_reading_corrects_its_bucket_until_the_day_ends(feed):
     too_late = reading("10:03", arrived="2024-03-05 00:00", visitor_peak=9, female_peak=9)
     stream = feed(MonitorPeak, line_counts=[late, too_late])
     assert values(stream.result(), "gender", "count") == [("female", 3), ("male", 0)]
-    assert values(stream.set_aside(), "id") == [too_late["id"]]
+    assert values(stream.too_late.read(), "id") == [too_late["id"]]
+
+
+def test_final_peak_takes_corrections_until_the_watermark_passes_and_ignores_a_runaway_clock(feed):
+    def women_after(*readings):
+        return values(feed(FinalPeaks, line_counts=list(readings)).result().where("gender = 'female'"), "hour", "count")
+
+    runaway = reading("2030-01-01 00:00", arrived="10:02", device_id=2)
+    assert women_after(reading("10:01", visitor_peak=2, female_peak=2), runaway) == []
+    correction = reading("10:02", arrived="10:30", visitor_peak=3, female_peak=3)
+    assert women_after(correction, reading("10:35")) == [("10:00 - 10:05", 3)]
+    assert women_after(reading("10:03", arrived="10:36", visitor_peak=9, female_peak=9)) == [("10:00 - 10:05", 3)]
 
 
 def test_alert_is_raised_by_other_cameras_then_closed_then_withdrawn(feed):
