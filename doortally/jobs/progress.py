@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from doortally.functions.clock import local_date
 from doortally.periods import EPOCH, MICROSECOND, instant_literal
-from doortally.sources.store import Table
+from doortally.sources.store import DatedTable
 
 
 class Mark(NamedTuple):
@@ -21,11 +22,11 @@ class Progress:
     """A log with a row for every finished run."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.log = Table(spark, path, "through timestamp, next_line_no bigint")
+        self.log = DatedTable(spark, path, "date date, through timestamp, next_line_no bigint")
 
     def resume_point(self, first_start: datetime | None) -> Mark:
         """Where the furthest run ended. The very first run logs its start, in case it never finishes."""
-        marks = self.log.read().orderBy(F.desc("through")).select(F.unix_micros("through"), "next_line_no")
+        marks = self.log.read_latest_date().orderBy(F.desc("through")).select(F.unix_micros("through"), "next_line_no")
         if furthest := marks.first():
             micros, next_line_no = furthest
             return Mark(EPOCH + micros * MICROSECOND, next_line_no)
@@ -34,5 +35,6 @@ class Progress:
         return Mark(first_start)
 
     def record(self, mark: Mark) -> None:
-        row = {"through": instant_literal(mark.through), "next_line_no": F.lit(mark.next_line_no).cast("long")}
+        through = instant_literal(mark.through)
+        row = {"date": local_date(through, "UTC"), "through": through, "next_line_no": F.lit(mark.next_line_no)}
         self.log.append(self.log.spark.range(1, numPartitions=1).withColumns(row))

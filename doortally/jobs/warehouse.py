@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from doortally.jobs.progress import Progress
 from doortally.operators.names import Masters, enrich_names
 from doortally.periods import instant_literal
-from doortally.schemas import CAMERA_DDL, COUNTERS_DDL, CROSSINGS, DETECTIONS, NAMED_ZONE_DDL, SPAN_DDL, TRACK_DDL, ddl
+from doortally.schemas import (
+    CAMERA_DDL,
+    COUNTERS_DDL,
+    CROSSINGS,
+    DETECTIONS,
+    NAMED_ZONE_DDL,
+    SPAN_DDL,
+    TRACK_DDL,
+    ZONE_DDL,
+    ddl,
+)
 from doortally.sources.store import DatedTable, SomeDates, Table
 
 _AUDIT = "created_at timestamp, updated_at timestamp"
@@ -21,16 +31,22 @@ _COUNTER_PEAK = "hour string, gender string, age string, count int"
 _VISIT_STATE = "gender string, age string, count bigint, avg_dwell_us bigint"
 _VISIT_PEAK = "hour string, gender string, age string, count bigint"
 
+_LINE = "line_no bigint, date date"
 _READING = f"created_at timestamp, recording_time timestamp, {CAMERA_DDL}, {COUNTERS_DDL}"
 _STAY = "time_in timestamp, time_out timestamp, dwell_us bigint"
-_VISIT = f"{TRACK_DDL}, date date, {_AUDIT}, {SPAN_DDL}"
+_TRACK_SPAN = f"{TRACK_DDL}, date date, {_AUDIT}, {SPAN_DDL}"
 _PERSON = "gender string, age int, emotion string"
+_REJECT = f"date date, {ddl(DETECTIONS)}, reason string"
+_ARCHIVED = (
+    "created_at timestamp, client_id bigint, device_id bigint, zone_id bigint, gender string, updated_at timestamp, "
+    "session_id string, confidence double, object_id string, id string, camera_type string, age int"
+)
 
 QUARANTINE = "line_no bigint, feed string, payload string, outcome string"
-READINGS = f"line_no bigint, date date, id_dynamo string, {_READING}"
+READINGS = f"{_LINE}, id_dynamo string, {_READING}"
 PAIRS = f"date date, {CAMERA_DDL}, gender string, pair_no bigint, {_STAY}"
-VISITS = f"{_VISIT}, gender string, age string, confidence double"
-FIRST_VISITS = f"{_VISIT}, hour string, gender string, age string, confidence double"
+VISITS = f"{_TRACK_SPAN}, gender string, age string, confidence double"
+FIRST_VISITS = f"{_TRACK_SPAN}, hour string, gender string, age string, confidence double"
 
 SNAPSHOTS = ["monitor_state", "monitor_peak", "visit_monitor_state", "visit_monitor_peak"]
 HISTORIES = ["history_state", "history_peak_day", "history_demographic", "visit_history_state", "visit_history_hours"]
@@ -43,57 +59,51 @@ class Warehouse:
     """All stored tables of the batch jobs. In histories and snapshots, ``created_at`` is the load time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        def plain(name: str, columns: str) -> Table:
-            return Table(spark, f"{folder}/{name}", columns)
+        def plain(name: str, *columns: str, as_read: bool = False) -> Table:
+            return Table(spark, f"{folder}/{name}", ", ".join(columns), as_read)
 
-        def dated(name: str, columns: str) -> DatedTable:
-            return DatedTable(spark, f"{folder}/{name}", columns)
+        def dated(name: str, *columns: str, as_read: bool = False) -> DatedTable:
+            return DatedTable(spark, f"{folder}/{name}", ", ".join(columns), as_read)
 
         self.spark = spark
 
+        # Loaded from the export
         self.quarantine = plain("quarantine", QUARANTINE)
         self.readings = dated("readings", READINGS)
-        self.crossing_items = dated("crossing_items", f"line_no bigint, date date, {ddl(CROSSINGS)}")
-        self.detection_items = dated(
-            "detection_items", f"line_no bigint, date date, {ddl(DETECTIONS, without='camera_type')}"
-        )
-        self.distinct_readings = dated("distinct_readings", f"id string, date date, {_READING}, copies bigint")
-
-        self.monitor_state = plain("monitor_state", f"{_SNAPSHOT}, {_COUNTER_STATE}")
-        self.monitor_peak = plain("monitor_peak", f"{_SNAPSHOT}, {_COUNTER_PEAK}")
+        self.crossing_items = dated("crossing_items", _LINE, ddl(CROSSINGS), as_read=True)
+        self.detection_items = dated("detection_items", _LINE, ddl(DETECTIONS, without="camera_type"), as_read=True)
+
+        # Live monitoring
+        self.monitor_state = plain("monitor_state", _SNAPSHOT, _COUNTER_STATE)
+        self.monitor_peak = plain("monitor_peak", _SNAPSHOT, _COUNTER_PEAK)
         self.monitor_progress = Progress(spark, f"{folder}/monitor_progress")
 
-        self.staged_crossings = dated("staged_crossings", f"date date, {ddl(CROSSINGS)}")
+        # Daily history
+        self.staged_crossings = dated("staged_crossings", "date date", ddl(CROSSINGS), as_read=True)
         self.dwell_pairs = dated("dwell_pairs", PAIRS)
-        self.history_state = dated("history_state", f"{_HISTORY}, {_COUNTER_STATE}")
-        self.history_peak_day = dated("history_peak_day", f"{_HISTORY}, {_COUNTER_PEAK}")
-
-        self.staged_detections = dated("staged_detections", f"date date, {ddl(DETECTIONS)}")
-        self.rejected_detections = dated("rejected_detections", f"date date, {ddl(DETECTIONS)}, reason string")
-        self.unusable_detections = dated("unusable_detections", self.rejected_detections.columns)
-        self.demographic = dated(
-            "demographic", f"{_AUDIT}, {TRACK_DDL}, date date, {SPAN_DDL}, {_PERSON}, confidence double"
-        )
-        self.history_demographic = dated(
-            "history_demographic", f"{_HISTORY}, {_PERSON}, count bigint, avg_dwell_us bigint"
-        )
-        self.track_sketches = dated(
-            "track_sketches", "date date, client_id bigint, zone_id bigint, sightings bigint, sketch binary"
-        )
-
-        self.far_archive = plain(
-            "far_archive",
-            "created_at timestamp, client_id bigint, device_id bigint, zone_id bigint, gender string, "
-            "updated_at timestamp, session_id string, confidence double, object_id string, id string, "
-            "camera_type string, age int",
-        )
+        self.history_state = dated("history_state", _HISTORY, _COUNTER_STATE)
+        self.history_peak_day = dated("history_peak_day", _HISTORY, _COUNTER_PEAK)
+
+        # Demographics
+        self.staged_detections = dated("staged_detections", "date date", ddl(DETECTIONS), as_read=True)
+        self.rejected_detections = dated("rejected_detections", _REJECT)
+        self.demographic = dated("demographic", _TRACK_SPAN, _PERSON, "confidence double")
+        self.history_demographic = dated("history_demographic", _HISTORY, _PERSON, "count bigint, avg_dwell_us bigint")
+
+        # Track-based monitoring and history
+        self.far_archive = plain("far_archive", _ARCHIVED, as_read=True)
         self.visits = dated("visits", VISITS)
         self.first_visits = dated("first_visits", FIRST_VISITS)
-        self.visit_monitor_state = plain("visit_monitor_state", f"{_SNAPSHOT}, {_VISIT_STATE}")
-        self.visit_monitor_peak = plain("visit_monitor_peak", f"{_SNAPSHOT}, {_VISIT_PEAK}")
+        self.visit_monitor_state = plain("visit_monitor_state", _SNAPSHOT, _VISIT_STATE)
+        self.visit_monitor_peak = plain("visit_monitor_peak", _SNAPSHOT, _VISIT_PEAK)
         self.visit_progress = Progress(spark, f"{folder}/visit_progress")
-        self.visit_history_state = dated("visit_history_state", f"{_HISTORY}, {_VISIT_STATE}")
-        self.visit_history_hours = dated("visit_history_hours", f"{_HISTORY}, {_VISIT_PEAK}")
+        self.visit_history_state = dated("visit_history_state", _HISTORY, _VISIT_STATE)
+        self.visit_history_hours = dated("visit_history_hours", _HISTORY, _VISIT_PEAK)
+
+        # Upkeep
+        self.distinct_readings = dated("distinct_readings", "id string, date date", _READING, "copies bigint")
+        self.unusable_detections = dated("unusable_detections", _REJECT)
+        self.track_sketches = dated("track_sketches", "date date", ZONE_DDL, "sightings bigint, sketch binary")
 
 
 def stamp_audit_columns(report: DataFrame, clock: datetime) -> DataFrame:

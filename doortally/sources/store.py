@@ -43,14 +43,19 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A Parquet folder with a declared schema."""
+    """A Parquet folder with a declared schema.
+
+    Rows are rebalanced into files of a good size, which merges thin partitions and splits a hot date.
+    A table that takes most of a feed ``as_read`` is spared that shuffle: the feed's own splits will do.
+    """
 
     partitioning: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str, as_read: bool = False):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self.as_read = as_read
 
     @cached_property
     def schema(self) -> StructType:
@@ -98,9 +103,9 @@ class Table:
         return reader.parquet(*folders).select(self.schema.names)
 
     def _writer(self, rows: DataFrame, **labels: Column) -> DataFrameWriter:
-        # Rebalancing gives files of a good size: it merges thin partitions and splits a hot date.
-        balanced = conform(rows, self.schema).hint("rebalance", *self.partitioning).withColumns(labels)
-        return balanced.write.partitionBy([*self.partitioning, *labels])
+        rows = conform(rows, self.schema)
+        laid_out = rows if self.as_read else rows.hint("rebalance", *self.partitioning)
+        return laid_out.withColumns(labels).write.partitionBy([*self.partitioning, *labels])
 
     def _overwrite_partitions(self, writer: DataFrameWriter) -> None:
         # In dynamic mode Spark writes to a hidden folder and swaps partitions in once every task is done.

@@ -23,6 +23,8 @@ from doortally.sources.store import DatedTable
 from doortally.streaming.merging import MergingStream, Touched, within_delay
 from doortally.workspace import side_by_side
 
+_CROSSING = "date date, time timestamp, is_entry boolean"
+
 
 class PairFifo(MergingStream):
     """Pair entries and exits first in, first out as they arrive. People still inside have no exit yet."""
@@ -32,7 +34,7 @@ class PairFifo(MergingStream):
 
     @cached_property
     def journal(self) -> DatedTable:
-        return self.dated_table("journal", f"date date, {CAMERA_DDL}, gender string, time timestamp, is_entry boolean")
+        return self.journal_table("journal", f"{_CROSSING}, {CAMERA_DDL}, gender string")
 
     @cached_property
     def stays(self) -> DatedTable:
@@ -60,7 +62,7 @@ class SlidingFootfall(MergingStream):
 
     @cached_property
     def journal(self) -> DatedTable:
-        return self.dated_table("journal", f"date date, id string, {ZONE_DDL}, time timestamp, is_entry boolean")
+        return self.journal_table("journal", f"{_CROSSING}, {ZONE_DDL}, id string")
 
     @cached_property
     def windows(self) -> DatedTable:
@@ -93,11 +95,11 @@ class EntrySightings(MergingStream):
 
     @cached_property
     def entries(self) -> DatedTable:
-        return self.dated_table("entries", f"date date, id string, {ZONE_DDL}, activity_date timestamp")
+        return self.journal_table("entries", f"date date, id string, {ZONE_DDL}, activity_date timestamp")
 
     @cached_property
     def sightings(self) -> DatedTable:
-        return self.dated_table("sightings", f"date date, {TRACK_DDL}, sighted_at timestamp")
+        return self.journal_table("sightings", f"date date, {TRACK_DDL}, sighted_at timestamp")
 
     @cached_property
     def matches(self) -> DatedTable:

@@ -42,7 +42,7 @@ class _Visits(MergingStream):
 
     @cached_property
     def journal(self) -> DatedTable:
-        return self.dated_table("journal", f"{_FRAME}, created_at timestamp")
+        return self.journal_table("journal", f"{_FRAME}, created_at timestamp")
 
     @cached_property
     def slices(self) -> DatedTable:
@@ -99,7 +99,7 @@ class DemographicTracks(MergingStream):
 
     @cached_property
     def journal(self) -> DatedTable:
-        return self.dated_table("journal", f"{_FRAME}, age int, emotion string")
+        return self.journal_table("journal", f"{_FRAME}, age int, emotion string")
 
     @cached_property
     def appearances(self) -> DatedTable:

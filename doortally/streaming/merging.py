@@ -76,6 +76,10 @@ class MergingStream(Stream):
     def dated_table(self, name: str, columns: str) -> DatedTable:
         return DatedTable(self.spark, f"{self.folder}/{name}", columns)
 
+    def journal_table(self, name: str, columns: str) -> DatedTable:
+        """A table in which batches are filed as they come."""
+        return DatedTable(self.spark, f"{self.folder}/{name}", columns, as_read=True)
+
     @cached_property
     def too_late(self) -> Table:
         """The rows that were set aside."""

@@ -12,7 +12,8 @@ STATED = [name for name in QUERIES if name in sql.names()]
 ORDER_DEPENDENT = [
     *(name for name in STATED if name.startswith("pair")),
     *("unmatched_crossings", "dwell_export_job", "dwell_by_crowding", "zone_occupancy", "concurrent_tracks"),
-    *("hourly_counter_traffic", "counter_faults", "emotion_transitions", "stitch_tracks", "monitor_snapshot_refresh"),
+    *("hourly_counter_traffic", "counter_faults", "emotion_transitions", "monitor_snapshot_refresh"),
+    *("stitch_tracks", "visitor_groups", "readings_at_peak"),
 ]
 
 CASES = [

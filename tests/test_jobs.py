@@ -173,6 +173,16 @@ def test_stay_export_has_a_header_and_empty_fields_and_replaces_the_earlier_one(
     assert file.read_text().splitlines() == [header, "1, male,2024-03-04 09:05:07.000250+07:00,"]
 
 
+def test_stay_export_keeps_any_gender_text(source_of, tmp_path):
+    # Made up for the test: text that CSV readers and writers are tempted to alter.
+    genders = ["", " ", '""', '"', "\r", "\n", "a\r", "\t", "\x00", "a\x00b", "\ufeff", "\\", '\\"', "null", None]
+    genders.append("x" * 50_000)
+    source = source_of(crossings=[crossing(f"10:{minute:02}", "in", gender) for minute, gender in enumerate(genders)])
+    exports.export_stays(source, str(tmp_path))
+    lines = values(exports.read_stays(source.spark, str(tmp_path)), "activity_time_in", "gender")
+    assert [gender for _, gender in lines] == genders
+
+
 def test_database_extracts_of_single_days_add_up_despite_a_retried_task(spark, source_of):
     table = DatabaseTable(spark, scratch_database(spark), "crossings", CROSSINGS)
     table.create()

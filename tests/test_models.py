@@ -102,7 +102,7 @@ def test_long_stay_model_sees_only_the_first_frame(source_of, tmp_path):
     assert values(untrained, "probability") == [0.5] * 3
 
 
-def test_calibration_is_the_best_non_decreasing_fit(source_of):
+def test_calibration_over_many_tasks_is_the_best_non_decreasing_fit(hot_spark, source_of):
     dice, rows = random.Random(4), []
     for number in range(150):
         for _ in range(dice.randrange(1, 8)):
@@ -110,7 +110,7 @@ def test_calibration_is_the_best_non_decreasing_fit(source_of):
             gender = dice.choice(["Man", "Man", "Man", "Woman", "man", None])
             camera_type = ["near", "far"][number % 2]
             rows.append(detection("10:00", number, camera_type=camera_type, gender=gender, confidence=confidence))
-    result = confidence_calibration(source_of(detections=rows).detections()).toPandas()
+    result = confidence_calibration(Source(hot_spark, source_of(detections=rows).folder).detections()).toPandas()
 
     frames = pd.DataFrame(rows).query("gender in ['Man', 'Woman']").assign(man=lambda rows: rows["gender"] == "Man")
     share, size = (frames.groupby("object_id")["man"].transform(how) for how in ("mean", "size"))
