@@ -60,22 +60,9 @@ def camera_fault_scores(
     ``suspect`` says what that points to. Days without a symptom, or without enough history, score 0.
     """
     days = checkpoint(_days_in_service(checkpoint(_daily_counts(line_counts, crossings, detections, tz))))
-    signals = _net_of_fleet(_signals(days))
-
-    history, value = Window.partitionBy(*CAMERA, "signal"), F.col("value")
-    usual_deviation = F.median(F.abs("deviation")).over(history) / _MAD_PER_SIGMA
-    z = F.when(F.count(value).over(history) >= MIN_DAYS, F.col("deviation") / F.greatest(usual_deviation, "noise"))
-    rated = signals.withColumn("deviation", value - F.median(value).over(history)).withColumn("z", z)
-
-    meanings = F.create_map(*(F.lit(part) for name, symptom in SYMPTOMS.items() for part in (name, list(symptom))))
-    meaning = meanings[F.col("signal")][(F.col("z") > 0).cast("int")]
-    # A camera that sends nothing at all can't merely be blocked.
-    suspect = F.when(F.col("silent"), "failing").otherwise(meaning).alias("suspect")
-    symptom = F.when(meaning.isNotNull(), F.struct(F.round(F.abs("z"), 6).alias("score"), "signal", suspect))
-    worst = rated.groupBy(*CAMERA_DAY, *VOLUMES).agg(F.max(symptom).alias("worst"))
-    scored = worst.select(
+    scored = _worst_symptoms(_against_own_history(_net_of_fleet(_signals(days)))).select(
         *CAMERA_DAY,
-        F.coalesce("worst.score", F.lit(0.0)).alias("score"),
+        F.zeroifnull("worst.score").alias("score"),
         F.when(F.col("worst.score") > 0, F.col("worst.signal")).alias("signal"),
         F.when(F.col("worst.score") >= alert_at, F.col("worst.suspect")).alias("suspect"),
         *VOLUMES,
@@ -84,6 +71,8 @@ def camera_fault_scores(
 
 
 def _daily_counts(line_counts: DataFrame, crossings: DataFrame, detections: DataFrame, tz: str) -> DataFrame:
+    """What each camera sent on each date, from one aggregate over all three feeds."""
+
     def items(feed: DataFrame, volume: str, time: Column, broken: Column, **own: Column) -> DataFrame:
         own |= {"volume": F.lit(volume), "time": time, "broken": broken}
         return feed.select(*CAMERA, "created_at", *(value.alias(name) for name, value in own.items()))
@@ -129,6 +118,7 @@ def _signals(days: DataFrame) -> DataFrame:
     crossings = F.col("crossings")
 
     def noise(floor: float, per_row: float, count: Column) -> Column:
+        """What is never worth an alert, plus the standard error of a mean over ``count`` rows."""
         return floor + per_row / F.sqrt(count + 1)
 
     def volume(name: str) -> tuple[Column, Column]:
@@ -158,6 +148,7 @@ def _net_of_fleet(signals: DataFrame) -> DataFrame:
     """Take out of each volume what the fleet's typical camera gained or lost on that date."""
     value = F.col("value")
     gain = value - F.median(value).over(Window.partitionBy(*CAMERA, "signal"))
+    # Rounded gains take a few hundred values, which is all that the median has to hold for any fleet.
     fleet = (
         signals.where(F.col("signal").isin(VOLUMES))
         .select("date", "signal", F.round(gain, 2).alias("gain"))
@@ -165,3 +156,21 @@ def _net_of_fleet(signals: DataFrame) -> DataFrame:
         .agg(F.when(F.count("gain") >= MIN_CAMERAS, F.median("gain")).alias("fleet_gain"))
     )
     return signals.join(fleet, ["date", "signal"], "left").withColumn("value", value - F.zeroifnull("fleet_gain"))
+
+
+def _against_own_history(signals: DataFrame) -> DataFrame:
+    """Add ``z``: how many robust standard deviations a value is from its camera's median."""
+    history, value = Window.partitionBy(*CAMERA, "signal"), F.col("value")
+    sigma = F.greatest(F.median(F.abs("deviation")).over(history) / _MAD_PER_SIGMA, "noise")
+    z = F.when(F.count(value).over(history) >= MIN_DAYS, F.col("deviation") / sigma)
+    return signals.withColumn("deviation", value - F.median(value).over(history)).withColumn("z", z)
+
+
+def _worst_symptoms(signals: DataFrame) -> DataFrame:
+    """Per camera-day the ``worst`` of its symptoms, with its ``score``, ``signal`` and ``suspect``; null if none."""
+    meanings = F.create_map(*(F.lit(part) for name, symptom in SYMPTOMS.items() for part in (name, list(symptom))))
+    meaning = meanings[F.col("signal")][(F.col("z") > 0).cast("int")]
+    # A camera that sends nothing at all can't merely be blocked.
+    suspect = F.when(F.col("silent"), "failing").otherwise(meaning).alias("suspect")
+    symptom = F.when(meaning.isNotNull(), F.struct(F.round(F.abs("z"), 6).alias("score"), "signal", suspect))
+    return signals.groupBy(*CAMERA_DAY, *VOLUMES).agg(F.max(symptom).alias("worst"))

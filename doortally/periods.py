@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import instant_of, instant_on, local_date, local_hour
-from doortally.functions.numbers import array_literal
+from doortally.functions.numbers import array_literal, as_column
 
 # Business hours run from this local hour until midnight.
 OPENING_HOUR = 6
@@ -130,13 +130,8 @@ def business_hours_of(feed: DataFrame, dates: Dates, tz: str) -> DataFrame:
     return arrived.withColumn("date", local_date("created_at", tz))
 
 
-def date_array(days: Collection[str]) -> Column:
-    """Dates in ISO text as a constant array."""
-    return array_literal(days, "string").cast("array<date>")
-
-
-def falls_on(column: str, days: Collection[str], tz: str) -> Column:
+def falls_on(instant: Column | str, days: Collection[str], tz: str) -> Column:
     """Whether an instant lies on one of some local dates, given as ISO text."""
-    listed = date_array(days)
+    instant, listed = as_column(instant), array_literal(days, "string").cast("array<date>")
     start, end = instant_on(F.array_min(listed), 0, tz), instant_on(F.array_max(listed), 24, tz)
-    return (F.col(column) >= start) & (F.col(column) < end) & F.array_contains(listed, local_date(column, tz))
+    return (instant >= start) & (instant < end) & F.array_contains(listed, local_date(instant, tz))

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One job generates more classes than the default cache of 100 holds, and streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Only hexadecimal session ids are ever lower-cased, which needs no Unicode tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Streams checkpoint small results in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

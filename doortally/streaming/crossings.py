@@ -17,9 +17,10 @@ from doortally.operators.detections import timed_detections
 from doortally.operators.pairing import GROUP, fifo_stays, pair
 from doortally.operators.sets import union_all
 from doortally.operators.sightings import CELL, entry_cells, match_sightings, sighting_cells
+from doortally.periods import falls_on
 from doortally.reports.occupancy import in_sliding_windows, sliding_footfall
 from doortally.schemas import CAMERA_DDL, TRACK, TRACK_DDL, ZONE, ZONE_DDL
-from doortally.sources.store import DatedTable
+from doortally.sources.store import DatedTable, dates_in
 from doortally.streaming.merging import MergingStream, Touched, within_delay
 from doortally.workspace import side_by_side
 
@@ -44,11 +45,9 @@ class PairFifo(MergingStream):
         return pairable(crossings, self.tz).withColumn("on_time", within_delay("time"))
 
     def apply(self, crossings: DataFrame, batch: int) -> None:
-        touched, _ = side_by_side(
-            self.spark, lambda: Touched(crossings, GROUP), lambda: self.journal.put_batch(crossings, batch)
-        )
-        stays = pair(touched.among(self.journal.read(touched.dates)), GROUP, fifo_stays)
-        self.stays.merge(touched.dates, touched.replaced_by(stays))
+        dates, touched = self.file_batch(self.journal, crossings, batch), Touched(crossings, GROUP)
+        stays = pair(touched.among(self.journal.read(dates)), GROUP, fifo_stays)
+        self.stays.merge(dates, touched.replaced_by(stays))
 
     def result(self) -> DataFrame:
         return self.stays.read()
@@ -74,14 +73,15 @@ class SlidingFootfall(MergingStream):
         return usable.withColumn("on_time", within_delay("time"))
 
     def apply(self, crossings: DataFrame, batch: int) -> None:
-        window_date = local_date("window_start", self.tz)
-        touched, _ = side_by_side(
-            self.spark,
-            lambda: Touched(in_sliding_windows(crossings), [*ZONE, "window_start"], window_date),
-            lambda: self.journal.put_batch(crossings, batch),
-        )
-        known = touched.among(in_sliding_windows(self.journal.read_with_following(touched.dates)))
-        self.windows.merge(touched.dates, touched.replaced_by(sliding_footfall(known).withColumn("date", window_date)))
+        def dated(windows: DataFrame) -> DataFrame:
+            return windows.withColumn("date", local_date("window_start", self.tz))
+
+        self.journal.put_batch(crossings, batch)
+        windowed = in_sliding_windows(crossings)
+        dates = dates_in(dated(windowed))
+        touched = Touched(windowed, [*ZONE, "window_start"], falls_on("window_start", dates, self.tz))
+        known = touched.among(in_sliding_windows(self.journal.read_with_following(dates)))
+        self.windows.merge(dates, touched.replaced_by(dated(sliding_footfall(known))))
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("date")
@@ -118,17 +118,19 @@ class EntrySightings(MergingStream):
     def apply(self, rows: DataFrame, batch: int) -> None:
         entries, sightings = rows.where(F.isnotnull("activity_date")), rows.where(F.isnotnull("sighted_at"))
         cells = union_all(entry_cells(entries), sighting_cells(sightings))
-        touched, *_ = side_by_side(
+        cell_start = F.timestamp_micros("cell")
+        dates, *_ = side_by_side(
             self.spark,
-            lambda: Touched(cells, CELL, local_date(F.timestamp_micros("cell"), self.tz)),
+            lambda: dates_in(cells.withColumn("date", local_date(cell_start, self.tz))),
             lambda: self.entries.put_batch(entries, batch),
             lambda: self.sightings.put_batch(sightings, batch),
         )
+        touched = Touched(cells, CELL, falls_on(cell_start, dates, self.tz))
         matches = match_sightings(
-            touched.among(entry_cells(self.entries.read(touched.dates))).distinct(),
-            touched.among(sighting_cells(self.sightings.read_with_following(touched.dates))),
+            touched.among(entry_cells(self.entries.read(dates))).distinct(),
+            touched.among(sighting_cells(self.sightings.read_with_following(dates))),
         )
-        self.matches.merge(touched.dates, touched.replaced_by(matches))
+        self.matches.merge(dates, touched.replaced_by(matches))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("date", "cell")

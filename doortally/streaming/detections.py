@@ -17,10 +17,11 @@ from doortally.jobs.warehouse import FIRST_VISITS, VISITS
 from doortally.operators.detections import timed_detections
 from doortally.operators.tracks import MAX_SILENCE, number_appearances, resolve_people, track_spans
 from doortally.operators.visits import far_frames, first_visits, slice_visits, upsert_visits
+from doortally.periods import falls_on
 from doortally.schemas import SPAN_DDL, TRACK, TRACK_DDL
 from doortally.sources.store import DatedTable, dates_in
 from doortally.streaming.merging import MergingStream, Touched, within_delay
-from doortally.workspace import checkpoint, side_by_side
+from doortally.workspace import checkpoint
 
 _FRAME = f"date date, {TRACK_DDL}, seen_at timestamp_ntz, gender string, confidence double"
 
@@ -57,12 +58,13 @@ class _Visits(MergingStream):
         return frames.withColumn("date", local_date("created_at", self.tz)).select(self.journal.schema.names)
 
     def apply(self, frames: DataFrame, batch: int) -> None:
-        touched, _ = side_by_side(
-            self.spark,
-            lambda: Touched(frames, [*TRACK, "created_at"], local_date("created_at", self.tz)),
-            lambda: self.journal.put_batch(frames, batch),
-        )
-        known = touched.among(self.journal.read(touched.dates))
+        arrival_dates = self.file_batch(self.journal, frames, batch)
+        first, last = frames.agg(F.unix_micros(F.min("created_at")), F.unix_micros(F.max("created_at"))).first()
+        # Batches come roughly in arrival order, so these bounds skip nearly all of the journal's files.
+        in_range = F.col("created_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        touched = Touched(frames, [*TRACK, "created_at"], in_range & falls_on("created_at", arrival_dates, self.tz))
+
+        known = touched.among(self.journal.read(arrival_dates))
         dates = dates_in(known.withColumn("date", F.col("seen_at").cast("date"))) - {None}
         self.slices.merge(dates, touched.replaced_by(slice_visits(known)))
         self.visits.replace_dates(self.fold(self.slices.read(dates)), dates)
@@ -113,10 +115,8 @@ class DemographicTracks(MergingStream):
 
     def apply(self, frames: DataFrame, batch: int) -> None:
         self.appearances.finish_merge()
-        (stretches, dates), _ = side_by_side(
-            self.spark, lambda: self._open_stretches(frames), lambda: self.journal.put_batch(frames, batch)
-        )
-        known = Touched(stretches, TRACK, dates=dates).among(self.journal.read(dates))
+        stretches, dates = self._open_stretches(frames, self.file_batch(self.journal, frames, batch))
+        known = Touched(stretches, TRACK).among(self.journal.read(dates))
         people = resolve_people(number_appearances(known), [*TRACK, "appearance_no"])
 
         in_stretch = wall_micros("time_out").between(F.col("start"), F.col("end"))
@@ -131,9 +131,9 @@ class DemographicTracks(MergingStream):
     def result(self) -> DataFrame:
         return self.appearances.read().drop("date")
 
-    def _open_stretches(self, frames: DataFrame) -> tuple[DataFrame, set[str]]:
+    def _open_stretches(self, frames: DataFrame, dates: set[str]) -> tuple[DataFrame, set[str]]:
         """Per track, the ``start`` and ``end`` of all that new frames can change; and the dates that this is on."""
-        new, dates = checkpoint(track_spans(frames)), dates_in(frames)
+        new = checkpoint(track_spans(frames))
         if not dates or not self.appearances.exists():
             return new, dates
         reopened = checkpoint(self._appearances_near(new))

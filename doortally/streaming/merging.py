@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doortally.functions.clock import DAY, micros_between
-from doortally.functions.numbers import as_column
-from doortally.periods import date_array
 from doortally.schemas import ddl
 from doortally.sources.store import DatedTable, Table, dates_in
 from doortally.streaming.base import Stream
@@ -36,29 +34,28 @@ def within_delay(event_time: Column | str) -> Column:
 class Touched:
     """The groups that a batch has rows of, as a filter that needs no shuffle and so meets no hot key.
 
-    Groups are hashed into a fixed number of buckets, which bounds what is broadcast. Any other group of
-    the batch's dates that shares a bucket counts as touched too, and is merely recomputed needlessly.
+    Groups are hashed into a bitmap of fixed size, which bounds what is broadcast. Another group that
+    shares a bit counts as touched too, and is merely recomputed needlessly. ``scope`` limits this to
+    the groups whose rows the caller reads in full.
     """
 
-    BUCKETS = 1 << 20
+    WORDS = 1 << 20
 
-    def __init__(
-        self, batch: DataFrame, keys: Sequence[str], date: Column | str = "date", dates: set[str] | None = None
-    ):
-        """``date`` gives a row's date. ``dates`` are those to recompute, by default the batch's own."""
-        date, bucket = as_column(date), F.pmod(F.xxhash64(*keys), F.lit(self.BUCKETS))
-        self.dates = dates_in(batch.withColumn("date", date)) if dates is None else dates
-        self._buckets = F.broadcast(checkpoint(batch.select(bucket.alias("touched_bucket")).distinct()))
-        self._is_touched = (bucket == F.col("touched_bucket")) & F.array_contains(date_array(self.dates), date)
+    def __init__(self, batch: DataFrame, keys: Sequence[str], scope: Column | bool = True):
+        code = F.xxhash64(*keys)
+        word = F.pmod(F.shiftright(code, 6), F.lit(self.WORDS))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+        self._bitmap = F.broadcast(checkpoint(batch.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))))
+        self._is_touched = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0) & scope
 
     def among(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._buckets, self._is_touched, "left_semi")
+        return rows.join(self._bitmap, self._is_touched, "left_semi")
 
     def replaced_by(self, recomputed: DataFrame) -> Callable[[DataFrame], DataFrame]:
         """For a merge: from stored rows to the same with the touched groups' rows exchanged."""
 
         def exchange(stored: DataFrame) -> DataFrame:
-            return stored.join(self._buckets, self._is_touched, "left_anti").union(recomputed.select(stored.columns))
+            return stored.join(self._bitmap, self._is_touched, "left_anti").union(recomputed.select(stored.columns))
 
         return exchange
 
@@ -80,6 +77,11 @@ class MergingStream(Stream):
         """A table in which batches are filed as they come."""
         return DatedTable(self.spark, f"{self.folder}/{name}", columns, as_read=True)
 
+    def file_batch(self, journal: DatedTable, rows: DataFrame, batch: int) -> set[str]:
+        """Put a batch into a journal and return its dates."""
+        dates, _ = side_by_side(self.spark, lambda: dates_in(rows), lambda: journal.put_batch(rows, batch))
+        return dates
+
     @cached_property
     def too_late(self) -> Table:
         """The rows that were set aside."""

@@ -76,7 +76,9 @@ def write_source(folder: Path | str, **tables: list[dict]) -> str:
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-            pq.write_table(rows, table / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see the file before it is whole.
+            pq.write_table(rows, table / "_unfinished")
+            (table / "_unfinished").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

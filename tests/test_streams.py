@@ -46,8 +46,8 @@ def after_rough_ride(ahead, spark, tmp_path_factory):
         return result.toArrow(), stated(f"stream_{name}", folder)
 
     with pytest.MonkeyPatch.context() as patch:
-        # With so few buckets many untouched groups share one with a touched group, as they do at scale.
-        patch.setattr(Touched, "BUCKETS", 256)
+        # In so small a bitmap many untouched groups share a bit with a touched group, as they do at scale.
+        patch.setattr(Touched, "WORDS", 4)
         yield ahead(test_batches_order_and_crashes_change_nothing, ride)
 
 
@@ -68,6 +68,20 @@ def test_batches_order_and_crashes_change_nothing(after_rough_ride, name):
     assert_same(*after_rough_ride(name))
 
 
+def test_a_running_stream_takes_up_new_files_one_by_one(spark, tmp_path):
+    folder = write_source(tmp_path / "source", line_counts=[reading("10:01", visitor_peak=1, female_peak=1)])
+    stream = MonitorPeak(Source(spark, folder), str(tmp_path / "target"))
+    running = stream.start(interval="100 milliseconds", files_per_batch=1)
+    try:
+        running.processAllAvailable()
+        assert values(stream.result(), "count") == [0, 1]
+        write_source(folder, line_counts=[reading("10:02", visitor_peak=2, female_peak=2)])
+        running.processAllAvailable()
+        assert values(stream.result(), "count") == [0, 2]
+    finally:
+        running.stop()
+
+
 def test_late_reading_corrects_its_bucket_until_the_day_ends(feed):
     feed(MonitorPeak, line_counts=[reading("10:01", visitor_peak=2, female_peak=2)])
     late = reading("10:02", arrived="23:59:59", visitor_peak=3, female_peak=3)
