@@ -15,6 +15,9 @@ from doortally.sources.feeds import Source
 from doortally.sources.store import DatedTable, Table
 from doortally.workspace import cached, checkpoint, side_by_side
 
+# More than the number, so that a new export that counts from 1 again isn't mistaken for the old one.
+_LOADED_LINE = ["line_no", "created_at"]
+
 
 def import_files(source: Source, path: str, feed: str) -> None:
     """Append one feed's JSON-lines files to the source's export, numbered on from its last line."""
@@ -39,13 +42,14 @@ def load_readings(
     """
     line_no = F.col("line_no")
     # A line without an arrival time is in no window, so it is quarantined by the first run that sees it.
-    is_due, is_open = (window.cover() | F.isnull("created_at") for window in (arrivals, Arrivals(arrivals.after)))
-    with cached(export.decode(lines, "line_counts", tz).where(is_open)) as decoded:
+    is_due = arrivals.cover() | F.isnull("created_at")
+    is_due_or_ahead = is_due | Arrivals(after=arrivals.after).cover()
+    with cached(export.decode(lines, "line_counts", tz).where(is_due_or_ahead)) as decoded:
         (next_line_no,), *_ = side_by_side(
             target.spark,
             decoded.agg(F.coalesce(F.min(F.when(~is_due, line_no)), F.max(line_no))).first,
             lambda: _quarantine(decoded.where(is_due), target),
-            lambda: target.readings.append_new(accepted_readings(decoded.where(is_due), tz), ["line_no"]),
+            lambda: target.readings.append_new(accepted_readings(decoded.where(is_due), tz), _LOADED_LINE),
         )
     return next_line_no
 

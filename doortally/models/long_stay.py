@@ -7,12 +7,13 @@ grow with the fleet.
 
 from math import tau
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DAY, SECOND, wall_micros
+from doortally.functions.numbers import array_literal
 from doortally.operators.detections import timed_detections
 from doortally.periods import start_of_last_week
 from doortally.schemas import CAMERA, CAMERA_DAY, CAMERA_DDL, TRACK
@@ -41,35 +42,38 @@ def first_sightings(detections: DataFrame) -> DataFrame:
 
 
 class LongStayModel:
-    """A model that lives in a folder: the regression and the table of each camera's past stays."""
+    """A model that lives in a folder as two tables: the regression's weights, and each camera's past stays."""
 
     def __init__(self, spark: SparkSession, model_folder: str):
-        self.regression_path = f"{model_folder}/long_stay/regression"
-        self.cameras = Table(spark, f"{model_folder}/long_stay/cameras", f"{CAMERA_DDL}, long bigint, short bigint")
+        self.weights = Table(spark, f"{model_folder}/long_stay_weights", "intercept double, weights array<double>")
+        self.cameras = Table(spark, f"{model_folder}/long_stay_cameras", f"{CAMERA_DDL}, long bigint, short bigint")
 
     def fit(self, sightings: DataFrame) -> None:
-        """Learn from :func:`first_sightings` and save the result. Without any there is no regression."""
+        """Learn from :func:`first_sightings` and save the result. Without any, every probability will be 0.5."""
         stays = {"long": F.count_if("long_stay"), "short": F.count_if(~F.col("long_stay"))}
         days = sightings.groupBy(CAMERA_DAY).agg(*(count.alias(name) for name, count in stays.items()))
         self.cameras.replace(days.groupBy(CAMERA).agg(*(F.sum(name).alias(name) for name in stays)))
-        if sightings.isEmpty():
-            return
+
         # A training track sees its camera's other dates only, or its own outcome would leak into it.
         camera = Window.partitionBy(CAMERA)
         other_days = days.withColumns({name: F.sum(name).over(camera) - F.col(name) for name in stays})
-        label = F.col("long_stay").cast("double").alias("label")
-        examples = checkpoint(sightings.join(other_days, CAMERA_DAY).select(_features(), label))
-        LogisticRegression(regParam=0.001, tol=1e-5).fit(examples).write().overwrite().save(self.regression_path)
+        features, label = array_to_vector(F.array(_features())), F.col("long_stay").cast("double")
+        examples = sightings.join(other_days, CAMERA_DAY).select(features.alias("features"), label.alias("label"))
+
+        intercept, weights = 0.0, []
+        if not sightings.isEmpty():
+            regression = LogisticRegression(regParam=0.001, tol=1e-5).fit(checkpoint(examples))
+            intercept, weights = regression.intercept, regression.coefficients.toArray()
+        fitted = {"intercept": F.lit(intercept), "weights": array_literal(weights, "double")}
+        self.weights.replace(sightings.sparkSession.range(1, numPartitions=1).withColumns(fitted))
 
     def score(self, sightings: DataFrame) -> DataFrame:
-        """Add the ``probability`` of a long stay by the saved model; 0.5 if that has learnt from nothing."""
-        cameras = self.cameras.read()
-        if cameras.isEmpty():
-            return sightings.withColumn("probability", F.lit(0.5))
-        examples = sightings.join(cameras, CAMERA, "left").select(*sightings.columns, _features())
-        scored = LogisticRegressionModel.load(self.regression_path).transform(examples)
+        """Add the ``probability`` of a long stay by the saved model."""
+        intercept, weights = self.weights.read().first()
+        log_odds = sum((weight * feature for weight, feature in zip(weights, _features())), F.lit(intercept))
         # The last digits depend on the order in which the gradients were added up.
-        return scored.select(*sightings.columns, F.round(vector_to_array("probability")[1], 6).alias("probability"))
+        probability = F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability")
+        return sightings.join(self.cameras.read(), CAMERA, "left").select(*sightings.columns, probability)
 
 
 def backtest_last_week(detections: DataFrame, model_folder: str) -> DataFrame:
@@ -81,7 +85,7 @@ def backtest_last_week(detections: DataFrame, model_folder: str) -> DataFrame:
     return model.score(sightings.where(held_out)).select(*TRACK, "date", "long_stay", "probability")
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     long, short = (F.coalesce(name, F.lit(0)) + PRIOR_STAYS for name in ("long", "short"))
     age = F.when(F.col("age").between(1, 99), F.col("age"))
     confidence = F.when(F.col("confidence").between(0, 1), F.col("confidence"))
@@ -94,4 +98,4 @@ def _features() -> Column:
         F.col("gender") == "male",
         *(F.col("emotion") == emotion for emotion in EMOTIONS),
     ]
-    return array_to_vector(F.array([F.zeroifnull(value.cast("double")) for value in values])).alias("features")
+    return [F.zeroifnull(value.cast("double")) for value in values]

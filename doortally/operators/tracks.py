@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import FIVE_MINUTES, wall_micros
 from doortally.functions.numbers import floor_to
-from doortally.operators.votes import judge_votes, label_votes, winning
+from doortally.operators.votes import score_votes, label_votes, winning
 from doortally.schemas import TRACK
 
 SPAN = ["time_in", "time_out", "duration_us"]
@@ -44,7 +44,7 @@ def assemble_tracks(frames: DataFrame, keys: Sequence[str], voted: Sequence[str]
     """
     attributes = [*voted, "age"] if with_age else voted
     top_confidence = F.max("confidence").alias("confidence")
-    tallies = judge_votes(label_votes(frames, keys, attributes, *_first_and_last_seen(), top_confidence), keys)
+    tallies = score_votes(label_votes(frames, keys, attributes, *_first_and_last_seen(), top_confidence), keys)
     results = [winning("label", attribute).alias(attribute) for attribute in voted]
     if with_age:
         results.append(_median_age().alias("age"))

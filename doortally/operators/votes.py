@@ -48,7 +48,7 @@ def label_votes(frames: DataFrame, keys: Sequence[str], attributes: Sequence[str
     )
 
 
-def judge_votes(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def score_votes(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``is_leader``, ``top_votes``, the number of ``leaders``, the deciding ``rule`` and, in ties, the ``spread``.
 
     ``keys`` is a track or a part of one. The result is partitioned by track, so that whatever
@@ -74,12 +74,12 @@ def judge_votes(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def hold_vote(frames: DataFrame, *attributes: str) -> DataFrame:
-    """The judged tallies of whole tracks."""
-    return judge_votes(label_votes(frames, TRACK, attributes), TRACK)
+    """The scored tallies of whole tracks."""
+    return score_votes(label_votes(frames, TRACK, attributes), TRACK)
 
 
 def winning(value: Column | str, attribute: str | None = None, tied_only: bool = False) -> Column:
-    """Aggregate over one vote's judged tallies: ``value`` as the winning tally has it."""
+    """Aggregate over one vote's scored tallies: ``value`` as the winning tally has it."""
     by_mode = F.col("leaders") == 1
     standing = F.col("is_leader") | (F.col("leaders") == 0 if tied_only else ~by_mode)
     if attribute is not None:

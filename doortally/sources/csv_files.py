@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doortally.sources import files
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -15,6 +17,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace the export in ``folder``. Each task writes one file; sorted rows ascend with the file names."""
+    files.require_replaceable(rows.sparkSession, folder)
     rows.write.options(**_DIALECT).mode("overwrite").csv(folder)
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = ("part-", "_")
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -21,6 +23,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything but the files of an earlier Spark write, lest a wrong path cost data."""
+    if foreign := [name for name in names_in(spark, folder) if not name.lstrip(".").startswith(_SPARK_OUTPUT)]:
+        raise FileExistsError(f"{folder} is not replaced, because Spark did not write {foreign[0]} in it.")
+
+
 def write_marker(spark: SparkSession, location: str, text: str) -> None:
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)

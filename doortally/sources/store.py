@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from doortally.operators.numbering import number_rows
 from doortally.periods import ALL_DATES
+from doortally.schemas import ddl
 from doortally.sources import files
 from doortally.workspace import cached
 
@@ -86,6 +87,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Empty the table and reload it."""
+        files.require_replaceable(self.spark, self.path)
         conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
 
     def refresh_snapshot(self, report: DataFrame, order: Sequence[Column | str]) -> None:
@@ -143,7 +145,7 @@ class DatedTable(Table):
         if earlier_files:
             stale_files = earlier_files.intersection(self.read(dates).inputFiles())
             for folder in {file.split("/")[-2] for file in stale_files}:
-                self._read([]).drop("date").write.mode("overwrite").parquet(f"{self.path}/{folder}")
+                Table(self.spark, f"{self.path}/{folder}", ddl(self.schema, without="date")).replace(self._read([]))
 
     def merge(self, dates: Collection[DateText], combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace ``dates`` by ``combine`` of their stored rows. Combining twice must equal combining once.
@@ -163,6 +165,7 @@ class DatedTable(Table):
     def finish_merge(self) -> None:
         """Swap in the result of a merge that was written aside completely, if there is one."""
         pending = files.read_marker(self.spark, self._pending_dates)
+        # A list that was cut off means that the swap had not begun.
         if pending.endswith("]"):
             self.replace_dates(self._merged.read(), json.loads(pending))
             files.write_marker(self.spark, self._pending_dates, "")

@@ -1,4 +1,4 @@
-"""Time text, labels and numbers at their edges."""
+"""Time text, labels and numbers at their edges. The broken text is made up for the tests."""
 
 from datetime import datetime
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doortally.periods import Dates
+from doortally.sources.csv_files import write_csv
 from doortally.sources.store import DatedTable, Table
 from tests.rows import values
 
@@ -103,3 +104,12 @@ def test_snapshot_ids_restart_and_an_empty_report_empties_the_table(spark, tmp_p
     assert values(snapshot.read(), "id", "value") == [(1, "a"), (2, "b"), (3, "b")]
     snapshot.refresh_snapshot(rows((1, 1, "")).limit(0), ["key"])
     assert snapshot.exists() and snapshot.read().isEmpty()
+
+
+def test_a_folder_with_somebody_elses_files_is_never_replaced(spark, tmp_path, rows):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Table(spark, str(tmp_path), COLUMNS).replace(rows((1, 1, "a")))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(rows((1, 1, "a")), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
