@@ -28,11 +28,12 @@ from doortally.plans.catalog import QUERIES
 from doortally.schemas import FEEDS
 from doortally.session import build_session
 from doortally.sources import database
-from doortally.sources.feeds import Source
+from doortally.sources.feeds import ExportSource, Source
 from doortally.streaming.catalog import STREAMS
 
 OPTIONS = {
     "--source": {"required": True, "help": "folder with the feed tables and master lists"},
+    "--from-export": {"action": "store_true", "help": "decode the feeds from the source's item export"},
     "--target": {"required": True, "help": "folder in which the stored tables are kept"},
     "--output": {"required": True, "help": "folder under which the export is written"},
     "--save": {"help": "a new folder for the whole result as Parquet; without it the first rows are shown"},
@@ -53,7 +54,7 @@ OPTIONS = {
     "stream": {"choices": list(STREAMS)},
 }
 
-JOB = ("--source", "--target", "--tz", "--clock")
+JOB = ("--source", "--from-export", "--target", "--tz", "--clock")
 DAILY_JOB = (*JOB, "--date", "--last-date")
 
 
@@ -70,7 +71,8 @@ class Run:
 
     @property
     def source(self) -> Source:
-        return Source(self.spark, self.options.source)
+        kind = ExportSource if getattr(self.options, "from_export", False) else Source
+        return kind(self.spark, self.options.source)
 
     @property
     def target(self) -> Warehouse:
@@ -144,7 +146,7 @@ def _daily_demographics(run: Run) -> None:
     daily_demographics.run(run.source, run.target, run.dates, run.clock, run.tz)
 
 
-@command("check", *DAILY_JOB[1:], "--table")
+@command("check", "--target", "--table", "--tz", "--clock", "--date", "--last-date")
 def _check(run: Run) -> int:
     """Exit with 1 if a history lacks rows for a date."""
     failed = history_check.failed_dates(getattr(run.target, run.options.table), run.dates)

@@ -7,7 +7,7 @@ from doortally.models import calibration, journeys, likely_stays, long_stay, rel
 from doortally.operators import detections, linking, tracks, votes
 from doortally.periods import ALL_DATES
 from doortally.plans.trial import TRIAL_CLOCK, trial_run
-from doortally.reports import audience, occupancy, voting
+from doortally.reports import audience, occupancy, visits, voting
 from doortally.sources.feeds import Source
 from doortally.workspace import scratch_folder
 
@@ -97,6 +97,11 @@ def visitor_groups(spark: SparkSession, folder: str) -> DataFrame:
     return linking.find_parties(detections.timed_detections(Source(spark, folder).detections(), "far"))
 
 
+def party_footfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's daily visits counted per party, with the parties' sizes."""
+    return visits.party_footfall(visitor_groups(spark, folder))
+
+
 def concurrent_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The most people tracked at one moment, per zone and day."""
     return occupancy.concurrent_tracks(Source(spark, folder).detections())

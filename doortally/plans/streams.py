@@ -42,6 +42,11 @@ def stream_pair_fifo(spark: SparkSession, folder: str) -> DataFrame:
     return _catch_up(crossings.PairFifo, spark, folder)
 
 
+def stream_zone_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people are inside each zone, kept current as crossings arrive."""
+    return _catch_up(crossings.ZoneOccupancy, spark, folder)
+
+
 def stream_sliding_footfall(spark: SparkSession, folder: str) -> DataFrame:
     """Entries and exits per zone over fifteen minutes, every five."""
     return _catch_up(crossings.SlidingFootfall, spark, folder)

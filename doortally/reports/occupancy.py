@@ -17,6 +17,11 @@ WINDOW_LENGTH = 3 * FIVE_MINUTES
 
 def zone_occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """People inside each zone per five-minute bucket. Each date starts at 0, and it never gets less."""
+    return occupancy_by_bucket(zone_crossings(crossings, tz)).drop("date")
+
+
+def occupancy_by_bucket(crossings: DataFrame) -> DataFrame:
+    """:func:`zone_occupancy` from the output of ``zone_crossings``, with each bucket's ``date``."""
     before = F.col("entries_before") - F.col("matched_before")
     after_first_exit = F.when(F.col("matched") > 0, before - 1)
     after = before - F.col("matched") + F.col("entries")
@@ -31,7 +36,7 @@ def zone_occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
             F.max_by(after, "time").alias("closing"),
         )
 
-    return per_group(zone_crossings(crossings, tz), ZONE_DAY, buckets).drop("date")
+    return per_group(crossings, ZONE_DAY, buckets)
 
 
 def in_sliding_windows(crossings: DataFrame) -> DataFrame:

@@ -27,3 +27,19 @@ def visit_peak(visits: DataFrame) -> DataFrame:
 def visits_by_load_hour(visits: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Stored visits per local hour of ``created_at``: when they were first loaded, not when they began."""
     return visit_peak(visits.withColumn("hour", hour_label(local_micros("created_at", tz))))
+
+
+def party_footfall(members: DataFrame) -> DataFrame:
+    """Visits per party and not per person, since a family buys once. A party counts on the date it started."""
+    size = F.col("party_size")
+    return (
+        members.where(F.col("object_id") == F.col("party_id"))
+        .groupBy(F.col("party_start").cast("date").alias("date"), *ZONE)
+        .agg(
+            F.count("*").alias("parties"),
+            F.sum(size).alias("people"),
+            F.count_if(size == 1).alias("alone"),
+            F.avg(size).alias("mean_size"),
+            F.max(size).alias("largest"),
+        )
+    )

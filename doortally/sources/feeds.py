@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doortally.operators.names import Masters
 from doortally.schemas import FEEDS, TABLES
+from doortally.sources.export import decode, loaded, scan_feed
 
 
 @dataclass(frozen=True)
@@ -48,3 +49,13 @@ class Source:
 
     def masters(self) -> Masters:
         return Masters(self.table("master_client"), self.table("master_zone"))
+
+
+class ExportSource(Source):
+    """A source whose feeds are decoded from its item export, for batch jobs at sites without feed tables."""
+
+    def table(self, name: str) -> DataFrame:
+        if name == "line_counts":
+            # Readings with a bad number belong in quarantine, as when the monitoring job loads them.
+            return loaded(decode(self.export(), name)).select(FEEDS[name].names)
+        return scan_feed(self.export(), name) if name in FEEDS else super().table(name)

@@ -1,7 +1,7 @@
 """All streams by name."""
 
 from doortally.streaming.base import Stream
-from doortally.streaming.crossings import EntrySightings, PairFifo, SlidingFootfall
+from doortally.streaming.crossings import EntrySightings, PairFifo, SlidingFootfall, ZoneOccupancy
 from doortally.streaming.detections import DemographicTracks, VisitsInsertNew, VisitsUpsert
 from doortally.streaming.final_peaks import FinalPeaks
 from doortally.streaming.readings import CameraSilence, IngestLineCounts, MonitorPeak, MonitorState
@@ -15,6 +15,7 @@ STREAMS: dict[str, type[Stream]] = {
         FinalPeaks,
         CameraSilence,
         PairFifo,
+        ZoneOccupancy,
         SlidingFootfall,
         EntrySightings,
         VisitsUpsert,

@@ -1,4 +1,4 @@
-"""Streams of entries and exits: live stays, sliding footfall, and the faces seen after each entry.
+"""Streams of entries and exits: live stays, occupancy, sliding footfall, and the faces seen after each entry.
 
 Each files its batches in a journal by date and recomputes the touched groups from it, because one
 late crossing can change every later pair of its group, and a copy can arrive any time after its original.
@@ -18,8 +18,8 @@ from doortally.operators.pairing import GROUP, fifo_stays, pair
 from doortally.operators.sets import union_all
 from doortally.operators.sightings import CELL, entry_cells, match_sightings, sighting_cells
 from doortally.periods import falls_on
-from doortally.reports.occupancy import in_sliding_windows, sliding_footfall
-from doortally.schemas import CAMERA_DDL, TRACK, TRACK_DDL, ZONE, ZONE_DDL
+from doortally.reports.occupancy import in_sliding_windows, occupancy_by_bucket, sliding_footfall
+from doortally.schemas import CAMERA_DDL, TRACK, TRACK_DDL, ZONE, ZONE_DAY, ZONE_DDL
 from doortally.sources.store import DatedTable, dates_in
 from doortally.streaming.merging import MergingStream, Touched, within_delay
 from doortally.workspace import side_by_side
@@ -53,25 +53,48 @@ class PairFifo(MergingStream):
         return self.stays.read()
 
 
-class SlidingFootfall(MergingStream):
-    """Keep entries and exits per zone over fifteen minutes current, counting redelivered crossings once."""
+class _ZoneCounts(MergingStream):
+    """A stream over the entries and exits of whole zones, of any gender or device."""
 
-    name = "sliding_footfall"
     feeds = ("crossings",)
 
     @cached_property
     def journal(self) -> DatedTable:
         return self.journal_table("journal", f"{_CROSSING}, {ZONE_DDL}, id string")
 
+    def prepare(self, crossings: DataFrame) -> DataFrame:
+        usable = split_crossings(crossings.where(all_present(*ZONE)), self.tz)
+        return usable.withColumn("on_time", within_delay("time"))
+
+
+class ZoneOccupancy(_ZoneCounts):
+    """Keep the number of people inside each zone current, bucket by bucket, for capacity limits and staffing."""
+
+    name = "zone_occupancy"
+
+    @cached_property
+    def buckets(self) -> DatedTable:
+        counts = "entries bigint, exits bigint, ignored_exits bigint, peak bigint, closing bigint"
+        return self.dated_table("buckets", f"date date, {ZONE_DDL}, bucket_start timestamp, {counts}")
+
+    def apply(self, crossings: DataFrame, batch: int) -> None:
+        dates, touched = self.file_batch(self.journal, crossings, batch), Touched(crossings, ZONE_DAY)
+        self.buckets.merge(dates, touched.replaced_by(occupancy_by_bucket(touched.among(self.journal.read(dates)))))
+
+    def result(self) -> DataFrame:
+        return self.buckets.read().drop("date")
+
+
+class SlidingFootfall(_ZoneCounts):
+    """Keep entries and exits per zone over fifteen minutes current, counting redelivered crossings once."""
+
+    name = "sliding_footfall"
+
     @cached_property
     def windows(self) -> DatedTable:
         counts = "window_start timestamp, window_end timestamp, entries bigint, exits bigint"
         return self.dated_table("windows", f"date date, {ZONE_DDL}, {counts}")
 
-    def prepare(self, crossings: DataFrame) -> DataFrame:
-        usable = split_crossings(crossings.where(all_present(*ZONE)), self.tz)
-        return usable.withColumn("on_time", within_delay("time"))
-
     def apply(self, crossings: DataFrame, batch: int) -> None:
         def dated(windows: DataFrame) -> DataFrame:
             return windows.withColumn("date", local_date("window_start", self.tz))

@@ -56,6 +56,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed from the lineage."""
     rows.persist()
     try:
+        # Actions that run side by side would each compute a block that none of them finds yet.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

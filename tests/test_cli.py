@@ -23,6 +23,16 @@ def test_daily_job_defaults_to_the_local_date_of_its_clock(spark, source_of, tmp
     assert capsys.readouterr().out == "history_state has no rows for 2024-03-05\n"
 
 
+def test_daily_job_runs_straight_from_the_export(spark, source_of, tmp_path):
+    readings = [reading("12:00", visitor_in=1, female_in=1), reading("13:00", visitor_in=2, male_in=None)]
+    lines = exported("line_counts", readings)
+    lines += exported("crossings", [crossing("10:00", "in"), crossing("10:01", "out")], first_line_no=3)
+    source = source_of(feed_export=lines).folder
+    main(["daily-history", "--source", source, "--from-export", "--target", str(tmp_path), "--date", "2024-03-04"])
+    history = Warehouse(spark, str(tmp_path)).history_state.read()
+    assert values(history, "gender", "count", "avg_dwell_us") == [("female", 1, 60_000_000), ("male", 0, None)]
+
+
 def test_query_saves_its_result_but_never_over_existing_files(spark, source_of, tmp_path):
     arguments = ["query", "max_counter", "--source", source_of(line_counts=[reading("10:00", visitor_in=4)]).folder]
     assert main([*arguments, "--save", str(tmp_path / "result")]) == 0
