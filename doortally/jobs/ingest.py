@@ -73,7 +73,7 @@ def validate_export(source: Source, target: Warehouse, tz: str = DEFAULT_TZ) ->
 
 def _stage(source: Source, target: Warehouse, feed: str, staging: DatedTable, dates: Dates, tz: str) -> None:
     lines = export.decode(source.export(), feed, tz).withColumn("date", local_date("created_at", tz))
-    with cached(lines.where(dates.cover_date("date") | F.isnull("date"))) as taken:
+    with cached(lines.where(dates.cover_instant("created_at", tz) | F.isnull("created_at"))) as taken:
         side_by_side(
             target.spark,
             lambda: _quarantine(taken, target),

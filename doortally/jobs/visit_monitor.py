@@ -24,9 +24,12 @@ def run(source: Source, target: Warehouse, arrivals: Arrivals, clock: datetime,
     so slices are neither skipped nor applied out of order. Every step can safely be repeated.
     """
     spark, detections = target.spark, source.detections()
-    after, through = (bound and last_mark(with_zone(spark, bound, tz)) for bound in (arrivals.after, arrivals.through))
-    through = through or latest_instant(detections, slice_end("created_at"))
-    todo = Arrivals(target.visit_progress.resume_point(after).through, through)
+
+    def on_a_mark(bound: datetime | None) -> datetime | None:
+        return last_mark(with_zone(spark, bound, tz)) if bound else None
+
+    through = on_a_mark(arrivals.through) or latest_instant(detections, slice_end("created_at"))
+    todo = Arrivals(target.visit_progress.resume_point(on_a_mark(arrivals.after)).through, through)
 
     if through and not todo.is_empty():
         visits = checkpoint(slice_visits(far_frames(detections, todo)))

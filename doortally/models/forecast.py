@@ -40,7 +40,7 @@ def fit(hourly: DataFrame, first_unseen: Column) -> DataFrame:
             sums_by(F.col("hour"), HOURS, entries).alias("by_hour"),
         )
         .withColumn("level", entries / F.size("open_dates"))
-        .withColumn("days", F.transform("by_weekday", _open_days_on))
+        .withColumn("days", F.array([_open_days_on(weekday) for weekday in WEEKDAYS]))
     )
     fleet_factors, fleet_shares = _fleet_pattern(zones)
 
@@ -81,7 +81,7 @@ def backtest_last_week(crossings: DataFrame, model_folder: str, tz: str = DEFAUL
     return compared.select(*hour, F.coalesce("entries", F.lit(0)).alias("actual"), "predicted")
 
 
-def _open_days_on(_: Column, weekday: Column) -> Column:
+def _open_days_on(weekday: int) -> Column:
     return F.size(F.filter("open_dates", lambda day: F.weekday(day) == weekday))
 
 

@@ -82,6 +82,7 @@ def unmatched_crossings(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequen
         order = ["time", "is_entry", "id"]
         account = ledger(groups.timeline(count_steps(rows, [*keys, "is_entry", "id"]), *order))
         account = groups.timeline(account, *order).backwards().sums_before(matched_ahead=F.col("matched")).rows
+        # Entries are served in order, so the open ones are those numbered above all of the group's matches.
         beyond_last_exit = F.col("entries_before") + F.col("entries") - F.col("matched_before") - F.col("matched_ahead")
         open_entries, orphan_exits = F.least("entries", beyond_last_exit), F.col("exits") - F.col("matched")
         copies = F.when(F.col("is_entry"), open_entries).otherwise(orphan_exits)

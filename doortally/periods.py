@@ -1,6 +1,6 @@
 """The stretches of time that a run covers, as filters with literal bounds that reach the scan."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -81,21 +81,20 @@ class Dates:
             return self == ALL_DATES
         return (not self.first or day >= str(self.first)) and (not self.last or day <= str(self.last))
 
-    def cover_date(self, column: str) -> Column:
-        from_first = F.col(column) >= self.first if self.first else F.lit(True)
-        through_last = F.col(column) <= self.last if self.last else F.lit(True)
-        return F.col(column).isNotNull() & from_first & through_last
+    def cover_instant(self, column: str, tz: str) -> Column:
+        return self._cover(column, lambda day: instant_on(F.lit(day), 0, tz))
 
     def cover_time_text(self, column: str) -> Column:
         """Time text starts with its date, so it can be compared as it is, without being parsed."""
-        from_first = F.col(column) >= str(self.first) if self.first else F.lit(True)
-        through_last = F.col(column) < str(self.last + timedelta(days=1)) if self.last else F.lit(True)
-        return from_first & through_last
+        return self._cover(column, lambda day: F.lit(day.isoformat()))
 
-    def cover_instant(self, column: str, tz: str) -> Column:
-        from_first = F.col(column) >= instant_on(F.lit(self.first), 0, tz) if self.first else F.lit(True)
-        through_last = F.col(column) < instant_on(F.lit(self.last), 24, tz) if self.last else F.lit(True)
-        return F.col(column).isNotNull() & from_first & through_last
+    def _cover(self, column: str, start_of: Callable[[date], Column]) -> Column:
+        covered = F.col(column).isNotNull()
+        if self.first:
+            covered &= F.col(column) >= start_of(self.first)
+        if self.last:
+            covered &= F.col(column) < start_of(self.last + timedelta(days=1))
+        return covered
 
 
 @dataclass(frozen=True)
@@ -115,9 +114,12 @@ class Arrivals:
         return bool(self.after and self.through and self.after >= self.through)
 
     def cover(self, column: str = "created_at") -> Column:
-        after = F.col(column) > instant_literal(self.after) if self.after else F.lit(True)
-        through = F.col(column) <= instant_literal(self.through) if self.through else F.lit(True)
-        return F.col(column).isNotNull() & after & through
+        covered = F.col(column).isNotNull()
+        if self.after:
+            covered &= F.col(column) > instant_literal(self.after)
+        if self.through:
+            covered &= F.col(column) <= instant_literal(self.through)
+        return covered
 
 
 ALL_DATES = Dates()

@@ -69,7 +69,8 @@ class _WinningReadings(MergingStream):
 
     def prepare(self, line_counts: DataFrame) -> DataFrame:
         readings = far_readings(line_counts, self.tz).where(all_present(self.contest.ranking[0]))
-        return readings.withColumn("on_time", arrived_on_time(self.tz))
+        on_time = arrived_on_time(self.tz).alias("on_time")
+        return readings.select("id", *self.contest.keys, *self.contest.ranking, on_time)
 
     def apply(self, readings: DataFrame, batch: int) -> None:
         entrants = self.contest.entrants(readings)

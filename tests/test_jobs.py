@@ -13,14 +13,19 @@ from doortally.jobs import (
     history_check,
     ingest,
     live_monitor,
+    upkeep,
     visit_history,
     visit_monitor,
 )
 from doortally.jobs.warehouse import Progress, Warehouse
+from doortally.operators.counters import distinct_readings
 from doortally.periods import ALL_DATES, Arrivals, Dates
 from doortally.plans.trial import scratch_database
+from doortally.reports.audience import approx_track_counts
+from doortally.reports.monitor import monitor_peak, monitor_state
 from doortally.schemas import CROSSINGS
 from doortally.sources.database import DatabaseTable
+from doortally.sources.feeds import Source
 from doortally.workspace import checkpoint
 from tests.compare import assert_same
 from tests.rows import at, crossing, detection, exported, payload, reading, values, wall
@@ -156,6 +161,24 @@ def test_visit_monitor_goes_on_after_the_last_finished_slice(source_of, target,
     assert values(target.visit_history_hours.read(), "hour") == ["10:00 - 11:00"]
 
 
+def test_sketches_stored_day_by_day_count_a_track_once_over_the_period(source_of, target):
+    source = source_of(detections=[detection("23:59"), detection("2024-03-05 00:01"), detection("2024-03-05 09:00", 2)])
+    upkeep.sketch_tracks(source, target, Dates.only(MONDAY))
+    assert values(target.track_sketches.read(), "date", "sightings") == [(MONDAY, 1)]
+    upkeep.sketch_tracks(source, target, Dates.only(TUESDAY))
+    fleet = approx_track_counts(target.track_sketches.read()).where("level = 'all'")
+    assert values(fleet, "sightings", "tracks") == [(3, 2)]
+
+
+def test_compacted_readings_give_the_same_reports_and_a_second_pass_removes_nothing(spark, awkward_folder, target):
+    source = Source(spark, awkward_folder)
+    upkeep.compact_readings(source, target)
+    compacted = live_monitor.as_line_counts(target.distinct_readings.read())
+    for report in (monitor_state, monitor_peak):
+        assert_same(report(compacted), report(source.line_counts()))
+    assert set(values(distinct_readings(compacted), "copies")) == {1}
+
+
 def test_jobs_follow_the_given_time_zone_through_a_change_to_summer_time(source_of, target):
     def in_oslo(time):
         return reading(datetime.fromisoformat(time))
