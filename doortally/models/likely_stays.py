@@ -10,7 +10,8 @@ how well it predicts the exits that way, day by day, and the best total wins.
 Pairing needs no single crossings either. Those of one gender in one *cell*, a minute or a few, are
 alike to the model, so the most likely pairing is a best flow from entry cells to exit cells. That is
 solved exactly on the counts, at a cost that the length of a day bounds however busy the zone is.
-Only then are the flows dealt out to the crossings, in time order.
+Only then are the flows dealt out to the crossings, in time order. An entry and an exit of the same
+cell are too close for the model to be one stay.
 """
 
 import numpy as np
@@ -152,8 +153,11 @@ def _paired_exits(in_cells: DataFrame, miss_rate: float, misread_rate: float) ->
 
 def _one_row_per_day(counts: DataFrame, columns: list[str], *constants: str) -> DataFrame:
     """Turn a zone-day's counts by minute into one array per column, in the order of those columns."""
+    spark = counts.sparkSession
+    # Few bytes mean much work here, so they are spread over all cores, however small Spark finds them.
+    tasks = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
     return (
-        counts.repartition(shuffle_partitions(counts.sparkSession), *ZONE_DAY)
+        counts.repartition(tasks, *ZONE_DAY)
         .groupBy(*ZONE_DAY, *constants)
         .agg(F.sort_array(F.collect_list(F.struct(columns))).alias("day"))
         .select(*ZONE_DAY, *constants, *(f"day.{name}" for name in columns))

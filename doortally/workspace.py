@@ -20,7 +20,6 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions for a shuffle of few bytes but much work, which Spark would otherwise merge."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

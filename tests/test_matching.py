@@ -97,6 +97,26 @@ def test_journeys_tell_the_members_of_a_party_apart(source_of):
     ]
 
 
+def test_journeys_find_the_right_face_for_most_simulated_visitors(source_of):
+    dice, crossings, frames = random.Random(10), [], []
+    for party in range(300):
+        arrival = at("09:00") + timedelta(hours=dice.uniform(0, 10))
+        for person in range(3 * party, 3 * party + dice.choice([1, 1, 2, 3])):
+            entered, is_man = arrival + timedelta(seconds=dice.uniform(0, 3)), dice.random() < 0.5
+            crossings.append(crossing(entered, "in", "male" if is_man else "female", id=str(person)))
+            # One face in ten is never seen, and one in twenty is misread.
+            if dice.random() > 0.1:
+                gender = "Man" if is_man != (dice.random() < 0.05) else "Woman"
+                seen = entered + timedelta(seconds=dice.uniform(1, 3))
+                frames.append(detection(seen, person, device_id=2, gender=gender))
+
+    source = source_of(crossings=crossings, detections=frames)
+    journeys = cross_camera_journeys(pair_most_likely(source.crossings()), source.detections())
+    links = values(journeys.where("near_object_id IS NOT NULL"), "id_in", "near_object_id")
+    assert len(links) > 0.97 * len(frames)
+    assert sum(int(entry) == face for entry, face in links) > 0.8 * len(frames)
+
+
 def test_every_entry_has_one_journey_and_no_track_has_two(spark, awkward_folder):
     source = Source(spark, awkward_folder)
     journeys = cross_camera_journeys(pair_most_likely(source.crossings()), source.detections())

@@ -11,10 +11,10 @@ from doortally.streaming.crossings import EntrySightings, PairFifo, SlidingFootf
 from doortally.streaming.detections import DemographicTracks, VisitsUpsert
 from doortally.streaming.final_peaks import FinalPeaks
 from doortally.streaming.merging import MergingStream, Touched
-from doortally.streaming.readings import CameraSilence, MonitorPeak
+from doortally.streaming.readings import CameraSilence, IngestLineCounts, MonitorPeak
 from tests import awkward
 from tests.compare import assert_same, stated
-from tests.rows import at, crossing, detection, reading, values, wall, write_source
+from tests.rows import at, crossing, detection, exported, reading, values, wall, write_source
 
 
 def crashing_after_its_writes(stream_type):
@@ -68,6 +68,17 @@ def test_batches_order_and_crashes_change_nothing(after_rough_ride, name):
     assert_same(*after_rough_ride(name))
 
 
+def test_a_redelivered_batch_is_quarantined_and_set_aside_once(source_of, tmp_path):
+    late = crossing("10:00", "in", arrived="2024-03-05 10:00:00.000001")
+    source, target = source_of(feed_export=exported("line_counts", [None]), crossings=[late]), str(tmp_path)
+    for stream_type in (IngestLineCounts, PairFifo):
+        with pytest.raises(StreamingQueryException):
+            crashing_after_its_writes(stream_type)(source, target).catch_up()
+        assert stream_type(source, target).catch_up().isEmpty()
+    assert values(IngestLineCounts(source, target).quarantine.read(), "line_no", "outcome") == [(1, "malformed")]
+    assert values(PairFifo(source, target).too_late.read(), "id") == [late["id"]]
+
+
 def test_a_running_stream_takes_up_new_files_one_by_one(spark, tmp_path):
     folder = write_source(tmp_path / "source", line_counts=[reading("10:01", visitor_peak=1, female_peak=1)])
     stream = MonitorPeak(Source(spark, folder), str(tmp_path / "target"))
