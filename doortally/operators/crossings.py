@@ -7,7 +7,7 @@ anything is sorted. Within a step the exits come first, so nobody leaves at the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, local_date, local_hour
@@ -63,30 +63,38 @@ def count_steps(crossings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def ledger(steps: Timeline, look_ahead: bool = False) -> DataFrame:
+def ledger(steps: Timeline) -> Timeline:
     """Follow each group's steps in order, ignoring the exits that find nobody inside. Adds:
 
     ``entries_before``, ``matched_before``
         the entries of earlier steps, and their exits that found somebody
     ``matched``
         this step's exits that find somebody
-    ``lowest_ahead`` (only with ``look_ahead``)
-        the fewest people inside at any moment from this step's exits on
 
     This looks sequential but is not. Call the exits so far minus the earlier entries the *deficit*. An
-    exit is ignored exactly when it takes the deficit to a new positive record, so the number ignored
+    exit is ignored exactly when it takes the deficit to a new positive record, so the number ``ignored``
     so far is a running maximum.
     """
-    entries, exits, zero = F.col("entries"), F.col("exits"), F.lit(0)
-    deficit = F.col("exits_before") + exits - F.col("entries_before")
-    counted = steps.sums_before(entries_before=entries, exits_before=exits).maxima_before(record=deficit)
-
-    ignored_before, ignored_so_far = F.greatest(zero, "record"), F.greatest(zero, "record", deficit)
-    results = {
+    exits, ignored_before = F.col("exits"), F.greatest("record", F.lit(0))
+    ignored = F.greatest(ignored_before, _deficit())
+    account = {
+        "ignored": ignored,
         "matched_before": F.col("exits_before") - ignored_before,
-        "matched": exits - (ignored_so_far - ignored_before),
+        "matched": exits - (ignored - ignored_before),
     }
-    if look_ahead:
-        counted = counted.backwards().maxima_before(record_ahead=deficit)
-        results["lowest_ahead"] = F.greatest(zero, ignored_so_far - F.greatest(deficit, "record_ahead"))
-    return counted.rows.withColumns(results)
+    return (
+        steps.sums_before(entries_before=F.col("entries"), exits_before=exits)
+        .maxima_before(record=_deficit())
+        .then(lambda rows: rows.withColumns(account))
+    )
+
+
+def with_lowest_ahead(account: Timeline) -> DataFrame:
+    """Add to a :func:`ledger` the fewest people inside at any moment from each step's exits on."""
+    highest_deficit = F.greatest(_deficit(), "record_ahead")
+    rows = account.backwards().maxima_before(record_ahead=_deficit()).rows
+    return rows.withColumn("lowest_ahead", F.greatest(F.col("ignored") - highest_deficit, F.lit(0)))
+
+
+def _deficit() -> Column:
+    return F.col("exits_before") + F.col("exits") - F.col("entries_before")

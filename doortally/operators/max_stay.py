@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, HOUR, bucket_start, shifted
+from doortally.functions.nulls import all_present
 from doortally.operators.crossings import count_steps, pairable
 from doortally.operators.ordered import Groups, Timeline, per_group
 from doortally.operators.pairing import dwell_us, meet
@@ -45,7 +46,8 @@ def pair_within(events: DataFrame, keys: Sequence[str], label: str, max_stay: Co
         skipped = F.col("after") - F.col("pairs_before")
         return meet(ranges.withColumn("skipped", skipped), groups, ["time", label, "skipped"])
 
-    pairs = per_group(events, keys, pair_queues).where(F.isnotnull("time_out"))
+    # A join further on implies this filter for one side only. Stating it lets both sides share one shuffle.
+    pairs = per_group(events.where(all_present(*keys)), keys, pair_queues).where(F.isnotnull("time_out"))
     pair_no = (F.col("place") - F.col("skipped_out")).alias("pair_no")
     return pairs.select(*keys, pair_no, f"{label}_in", "time_in", f"{label}_out", "time_out", dwell_us())
 

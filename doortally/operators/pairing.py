@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, micros_between
-from doortally.operators.crossings import count_steps, ledger, pairable
+from doortally.operators.crossings import count_steps, ledger, pairable, with_lowest_ahead
 from doortally.operators.ordered import Groups, per_group
 from doortally.schemas import CAMERA_DAY
 
@@ -68,7 +68,7 @@ def pair_fifo_pooled(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[
             .agg(F.min_by("gender", "id").alias("gender"), F.count_if(is_entry).alias("entries"))
             .withColumn("exits", (~is_entry).cast("long"))
         )
-        account = ledger(groups.timeline(steps, "time", "is_entry", "entry_id"))
+        account = ledger(groups.timeline(steps, "time", "is_entry", "entry_id")).rows
         return meet(_queue_places(account.drop("is_entry")), groups, ["time", "gender"])
 
     pairs = per_group(pairable(crossings, tz), keys, pool).where(F.isnotnull("time_out"))
@@ -79,9 +79,8 @@ def unmatched_crossings(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequen
     """What :func:`pair_fifo` leaves over: each an ``open_entry`` or an ``orphan_exit``. Ties go by id."""
 
     def left_over(rows: DataFrame, groups: Groups) -> DataFrame:
-        order = ["time", "is_entry", "id"]
-        account = ledger(groups.timeline(count_steps(rows, [*keys, "is_entry", "id"]), *order))
-        account = groups.timeline(account, *order).backwards().sums_before(matched_ahead=F.col("matched")).rows
+        steps = groups.timeline(count_steps(rows, [*keys, "is_entry", "id"]), "time", "is_entry", "id")
+        account = ledger(steps).backwards().sums_before(matched_ahead=F.col("matched")).rows
         # Entries are served in order, so the open ones are those numbered above all of the group's matches.
         beyond_last_exit = F.col("entries_before") + F.col("entries") - F.col("matched_before") - F.col("matched_ahead")
         open_entries, orphan_exits = F.least("entries", beyond_last_exit), F.col("exits") - F.col("matched")
@@ -95,7 +94,7 @@ def unmatched_crossings(crossings: DataFrame, tz: str = DEFAULT_TZ, keys: Sequen
 
 def fifo_stays(steps: DataFrame, groups: Groups) -> DataFrame:
     """Policy: one row per entry under first in, first out, with a null ``time_out`` if it finds no exit."""
-    pairs = meet(_queue_places(ledger(groups.timeline(steps, "time"))), groups, ["time"])
+    pairs = meet(_queue_places(ledger(groups.timeline(steps, "time")).rows), groups, ["time"])
     return _as_stays(pairs.withColumnRenamed("place", "pair_no"), groups.keys)
 
 
@@ -105,7 +104,8 @@ def lifo_stays(steps: DataFrame, groups: Groups, keep_open: bool = True) -> Data
     # Of simultaneous entries the top one leaves first, so it gets the lowest number. The entries
     # before it that never leave are as many as the fewest people inside from here on.
     numbered_before = F.col("entries_before") - (F.lit(0) if keep_open else F.col("lowest_ahead"))
-    ranges = ledger(groups.timeline(steps, "time"), look_ahead=not keep_open).select(
+    account = ledger(groups.timeline(steps, "time"))
+    ranges = (account.rows if keep_open else with_lowest_ahead(account)).select(
         *groups.keys,
         "time",
         (numbered_before + staying + F.col("entries") + 1).alias("number_plus_level"),

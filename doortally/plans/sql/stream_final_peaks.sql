@@ -1,9 +1,10 @@
 -- uses: far_readings
--- The result when all files come in one batch. The watermark counts in milliseconds.
+-- The result when all files come in one batch. The watermark counts in milliseconds and starts at 1970.
 WITH plausible AS (
     SELECT *, date_trunc('millisecond', max(wall) OVER ()) - INTERVAL 30 MINUTE AS watermark
     FROM far_readings
     WHERE visitor_peak IS NOT NULL AND epoch_us(recording_time) - epoch_us(created_at) <= 300000000
+        AND epoch_us(recording_time) >= 0
 ), winners AS (
     SELECT *
     FROM plausible

@@ -11,7 +11,7 @@ from doortally.operators.counters import far_readings
 from doortally.operators.detections import timed_detections
 from doortally.operators.ordered import Groups, per_group
 from doortally.operators.sets import union_all
-from doortally.periods import OPENING_HOUR, in_business_hours
+from doortally.periods import OPENING_HOUR
 from doortally.reports.traffic import camera_day_visitors
 from doortally.schemas import CAMERA, CAMERA_DAY, COUNTERS, MEASURES, TRACK
 
@@ -49,27 +49,27 @@ def camera_outages(line_counts: DataFrame, tz: str = DEFAULT_TZ, longer_than: in
     """The stretches of business hours without a reading, between a camera's first date and its last.
 
     No outage fits inside a bucket as long as the limit, so only each bucket's first and last reading
-    are kept, and a camera-day comes down to a dozen rows.
+    are kept, and a camera-day comes down to a dozen rows. The silences between those, and the open ones
+    before the first and after the last, are then cut to the business hours of each date they touch.
     """
-    time_if_open = F.when(in_business_hours("recording_time", tz), F.col("recording_time"))
-    heard = (
+    in_order = Window.partitionBy(CAMERA).orderBy("first")
+    before = F.struct(F.lag("last").over(in_order).alias("start"), F.col("first").alias("end"))
+    after = F.struct(F.col("last").alias("start"), F.lead("first").over(in_order).alias("end"))
+    first_day = F.unix_date(local_date(F.coalesce("start", "end"), tz))
+    last_day = F.unix_date(local_date(F.coalesce("end", "start"), tz))
+    return (
         far_readings(line_counts, tz)
-        .groupBy(*CAMERA_DAY, bucket_start("recording_time", longer_than))
-        .agg(F.min(time_if_open).alias("first"), F.max(time_if_open).alias("last"))
-        .select(*CAMERA_DAY, "first", "last")
-    )
-    opening_and_closing = (
-        heard.groupBy(CAMERA)
-        .agg(F.explode(F.sequence(F.min(F.unix_date("date")), F.max(F.unix_date("date")))).alias("day"))
+        .groupBy(*CAMERA, bucket_start("recording_time", longer_than))
+        .agg(F.min("recording_time").alias("first"), F.max("recording_time").alias("last"))
+        .withColumn("silences", F.array(before, F.when(after.end.isNull(), after)))
+        .select(*CAMERA, F.inline("silences"))
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
         .withColumn("date", F.date_from_unix_date("day"))
-        .withColumn("first", F.explode(F.array(instant_on("date", OPENING_HOUR, tz), instant_on("date", 24, tz))))
-        .select(*CAMERA_DAY, "first", F.col("first").alias("last"))
-    )
-    next_heard = F.lead("first").over(Window.partitionBy(CAMERA_DAY).orderBy("first", "last"))
-    return (
-        heard.where(F.isnotnull("first"))
-        .unionByName(opening_and_closing)
-        .select(*CAMERA_DAY, F.col("last").alias("gap_start"), next_heard.alias("gap_end"))
+        .select(
+            *CAMERA_DAY,
+            F.greatest("start", instant_on("date", OPENING_HOUR, tz)).alias("gap_start"),
+            F.least("end", instant_on("date", 24, tz)).alias("gap_end"),
+        )
         .withColumn("gap_us", micros_between("gap_start", "gap_end"))
         .where(F.col("gap_us") > longer_than)
     )

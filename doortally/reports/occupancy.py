@@ -27,7 +27,7 @@ def occupancy_by_bucket(crossings: DataFrame) -> DataFrame:
     after = before - F.col("matched") + F.col("entries")
 
     def buckets(rows: DataFrame, days: Groups) -> DataFrame:
-        account = ledger(days.timeline(count_steps(rows.distinct(), ZONE_DAY), "time"))
+        account = ledger(days.timeline(count_steps(rows.distinct(), ZONE_DAY), "time")).rows
         return account.groupBy(*ZONE_DAY, bucket_start("time").alias("bucket_start")).agg(
             F.sum("entries").alias("entries"),
             F.sum("exits").alias("exits"),

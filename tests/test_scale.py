@@ -40,6 +40,7 @@ def session(spark):
         *((name, 1) for name in ("monitor_state", "monitor_peak", "zone_occupancy", "hourly_counter_traffic")),
         *((name, 1) for name in ("pair_fifo", "pair_fifo_pooled", "pair_lifo_complete", "pair_earliest_entry")),
         *((name, 2) for name in ("history_peak_day", "demographic_tracks", "far_visits", "split_reused_tracks")),
+        ("camera_outages", 2),
     ],
 )
 def test_core_queries_scan_once_and_stay_in_the_jvm(spark, sample, name, shuffles):
