@@ -1,5 +1,8 @@
 """Folder listings and marker files, on whichever file system a path names (HDFS, S3, local, ...)."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT = ("part-", "_")
@@ -29,31 +32,51 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} is not replaced, because Spark did not write {foreign[0]} in it.")
 
 
-def write_marker(spark: SparkSession, location: str, text: str) -> None:
+def uri_of(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and authority, so that it means the same outside this JVM."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, location: str, data: bytes) -> None:
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(data)
     finally:
         stream.close()
 
 
-def read_marker(spark: SparkSession, location: str) -> str:
-    """The text of a marker file; empty if there is none."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
-        return ""
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that lasts as long as this application. An existing one is refused."""
+def write_marker(spark: SparkSession, location: str, text: str) -> None:
+    write_bytes(spark, location, text.encode())
+
+
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The text of a marker file; empty if there is none."""
+    return read_bytes(spark, location).decode() if exists(spark, location) else ""
+
+
+def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Make a folder with a new name that lasts as long as this application. Also returns a way to remove it sooner."""
+    folder = f"{parent.rstrip('/')}/doortally-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     if file_system.exists(path):
         raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+
+    def remove() -> None:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+    return folder, remove

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -39,9 +38,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder inside the shared one. It is removed when this application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/doortally-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return files.make_temporary_folder(spark, shared_folder(spark))[0]
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, empty folder inside the shared one, and remove it at the end of the block."""
+    folder, remove = files.make_temporary_folder(spark, shared_folder(spark))
+    try:
+        yield folder
+    finally:
+        remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
