@@ -2,9 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType
 
 from doortally.llm.arrays import look_up, offsets_of, owners_of, pack, run_offsets, unpack
@@ -53,15 +53,16 @@ def _cut_rows(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
         raise ValueError("A window needs at least one word.")
     rows = docs.select(whole_row(docs, blank="text"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = Blocks.of(rows, block_bytes)
-    buckets = blocks.count
+    buckets, results = blocks.count, row_and(rows, _RESULTS)
 
     def claim_windows(block: pa.Table) -> pa.Table:
         return _claims(block, window, buckets)
 
     def cut_passages(block: pa.Table, lost: pa.Table) -> pa.Table:
-        return _cut(block, unpack(lost["hashes"], np.uint64)[0], window)
+        # The cast evens out how Spark and Arrow describe the caller's columns, as to nulls and time zones.
+        return _cut(block, unpack(lost["hashes"], np.uint64)[0], window).cast(to_arrow_schema(results))
 
-    claims, results = "hashes binary, doc_ids binary", row_and(rows, _RESULTS)
+    claims = "hashes binary, doc_ids binary"
     return blocks.consult(claim_windows, claims, _lost_claims, "hashes binary", cut_passages, results)
 
 
@@ -112,10 +113,11 @@ def _cut(block: pa.Table, lost: np.ndarray, width: int) -> pa.Table:
 
     offsets = np.searchsorted(row, np.arange(len(block) + 1))
     intervals = pa.StructArray.from_arrays([start - words.offsets[row], end - words.offsets[row]], ["start", "end"])
+    rows_with_text = pa.array(np.arange(len(block)), mask=block["text"].is_null().to_numpy())
     return pa.table(
         {
             "row": block["row"],
-            "text": pc.if_else(block["text"].is_valid(), _without(words, start, end, row), None),
+            "text": _without(words, start, end, row).take(rows_with_text),
             "n_words": words.counts,
             "n_removed": np.diff(offsets_of(end - start)[offsets]),
             "removed": pa.ListArray.from_arrays(offsets.astype(np.int32), intervals),
