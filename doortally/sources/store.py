@@ -2,10 +2,15 @@
 
 Rows are matched to a table's declared columns by name. A table that was never written reads as empty.
 Each table expects one writer at a time.
+
+Parquet can't exchange stored rows in one step. So new rows that replace stored ones are first written *aside* in
+full, and a marker says so. From then on, reads are served from there, until the rows have been copied in and the
+marker is cleared. Wherever a write is stopped, a read gets the old rows or the new, and the next write finishes it.
 """
 
 import json
 from collections.abc import Callable, Collection, Container, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -66,19 +71,31 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self._read([self.path] if self.exists() else [])
+        table = self if self._pending() is None else self._aside
+        return table._read([table.path] if table.exists() else [])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. An empty batch writes nothing at all."""
         if not rows.isEmpty():
-            self._writer(rows).mode("append").parquet(self.path)
+            self.extend(rows)
+
+    def extend(self, rows: DataFrame) -> None:
+        """Add rows that are too costly to be computed twice, without asking first whether there are any."""
+        self.finish_swap()
+        self._writer(rows).mode("append").parquet(self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, so the first write wins and a rerun adds nothing."""
+        """Add the rows whose key is not stored yet, so the first write wins and a rerun adds nothing.
+
+        Null equals null, but for the key's first column, which must be a number.
+        """
+        self.finish_swap()
         if not self.exists():
             self.append(rows)
             return
-        with cached(rows.join(self._rivals(rows), list(key), "left_anti")) as unseen:
+        stored = self._rivals(rows).where(F.col(key[0]).between(*rows.agg(F.min(key[0]), F.max(key[0])).first()))
+        stored = stored.select(F.struct(*key).alias("stored_key"))
+        with cached(rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")) as unseen:
             self.append(unseen)
 
     def put_batch(self, rows: DataFrame, batch: int) -> None:
@@ -88,12 +105,45 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Empty the table and reload it."""
         files.require_replaceable(self.spark, self.path)
-        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
+        self.finish_swap()
+        if self.exists():
+            self._swap(rows, [])
+        else:
+            self._overwrite(rows)
 
     def refresh_snapshot(self, report: DataFrame, order: Sequence[Column | str]) -> None:
         """Empty the table and reload it, with an ``id`` that runs from 1 without gaps in ``order``."""
         self.replace(number_rows(report, order, "id"))
 
+    def finish_swap(self) -> None:
+        """Copy in the rows that a stopped write left aside. Do this before reading rows that are to be written back."""
+        if (replaced := self._pending()) is not None:
+            self._copy_in(replaced)
+            files.write_marker(self.spark, f"{self._swap_folder}/pending", "")
+
+    def _swap(self, rows: DataFrame, replaced: list[DateText]) -> None:
+        self._aside._overwrite(rows)
+        files.write_marker(self.spark, f"{self._swap_folder}/pending", json.dumps(replaced))
+        self.finish_swap()
+
+    def _copy_in(self, replaced: list[DateText]) -> None:
+        self._overwrite(self._aside._read([self._aside.path]))
+
+    def _pending(self) -> list[DateText] | None:
+        """The stored dates that the rows aside replace; None if there is no swap under way."""
+        marker = files.read_marker(self.spark, f"{self._swap_folder}/pending")
+        # A list that was cut off means that the table has not been touched yet.
+        return json.loads(marker) if marker.endswith("]") else None
+
+    @property
+    def _swap_folder(self) -> str:
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_swap/{name}"
+
+    @cached_property
+    def _aside(self) -> "Table":
+        return type(self)(self.spark, f"{self._swap_folder}/rows", self.columns, self.as_read)
+
     def _rivals(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``."""
         return self.read()
@@ -109,8 +159,11 @@ class Table:
         laid_out = rows if self.as_read else rows.hint("rebalance", *self.partitioning)
         return laid_out.withColumns(labels).write.partitionBy([*self.partitioning, *labels])
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
+
     def _overwrite_partitions(self, writer: DataFrameWriter) -> None:
-        # In dynamic mode Spark writes to a hidden folder and swaps partitions in once every task is done.
+        # In dynamic mode Spark writes to a hidden folder and moves partitions in once every task is done.
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 
@@ -120,63 +173,57 @@ class DatedTable(Table):
     partitioning = ("date",)
 
     def dates(self) -> list[DateText]:
-        names = [name for name in files.names_in(self.spark, self.path) if name.startswith("date=")]
-        return [None if name.endswith(_NO_DATE) else name.removeprefix("date=") for name in sorted(names)]
+        aside = [] if self._pending() is None else self._aside._folder_dates()
+        return sorted({*self._folder_dates(), *aside}, key=lambda day: day or _NO_DATE)
 
     def read(self, dates: SomeDates = ALL_DATES) -> DataFrame:
-        return self._read([self._folder(day) for day in self.dates() if day in dates])
+        if (replaced := self._pending()) is None:
+            return self._read_dates(self._folder_dates(), dates)
+        fresh = self._aside._folder_dates()
+        settled = set(self._folder_dates()).difference(replaced, fresh)
+        return self._read_dates(settled, dates).union(self._aside._read_dates(fresh, dates))
 
     def read_with_following(self, dates: Collection[DateText]) -> DataFrame:
         """``dates`` and the next stored date after each, for computations that look past midnight."""
         stored = list(filter(None, self.dates()))
         return self.read({*dates, *(min((later for later in stored if later > day), default=day) for day in dates)})
 
-    def read_latest_date(self) -> DataFrame:
-        return self.read(list(filter(None, self.dates()))[-1:])
+    def read_day(self, day: date | None = None) -> DataFrame:
+        """One date; by default the latest that is stored."""
+        return self.read([day.isoformat()] if day else list(filter(None, self.dates()))[-1:])
 
     def overwrite_loaded_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows`` and no others, so an empty extract changes nothing."""
-        self._overwrite_partitions(self._writer(rows))
+        self.replace_dates(rows, dates_in(rows) if self.exists() else [])
 
     def replace_dates(self, rows: DataFrame, dates: SomeDates) -> None:
         """Make ``rows`` the whole content of ``dates``, emptying those for which there are none."""
-        earlier_files = set(self.read(dates).inputFiles())
-        self.overwrite_loaded_dates(rows)
-        if earlier_files:
-            stale_files = earlier_files.intersection(self.read(dates).inputFiles())
-            for folder in {file.split("/")[-2] for file in stale_files}:
-                Table(self.spark, f"{self.path}/{folder}", ddl(self.schema, without="date")).replace(self._read([]))
-
-    def merge(self, dates: Collection[DateText], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``dates`` by ``combine`` of their stored rows. Combining twice must equal combining once.
-
-        The stored rows may be the only copy, so the result is written aside in full before any date
-        is swapped. A stop before that leaves the table as it was; a stop after it is made good by
-        :meth:`finish_merge`, with which every merge begins.
-        """
-        self.finish_merge()
-        if set(dates).intersection(self.dates()):
-            self._merged.replace(combine(self.read(dates)))
-            files.write_marker(self.spark, self._pending_dates, json.dumps(list(dates)))
-            self.finish_merge()
-        elif dates:
-            self.overwrite_loaded_dates(combine(self._read([])))
-
-    def finish_merge(self) -> None:
-        """Swap in the result of a merge that was written aside completely, if there is one."""
-        pending = files.read_marker(self.spark, self._pending_dates)
-        # A list that was cut off means that the swap had not begun.
-        if pending.endswith("]"):
-            self.replace_dates(self._merged.read(), json.loads(pending))
-            files.write_marker(self.spark, self._pending_dates, "")
-
-    @property
-    def _merged(self) -> Table:
-        return Table(self.spark, f"{self.path}/_merge/rows", self.columns)
+        self.merge(dates, lambda _: rows)
+
+    def merge(self, dates: SomeDates, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace ``dates`` by ``combine`` of their stored rows. Combining twice must equal combining once."""
+        self.finish_swap()
+        if stored := [day for day in self._folder_dates() if day in dates]:
+            self._swap(combine(self._read_dates(stored)), stored)
+        else:
+            self._overwrite_partitions(self._writer(combine(self._read([]))))
+
+    def _copy_in(self, replaced: list[DateText]) -> None:
+        fresh = self._aside._folder_dates()
+        self._overwrite_partitions(self._aside._read_dates(fresh).write.partitionBy("date"))
+        for day in set(replaced).difference(fresh):
+            files.require_replaceable(self.spark, self._folder(day))
+            Table(self.spark, self._folder(day), ddl(self.schema, without="date"))._overwrite(self._read([]))
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+
+    def _folder_dates(self) -> list[DateText]:
+        names = [name for name in files.names_in(self.spark, self.path) if name.startswith("date=")]
+        return [None if name.endswith(_NO_DATE) else name.removeprefix("date=") for name in names]
 
-    @property
-    def _pending_dates(self) -> str:
-        return f"{self.path}/_merge/pending_dates"
+    def _read_dates(self, stored: Collection[DateText], wanted: SomeDates = ALL_DATES) -> DataFrame:
+        return self._read(sorted(self._folder(day) for day in stored if day in wanted))
 
     def _folder(self, day: DateText) -> str:
         return f"{self.path}/date={day or _NO_DATE}"

@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample():
     """The source folder with the sample tables of a scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from doortally.periods import Dates
+from doortally.sources.changes import ChangeLog
 from doortally.sources.csv_files import write_csv
 from doortally.sources.store import DatedTable, Table
 from tests.rows import values
+from tests.stops import stopped_in_swap
 
 COLUMNS = "date date, key int, value string"
 
@@ -43,7 +45,7 @@ def test_unwritten_table_is_empty_and_an_empty_batch_writes_nothing(table, rows)
 def test_append_goes_by_column_name_and_keeps_rows_without_a_date(table, rows):
     table.append(rows((1, 1, "a"), (None, 2, "b")))
     assert values(table.read(), "date", "key", "value") == [(date(2024, 3, 1), 1, "a"), (None, 2, "b")]
-    assert values(table.read_latest_date(), "value") == ["a"]
+    assert values(table.read_day(), "value") == ["a"]
 
 
 def test_append_new_keeps_the_first_write_and_adds_no_file_without_new_keys(table, rows):
@@ -70,7 +72,7 @@ def test_batch_put_twice_counts_once(table, rows):
     assert values(table.read(), "value") == ["a", "b"]
 
 
-@pytest.mark.parametrize("write", ["replace", "merge"])
+@pytest.mark.parametrize("write", ["replace_dates", "merge"])
 def test_failed_write_leaves_the_earlier_table(table, rows, write):
     table.append(rows((1, 1, "old"), (2, 2, "old")))
     dates = {"2024-03-01", "2024-03-02"}
@@ -82,19 +84,45 @@ def test_failed_write_leaves_the_earlier_table(table, rows, write):
     assert values(table.read(), "value") == ["old", "old"]
 
 
-def test_merge_stopped_while_swapping_dates_is_finished_by_the_next(table, rows, monkeypatch):
-    table.append(rows((1, 1, "only copy"), (2, 2, "old")))
-    swap = DatedTable.replace_dates
+@pytest.mark.parametrize("write", ["replace_dates", "merge"])
+def test_after_a_stop_in_the_swap_the_new_rows_are_read_and_the_next_write_finishes_it(table, rows, write):
+    table.append(rows((1, 1, "only copy"), (2, 2, "old"), (3, 3, "emptied"), (4, 4, "untouched")))
+    dates = {"2024-03-01", "2024-03-02", "2024-03-03"}
+    with stopped_in_swap():
+        if write == "merge":
+            table.merge(dates, lambda stored: stored.where("key < 3").replace("old", "new"))
+        else:
+            table.replace_dates(rows((1, 1, "only copy"), (2, 2, "new")), dates)
+    assert values(table.spark.read.parquet(table.path), "value") == ["untouched"]
+    assert values(table.read(), "value") == ["new", "only copy", "untouched"]
+    assert values(table.read({"2024-03-02"}), "value") == ["new"]
+
+    table.append(rows((2, 5, "next")))
+    assert values(table.spark.read.parquet(table.path), "value") == ["new", "next", "only copy", "untouched"]
+
+
+def test_a_failed_replacement_leaves_the_old_table_and_a_stopped_one_the_new(spark, tmp_path, rows):
+    snapshot = Table(spark, str(tmp_path / "snapshot"), COLUMNS)
+    snapshot.replace(rows((1, 1, "old")))
+    with pytest.raises(Exception, match="lost"):
+        snapshot.replace(failing(rows((1, 1, ""), (2, 2, ""))))
+    assert values(snapshot.read(), "value") == ["old"]
+    with stopped_in_swap():
+        snapshot.replace(rows((1, 1, "new")))
+    assert values(snapshot.read(), "value") == ["new"]
+
+
+def test_a_change_log_appends_only_differences_and_is_compacted_once_most_cancel_out(spark, tmp_path, rows):
+    changes, dates = ChangeLog(spark, str(tmp_path / "changes"), COLUMNS), {"2024-03-01"}
+    changes.add(rows((1, 1, "twice"), (1, 1, "twice"), (1, 2, "same"), (1, 3, "a"), (2, 4, "other date")))
 
-    def lose_a_date_and_stop(self, merged, dates):
-        swap(self, merged.limit(0), {"2024-03-01"})
-        raise KeyboardInterrupt
+    def logged_after(value):
+        changes.revise(dates, lambda stored: stored.where("key > 1"), rows((1, 2, "same"), (1, 3, value)))
+        changes.compact()
+        assert values(changes.read(), "value") == [value, "other date", "same", "twice", "twice"]
+        return changes.log.read(dates).count()
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(DatedTable, "replace_dates", lose_a_date_and_stop)
-        table.merge({"2024-03-01", "2024-03-02"}, lambda stored: stored.replace("old", "new"))
-    table.merge({"2024-03-03"}, lambda stored: stored.unionByName(rows((3, 3, "next"))))
-    assert values(table.read(), "key", "value") == [(1, "only copy"), (2, "new"), (3, "next")]
+    assert [logged_after(value) for value in "abbcd"] == [4, 6, 6, 8, 3]
 
 
 def test_snapshot_ids_restart_and_an_empty_report_empties_the_table(spark, tmp_path, rows):
