@@ -1,20 +1,13 @@
--- uses: far_readings
--- The result when all files come in one batch. The watermark counts in milliseconds and starts at 1970.
-WITH plausible AS (
-    SELECT *, date_trunc('millisecond', max(wall) OVER ()) - INTERVAL 30 MINUTE AS watermark
+-- uses: far_readings, bucket_peaks
+-- The result when all files come in one batch.
+WITH clocks AS (
+    SELECT client_id, zone_id, device_id,
+        make_timestamp(max(epoch_us(least(recording_time, created_at)))) + INTERVAL 7 HOUR AS clock
     FROM far_readings
-    WHERE visitor_peak IS NOT NULL AND epoch_us(recording_time) - epoch_us(created_at) <= 300000000
-        AND epoch_us(recording_time) >= 0
-), winners AS (
-    SELECT *
-    FROM plausible
-    WHERE bucket + INTERVAL 5 MINUTE <= watermark
-    QUALIFY row_number() OVER (
-        PARTITION BY bucket, client_id, zone_id, device_id
-        ORDER BY visitor_peak DESC, created_at DESC, recording_time DESC,
-            male_peak DESC NULLS LAST, female_peak DESC NULLS LAST
-    ) = 1
+    WHERE visitor_peak IS NOT NULL AND created_at <= now() + INTERVAL 5 MINUTE
+    GROUP BY ALL
 )
-SELECT date, client_id, client_name, zone_id, zone_name, device_id, bucket_label AS hour,
-    if(n >= 0, label, NULL) AS gender, if(n >= 0, n, 0) AS count
-FROM (SELECT *, unnest(['female', 'male']) AS label, unnest([female_peak, male_peak]) AS n FROM winners)
+SELECT date, client_id, client_name, zone_id, zone_name, device_id, bucket_label AS hour, gender, count,
+    coalesce(bucket + INTERVAL 35 MINUTE <= clock, false) AS is_final
+FROM bucket_peaks LEFT JOIN clocks USING (client_id, zone_id, device_id)
+WHERE NOT on_time_only

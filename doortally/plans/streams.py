@@ -28,7 +28,7 @@ def stream_monitor_peak(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_final_peaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute peaks, each written once when the watermark has passed its bucket."""
+    """Five-minute peaks, each final once its camera's clock is half an hour past its bucket."""
     return _catch_up(final_peaks.FinalPeaks, spark, folder)
 
 

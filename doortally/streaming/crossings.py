@@ -16,12 +16,13 @@ from doortally.operators.crossings import pairable, split_crossings
 from doortally.operators.detections import timed_detections
 from doortally.operators.pairing import GROUP, fifo_stays, pair
 from doortally.operators.sets import union_all
-from doortally.operators.sightings import CELL, entry_cells, match_sightings, sighting_cells
+from doortally.operators.sightings import CELL, REACH, entry_cells, match_sightings, sighting_cells
 from doortally.periods import falls_on
-from doortally.reports.occupancy import in_sliding_windows, occupancy_by_bucket, sliding_footfall
+from doortally.reports.occupancy import WINDOW_LENGTH, in_sliding_windows, occupancy_by_bucket, sliding_footfall
 from doortally.schemas import CAMERA_DDL, TRACK, TRACK_DDL, ZONE, ZONE_DAY, ZONE_DDL
+from doortally.sources.changes import ChangeLog
 from doortally.sources.store import DatedTable, dates_in
-from doortally.streaming.merging import MergingStream, Touched, within_delay
+from doortally.streaming.merging import MergingStream, Touched, during, span_of, within_delay
 from doortally.workspace import side_by_side
 
 _CROSSING = "date date, time timestamp, is_entry boolean"
@@ -38,8 +39,8 @@ class PairFifo(MergingStream):
         return self.journal_table("journal", f"{_CROSSING}, {CAMERA_DDL}, gender string")
 
     @cached_property
-    def stays(self) -> DatedTable:
-        return self.dated_table("stays", PAIRS)
+    def stays(self) -> ChangeLog:
+        return self.change_log("stays", PAIRS)
 
     def prepare(self, crossings: DataFrame) -> DataFrame:
         return pairable(crossings, self.tz).withColumn("on_time", within_delay("time"))
@@ -47,7 +48,7 @@ class PairFifo(MergingStream):
     def apply(self, crossings: DataFrame, batch: int) -> None:
         dates, touched = self.file_batch(self.journal, crossings, batch), Touched(crossings, GROUP)
         stays = pair(touched.among(self.journal.read(dates)), GROUP, fifo_stays)
-        self.stays.merge(dates, touched.replaced_by(stays))
+        self.revise(self.stays, dates, touched, stays, batch)
 
     def result(self) -> DataFrame:
         return self.stays.read()
@@ -73,13 +74,13 @@ class ZoneOccupancy(_ZoneCounts):
     name = "zone_occupancy"
 
     @cached_property
-    def buckets(self) -> DatedTable:
+    def buckets(self) -> ChangeLog:
         counts = "entries bigint, exits bigint, ignored_exits bigint, peak bigint, closing bigint"
-        return self.dated_table("buckets", f"date date, {ZONE_DDL}, bucket_start timestamp, {counts}")
+        return self.change_log("buckets", f"date date, {ZONE_DDL}, bucket_start timestamp, {counts}")
 
     def apply(self, crossings: DataFrame, batch: int) -> None:
         dates, touched = self.file_batch(self.journal, crossings, batch), Touched(crossings, ZONE_DAY)
-        self.buckets.merge(dates, touched.replaced_by(occupancy_by_bucket(touched.among(self.journal.read(dates)))))
+        self.revise(self.buckets, dates, touched, occupancy_by_bucket(touched.among(self.journal.read(dates))), batch)
 
     def result(self) -> DataFrame:
         return self.buckets.read().drop("date")
@@ -91,9 +92,9 @@ class SlidingFootfall(_ZoneCounts):
     name = "sliding_footfall"
 
     @cached_property
-    def windows(self) -> DatedTable:
+    def windows(self) -> ChangeLog:
         counts = "window_start timestamp, window_end timestamp, entries bigint, exits bigint"
-        return self.dated_table("windows", f"date date, {ZONE_DDL}, {counts}")
+        return self.change_log("windows", f"date date, {ZONE_DDL}, {counts}")
 
     def apply(self, crossings: DataFrame, batch: int) -> None:
         def dated(windows: DataFrame) -> DataFrame:
@@ -101,10 +102,12 @@ class SlidingFootfall(_ZoneCounts):
 
         self.journal.put_batch(crossings, batch)
         windowed = in_sliding_windows(crossings)
-        dates = dates_in(dated(windowed))
-        touched = Touched(windowed, [*ZONE, "window_start"], falls_on("window_start", dates, self.tz))
-        known = touched.among(in_sliding_windows(self.journal.read_with_following(dates)))
-        self.windows.merge(dates, touched.replaced_by(dated(sliding_footfall(known))))
+        dates, (first, last) = dates_in(dated(windowed)), span_of(windowed, F.unix_micros("window_start"))
+        scope = during("window_start", first, last) & falls_on("window_start", dates, self.tz)
+        touched = Touched(windowed, [*ZONE, "window_start"], scope)
+        journal = self.journal.read_with_following(dates).where(during("time", first, last + WINDOW_LENGTH))
+        known = touched.among(in_sliding_windows(journal))
+        self.revise(self.windows, dates, touched, dated(sliding_footfall(known)), batch)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("date")
@@ -125,8 +128,8 @@ class EntrySightings(MergingStream):
         return self.journal_table("sightings", f"date date, {TRACK_DDL}, sighted_at timestamp")
 
     @cached_property
-    def matches(self) -> DatedTable:
-        return self.dated_table("matches", f"{self.entries.columns}, cell bigint, tracks bigint, first_delay_us bigint")
+    def matches(self) -> ChangeLog:
+        return self.change_log("matches", f"{self.entries.columns}, cell bigint, tracks bigint, first_delay_us bigint")
 
     def prepare(self, crossings: DataFrame, detections: DataFrame) -> DataFrame:
         entries = crossings.where((F.col("activity") == "in") & all_present(*ZONE, "activity_date"))
@@ -142,18 +145,18 @@ class EntrySightings(MergingStream):
         entries, sightings = rows.where(F.isnotnull("activity_date")), rows.where(F.isnotnull("sighted_at"))
         cells = union_all(entry_cells(entries), sighting_cells(sightings))
         cell_start = F.timestamp_micros("cell")
-        dates, *_ = side_by_side(
+        dates, (first, last), *_ = side_by_side(
             self.spark,
             lambda: dates_in(cells.withColumn("date", local_date(cell_start, self.tz))),
+            lambda: span_of(cells, F.col("cell")),
             lambda: self.entries.put_batch(entries, batch),
             lambda: self.sightings.put_batch(sightings, batch),
         )
-        touched = Touched(cells, CELL, falls_on(cell_start, dates, self.tz))
-        matches = match_sightings(
-            touched.among(entry_cells(self.entries.read(dates))).distinct(),
-            touched.among(sighting_cells(self.sightings.read_with_following(dates))),
-        )
-        self.matches.merge(dates, touched.replaced_by(matches))
+        touched = Touched(cells, CELL, F.col("cell").between(first, last) & falls_on(cell_start, dates, self.tz))
+        entries = self.entries.read(dates).where(during("activity_date", first, last + REACH))
+        sightings = self.sightings.read_with_following(dates).where(during("sighted_at", first, last + 2 * REACH))
+        entries, sightings = touched.among(entry_cells(entries)), touched.among(sighting_cells(sightings))
+        self.revise(self.matches, dates, touched, match_sightings(entries.distinct(), sightings), batch)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("date", "cell")

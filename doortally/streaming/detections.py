@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import date_of, instant_of, local_date, slice_end, wall_micros
+from doortally.functions.clock import date_of, instant_of, local_date, slice_end, wall_micros, wall_time
 from doortally.functions.nulls import all_present
 from doortally.jobs.warehouse import FIRST_VISITS, VISITS
 from doortally.operators.detections import timed_detections
@@ -19,8 +19,9 @@ from doortally.operators.tracks import MAX_SILENCE, number_appearances, resolve_
 from doortally.operators.visits import far_frames, first_visits, slice_visits, upsert_visits
 from doortally.periods import falls_on
 from doortally.schemas import SPAN_DDL, TRACK, TRACK_DDL
+from doortally.sources.changes import ChangeLog
 from doortally.sources.store import DatedTable, dates_in
-from doortally.streaming.merging import MergingStream, Touched, within_delay
+from doortally.streaming.merging import MergingStream, Touched, during, span_of, within_delay
 from doortally.workspace import checkpoint
 
 _FRAME = f"date date, {TRACK_DDL}, seen_at timestamp_ntz, gender string, confidence double"
@@ -46,12 +47,12 @@ class _Visits(MergingStream):
         return self.journal_table("journal", f"{_FRAME}, created_at timestamp")
 
     @cached_property
-    def slices(self) -> DatedTable:
-        return self.dated_table("slices", FIRST_VISITS)
+    def slices(self) -> ChangeLog:
+        return self.change_log("slices", FIRST_VISITS)
 
     @cached_property
-    def visits(self) -> DatedTable:
-        return self.dated_table("visits", self.columns)
+    def visits(self) -> ChangeLog:
+        return self.change_log("visits", self.columns)
 
     def prepare(self, detections: DataFrame) -> DataFrame:
         frames = far_frames(detections).withColumn("created_at", slice_end("created_at"))
@@ -59,15 +60,15 @@ class _Visits(MergingStream):
 
     def apply(self, frames: DataFrame, batch: int) -> None:
         arrival_dates = self.file_batch(self.journal, frames, batch)
-        first, last = frames.agg(F.unix_micros(F.min("created_at")), F.unix_micros(F.max("created_at"))).first()
         # Batches come roughly in arrival order, so these bounds skip nearly all of the journal's files.
-        in_range = F.col("created_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        in_range = during("created_at", *span_of(frames, F.unix_micros("created_at")))
         touched = Touched(frames, [*TRACK, "created_at"], in_range & falls_on("created_at", arrival_dates, self.tz))
 
         known = touched.among(self.journal.read(arrival_dates))
         dates = dates_in(known.withColumn("date", F.col("seen_at").cast("date"))) - {None}
-        self.slices.merge(dates, touched.replaced_by(slice_visits(known)))
-        self.visits.replace_dates(self.fold(self.slices.read(dates)), dates)
+        self.revise(self.slices, dates, touched, slice_visits(known), batch)
+        tracks = Touched(frames, TRACK)
+        self.revise(self.visits, dates, tracks, self.fold(self.slices.read(dates, tracks.among)), batch)
 
     def result(self) -> DataFrame:
         return self.visits.read()
@@ -104,9 +105,9 @@ class DemographicTracks(MergingStream):
         return self.journal_table("journal", f"{_FRAME}, age int, emotion string")
 
     @cached_property
-    def appearances(self) -> DatedTable:
+    def appearances(self) -> ChangeLog:
         person = "gender string, age int, emotion string, confidence double"
-        return self.dated_table("appearances", f"date date, {TRACK_DDL}, {SPAN_DDL}, sightings bigint, {person}")
+        return self.change_log("appearances", f"date date, {TRACK_DDL}, {SPAN_DDL}, sightings bigint, {person}")
 
     def prepare(self, detections: DataFrame) -> DataFrame:
         frames = timed_detections(detections.where(all_present("created_at")), "near")
@@ -114,19 +115,19 @@ class DemographicTracks(MergingStream):
         return frames.withColumns({"date": F.col("seen_at").cast("date"), "on_time": on_time})
 
     def apply(self, frames: DataFrame, batch: int) -> None:
-        self.appearances.finish_merge()
+        self.appearances.log.finish_swap()
         stretches, dates = self._open_stretches(frames, self.file_batch(self.journal, frames, batch))
-        known = Touched(stretches, TRACK).among(self.journal.read(dates))
-        people = resolve_people(number_appearances(known), [*TRACK, "appearance_no"])
+        first, last = span_of(stretches.select(F.explode(F.array("start", "end")).alias("at")), F.col("at"))
+        journal = self.journal.read(dates).where(F.col("seen_at").between(*map(wall_time, map(F.lit, (first, last)))))
+        touched = Touched(stretches, TRACK)
+        people = resolve_people(number_appearances(touched.among(journal)), [*TRACK, "appearance_no"])
 
         in_stretch = wall_micros("time_out").between(F.col("start"), F.col("end"))
         fresh = people.join(stretches, TRACK).where(in_stretch).withColumn("date", F.col("time_out").cast("date"))
-
-        def replace_stretches(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(stretches, TRACK, "left").where(F.isnull("start") | ~in_stretch)
-            return untouched.select(stored.columns).union(fresh.select(stored.columns))
-
-        self.appearances.merge(dates, replace_stretches)
+        stored = self.appearances.read(dates, touched.among)
+        outside = stored.join(stretches, TRACK, "left").where(F.isnull("start") | ~in_stretch)
+        revised = outside.select(stored.columns).union(fresh.select(stored.columns))
+        self.revise(self.appearances, dates, touched, revised, batch)
 
     def result(self) -> DataFrame:
         return self.appearances.read().drop("date")
@@ -134,7 +135,7 @@ class DemographicTracks(MergingStream):
     def _open_stretches(self, frames: DataFrame, dates: set[str]) -> tuple[DataFrame, set[str]]:
         """Per track, the ``start`` and ``end`` of all that new frames can change; and the dates that this is on."""
         new = checkpoint(track_spans(frames))
-        if not dates or not self.appearances.exists():
+        if not dates or not self.appearances.log.exists():
             return new, dates
         reopened = checkpoint(self._appearances_near(new))
         days = F.explode(F.sequence(date_of(F.col("start")), date_of(F.col("end"))))
@@ -142,10 +143,13 @@ class DemographicTracks(MergingStream):
         return checkpoint(widest), dates | dates_in(reopened.select(days.alias("date")))
 
     def _appearances_near(self, new: DataFrame) -> DataFrame:
-        """The spans of the stored appearances that a track's new frames can extend or join."""
+        """The spans of the stored appearances that a track's new frames can extend or join.
+
+        Appearances only grow, so the log's replaced ones do no harm, and they stand in for any that a stop lost.
+        """
         earliest, latest = F.col("start") - MAX_SILENCE, F.col("end") + MAX_SILENCE
         first_date = min(dates_in(new.withColumn("date", date_of(earliest))))
-        recent = self.appearances.read({day for day in self.appearances.dates() if day >= first_date})
+        recent = self.appearances.log.read({day for day in self.appearances.log.dates() if day >= first_date})
         start, end = wall_micros("time_in"), wall_micros("time_out")
         near = recent.join(new, TRACK).where((end >= earliest) & (start <= latest))
         return near.select(*TRACK, start.alias("start"), end.alias("end"))

@@ -1,43 +1,97 @@
-"""Five-minute peaks written once and never touched again, for fleets too large to rewrite a date per batch.
+"""Five-minute peaks that are written once and never touched again, for readers that can't take corrections.
 
-This trades completeness for cost. Open buckets live in Spark's state store, and a bucket is appended
-when the watermark passes its end. A reading that comes later still is left to the daily job.
+Each camera has its own watermark, so no row can close another camera's buckets, and a camera that sends its backlog
+after an outage loses nothing. A camera's *clock* is the latest time that one of its readings was recorded at and
+arrived by. A reading that claims to have arrived after its batch began, a time no row can set, moves no clock.
 """
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from doortally.functions.clock import FIVE_MINUTES, micros_between
-from doortally.operators.counters import BUCKET_PEAK, far_readings
+from doortally.functions.clock import FIVE_MINUTES, MINUTE, bucket_start, local_date, micros_between
+from doortally.functions.nulls import all_present
+from doortally.operators.counters import BUCKET_PEAK
 from doortally.operators.names import enrich_names
 from doortally.reports.monitor import peak_split
-from doortally.schemas import CAMERA_DAY
+from doortally.schemas import CAMERA, CAMERA_DDL
+from doortally.sources.store import DatedTable, Table
 from doortally.streaming.base import Stream
+from doortally.workspace import checkpoint, side_by_side
+
+_READING = (
+    f"date date, {CAMERA_DDL}, bucket_start timestamp, "
+    "visitor_peak int, created_at timestamp, recording_time timestamp, male_peak int, female_peak int"
+)
 
 
 class FinalPeaks(Stream):
-    """Append each camera's bucket once readings recorded half an hour after its end have come in."""
+    """Append each camera's bucket to ``final`` once its clock is half an hour past the bucket's end.
+
+    Until then the bucket is in ``open``. A far-camera reading that can't compete is kept in ``too_late``, with the
+    reason ``bucket_closed`` or, if it lacks its camera, time or peak, ``incomplete``.
+    """
 
     name = "final_peaks"
     feeds = ("line_counts",)
-    wait = "30 minutes"
+    wait = 30 * MINUTE
+
+    @cached_property
+    def final(self) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/final", _READING)
+
+    @cached_property
+    def open(self) -> Table:
+        return Table(self.spark, f"{self.folder}/open", f"{_READING}, clock timestamp, as_of_batch bigint")
+
+    @cached_property
+    def too_late(self) -> Table:
+        return Table(self.spark, f"{self.folder}/too_late", f"id string, {_READING}, reason string")
 
     def prepare(self, line_counts: DataFrame) -> DataFrame:
-        # A single camera whose clock runs far ahead would otherwise close everybody's buckets early.
-        plausible = micros_between("created_at", "recording_time") <= FIVE_MINUTES
-        return (
-            BUCKET_PEAK.entrants(far_readings(line_counts.where(plausible), self.tz))
-            .withWatermark("recording_time", self.wait)
-            .groupBy(*CAMERA_DAY, F.window("recording_time", "5 minutes"))
-            .agg(F.max(F.struct(*BUCKET_PEAK.ranking)).alias("best"))
-            .select(*CAMERA_DAY, F.col("window.start").alias("bucket_start"), "best.*")
-        )
+        # In a stream this is the batch's own time, which Spark logs, so a redelivered batch sees it again.
+        borne_out = micros_between(F.current_timestamp(), "created_at") <= FIVE_MINUTES
+        derived = {
+            "date": local_date("recording_time", self.tz),
+            "bucket_start": bucket_start("recording_time"),
+            "clock": F.when(borne_out, F.least("recording_time", "created_at")),
+        }
+        return line_counts.where(F.col("camera_type") == "far").withColumns(derived)
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", f"{self.folder}/winners")
+        return writer.foreachBatch(self.apply)
+
+    def apply(self, readings: DataFrame, batch: int) -> None:
+        """``open`` is replaced last and names its batch, so a redelivered batch is either redone alike or skipped."""
+        before = checkpoint(self.open.read())
+        if not before.where(F.col("as_of_batch") >= batch).isEmpty():
+            return
+        is_closed = F.coalesce(micros_between("bucket_start", "watermark") >= FIVE_MINUTES + self.wait, F.lit(False))
+        reason = F.when(~all_present(*BUCKET_PEAK.keys, "visitor_peak"), "incomplete").when(is_closed, "bucket_closed")
+        watermarks = checkpoint(before.groupBy(CAMERA).agg(F.max("clock").alias("watermark")))
+        judged = checkpoint(readings.join(watermarks, CAMERA, "left").withColumn("reason", reason))
+
+        entrants = before.drop("as_of_batch")
+        buckets = checkpoint(
+            entrants.union(judged.where(F.isnull("reason")).select(entrants.columns))
+            .groupBy(*BUCKET_PEAK.keys)
+            .agg(F.max(F.struct(*BUCKET_PEAK.ranking)).alias("best"), F.max("clock").alias("clock"))
+            .select(*BUCKET_PEAK.keys, "best.*", F.max("clock").over(Window.partitionBy(CAMERA)).alias("watermark"))
+        )
+        side_by_side(
+            self.spark,
+            lambda: self.final.put_batch(buckets.where(is_closed), batch),
+            lambda: self.too_late.put_batch(judged.where(F.isnotnull("reason")), batch),
+        )
+        still_open = buckets.where(~is_closed).withColumnRenamed("watermark", "clock")
+        self.open.replace(still_open.withColumn("as_of_batch", F.lit(batch)))
 
     def result(self) -> DataFrame:
-        schema = self.prepare(self.source.line_counts()).schema
-        winners = self.spark.read.schema(schema).parquet(f"{self.folder}/winners")
-        return enrich_names(peak_split(winners, self.tz).drop("age"), self.source.masters())
+        """All peaks so far. Those that are not ``is_final`` can still change."""
+        final, still_open = (
+            peak_split(table.read(), self.tz).drop("age").withColumn("is_final", F.lit(table is self.final))
+            for table in (self.final, self.open)
+        )
+        return enrich_names(final.union(still_open), self.source.masters())

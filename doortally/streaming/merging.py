@@ -2,15 +2,15 @@
 
 Camera feeds arrive in any order, days late at times, and a watermark would drop such rows depending
 on where batches happen to end. So state lives in stored tables partitioned by date. A batch opens only
-the dates it touches and recomputes only the groups it touches. Whether a row is *too late* is decided
-from its own two timestamps, never from what else has arrived.
+the dates it touches, recomputes only the groups it touches, and appends only the rows that this changes.
+Whether a row is *too late* is decided from its own two timestamps, never from what else has arrived.
 
 Spark redelivers an unfinished batch after a restart, with the same number and rows. Every write is
-either filed under that number or a merge that may be repeated, so each row takes effect once.
+either filed under that number or a revision that may be repeated, so each row takes effect once.
 """
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -19,18 +19,32 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from doortally.functions.clock import DAY, micros_between
 from doortally.schemas import ddl
-from doortally.sources.store import DatedTable, Table, dates_in
+from doortally.sources.changes import ChangeLog
+from doortally.sources.store import DatedTable, SomeDates, Table, dates_in
 from doortally.streaming.base import Stream
 from doortally.workspace import cached, checkpoint, side_by_side
 
 MAX_DELAY = DAY
 
+# Every so many batches, the revised dates are checked for logs that are worth compacting.
+COMPACTION_INTERVAL = 12
+
 
 def within_delay(event_time: Column | str) -> Column:
     """Whether a row is known to have arrived at most ``MAX_DELAY`` after it happened."""
     return F.coalesce(micros_between(event_time, "created_at") <= MAX_DELAY, F.lit(False))
 
 
+def span_of(rows: DataFrame, micros: Column) -> tuple[int, int]:
+    """The first and last of a batch's times. As constants in a filter, they let Spark skip files and row groups."""
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    return (0, -1) if first is None else (first, last)
+
+
+def during(instant: str, first: int, last: int) -> Column:
+    return F.col(instant).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+
+
 class Touched:
     """The groups that a batch has rows of, as a filter that needs no shuffle and so meets no hot key.
 
@@ -46,18 +60,11 @@ class Touched:
         word = F.pmod(F.shiftright(code, 6), F.lit(self.WORDS))
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
         self._bitmap = F.broadcast(checkpoint(batch.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))))
-        self._is_touched = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0) & scope
+        self._is_touched = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+        self._scope = F.lit(scope)
 
     def among(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._bitmap, self._is_touched, "left_semi")
-
-    def replaced_by(self, recomputed: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """For a merge: from stored rows to the same with the touched groups' rows exchanged."""
-
-        def exchange(stored: DataFrame) -> DataFrame:
-            return stored.join(self._bitmap, self._is_touched, "left_anti").union(recomputed.select(stored.columns))
-
-        return exchange
+        return rows.where(self._scope).join(self._bitmap, self._is_touched, "left_semi")
 
 
 class MergingStream(Stream):
@@ -73,6 +80,15 @@ class MergingStream(Stream):
     def dated_table(self, name: str, columns: str) -> DatedTable:
         return DatedTable(self.spark, f"{self.folder}/{name}", columns)
 
+    def change_log(self, name: str, columns: str) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.folder}/{name}", columns)
+
+    def revise(self, table: ChangeLog, dates: SomeDates, touched: Touched, rows: DataFrame, batch: int) -> None:
+        """Make ``rows`` all that the touched groups have on ``dates``."""
+        table.revise(dates, touched.among, rows)
+        if (batch + 1) % COMPACTION_INTERVAL == 0:
+            table.compact(dates)
+
     def journal_table(self, name: str, columns: str) -> DatedTable:
         """A table in which batches are filed as they come."""
         return DatedTable(self.spark, f"{self.folder}/{name}", columns, as_read=True)

@@ -23,8 +23,9 @@ from doortally.operators.ordered import earlier_rows
 from doortally.reports.monitor import peak_split
 from doortally.schemas import CAMERA, CAMERA_DAY, CAMERA_DDL, ddl
 from doortally.sources import export
+from doortally.sources.changes import ChangeLog
 from doortally.sources.store import DatedTable, Table, dates_in
-from doortally.streaming.merging import MergingStream
+from doortally.streaming.merging import MergingStream, Touched, during, span_of
 from doortally.workspace import checkpoint, side_by_side
 
 
@@ -63,9 +64,9 @@ class _WinningReadings(MergingStream):
     contest: ClassVar[Contest]
 
     @cached_property
-    def winners(self) -> DatedTable:
+    def winners(self) -> ChangeLog:
         entrants = self.contest.entrants(far_readings(self.source.line_counts(), self.tz))
-        return self.dated_table("winners", ddl(entrants.schema))
+        return self.change_log("winners", ddl(entrants.schema))
 
     def prepare(self, line_counts: DataFrame) -> DataFrame:
         readings = far_readings(line_counts, self.tz).where(all_present(self.contest.ranking[0]))
@@ -74,7 +75,16 @@ class _WinningReadings(MergingStream):
 
     def apply(self, readings: DataFrame, batch: int) -> None:
         entrants = self.contest.entrants(readings)
-        self.winners.merge(dates_in(entrants), lambda stored: self.contest.winners(stored.unionByName(entrants)))
+        if not self.winners.log.dates():
+            self.winners.add(self.contest.winners(entrants))
+            return
+        self.winners.log.finish_swap()
+        dates, touched = dates_in(entrants), self.touched(entrants)
+        winners = self.contest.winners(self.winners.read(dates, touched.among).unionByName(entrants))
+        self.revise(self.winners, dates, touched, winners, batch)
+
+    def touched(self, entrants: DataFrame) -> Touched:
+        return Touched(entrants, self.contest.keys)
 
 
 class MonitorState(_WinningReadings):
@@ -95,6 +105,10 @@ class MonitorPeak(_WinningReadings):
     name = "monitor_peak"
     contest = BUCKET_PEAK
 
+    def touched(self, entrants: DataFrame) -> Touched:
+        buckets = span_of(entrants, F.unix_micros("bucket_start"))
+        return Touched(entrants, self.contest.keys, during("bucket_start", *buckets))
+
     def result(self) -> DataFrame:
         return enrich_names(peak_split(self.winners.read(), self.tz).drop("age"), self.source.masters())
 
@@ -125,7 +139,6 @@ class CameraSilence(MergingStream):
         arrival_dates = dates_in(heard)
         if not arrival_dates:
             return
-        self.spells.finish_merge()
         later_dates = {day for day in self.spells.dates() if day and day >= min(arrival_dates)}
         # No silence fits inside a bucket of its own length, so each bucket is a piece of one spell.
         pieces = (

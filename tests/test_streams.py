@@ -2,10 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doortally.reports.monitor import monitor_peak
 from doortally.sources.feeds import Source
+from doortally.sources.store import Table
 from doortally.streaming.catalog import STREAMS
 from doortally.streaming.crossings import EntrySightings, PairFifo, SlidingFootfall
 from doortally.streaming.detections import DemographicTracks, VisitsUpsert
@@ -16,6 +19,8 @@ from tests import awkward
 from tests.compare import assert_same, stated
 from tests.rows import at, crossing, detection, exported, reading, values, wall, write_source
 
+WAYS = [(0, "in"), (3, "out")]
+
 
 def crashing_after_its_writes(stream_type):
     class Crashing(stream_type):
@@ -102,15 +107,68 @@ def test_late_reading_corrects_its_bucket_until_the_day_ends(feed):
     assert values(stream.too_late.read(), "id") == [too_late["id"]]
 
 
-def test_final_peak_takes_corrections_until_the_watermark_passes_and_ignores_a_runaway_clock(feed):
+def test_final_peak_takes_corrections_until_its_own_cameras_watermark_passes(feed):
     def women_after(*readings):
-        return values(feed(FinalPeaks, line_counts=list(readings)).result().where("gender = 'female'"), "hour", "count")
+        stream = feed(FinalPeaks, line_counts=list(readings))
+        first_bucket = stream.result().where("gender = 'female' AND device_id = 1 AND hour = '10:00 - 10:05'")
+        return values(first_bucket, "count", "is_final"), values(stream.too_late.read(), "id", "reason")
+
+    wrong_clocks = [reading(f"{year}-01-01 00:00", device_id=2) for year in (1969, 2025, 2030)]
+    wrong_clocks += [reading("2999-01-01 00:00"), reading("2025-01-01 00:00", arrived="10:02")]
+    assert women_after(reading("10:01", visitor_peak=2, female_peak=2), *wrong_clocks) == ([(2, False)], [])
+    correction = reading("10:02", created_at=None, visitor_peak=3, female_peak=3)
+    assert women_after(correction, reading("10:35")) == ([(3, True)], [])
+    excluded = [reading("10:03", "10:36", id="a", visitor_peak=9), reading("10:36", id="b", zone_id=None)]
+    assert women_after(*excluded) == ([(3, True)], [("a", "bucket_closed"), ("b", "incomplete")])
+
+
+@pytest.mark.parametrize("stop", ["after all writes", "before the open buckets"])
+def test_final_peaks_of_readings_in_order_equal_the_batch_report_despite_a_restart(feed, stop, monkeypatch):
+    times = [f"{hour}:{minute:02}" for hour in (10, 11, 12) for minute in range(0, 60, 2)]
+    readings = [reading(time, device_id=n % 2, visitor_peak=n % 7, male_peak=n) for n, time in enumerate(times)]
+    feed(FinalPeaks, line_counts=readings[:31])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        if stop == "before the open buckets":
+            patch.setattr(Table, "replace", lambda *_: None)
+        feed(crashing_after_its_writes(FinalPeaks), line_counts=readings[31:62])
+    stream = feed(FinalPeaks, line_counts=readings[62:])
+    columns = ["device_id", "hour", "gender", "count"]
+    assert values(stream.result(), *columns) == values(monitor_peak(stream.source.line_counts()), *columns)
+    assert stream.too_late.read().isEmpty() and stream.open.read().count() == 2 * 7
+
 
-    runaway = reading("2030-01-01 00:00", arrived="10:02", device_id=2)
-    assert women_after(reading("10:01", visitor_peak=2, female_peak=2), runaway) == []
-    correction = reading("10:02", arrived="10:30", visitor_peak=3, female_peak=3)
-    assert women_after(correction, reading("10:35")) == [("10:00 - 10:05", 3)]
-    assert women_after(reading("10:03", arrived="10:36", visitor_peak=9, female_peak=9)) == [("10:00 - 10:05", 3)]
+@pytest.fixture(scope="module")
+def written_per_batch(ahead, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("days")
+
+    def run_a_day(name):
+        """Every hour brings as much as the one before, from the same cameras."""
+        folder, seen, written = root / name, set(), []
+        for hour in range(10, 15):
+            visits = [(f"{hour}:{10 + minute}", {"device_id": minute % 3}) for minute in range(20)]
+            write_source(
+                folder,
+                line_counts=[reading(time, **camera) for time, camera in visits],
+                crossings=[crossing(f"{time}:{s}0", way, **camera) for time, camera in visits for s, way in WAYS],
+                detections=[
+                    detection(time, time.replace(":", ""), camera_type=kind, **camera)
+                    for time, camera in visits
+                    for kind in ("near", "far")
+                ],
+            )
+            STREAMS[name](Source(spark, str(folder)), f"{folder}/target").catch_up()
+            new_files = set((folder / "target").rglob("*.parquet")) - seen
+            written.append(sum(pq.read_metadata(file).num_rows for file in new_files))
+            seen |= new_files
+        return written
+
+    return ahead(test_rows_written_follow_the_batch_and_not_the_stored_day, run_a_day)
+
+
+@pytest.mark.parametrize("name", sorted(set(STREAMS) - {"ingest_line_counts", "camera_silence"}))
+def test_rows_written_follow_the_batch_and_not_the_stored_day(written_per_batch, name):
+    _, *later = written_per_batch(name)
+    assert len(set(later)) == 1 and later[0] > 0
 
 
 def test_alert_is_raised_by_other_cameras_then_closed_then_withdrawn(feed):
