@@ -1,6 +1,7 @@
 """Loading the item export: readings are appended, crossings and detections staged, bad lines quarantined.
 
-A line is known by its ``line_no``, so loading it a second time adds nothing.
+A line is known by its ``line_no`` and some of its content, so loading it a second time adds nothing, and a new
+export that counts from 1 again isn't mistaken for the old one.
 """
 
 from pyspark.sql import DataFrame
@@ -9,22 +10,22 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import DEFAULT_TZ, local_date
 from doortally.jobs.warehouse import Warehouse
 from doortally.periods import ALL_ARRIVALS, ALL_DATES, Arrivals, Dates
-from doortally.schemas import TABLES, ddl
-from doortally.sources import export
+from doortally.sources import export, files
 from doortally.sources.feeds import Source
-from doortally.sources.store import DatedTable, Table
+from doortally.sources.store import DatedTable
 from doortally.workspace import cached, checkpoint, side_by_side
 
-# More than the number, so that a new export that counts from 1 again isn't mistaken for the old one.
-_LOADED_LINE = ["line_no", "created_at"]
+_LOADED_LINE = ["line_no", "created_at", "id_dynamo"]
+_QUARANTINED_LINE = ["line_no", "feed", "payload"]
 
 
 def import_files(source: Source, path: str, feed: str) -> None:
-    """Append one feed's JSON-lines files to the source's export, numbered on from its last line."""
-    table = Table(source.spark, source.path("feed_export"), ddl(TABLES["feed_export"]))
-    (last_line_no,) = table.read().agg(F.max("line_no")).first()
+    """Append one feed's JSON-lines files to the source's export, numbered on from its last line and filed by hour."""
+    location, labels = source.path("feed_export"), export.folder_labels(feed)
+    last_line_no = files.exists(source.spark, location) and source.export().agg(F.max("line_no")).first()[0]
     lines = export.read_export_files(source.spark, path, feed)
-    table.append(lines.withColumn("line_no", F.col("line_no") + (last_line_no or 0)))
+    lines = lines.withColumns({"line_no": F.col("line_no") + (last_line_no or 0), **labels})
+    lines.write.partitionBy(*labels).mode("append").parquet(location)
 
 
 def accepted_readings(lines: DataFrame, tz: str) -> DataFrame:
@@ -33,25 +34,26 @@ def accepted_readings(lines: DataFrame, tz: str) -> DataFrame:
     return readings.withColumn("date", local_date("recording_time", tz))
 
 
-def load_readings(
-    lines: DataFrame, target: Warehouse, arrivals: Arrivals = ALL_ARRIVALS, tz: str = DEFAULT_TZ
-) -> int | None:
-    """Append the far-camera counter readings among export lines that arrived in a window to ``readings``.
+def load_readings(lines: DataFrame, target: Warehouse, tz: str = DEFAULT_TZ) -> None:
+    """Append all far-camera counter readings among export lines to ``readings``."""
+    with cached(export.decode(lines, "line_counts", tz)) as decoded:
+        store_readings(decoded, target, ALL_ARRIVALS, tz)
 
-    Returns the first line number that a later window can need; None if there is no telling.
-    """
-    line_no = F.col("line_no")
+
+def store_readings(decoded: DataFrame, target: Warehouse, arrivals: Arrivals, tz: str) -> None:
+    """Put the decoded counter lines that arrived in a window, and aren't stored yet, in ``readings`` or quarantine."""
     # A line without an arrival time is in no window, so it is quarantined by the first run that sees it.
-    is_due = arrivals.cover() | F.isnull("created_at")
-    is_due_or_ahead = is_due | Arrivals(after=arrivals.after).cover()
-    with cached(export.decode(lines, "line_counts", tz).where(is_due_or_ahead)) as decoded:
-        (next_line_no,), *_ = side_by_side(
-            target.spark,
-            decoded.agg(F.coalesce(F.min(F.when(~is_due, line_no)), F.max(line_no))).first,
-            lambda: _quarantine(decoded.where(is_due), target),
-            lambda: target.readings.append_new(accepted_readings(decoded.where(is_due), tz), _LOADED_LINE),
-        )
-    return next_line_no
+    due = decoded.where(arrivals.cover() | F.isnull("created_at"))
+    side_by_side(
+        target.spark,
+        lambda: quarantine(due, target),
+        lambda: target.readings.append_new(accepted_readings(due, tz), _LOADED_LINE),
+    )
+
+
+def quarantine(decoded: DataFrame, target: Warehouse) -> None:
+    """Keep the bad ones among decoded lines, each once."""
+    target.quarantine.append_new(export.quarantined(decoded), _QUARANTINED_LINE)
 
 
 def stage_crossings(source: Source, target: Warehouse, dates: Dates = ALL_DATES, tz: str = DEFAULT_TZ) -> None:
@@ -67,19 +69,16 @@ def stage_detections(source: Source, target: Warehouse, dates: Dates = ALL_DATES
 def validate_export(source: Source, target: Warehouse, tz: str = DEFAULT_TZ) -> DataFrame:
     """Quarantine the bad lines of all feeds, and count every line under its feed and outcome."""
     lines = checkpoint(export.outcomes(source.export(), tz))
-    _quarantine(lines, target)
+    quarantine(lines, target)
     return lines.groupBy("feed", "outcome").agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
 
 
 def _stage(source: Source, target: Warehouse, feed: str, staging: DatedTable, dates: Dates, tz: str) -> None:
-    lines = export.decode(source.export(), feed, tz).withColumn("date", local_date("created_at", tz))
+    lines = source.needing(dates.as_arrivals(source.spark, tz)).export(feed)
+    lines = export.decode(lines, feed, tz).withColumn("date", local_date("created_at", tz))
     with cached(lines.where(dates.cover_instant("created_at", tz) | F.isnull("created_at"))) as taken:
         side_by_side(
             target.spark,
-            lambda: _quarantine(taken, target),
+            lambda: quarantine(taken, target),
             lambda: staging.overwrite_loaded_dates(export.loaded(taken)),
         )
-
-
-def _quarantine(lines: DataFrame, target: Warehouse) -> None:
-    target.quarantine.append_new(export.quarantined(lines), ["line_no"])

@@ -1,42 +1,50 @@
 """The five-minute job: load newly arrived counter readings, then rebuild the two live snapshots."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ
-from doortally.jobs.ingest import load_readings
-from doortally.jobs.progress import Mark
+from doortally.jobs.ingest import store_readings
 from doortally.jobs.warehouse import Warehouse, publish_snapshot
 from doortally.periods import ALL_ARRIVALS, Arrivals
 from doortally.reports.monitor import monitor_peak, monitor_state
+from doortally.sources import export
 from doortally.sources.feeds import Source
-from doortally.workspace import side_by_side
-
-
-def run(source: Source, target: Warehouse, clock: datetime, tz: str = DEFAULT_TZ, catch_up: bool = False) -> None:
-    """Load the five minutes of arrivals that end at the clock's minute, and snapshot the latest date.
-
-    If earlier runs failed or were skipped, the window reaches back to the last one that finished.
-    With ``catch_up`` the whole export is taken. Either way no line is stored twice.
+from doortally.workspace import cached, side_by_side
+
+
+def run(
+    source: Source,
+    target: Warehouse,
+    clock: datetime,
+    tz: str = DEFAULT_TZ,
+    catch_up: bool = False,
+    day: date | None = None,
+) -> None:
+    """Load the five minutes of arrivals that end at the clock's minute, and snapshot ``day`` or the latest date.
+
+    Whatever else was created since the job's first run and is not stored yet is loaded too: lines of failed or skipped
+    runs, and lines that the export delivered late. With ``catch_up`` the whole export is taken. Only files that
+    can hold such lines are read, and no line is stored twice.
     """
-    poll, lines, arrivals = Arrivals.poll_at(clock), source.export(), ALL_ARRIVALS
-    if not catch_up:
-        done = target.monitor_progress.resume_point(poll.after)
-        arrivals = Arrivals(min(poll.after, done.through), poll.through)
-        # Arrival times are inside the JSON, so only line numbers spare a run from parsing the whole export.
-        if done.next_line_no is not None and done.through <= poll.after:
-            lines = lines.where(F.col("line_no") >= done.next_line_no)
-    next_line_no = load_readings(lines, target, arrivals, tz)
-
-    today, masters = as_line_counts(target.readings.read_latest_date()), source.masters()
-    side_by_side(
-        target.spark,
-        lambda: target.monitor_progress.record(Mark(poll.through, next_line_no)),
-        lambda: publish_snapshot(target.monitor_state, monitor_state(today, tz), masters, clock),
-        lambda: publish_snapshot(target.monitor_peak, monitor_peak(today, tz), masters, clock),
-    )
+    spark, cursor = target.spark, target.monitor_progress
+    poll = ALL_ARRIVALS if catch_up else Arrivals.poll_at(clock)
+    # The files are listed before the lines are, so that none counts as read without having been.
+    after, listing = side_by_side(spark, lambda: cursor.first_start(poll.after), source.export_files)
+    survey = cursor.survey(listing, arrivals := Arrivals(after, poll.through))
+
+    lines = export.decode(source.export_by_file().where(cursor.is_due(survey)), "line_counts", tz)
+    with cached(lines.where(Arrivals(after).cover() | F.isnull("created_at"))) as lines:
+        store_readings(lines, target, arrivals, tz)
+        readings, masters = as_line_counts(target.readings.read_day(day)), source.masters()
+        side_by_side(
+            spark,
+            lambda: cursor.advance(survey, lines, arrivals),
+            lambda: publish_snapshot(target.monitor_state, monitor_state(readings, tz), masters, clock),
+            lambda: publish_snapshot(target.monitor_peak, monitor_peak(readings, tz), masters, clock),
+        )
 
 
 def as_line_counts(readings: DataFrame) -> DataFrame:

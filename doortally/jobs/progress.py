@@ -1,40 +1,103 @@
-"""How far a five-minute job has got, so that a restart knows where to go on."""
+"""How far the five-minute jobs have got, so that a restart or a backfill knows what is left to do."""
 
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import local_date
-from doortally.periods import EPOCH, MICROSECOND, instant_literal
-from doortally.sources.store import DatedTable
+from doortally.functions.numbers import array_literal
+from doortally.periods import EPOCH, MICROSECOND, Arrivals
+from doortally.sources.store import Table
+from doortally.workspace import checkpoint
 
+# In a stored range, this stands for a start that is left open.
+_BEGINNING = -(1 << 63)
 
-class Mark(NamedTuple):
-    """Arrivals ``through`` this time are done. Export lines before ``next_line_no`` hold no later ones."""
+# Up to so many names of files are collected to narrow a scan. Beyond that, all files are scanned.
+_MAX_NAMED_FILES = 10_000
 
-    through: datetime | None
-    next_line_no: int | None = None
 
+def _micros(moment: datetime | None) -> int:
+    return (moment - EPOCH) // MICROSECOND if moment else _BEGINNING
 
-class Progress:
-    """A log with a row for every finished run."""
+
+def _moment(micros: int) -> datetime | None:
+    return None if micros == _BEGINNING else EPOCH + micros * MICROSECOND
+
+
+class ArrivalLog:
+    """The ranges of arrival times that runs have begun or finished. No two of them ever overlap.
+
+    Finished ranges that touch are stored as one, so a job that runs on schedule has a row or two.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.log = DatedTable(spark, path, "date date, through timestamp, next_line_no bigint")
-
-    def resume_point(self, first_start: datetime | None) -> Mark:
-        """Where the furthest run ended. The very first run logs its start, in case it never finishes."""
-        marks = self.log.read_latest_date().orderBy(F.desc("through")).select(F.unix_micros("through"), "next_line_no")
-        if furthest := marks.first():
-            micros, next_line_no = furthest
-            return Mark(EPOCH + micros * MICROSECOND, next_line_no)
-        if first_start:
-            self.record(Mark(first_start))
-        return Mark(first_start)
-
-    def record(self, mark: Mark) -> None:
-        through = instant_literal(mark.through)
-        row = {"date": local_date(through, "UTC"), "through": through, "next_line_no": F.lit(mark.next_line_no)}
-        self.log.append(self.log.spark.range(1, numPartitions=1).withColumns(row))
+        self.ranges = Table(spark, path, "after_us bigint, through_us bigint, finished boolean")
+
+    def begin(self, wanted: Arrivals) -> list[Arrivals]:
+        """Log and return what a run has to do: ranges that failed, exactly as they were, and the new parts of its own.
+
+        If runs were skipped, the range reaches back to the end of the last one.
+        """
+        ranges = sorted(map(tuple, self.ranges.read().collect()))
+        start, end = _micros(wanted.after), _micros(wanted.through)
+        start, gaps = min(start, ranges[-1][1]) if ranges else start, []
+        for after, through, _ in [*ranges, (end, end, True)]:
+            if start < min(after, end):
+                gaps.append((start, min(after, end), False))
+            start = max(start, through)
+        if gaps:
+            self._store(ranges := sorted(ranges + gaps))
+        return [Arrivals(_moment(after), _moment(through)) for after, through, finished in ranges if not finished]
+
+    def finish(self) -> None:
+        """Log that all begun ranges are done."""
+        joined = []
+        for after, through, _ in sorted(self.ranges.read().collect()):
+            joined.append((joined.pop()[0] if joined and joined[-1][1] == after else after, through, True))
+        self._store(joined)
+
+    def _store(self, ranges: list[tuple[int, int, bool]]) -> None:
+        schema = self.ranges.schema
+        rows = array_literal((dict(zip(schema.names, row, strict=True)) for row in ranges), schema.simpleString())
+        self.ranges.replace(self.ranges.spark.range(1, numPartitions=1).select(F.inline(rows)))
+
+
+class ExportCursor:
+    """Which files of an export may still hold lines that a polling job has not loaded.
+
+    A line can reach the export long after its item was created, and line numbers can start again. So neither times
+    nor numbers tell what is new, but files do. A file is read when it is new or changed, and again once the
+    earliest line that was still ahead of the clock, its ``next_due``, is not any more.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.start = Table(spark, f"{path}/start", "after_us bigint")
+        self.files = Table(spark, f"{path}/files", "path string, file string, after_us bigint, next_due timestamp")
+
+    def first_start(self, after: datetime | None) -> datetime | None:
+        """The earliest start of any run so far, this one included. It is logged at once, in case the run fails."""
+        logged = self.start.read().first()
+        if logged and logged.after_us <= _micros(after):
+            return _moment(logged.after_us)
+        self.start.replace(self.start.spark.range(1, numPartitions=1).select(F.lit(_micros(after)).alias("after_us")))
+        return after
+
+    def survey(self, listing: DataFrame, arrivals: Arrivals) -> DataFrame:
+        """Add to a listing of each ``path`` and ``file`` what is logged about it, and whether it is ``due``."""
+        is_due = F.isnull("after_us") | (F.col("after_us") > _micros(arrivals.after)) | arrivals.cover("next_due")
+        return checkpoint(listing.join(self.files.read(), ["path", "file"], "left").withColumn("due", is_due))
+
+    @staticmethod
+    def is_due(survey: DataFrame) -> Column:
+        """A condition on ``file`` that holds for all files that are due. Spark opens no others."""
+        due = [file for (file,) in survey.where("due").select("file").take(_MAX_NAMED_FILES + 1)]
+        return F.col("file").isin(due) if len(due) <= _MAX_NAMED_FILES else F.lit(True)
+
+    def advance(self, survey: DataFrame, lines: DataFrame, arrivals: Arrivals) -> None:
+        """Log that ``arrivals`` were loaded from the due files, whose ``lines`` have ``file`` and ``created_at``."""
+        ahead = lines.where(Arrivals(after=arrivals.through).cover() if arrivals.through else F.lit(False))
+        next_due = ahead.groupBy("file").agg(F.min("created_at").alias("next_due"))
+        loaded = survey.where("due").drop("next_due").join(next_due, "file", "left")
+        loaded = loaded.withColumn("after_us", F.lit(_micros(arrivals.after)))
+        self.files.replace(loaded.unionByName(survey.where("not due")))

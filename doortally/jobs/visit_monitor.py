@@ -1,12 +1,11 @@
 """The track-based monitoring job: turn slices of far-camera detections into stored visits and snapshots."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, slice_end
-from doortally.jobs.progress import Mark
 from doortally.jobs.warehouse import Warehouse, publish_snapshot
 from doortally.operators.visits import VISIT, far_frames, first_visits, slice_visits, upsert_visits
 from doortally.periods import EPOCH, Arrivals, last_mark, latest_instant, with_zone
@@ -16,33 +15,32 @@ from doortally.sources.store import DatedTable, dates_in
 from doortally.workspace import checkpoint, side_by_side
 
 
-def run(source: Source, target: Warehouse, arrivals: Arrivals, clock: datetime, tz: str = DEFAULT_TZ) -> None:
-    """Apply the whole five-minute slices of an arrival range, and snapshot the latest date.
+def run(
+    source: Source,
+    target: Warehouse,
+    arrivals: Arrivals,
+    clock: datetime,
+    tz: str = DEFAULT_TZ,
+    day: date | None = None,
+) -> None:
+    """Apply the whole five-minute slices of an arrival range that aren't done yet. Snapshot ``day`` or the latest date.
 
-    Times without an offset are local to ``tz``. An open end means that the feed is complete. Once a
-    run has been logged, the next goes on after the last finished slice wherever its own range starts,
-    so slices are neither skipped nor applied out of order. Every step can safely be repeated.
+    Times without an offset are local to ``tz``. An open end means that the feed is complete. A run also makes up for
+    failed and skipped ones. Slices give the same tables in any order, so a backfill may follow scheduled runs.
     """
-    spark, detections = target.spark, source.detections()
+    spark = target.spark
 
     def on_a_mark(bound: datetime | None) -> datetime | None:
         return last_mark(with_zone(spark, bound, tz)) if bound else None
 
-    through = on_a_mark(arrivals.through) or latest_instant(detections, slice_end("created_at"))
-    todo = Arrivals(target.visit_progress.resume_point(on_a_mark(arrivals.after)).through, through)
-
-    if through and not todo.is_empty():
-        visits = checkpoint(slice_visits(far_frames(detections, todo)))
-        side_by_side(
-            spark,
-            lambda: archive_far_detections(detections, target, todo),
-            lambda: upsert(target.visits, visits),
-            lambda: insert_new(target.first_visits, visits),
-        )
-        target.visit_progress.record(Mark(through))
+    through = on_a_mark(arrivals.through) or latest_instant(source.detections(), slice_end("created_at"))
+    if through and (ranges := target.visit_progress.begin(Arrivals(on_a_mark(arrivals.after), through))):
+        for todo in ranges:
+            _apply_slices(source.needing(todo).detections(), target, todo)
+        target.visit_progress.finish()
 
     masters, clock = source.masters(), with_zone(spark, clock, tz)
-    state, peak = visit_state(target.visits.read_latest_date()), visit_peak(target.first_visits.read_latest_date())
+    state, peak = visit_state(target.visits.read_day(day)), visit_peak(target.first_visits.read_day(day))
     side_by_side(
         spark,
         lambda: publish_snapshot(target.visit_monitor_state, state, masters, clock),
@@ -67,5 +65,25 @@ def upsert(table: DatedTable, visits: DataFrame) -> None:
 
 
 def insert_new(table: DatedTable, visits: DataFrame) -> None:
-    """Append the slice visits whose key the table doesn't have yet, each as its first slice shows it."""
-    table.append_new(first_visits(visits), VISIT)
+    """Store each visit as its oldest slice shows it. Unseen keys are appended.
+
+    Only a slice that is older than the stored one, as in a backfill, makes its date be rewritten.
+    """
+    table.finish_swap()
+    stored = table.read(dates_in(visits)).select(*VISIT, F.col("created_at").alias("stored_at"))
+    compared = first_visits(visits).join(stored, VISIT, "left")
+    firsts = checkpoint(compared.where(F.isnull("stored_at") | (F.col("created_at") < F.col("stored_at"))))
+    if firsts.where(F.isnotnull("stored_at")).isEmpty():
+        table.append(firsts)
+    else:
+        table.merge(dates_in(firsts), lambda rows: first_visits(rows.unionByName(firsts.select(rows.columns))))
+
+
+def _apply_slices(detections: DataFrame, target: Warehouse, arrivals: Arrivals) -> None:
+    visits = checkpoint(slice_visits(far_frames(detections, arrivals)))
+    side_by_side(
+        target.spark,
+        lambda: archive_far_detections(detections, target, arrivals),
+        lambda: upsert(target.visits, visits),
+        lambda: insert_new(target.first_visits, visits),
+    )

@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doortally.jobs.progress import Progress
+from doortally.jobs.progress import ArrivalLog, ExportCursor
 from doortally.operators.names import Masters, enrich_names
 from doortally.periods import instant_literal
 from doortally.schemas import (
@@ -45,6 +45,7 @@ _ARCHIVED = (
 QUARANTINE = "line_no bigint, feed string, payload string, outcome string"
 READINGS = f"{_LINE}, id_dynamo string, {_READING}"
 PAIRS = f"date date, {CAMERA_DDL}, gender string, pair_no bigint, {_STAY}"
+TRACKS = f"{_TRACK_SPAN}, {_PERSON}, confidence double"
 VISITS = f"{_TRACK_SPAN}, gender string, age string, confidence double"
 FIRST_VISITS = f"{_TRACK_SPAN}, hour string, gender string, age string, confidence double"
 
@@ -76,7 +77,7 @@ class Warehouse:
         # Live monitoring
         self.monitor_state = plain("monitor_state", _SNAPSHOT, _COUNTER_STATE)
         self.monitor_peak = plain("monitor_peak", _SNAPSHOT, _COUNTER_PEAK)
-        self.monitor_progress = Progress(spark, f"{folder}/monitor_progress")
+        self.monitor_progress = ExportCursor(spark, f"{folder}/monitor_cursor")
 
         # Daily history
         self.staged_crossings = dated("staged_crossings", "date date", ddl(CROSSINGS), as_read=True)
@@ -87,7 +88,7 @@ class Warehouse:
         # Demographics
         self.staged_detections = dated("staged_detections", "date date", ddl(DETECTIONS), as_read=True)
         self.rejected_detections = dated("rejected_detections", _REJECT)
-        self.demographic = dated("demographic", _TRACK_SPAN, _PERSON, "confidence double")
+        self.demographic = dated("demographic", TRACKS)
         self.history_demographic = dated("history_demographic", _HISTORY, _PERSON, "count bigint, avg_dwell_us bigint")
 
         # Track-based monitoring and history
@@ -96,11 +97,12 @@ class Warehouse:
         self.first_visits = dated("first_visits", FIRST_VISITS)
         self.visit_monitor_state = plain("visit_monitor_state", _SNAPSHOT, _VISIT_STATE)
         self.visit_monitor_peak = plain("visit_monitor_peak", _SNAPSHOT, _VISIT_PEAK)
-        self.visit_progress = Progress(spark, f"{folder}/visit_progress")
+        self.visit_progress = ArrivalLog(spark, f"{folder}/visit_ranges")
         self.visit_history_state = dated("visit_history_state", _HISTORY, _VISIT_STATE)
         self.visit_history_hours = dated("visit_history_hours", _HISTORY, _VISIT_PEAK)
 
         # Upkeep
+        self.latest_detections = dated("latest_detections", "date date", ddl(DETECTIONS))
         self.distinct_readings = dated("distinct_readings", "id string, date date", _READING, "copies bigint")
         self.unusable_detections = dated("unusable_detections", _REJECT)
         self.track_sketches = dated("track_sketches", "date date", ZONE_DDL, "sightings bigint, sketch binary")
@@ -111,10 +113,13 @@ def stamp_audit_columns(report: DataFrame, clock: datetime) -> DataFrame:
     return report.withColumns(dict.fromkeys(["created_at", "updated_at"], instant_literal(clock)))
 
 
+def snapshot_order(report: DataFrame) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in _SNAPSHOT_ORDER if name in report.columns]
+
+
 def publish_snapshot(table: Table, report: DataFrame, masters: Masters, clock: datetime) -> None:
     """Replace a snapshot by a report, with names, the load time and ids from 1 in report order."""
-    order = [F.asc_nulls_last(name) for name in _SNAPSHOT_ORDER if name in report.columns]
-    table.refresh_snapshot(stamp_audit_columns(enrich_names(report, masters), clock), order)
+    table.refresh_snapshot(stamp_audit_columns(enrich_names(report, masters), clock), snapshot_order(report))
 
 
 def publish_history(table: DatedTable, report: DataFrame, masters: Masters, dates: SomeDates, clock: datetime) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,11 @@ def with_zone(spark: SparkSession, moment: datetime, tz: str) -> datetime:
     return latest_instant(spark.range(1), instant_of(F.lit(wall_micros), tz))
 
 
+def date_at(spark: SparkSession, moment: datetime, tz: str) -> date:
+    """The local date of an instant."""
+    return spark.range(1).select(local_date(instant_literal(moment), tz)).first()[0]
+
+
 def last_mark(moment: datetime, interval: timedelta = POLL_INTERVAL) -> datetime:
     """The latest whole multiple of ``interval`` on the clock that is not after ``moment``."""
     return EPOCH + _since_epoch(moment) // interval * interval
@@ -81,6 +86,11 @@ class Dates:
             return self == ALL_DATES
         return (not self.first or day >= str(self.first)) and (not self.last or day <= str(self.last))
 
+    def as_arrivals(self, spark: SparkSession, tz: str) -> "Arrivals":
+        """All instants of these dates."""
+        starts = [self.first, self.last and self.last + timedelta(days=1)]
+        return Arrivals(*(day and with_zone(spark, datetime.combine(day, time()), tz) - MICROSECOND for day in starts))
+
     def cover_instant(self, column: str, tz: str) -> Column:
         return self._cover(column, lambda day: instant_on(F.lit(day), 0, tz))
 
@@ -110,9 +120,6 @@ class Arrivals:
         end = last_mark(clock, timedelta(minutes=1))
         return cls(end - POLL_INTERVAL, end)
 
-    def is_empty(self) -> bool:
-        return bool(self.after and self.through and self.after >= self.through)
-
     def cover(self, column: str = "created_at") -> Column:
         covered = F.col(column).isNotNull()
         if self.after:

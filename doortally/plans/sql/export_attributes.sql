@@ -1,6 +1,10 @@
 -- Every attribute of every well-formed item, read as text, as an instant and as a number.
 WITH attributes AS (
-    SELECT line_no, name, coalesce(item -> name ->> 'S', item -> name ->> 'N') AS text
+    SELECT line_no, name,
+        CASE
+            WHEN json_type(item -> name -> 'S') = 'VARCHAR' THEN item -> name ->> 'S'
+            WHEN json_type(item -> name -> 'N') = 'VARCHAR' THEN item -> name ->> 'N'
+        END AS text
     FROM (
         SELECT line_no, item, unnest(json_keys(item)) AS name
         FROM (SELECT line_no, CASE WHEN json_valid(payload) THEN payload -> 'Item' END AS item FROM feed_export)

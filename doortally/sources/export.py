@@ -4,18 +4,21 @@
 
 An export is a DataFrame of ``line_no``, ``feed`` and ``payload``. Decoding gives every line exactly
 one *outcome*, so that nothing is lost unnoticed: it is loaded, filtered out, or quarantined.
+
+Its files may lie directly in its folder. Imported ones lie in ``of_feed=<feed>/arrival_hour=<hours since 1970>``,
+so that a job opens only those of its own feed and dates, in whichever time zone it counts them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField, TimestampType
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType, TimestampType
 
-from doortally.functions.clock import DEFAULT_TZ
+from doortally.functions.clock import DEFAULT_TZ, HOUR
 from doortally.functions.nulls import all_present
-from doortally.functions.numbers import parse_real_number, parse_whole_number
+from doortally.functions.numbers import floor_to, parse_real_number, parse_whole_number, quotient
 from doortally.functions.timetext import parse_instant
 from doortally.operators.numbering import number_lines
-from doortally.periods import ALL_ARRIVALS, Arrivals, in_business_hours
+from doortally.periods import ALL_ARRIVALS, Arrivals, in_business_hours, instant_literal
 from doortally.schemas import CAMERA, COUNTERS, FEEDS
 
 LOADED = "loaded"
@@ -26,6 +29,9 @@ WANTED_CAMERA = {"line_counts": "far", "detections": "near"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The key S or N, written plainly or as an escape, in front of a value that is not a string.
+_TYPE_OF_NO_STRING = r'"(?:[SN]|\\u0053|\\u004[eE])"(?=\s*+:\s*+[^"])'
+
 
 def read_export_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """An export from one feed's JSON-lines files, plain or compressed, numbered in file-name order."""
@@ -33,6 +39,28 @@ def read_export_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     return lines.select("line_no", F.lit(feed).alias("feed"), F.col("value").alias("payload"))
 
 
+def folder_labels(feed: str) -> dict[str, Column]:
+    """The folders in which a line of ``feed`` is filed when it is imported."""
+    item = _record(StructType([FEEDS[feed]["created_at"]]))
+    hour = quotient(floor_to(F.unix_micros(item[0]["created_at"]), HOUR), HOUR)
+    return {"of_feed": F.lit(feed), "arrival_hour": hour}
+
+
+def may_hold(path: Column, feed: str | None, arrivals: Arrivals) -> Column:
+    """False for a file whose folders rule out a feed and a window. Lines without an arrival time are in all windows."""
+
+    def label(pattern: str) -> Column:
+        return F.regexp_extract(path, pattern + r"/[^/]+$", 1)
+
+    wanted = label(r"/of_feed=(\w+)/arrival_hour=[^/]+").isin(feed, "") if feed else F.lit(True)
+    hour = label(r"/arrival_hour=(-?\d+)").try_cast("long")
+    if arrivals.after:
+        wanted &= hour.isNull() | ((hour + 1) * HOUR - 1 > F.unix_micros(instant_literal(arrivals.after)))
+    if arrivals.through:
+        wanted &= hour.isNull() | (hour * HOUR <= F.unix_micros(instant_literal(arrivals.through)))
+    return wanted
+
+
 def decode(export: DataFrame, feed: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """One feed's lines with their ``outcome`` and their attributes as the feed's typed columns.
 
@@ -69,20 +97,28 @@ def scan_feed(
 
 
 def _typed_items(export: DataFrame, feed: str) -> DataFrame:
-    attributes = ", ".join(f"{name}: struct<S: string, N: string>" for name in FEEDS[feed].names)
-    # from_json stops after the first value and keeps what it read before an error. It reaches a flag
-    # placed behind the payload only if the whole payload is well formed.
-    framed = F.concat(F.lit('{"line":'), "payload", F.lit(',"read_to_end":true}'))
-    parsed = F.from_json(framed, f"line struct<Item: struct<{attributes}>>, read_to_end boolean", _STRICT_JSON)
+    # Filters are not pushed through a generator, so a line is parsed and typed once, however it is filtered.
+    return export.where(F.col("feed") == feed).select("*", F.inline(_record(FEEDS[feed])))
 
-    def typed(record: Column) -> Column:
-        item = record["line"]["Item"]
-        well_formed = (item.isNotNull() & record["read_to_end"].isNotNull()).alias("well_formed")
-        return F.struct(well_formed, *(_attribute(item, field) for field in FEEDS[feed]))
 
-    # Filters are not pushed through a generator, so a line is parsed and typed once, however it is filtered.
-    attributes_once = F.inline(F.transform(F.array(parsed), typed))
-    return export.where(F.col("feed") == feed).select("line_no", "feed", "payload", attributes_once)
+def _record(fields: StructType) -> Column:
+    """An array of one struct: whether the payload is ``well_formed`` and, if so, its typed attributes."""
+    # from_json would hand over any other value as its JSON text, so those are put under a key that is not read.
+    payload = F.regexp_replace("payload", _TYPE_OF_NO_STRING, '"_"')
+    # from_json ignores what follows the first value. So the payload becomes the first of two elements, and is
+    # exactly one value if the second is found intact. A payload can't forge that, since it holds the payload's hash.
+    seal = F.xxhash64("payload")
+    framed = F.concat(F.lit("["), payload, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    attributes = ", ".join(f"{name}: struct<S: string, N: string>" for name in fields.names)
+    parsed = F.from_json(framed, f"array<struct<Item: struct<{attributes}>, seal: bigint>>", _STRICT_JSON)
+
+    def item_of(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)["seal"] == seal, F.get(pair, 0)["Item"])
+
+    def typed(item: Column) -> Column:
+        return F.struct(item.isNotNull().alias("well_formed"), *(_attribute(item, field) for field in fields))
+
+    return F.transform(F.transform(F.array(parsed), item_of), typed)
 
 
 def _attribute(item: Column, field: StructField) -> Column:

@@ -1,12 +1,18 @@
 """The source folder: one ``<table>.parquet`` file or directory for each feed and master list."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doortally.operators.names import Masters
+from doortally.periods import ALL_ARRIVALS, Arrivals
 from doortally.schemas import FEEDS, TABLES
-from doortally.sources.export import decode, loaded, scan_feed
+from doortally.sources import export
+
+_EXPORT = "feed_export"
 
 
 @dataclass(frozen=True)
@@ -15,12 +21,17 @@ class Source:
 
     spark: SparkSession
     folder: str
+    needed: Arrivals = ALL_ARRIVALS
+
+    def needing(self, arrivals: Arrivals) -> Self:
+        """The same source for a reader that needs only some arrivals. It skips export files that have none."""
+        return replace(self, needed=arrivals)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name), recursiveFileLookup=name == _EXPORT)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, those already there and those still to come."""
@@ -30,7 +41,7 @@ class Source:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a directory, whereas a glob may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}", recursiveFileLookup=name == _EXPORT)
 
     def line_counts(self) -> DataFrame:
         return self.table("line_counts")
@@ -44,18 +55,44 @@ class Source:
     def feeds(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in FEEDS}
 
-    def export(self) -> DataFrame:
-        return self.table("feed_export")
+    def export(self, feed: str | None = None) -> DataFrame:
+        """The export, without the imported files that hold nothing of ``feed`` or of the needed arrivals."""
+        return self.table(_EXPORT).where(export.may_hold(F.col("_metadata.file_path"), feed, self.needed))
+
+    def export_by_file(self) -> DataFrame:
+        """The export with the ``file`` that each line is in."""
+        about = F.col("_metadata")
+        return self.table(_EXPORT).select("*", _file(about.file_name, about.file_size, about.file_modification_time))
+
+    def export_files(self) -> DataFrame:
+        """The ``path`` and ``file`` of each of the export's files, from their listing alone."""
+        listing = self.spark.read.load(self.path(_EXPORT), "binaryFile", recursiveFileLookup=True)
+        return listing.select("path", _file(F.col("_metadata.file_name"), F.col("length"), F.col("modificationTime")))
 
     def masters(self) -> Masters:
         return Masters(self.table("master_client"), self.table("master_zone"))
 
 
+@dataclass(frozen=True)
 class ExportSource(Source):
-    """A source whose feeds are decoded from its item export, for batch jobs at sites without feed tables."""
+    """A source whose feeds are decoded from its item export, for batch jobs at sites without feed tables.
+
+    Opening a feed hands its decoded lines to ``quarantine``, so that the bad ones don't vanish unnoticed.
+    """
+
+    quarantine: Callable[[DataFrame], None] = field(kw_only=True)
 
     def table(self, name: str) -> DataFrame:
+        if name not in FEEDS:
+            return super().table(name)
+        lines = export.decode(self.export(name), name)
+        self.quarantine(lines)
         if name == "line_counts":
             # Readings with a bad number belong in quarantine, as when the monitoring job loads them.
-            return loaded(decode(self.export(), name)).select(FEEDS[name].names)
-        return scan_feed(self.export(), name) if name in FEEDS else super().table(name)
+            return export.loaded(lines).select(FEEDS[name].names)
+        return export.scan_feed(self.export(name), name)
+
+
+def _file(name: Column, size: Column, modified: Column) -> Column:
+    """Text that changes when a file is replaced by another of the same name."""
+    return F.concat_ws(" ", name, size, F.unix_millis(modified)).alias("file")

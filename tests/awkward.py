@@ -25,6 +25,7 @@ UNREADABLE = [
 ODD_TEXT = ["", " male", "Female", 'a "quoted", word', "two\nlines", "cr\r\nlf", "back\\slash", "#", "店"]
 # These two sort one way by code point and the other way in UTF-16.
 ODD_TEXT += ["\U0001f600", "\uffee"]
+NOT_STRINGS = ['{"a": 1}', "[]", "12", "true"]
 ODD_NUMBERS = ["3.0", "3.9", "-0.5", "007", "n/a", "", " 1", "+1", "1e3", "3.", "１２", str(INT_MAX + 1), "9" * 400]
 
 
@@ -122,6 +123,8 @@ class _Maker(random.Random):
         kept = [(name, value) for name, value in row.items() if self.random() > 0.005]
         text = payload(dict(self.sample(kept, len(kept))) | {"note": "extra"})
         broken = [text[:-1], text[:40], text + "}", text + " x", f"[{text}]", text.replace('"', "'"), f"{text},{text}"]
+        broken += [text + ',"x":1', text + '],"x":[1', text + ',{"seal":0}]']
+        not_text = [text.replace('"id": {', f'"id": {{"S": {value}, "N": "7"}}, "old": {{') for value in NOT_STRINGS]
         hollow = ["", "{}", "null", '{"Item":null}', '{"Item":[]}', '{"Item":"x"}', '{"Item":{}}']
         feed_as_written = self.mostly(feed, feed.upper(), rate=0.02) or ""
-        return {"feed": feed_as_written, "payload": self.mostly(text, *broken, *hollow)}
+        return {"feed": feed_as_written, "payload": self.mostly(text, *broken, *hollow, *not_text, rate=0.12)}
