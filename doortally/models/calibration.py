@@ -1,20 +1,25 @@
 """What a confidence score is worth: the chance that a frame's gender agrees with its track's majority."""
 
-from functools import partial
-
-from pyspark.ml.regression import IsotonicRegression
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.operators.detections import CAMERA_TYPES, MAN, WOMAN, valid_detections
-from doortally.operators.ordered import with_group_totals
+from doortally.functions.numbers import quotient
+from doortally.models.kernels import pool_violators
+from doortally.operators.detections import MAN, WOMAN, valid_detections
+from doortally.operators.numbering import in_even_sections
+from doortally.operators.ordered import Groups, per_group, with_group_totals
 from doortally.operators.sets import union_all
 from doortally.schemas import TRACK
-from doortally.workspace import checkpoint, side_by_side
+from doortally.workspace import checkpoint, shuffle_partitions
 
 # Fewer frames than this don't make a majority worth agreeing with.
 MIN_FRAMES = 3
 
+SECTIONS_PER_MERGE = 32
+
+_COUNTS = ["confidence", "frames", "agreeing"]
+
 
 def agreement_by_confidence(detections: DataFrame) -> DataFrame:
     """Per camera type and confidence, the ``frames`` of tracks with a majority and those ``agreeing`` with it."""
@@ -31,15 +36,33 @@ def agreement_by_confidence(detections: DataFrame) -> DataFrame:
 def confidence_calibration(detections: DataFrame) -> DataFrame:
     """Add ``calibrated``: per camera type, the non-decreasing curve that fits the agreement best.
 
-    MLlib's isotonic regression pools ranges of confidence in parallel and then merges only the pools.
+    The curve is flat on *pools* of neighbouring confidences. Neighbours whose rates don't rise can be pooled in any
+    order with the same result. So each range of confidences is pooled by itself, then the pools of neighbouring
+    ranges, and so on. Nothing is collected. Rates must strictly rise, so of n frames at most about n**(2/3)
+    pools are left.
     """
-    points = checkpoint(agreement_by_confidence(detections))
-    regression = IsotonicRegression(
-        featuresCol="confidence", labelCol="rate", weightCol="frames", predictionCol="calibrated"
-    )
+    points = in_even_sections(agreement_by_confidence(detections), ["camera_type", "confidence"])
+    pools, sections = _pooled(points), shuffle_partitions(detections.sparkSession)
+    while sections > 1:
+        pools = _pooled(pools.withColumn("section", quotient(F.col("section"), SECTIONS_PER_MERGE)))
+        sections = -(-sections // SECTIONS_PER_MERGE)
+    starts = checkpoint(pools.select("camera_type", "confidence", (F.col("agreeing") / F.col("frames")).alias("rate")))
+
+    def rate_of_pool(rows: DataFrame, types: Groups) -> DataFrame:
+        """A pool's start has no frames, so it comes before its first point. Rates rise, so the highest is the last."""
+        rated = types.timeline(rows, "confidence", "frames").maxima_before(calibrated=F.col("rate")).rows
+        return rated.where(F.isnotnull("frames")).select("camera_type", *_COUNTS, "calibrated")
+
+    return per_group(union_all(points.drop("section", "row_in_section"), starts), ["camera_type"], rate_of_pool)
+
+
+def _pooled(pools: DataFrame) -> DataFrame:
+    """Pool within each camera type and section. A pool is known by its lowest confidence."""
+    keys = ["camera_type", "section"]
 
-    def calibrate(camera_type: str) -> DataFrame:
-        own = points.where(F.col("camera_type") == camera_type).withColumn("rate", F.col("agreeing") / F.col("frames"))
-        return regression.copy().fit(own).transform(own).drop("rate")
+    def pool_section(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        in_order = rows.sort_values("confidence")[_COUNTS].itertuples(index=False)
+        return pd.DataFrame(pool_violators(in_order), columns=_COUNTS).assign(**dict(zip(keys, key)))
 
-    return union_all(*side_by_side(detections.sparkSession, *(partial(calibrate, kind) for kind in CAMERA_TYPES)))
+    pools = pools.select(*keys, *_COUNTS)
+    return pools.groupBy(keys).applyInPandas(pool_section, pools.schema)

@@ -1,11 +1,13 @@
 """Camera-days ranked by how likely the camera is blocked, moved or failing.
 
 Each day of a camera is summed up in a few *signals* from all three feeds. What is normal for the
-camera is their median over its days, and how unusual a day is, its distance from that in robust
+camera is their median over its days with data, and how unusual a day is, its distance from that in robust
 standard deviations. Volumes are compared net of the fleet's own ups and downs, so that neither a
 holiday nor an outage of the store counts against a camera.
 """
 
+import math
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, FIVE_MINUTES, local_date, micros_between
 from doortally.functions.nulls import all_present
+from doortally.functions.numbers import array_literal, as_column
 from doortally.functions.timetext import parse_instant
 from doortally.operators.numbering import number_rows
 from doortally.operators.sets import union_all
@@ -44,8 +47,8 @@ VOLUMES = ["readings", "crossings", "frames"]
 MIN_DAYS = 5
 MIN_CAMERAS = 5
 
-# A longer silence means that the camera was taken down, or that one of its dates is wrong.
-MAX_PAUSE_DAYS = 60
+# A whole year without a row from any camera is no outage. It parts the fleet's time in service from stray dates.
+_YEAR_DAYS = 366
 
 # The median absolute deviation of a normal distribution is this fraction of its standard deviation.
 _MAD_PER_SIGMA = 0.6745
@@ -56,6 +59,9 @@ def camera_fault_scores(
 ) -> DataFrame:
     """Every day on which a camera was in service, silent ones too, by ``rank`` of its ``score``.
 
+    A camera is in service from its first data to the fleet's last. ``silent_days`` is the length of the silence that
+    a day is part of, by which a camera that was taken down can be told from one that has just failed.
+
     ``signal`` names the day's worst symptom and ``score`` is its size. From ``alert_at`` upwards,
     ``suspect`` says what that points to. Days without a symptom, or without enough history, score 0.
     """
@@ -66,6 +72,7 @@ def camera_fault_scores(
         F.when(F.col("worst.score") > 0, F.col("worst.signal")).alias("signal"),
         F.when(F.col("worst.score") >= alert_at, F.col("worst.suspect")).alias("suspect"),
         *VOLUMES,
+        "silent_days",
     )
     return number_rows(checkpoint(scored), [F.desc("score"), *CAMERA_DAY], "rank")
 
@@ -100,16 +107,37 @@ def _daily_counts(line_counts: DataFrame, crossings: DataFrame, detections: Data
 
 
 def _days_in_service(counts: DataFrame) -> DataFrame:
-    """The days with data, and the silent ones between them."""
+    """The days with data, and the silent ones after each."""
     counts = counts.where(all_present(*CAMERA_DAY))
-    pause = F.datediff(F.lead("date").over(Window.partitionBy(CAMERA).orderBy("date")), "date") - 1
+    (calendar, last_day), day = _fleet_calendar(counts), F.unix_date("date")
+    heard_again = F.lead(day, default=last_day + 1).over(Window.partitionBy(CAMERA).orderBy("date"))
+    silence = F.filter(array_literal(calendar, "int"), lambda other: (other > day) & (other < F.col("heard_again")))
     silent = (
-        counts.withColumn("pause", pause)
-        .where(F.col("pause").between(1, MAX_PAUSE_DAYS))
-        .withColumn("later", F.explode(F.sequence(F.lit(1), "pause")))
-        .select(F.date_add("date", "later").alias("date"), *CAMERA)
+        counts.withColumn("heard_again", heard_again)
+        .where(F.col("heard_again") > day + 1)
+        .select(*CAMERA, silence.alias("silence"))
+        .select(*CAMERA, F.size("silence").alias("silent_days"), F.explode("silence").alias("date"))
+        .withColumn("date", F.date_from_unix_date("date"))
     )
-    return union_all(counts, silent).fillna(0, VOLUMES)
+    return union_all(counts, silent).fillna(0, [*VOLUMES, "silent_days"])
+
+
+def _fleet_calendar(counts: DataFrame) -> tuple[list[int], int]:
+    """The fleet's days in service, counted from 1970, and the last that it vouches for. Collects a count per date.
+
+    One camera's wrong clock must not make all the others look dead. So that last day has several cameras or
+    follows another day with data.
+    """
+    cameras = dict(counts.groupBy(F.unix_date("date")).count().collect())
+    heard = sorted(cameras)
+    runs = [range(day, later if later - day <= _YEAR_DAYS else day + 1) for day, later in pairwise([*heard, math.inf])]
+    last = max((day for day in heard if cameras[day] > 1 or day - 1 in cameras), default=min(heard, default=0))
+    return [day for run in runs for day in run], last
+
+
+def _if_heard(value: Column | str) -> Column:
+    """Null on silent days, which would otherwise become the normal of a camera that has long been dead."""
+    return F.when(F.col("silent_days") == 0, as_column(value))
 
 
 def _signals(days: DataFrame) -> DataFrame:
@@ -122,7 +150,7 @@ def _signals(days: DataFrame) -> DataFrame:
         return floor + per_row / F.sqrt(count + 1)
 
     def volume(name: str) -> tuple[Column, Column]:
-        usual = F.median(name).over(Window.partitionBy(CAMERA))
+        usual = F.median(_if_heard(name)).over(Window.partitionBy(CAMERA))
         return F.when(usual > 0, F.log1p(name)), noise(0.25, 3, usual)
 
     signals = {
@@ -140,20 +168,22 @@ def _signals(days: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("signal"), value.alias("value"), floor.alias("noise"))
         for name, (value, floor) in signals.items()
     ]
-    packed = days.select(*CAMERA_DAY, *VOLUMES, (rows == 0).alias("silent"), F.array(*structs).alias("signals"))
+    packed = days.select(*CAMERA_DAY, *VOLUMES, "silent_days", F.array(*structs).alias("signals"))
     return packed.select("*", F.inline("signals")).drop("signals")
 
 
 def _net_of_fleet(signals: DataFrame) -> DataFrame:
     """Take out of each volume what the fleet's typical camera gained or lost on that date."""
     value = F.col("value")
-    gain = value - F.median(value).over(Window.partitionBy(*CAMERA, "signal"))
+    gain = value - F.median(_if_heard(value)).over(Window.partitionBy(*CAMERA, "signal"))
+    # Silent cameras speak for the fleet only when hardly any is heard, as in an outage of the store.
+    typical = [F.when(F.count(gains) >= MIN_CAMERAS, F.median(gains)) for gains in (_if_heard("gain"), F.col("gain"))]
     # Rounded gains take a few hundred values, which is all that the median has to hold for any fleet.
     fleet = (
         signals.where(F.col("signal").isin(VOLUMES))
-        .select("date", "signal", F.round(gain, 2).alias("gain"))
+        .select("date", "signal", "silent_days", F.round(gain, 2).alias("gain"))
         .groupBy("date", "signal")
-        .agg(F.when(F.count("gain") >= MIN_CAMERAS, F.median("gain")).alias("fleet_gain"))
+        .agg(F.coalesce(*typical).alias("fleet_gain"))
     )
     return signals.join(fleet, ["date", "signal"], "left").withColumn("value", value - F.zeroifnull("fleet_gain"))
 
@@ -161,9 +191,9 @@ def _net_of_fleet(signals: DataFrame) -> DataFrame:
 def _against_own_history(signals: DataFrame) -> DataFrame:
     """Add ``z``: how many robust standard deviations a value is from its camera's median."""
     history, value = Window.partitionBy(*CAMERA, "signal"), F.col("value")
-    sigma = F.greatest(F.median(F.abs("deviation")).over(history) / _MAD_PER_SIGMA, "noise")
-    z = F.when(F.count(value).over(history) >= MIN_DAYS, F.col("deviation") / sigma)
-    return signals.withColumn("deviation", value - F.median(value).over(history)).withColumn("z", z)
+    sigma = F.greatest(F.median(_if_heard(F.abs("deviation"))).over(history) / _MAD_PER_SIGMA, "noise")
+    z = F.when(F.count(_if_heard(value)).over(history) >= MIN_DAYS, F.col("deviation") / sigma)
+    return signals.withColumn("deviation", value - F.median(_if_heard(value)).over(history)).withColumn("z", z)
 
 
 def _worst_symptoms(signals: DataFrame) -> DataFrame:
@@ -171,6 +201,6 @@ def _worst_symptoms(signals: DataFrame) -> DataFrame:
     meanings = F.create_map(*(F.lit(part) for name, symptom in SYMPTOMS.items() for part in (name, list(symptom))))
     meaning = meanings[F.col("signal")][(F.col("z") > 0).cast("int")]
     # A camera that sends nothing at all can't merely be blocked.
-    suspect = F.when(F.col("silent"), "failing").otherwise(meaning).alias("suspect")
+    suspect = F.when(F.col("silent_days") > 0, "failing").otherwise(meaning).alias("suspect")
     symptom = F.when(meaning.isNotNull(), F.struct(F.round(F.abs("z"), 6).alias("score"), "signal", suspect))
-    return signals.groupBy(*CAMERA_DAY, *VOLUMES).agg(F.max(symptom).alias("worst"))
+    return signals.groupBy(*CAMERA_DAY, *VOLUMES, "silent_days").agg(F.max(symptom).alias("worst"))

@@ -1,7 +1,8 @@
-"""The NumPy steps that tasks apply to the counts of one zone and day, whose size the clock bounds."""
+"""The NumPy steps that tasks apply to counts: those of one zone and day, or of one range of confidences."""
 
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark import cloudpickle
@@ -10,49 +11,65 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def best_flows(gain: np.ndarray, supply: np.ndarray, demand: np.ndarray) -> list[tuple[int, int, int]]:
+def best_flows(
+    band: Callable[[int], tuple[int, np.ndarray]], supply: np.ndarray, demand: np.ndarray
+) -> list[tuple[int, int, int]]:
     """The ``(row, column, amount)`` flows with the greatest total of whole-number gains per unit.
 
-    No row sends more than its supply and no column takes more than its demand; what is left gains 0.
-    This is the transportation problem, solved by successive shortest paths: each row in turn sends
-    along the cheapest chain of reassignments that ends at a column with room.
+    ``band(row)`` gives the first column that a row can send to, and its gains from there on. No row sends more than
+    its supply and no column takes more than its demand; what is left gains 0. This is the transportation problem,
+    solved by successive shortest paths: each row in turn sends along the cheapest chain of reassignments that ends
+    at a column with room, or with a unit left alone. A search looks only at the bands of the rows that it reaches,
+    so it never passes a place that no band spans.
     """
-    # A last column with room for everything stands for staying alone.
-    cost = np.pad(np.where(gain > 0, -gain, 1), [(0, 0), (0, 1)]).astype("float32")
-    room, price = np.append(demand, supply.sum()), np.zeros(len(demand) + 1, dtype="float32")
-    senders = [Counter() for _ in room]
+    room, price, senders = demand.copy(), np.zeros(len(demand)), defaultdict(Counter)
+    distance, mover = np.full(len(demand), np.inf), np.zeros(len(demand), int)
+    # Among equally near columns one with room goes first, since it ends the search. Visited ones never do.
+    handicap = (room == 0) * 0.5
 
-    def cheapest_chain(start: int) -> list[tuple[int, int | None, int]]:
+    def cheapest_chain(start: int) -> list[tuple[int, int | None, int | None]]:
         """Dijkstra's search. Returns ``(row, from column, to column)`` moves, from the end back to ``start``."""
-        distance, mover, leaves = cost[start] - price, np.full(len(room), start), {start: None}
-        # Among equally near columns one with room goes first, since it ends the search. Visited ones never do.
-        handicap = (room == 0) * np.float32(0.5)
-        while not room[column := (distance + handicap).argmin()]:
-            handicap[column] = np.inf
-            for row in senders[column]:
-                if row not in leaves:
-                    leaves[row], onward = column, cost[row] - price
-                    onward += distance[column] - onward[column]
-                    mover[onward < distance] = row
-                    np.minimum(distance, onward, out=distance)
-        price[:] += np.minimum(distance - distance[column], 0)
-        moves = []
-        while column is not None:
+        leaves, low, high, alone = {}, len(room), 0, (np.inf, start)
+        rows, column = [start], None
+        while True:
+            for row in rows:
+                first, gains = band(row)
+                near, leaves[row] = slice(first, first + len(gains)), column
+                onward = np.where(gains > 0, -gains, np.inf) - price[near]
+                so_far = 0 if column is None else distance[column] - onward[column - first]
+                onward += so_far
+                mover[near][onward < distance[near]] = row
+                np.minimum(distance[near], onward, out=distance[near])
+                low, high, alone = min(low, near.start), max(high, near.stop), min(alone, (so_far, row))
+            turn = np.append(alone[0], distance[low:high] + handicap[low:high]).argmin()
+            column = low + int(turn) - 1 if turn else None
+            if column is None or room[column]:
+                break
+            rows, handicap[column] = [row for row in senders[column] if row not in leaves], np.inf
+
+        length, row = alone if column is None else (distance[column], int(mover[column]))
+        price[low:high] += np.minimum(distance[low:high] - length, 0)
+        distance[low:high], handicap[low:high] = np.inf, (room[low:high] == 0) * 0.5
+        moves = [(row, leaves[row], column)]
+        while (column := moves[-1][1]) is not None:
             moves.append((row := int(mover[column]), leaves[row], column))
-            column = leaves[row]
         return moves
 
     for start, left in enumerate(supply):
         while left:
             moves = cheapest_chain(start)
             end = moves[0][2]
-            amount = min(left, room[end], *(senders[old][row] for row, old, _ in moves[:-1]))
+            amount = min(left, left if end is None else room[end], *(senders[old][row] for row, old, _ in moves[:-1]))
             for row, old, new in moves:
                 senders[new][row] += amount
                 if old is not None:
                     senders[old] -= Counter({row: amount})
-            left, room[end] = left - amount, room[end] - amount
-    return sorted((row, column, amount) for column, sent in enumerate(senders[:-1]) for row, amount in sent.items())
+            left -= amount
+            if end is not None:
+                room[end] -= amount
+                handicap[end] = (room[end] == 0) * 0.5
+    senders.pop(None, None)
+    return sorted((row, column, amount) for column, sent in senders.items() for row, amount in sent.items())
 
 
 def lognormal_log_density(value: np.ndarray, median: np.ndarray | float, spread: np.ndarray | float) -> np.ndarray:
@@ -60,3 +77,21 @@ def lognormal_log_density(value: np.ndarray, median: np.ndarray | float, spread:
     log_value = np.log(np.where(value > 0, value, 1.0))
     log_density = -0.5 * ((log_value - np.log(median)) / spread) ** 2 - log_value - np.log(spread * np.sqrt(2 * np.pi))
     return np.where(value > 0, log_density, -np.inf)
+
+
+def lognormal_range_above(log_density: float, median: float, spread: float) -> tuple[float, float]:
+    """The values between which the log of the log-normal density is above a level."""
+    mode = median * np.exp(-(spread**2))
+    reach = spread * np.sqrt(2 * max(lognormal_log_density(np.array(mode), median, spread) - log_density, 0))
+    return mode * np.exp(-reach), mode * np.exp(reach)
+
+
+def pool_violators(pools: Iterable[tuple[float, int, int]]) -> list[tuple[float, int, int]]:
+    """Join consecutive ``(start, trials, successes)`` until their rates of success strictly rise."""
+    rising = []
+    for start, trials, successes in pools:
+        while rising and rising[-1][2] * trials >= successes * rising[-1][1]:
+            start, more_trials, more_successes = rising.pop()
+            trials, successes = trials + more_trials, successes + more_successes
+        rising.append((start, trials, successes))
+    return rising

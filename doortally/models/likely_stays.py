@@ -3,45 +3,49 @@
 The queue policies assume that every crossing is seen and every gender is right. One missed exit then
 shifts all later pairs of the day. Here an entry or an exit stays alone when that explains it better.
 
-Learning needs no pairs. If stays follow some distribution, a zone's exits per minute are its entries
-per minute smeared out by that distribution. Each of a grid of log-normal distributions is scored by
+Learning needs no pairs. If stays follow some distribution, a zone's exits per second are its entries
+per second smeared out by that distribution. Each of a grid of log-normal distributions is scored by
 how well it predicts the exits that way, day by day, and the best total wins.
 
-Pairing needs no single crossings either. Those of one gender in one *cell*, a minute or a few, are
-alike to the model, so the most likely pairing is a best flow from entry cells to exit cells. That is
-solved exactly on the counts, at a cost that the length of a day bounds however busy the zone is.
-Only then are the flows dealt out to the crossings, in time order. An entry and an exit of the same
-cell are too close for the model to be one stay.
+Pairing needs no single crossings either. Those of one gender in one *cell*, a fraction of the usual
+stay, are alike to the model and stand at their mean time. So the most likely pairing is a best flow
+from entry cells to exit cells. That is solved exactly on the counts, at a cost that the length of a day
+bounds however busy the zone is. Only then are the flows dealt out to the crossings, in time order.
 """
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DAY, DEFAULT_TZ, MINUTE, local_micros
+from doortally.functions.clock import DAY, DEFAULT_TZ, SECOND, local_micros
 from doortally.functions.nulls import all_present
-from doortally.functions.numbers import array_literal, floor_to, quotient
-from doortally.models.kernels import best_flows, lognormal_log_density
+from doortally.functions.numbers import array_literal, exact_sum, floor_to, quotient
+from doortally.models.kernels import best_flows, lognormal_log_density, lognormal_range_above
 from doortally.operators.crossings import count_steps, split_crossings
 from doortally.operators.ordered import Groups, HotGroups, per_group
 from doortally.operators.pairing import both_sides, dwell_us
 from doortally.schemas import ZONE, ZONE_DAY
 from doortally.workspace import checkpoint, shuffle_partitions
 
-# The candidate distributions: medians in minutes, and standard deviations of the logarithm.
-MEDIANS = np.geomspace(1, 240, 36)
+DAY_SECONDS = DAY // SECOND
+
+# The candidate distributions: medians from a second to a day, and standard deviations of the logarithm.
+MEDIANS = np.geomspace(1, DAY_SECONDS, 72)
 SPREADS = np.array([0.2, 0.35, 0.55, 0.8, 1.1])
 
 # The assumed chances that a camera misses a crossing, and that it misreads a gender.
 MISS_RATE = 0.05
 MISREAD_RATE = 0.05
 
-# The model's resolution: cells per median stay, though none is shorter than a minute, and steps of log odds.
-CELLS_PER_STAY = 16
+# The model's resolution: cells of whole seconds per median stay, and steps of log odds.
+CELLS_PER_STAY = 12
 LOG_ODDS_STEP = 1 / 16
 
+_CROSSING = ["id", "device", "gender", "time"]
+
 
 def gender_sign(gender: str) -> Column:
     """+1 for male, -1 for female and 0 for anything else, in the vocabulary of any feed."""
@@ -53,64 +57,70 @@ def pair_most_likely(
 ) -> DataFrame:
     """One row per stay within a zone and date, across its cameras. Each crossing id is in exactly one row.
 
-    A stay whose entry or exit was missed has nulls on that side. ``log_odds`` says how much likelier
-    a pair is than its two crossings being unrelated, and ``median_minutes`` is the zone's learnt stay.
+    A stay whose entry or exit was missed has nulls on that side. ``median_minutes`` is the zone's learnt stay.
+    ``log_odds`` weighs a pair against both its crossings having lost their partners. In a crowd many other partners
+    fit as well, and they count for the pair: the odds are those of a stay like this one, not of these two people.
     """
     known = split_crossings(crossings.where(all_present(*ZONE)), tz).withColumnRenamed("device_id", "device")
-    events = checkpoint(known.select(*ZONE_DAY, "id", "device", "time", "is_entry", "gender").distinct())
+    events = checkpoint(known.select(*ZONE_DAY, *_CROSSING, "is_entry").distinct())
+    models = checkpoint(events.select(ZONE_DAY).distinct().join(learn_stay_lengths(events, tz, miss_rate), ZONE))
 
-    cell_length = F.ceil(F.col("median_minutes") / CELLS_PER_STAY) * MINUTE
-    in_cells = events.join(checkpoint(learn_stay_lengths(events, tz, miss_rate)), ZONE).withColumns(
-        {"minute": quotient(floor_to(F.unix_micros("time"), cell_length), MINUTE), "sign": gender_sign("gender")}
+    cell_length = F.ceil(F.col("median_minutes") * 60 / CELLS_PER_STAY) * SECOND
+    in_cells = events.join(models, ZONE_DAY).withColumns(
+        {"cell": floor_to(F.unix_micros("time"), cell_length), "sign": gender_sign("gender")}
     )
 
     def number(rows: DataFrame, sides: Groups) -> DataFrame:
-        ranked = sides.timeline(rows, "minute", "sign", "time", "id").sums_before(rank=F.lit(1)).rows
+        ranked = sides.timeline(rows, "cell", "sign", "time", "id").sums_before(rank=F.lit(1)).rows
         return ranked.select(*in_cells.columns, (F.col("rank") + 1).alias("place"))
 
     side = [*ZONE_DAY, "is_entry"]
     stay = F.when(F.col("is_entry"), F.col("place")).otherwise(F.coalesce("entry_place", -F.col("place")))
-    return (
+    stays = (
         per_group(in_cells, side, number)
         .join(_paired_exits(in_cells, miss_rate, misread_rate), [*side, "place"], "left")
         .groupBy(*ZONE_DAY, "median_minutes", stay.alias("stay"))
-        .agg(*both_sides(["id", "device", "gender", "time"]), F.max("log_odds").alias("log_odds"))
-        .withColumn("dwell_us", dwell_us())
-        .drop("stay")
+        .agg(*both_sides(_CROSSING), F.max("log_odds").alias("log_odds"))
     )
+    return _part_impossible_pairs(stays).withColumn("dwell_us", dwell_us())
 
 
 def learn_stay_lengths(events: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float = MISS_RATE) -> DataFrame:
     """Each zone's log-normal distribution of stays, as ``median_minutes`` and ``spread``."""
     medians, spreads = (axis.ravel() for axis in np.meshgrid(MEDIANS, SPREADS))
-    day_length = DAY // MINUTE
+    # Stays fall into bins that begin at these numbers of clock seconds, each about a tenth longer than the last.
+    lags = np.unique(np.geomspace(0.4, DAY_SECONDS, 120).round())
 
-    def score_day(leaving: np.ndarray, minutes: np.ndarray, entries: np.ndarray, exits: np.ndarray) -> np.ndarray:
+    def score_day(leaving: np.ndarray, seconds: np.ndarray, entries: np.ndarray, exits: np.ndarray) -> np.ndarray:
         """The Poisson log-likelihood of a day's exits under every candidate."""
-        entered = np.bincount(minutes, entries, minlength=day_length).astype("float32")
-        # Row m lists the entries of minute m, of the minute before it, and so on back.
-        looking_back = sliding_window_view(np.pad(entered[::-1], (0, day_length - 1)), day_length)[::-1]
-        from_seen_entries = looking_back[minutes[exits > 0]] @ leaving
-        expected = (1 - miss_rate) * from_seen_entries + miss_rate * (entered.sum() + 1) / day_length
-        return exits[exits > 0] @ np.log(expected) - (1 - miss_rate) * (entered.cumsum()[::-1].copy() @ leaving)
+        entered = np.append(0, entries.cumsum()).astype("float32")
+        in_time = entered[np.searchsorted(seconds, DAY_SECONDS - (lags[:-1] + lags[1:]) / 2, "right")]
+        score = -(1 - miss_rate) * (in_time * np.diff(lags)) @ leaving
+        for some in np.array_split(np.flatnonzero(exits), len(exits) // 4096 + 1):
+            entered_by_lag = -np.diff(entered[np.searchsorted(seconds, seconds[some, None] - lags, "right")])
+            expected = (1 - miss_rate) * entered_by_lag @ leaving + miss_rate * (entered[-1] + 1) / DAY_SECONDS
+            score += exits[some] @ np.log(expected)
+        return score
 
     @F.pandas_udf("array<double>")
     def score_days(*columns: pd.Series) -> pd.Series:
-        # The chance of leaving 0, 1, 2, ... clock minutes after entering, with a column per candidate.
-        density = np.exp(lognormal_log_density(np.maximum(np.arange(day_length), 0.3)[:, None], medians, spreads))
-        leaving = (density / density.sum(axis=0)).round(12).astype("float32")
+        # The chance of leaving in one second of each bin, with a column per candidate.
+        deviations = np.linspace(-8, 8, 4001)
+        below = np.cumsum(np.exp(-(deviations**2) / 2))
+        ended = np.interp(np.log(np.maximum(lags - 0.5, 1e-9)[:, None] / medians) / spreads, deviations, below)
+        leaving = (np.diff(ended / below[-1], axis=0) / np.diff(lags)[:, None]).round(12).astype("float32")
         return pd.Series([score_day(leaving, *day) for day in zip(*columns)])
 
-    minute_of_day = quotient(F.pmod(local_micros("time", tz), F.lit(DAY)), MINUTE)
+    second_of_day = quotient(F.pmod(local_micros("time", tz), F.lit(DAY)), SECOND)
     best = F.max_by("candidate", F.struct("score", "candidate"))
     return (
-        _one_row_per_day(count_steps(events.withColumn("time", minute_of_day), ZONE_DAY), ["time", "entries", "exits"])
+        _one_row_per_day(count_steps(events.withColumn("time", second_of_day), ZONE_DAY), ["time", "entries", "exits"])
         .select(*ZONE, F.posexplode(score_days("time", "entries", "exits")).alias("candidate", "score"))
         .groupBy(*ZONE, "candidate")
         .agg(F.round(F.sum("score"), 3).alias("score"))
         .groupBy(ZONE)
         .agg(
-            array_literal(medians, "double")[best].alias("median_minutes"),
+            array_literal(medians / 60, "double")[best].alias("median_minutes"),
             array_literal(spreads, "double")[best].alias("spread"),
         )
     )
@@ -118,23 +128,36 @@ def learn_stay_lengths(events: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float
 
 def _paired_exits(in_cells: DataFrame, miss_rate: float, misread_rate: float) -> DataFrame:
     """The ``place`` of each paired exit among its zone-day's exits in cell order, with its ``entry_place``."""
+    agreement = (1 - 2 * misread_rate) ** 2
 
-    def solve_day(median: float, spread: float, is_entry: np.ndarray, *cells: np.ndarray) -> list[dict]:
-        (minute_in, sign_in, entries), (minute_out, sign_out, exits) = (
+    def solve_day(median_minutes: float, spread: float, is_entry: np.ndarray, *cells: np.ndarray) -> list[dict]:
+        (sign_in, second_in, entries), (sign_out, second_out, exits) = (
             [column[side] for column in cells] for side in (is_entry, ~is_entry)
         )
-        # The other explanation of two crossings: one's exit was missed, and so was the other's entry. In a
-        # crowd that would beat any single pair and leave everybody alone, so the rate counts up to 1 only.
-        exits_per_minute = min(1, (exits.sum() + 1) / max(np.ptp(cells[0]), 60))
-        unrelated = np.log(miss_rate**2 * exits_per_minute / (1 - miss_rate))
-        fits_stay = lognormal_log_density(minute_out - minute_in[:, None], median, spread)
-        fits_gender = np.log1p(np.outer(sign_in, sign_out) * (1 - 2 * misread_rate) ** 2)
-        log_odds = fits_stay + fits_gender - unrelated
-
+        # The other explanation of two crossings is that both lost their partners, which grows likelier with the rate
+        # of exits. But so does the number of partners that fit: those within the distribution's effective width.
+        median, exits_per_second = 60 * median_minutes, (exits.sum() + 1) / max(np.ptp(cells[1]), 3600)
+        partners = 1 + exits_per_second * median * spread * np.sqrt(2 * np.pi * np.e)
+        unrelated = np.log(miss_rate**2 * exits_per_second / (1 - miss_rate) / partners)
+
+        def log_odds(source: np.ndarray | int, sink: np.ndarray | slice) -> np.ndarray:
+            fits_stay = lognormal_log_density(second_out[sink] - second_in[source], median, spread)
+            return fits_stay + np.log1p(sign_in[source] * sign_out[sink] * agreement) - unrelated
+
+        # Within a cell, exits are in the order of their genders and not of their times.
+        shortest, longest = lognormal_range_above(unrelated - np.log1p(agreement), median, spread)
+        firsts = np.searchsorted(np.maximum.accumulate(second_out), second_in + shortest).tolist()
+        ends = np.searchsorted(np.minimum.accumulate(second_out[::-1])[::-1], second_in + longest).tolist()
+
+        @lru_cache(maxsize=2048)
+        def band(source: int) -> tuple[int, np.ndarray]:
+            return firsts[source], np.round(log_odds(source, slice(firsts[source], ends[source])) / LOG_ODDS_STEP)
+
+        sources, sinks, sizes = np.array(best_flows(band, entries, exits), int).reshape(-1, 3).T
         flows, dealt_in, dealt_out = [], entries.cumsum() - entries, exits.cumsum() - exits
-        for source, sink, size in best_flows(np.round(log_odds / LOG_ODDS_STEP), entries, exits):
+        for source, sink, size, odds in zip(sources, sinks, sizes, log_odds(sources, sinks)):
             shift = dealt_in[source] - dealt_out[sink]
-            flows.append({"after": dealt_out[sink], "size": size, "shift": shift, "log_odds": log_odds[source, sink]})
+            flows.append({"after": dealt_out[sink], "size": size, "shift": shift, "log_odds": odds})
             dealt_in[source] += size
             dealt_out[sink] += size
         return flows
@@ -143,16 +166,30 @@ def _paired_exits(in_cells: DataFrame, miss_rate: float, misread_rate: float) ->
     def solve_days(*columns: pd.Series) -> pd.Series:
         return pd.Series(list(map(solve_day, *columns)))
 
-    model, cell = ["median_minutes", "spread"], ["is_entry", "minute", "sign"]
-    days = _one_row_per_day(in_cells.groupBy(*ZONE_DAY, *model, *cell).count(), [*cell, "count"], *model)
-    flows = days.select(*ZONE_DAY, F.inline(solve_days(*model, *cell, "count")))
+    model, into_cell = ["median_minutes", "spread"], exact_sum(F.unix_micros("time") - F.col("cell")) / F.count("*")
+    cells = in_cells.groupBy(*ZONE_DAY, *model, "is_entry", "cell", "sign").agg(
+        ((F.col("cell") + into_cell.cast("double")) / SECOND).alias("second"), F.count("*").alias("count")
+    )
+    days = _one_row_per_day(cells, ["is_entry", "cell", "sign", "second", "count"], *model)
+    flows = days.select(*ZONE_DAY, F.inline(solve_days(*model, "is_entry", "sign", "second", "count")))
     exits = HotGroups(tuple(ZONE_DAY)).unfold(flows, "place")
     entry_place = (F.col("place") + F.col("shift")).alias("entry_place")
     return exits.select(*ZONE_DAY, F.lit(False).alias("is_entry"), "place", entry_place, "log_odds")
 
 
+def _part_impossible_pairs(stays: DataFrame) -> DataFrame:
+    """A flow within one cell can deal an exit to an entry that is not earlier. Such crossings stay alone."""
+    columns = [*(f"{name}_{side}" for name in _CROSSING for side in ("in", "out")), "log_odds"]
+
+    def only(suffix: str) -> Column:
+        return F.struct(*(F.when(F.lit(name.endswith(suffix)), F.col(name)).alias(name) for name in columns))
+
+    rows = F.when(dwell_us() <= 0, F.array(only("_in"), only("_out"))).otherwise(F.array(only("")))
+    return stays.select(*ZONE_DAY, "median_minutes", F.inline(rows))
+
+
 def _one_row_per_day(counts: DataFrame, columns: list[str], *constants: str) -> DataFrame:
-    """Turn a zone-day's counts by minute into one array per column, in the order of those columns."""
+    """Turn a zone-day's counts by time into one array per column, in the order of those columns."""
     spark = counts.sparkSession
     # Few bytes mean much work here, so they are spread over all cores, however small Spark finds them.
     tasks = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)

@@ -122,7 +122,12 @@ def long_stay_model(spark: SparkSession, folder: str) -> DataFrame:
     return long_stay.backtest_last_week(Source(spark, folder).detections(), scratch_folder(spark))
 
 
-def cross_camera_journeys(spark: SparkSession, folder: str) -> DataFrame:
-    """Each counted entry with its exit and its far and near track, and so with an age and an emotion."""
+def cross_camera_journeys(spark: SparkSession, folder: str, stays: DataFrame | None = None) -> DataFrame:
+    """Each counted entry with its exit and its far and near track, and so with an age and an emotion.
+
+    ``stays`` is a saved result of ``pair_most_likely``. Without it, that is fitted first.
+    """
     source = Source(spark, folder)
-    return journeys.cross_camera_journeys(likely_stays.pair_most_likely(source.crossings()), source.detections())
+    if stays is None:
+        stays = likely_stays.pair_most_likely(source.crossings())
+    return journeys.cross_camera_journeys(stays, source.detections())

@@ -30,7 +30,12 @@ MEDIAN_MINUTES = {1: 5, 2: 30}
 def test_best_flows_equal_trying_every_assignment_of_single_units(gain, unit_rows, unit_columns):
     supply, demand = (np.bincount(np.array(units, dtype=int), minlength=4) for units in (unit_rows, unit_columns))
     sent = np.zeros_like(gain)
-    for row, column, amount in best_flows(gain, supply, demand):
+
+    def band(row):
+        gaining = np.flatnonzero(gain[row] > 0)
+        return (gaining[0], gain[row, gaining[0] : gaining[-1] + 1]) if len(gaining) else (row, gain[row, :0])
+
+    for row, column, amount in best_flows(band, supply, demand):
         sent[row, column] = amount
     assert (sent.sum(axis=1) <= supply).all() and (sent.sum(axis=0) <= demand).all()
 
@@ -69,6 +74,30 @@ def test_most_likely_pairs_recover_far_more_true_stays_than_a_queue(source_of):
     assert true_pairs(stays) > 2 * true_pairs(pair_fifo(crossings))
 
 
+def test_short_and_very_long_stays_are_all_paired_when_no_crossing_is_missed(source_of):
+    dice, rows = random.Random(7), []
+    visits = [(1, at("08:00") + timedelta(minutes=5 * n), 30) for n in range(100)]
+    visits += [(2, at("08:00") + timedelta(minutes=n, seconds=dice.uniform(0, 40)), 0.7) for n in range(100)]
+    visits += [(3, at("06:00") + timedelta(days=n, hours=dice.uniform(0, 3)), 9 * 3600) for n in range(20)]
+    for number, (zone, entered, seconds) in enumerate(visits):
+        for way, time in [("in", entered), ("out", entered + timedelta(seconds=seconds))]:
+            rows.append(crossing(time, way, id=f"{number:03} {way}", zone_id=zone))
+    stays = pair_most_likely(source_of(crossings=rows).crossings())
+    assert values(stays, "id_in", "id_out") == [(f"{n:03} in", f"{n:03} out") for n in range(len(visits))]
+
+
+def test_a_crowd_is_paired_with_the_right_length_of_stay(source_of):
+    dice, rows = random.Random(8), []
+    for _ in range(20_000):
+        # Trains bring a wave of visitors now and then.
+        entered = at("08:00") + timedelta(minutes=dice.choice([0, 25, 70, 85]) + dice.uniform(0, 6))
+        left, gender = entered + timedelta(minutes=10 * dice.lognormvariate(0, 0.35)), dice.choice(["female", "male"])
+        rows += [crossing(time, way, gender) for time, way in [(entered, "in"), (left, "out")] if dice.random() > 0.05]
+    stays = values(pair_most_likely(source_of(crossings=rows).crossings()).where("dwell_us > 0"), "dwell_us")
+    assert len(stays) > 0.88 * 20_000
+    assert np.median(stays) / 60e6 == pytest.approx(10, rel=0.1)
+
+
 def test_every_crossing_is_in_exactly_one_stay_even_in_hot_groups(hot_spark, awkward_folder):
     stays = pair_most_likely(Source(hot_spark, awkward_folder).crossings())
     used = [crossing_id for pair in values(stays, "id_in", "id_out") for crossing_id in pair if crossing_id]

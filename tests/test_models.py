@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from doortally.models import clusters, forecast, long_stay
+from doortally.models import calibration, clusters, forecast, long_stay
 from doortally.models.calibration import confidence_calibration
 from doortally.models.fault_scores import camera_fault_scores
 from doortally.models.reliability import camera_reliability
@@ -128,6 +128,22 @@ def test_calibration_over_many_tasks_is_the_best_non_decreasing_fit(hot_spark, s
         assert found["calibrated"].tolist() == pytest.approx(best)
 
 
+def test_calibration_of_many_different_confidences_collects_no_rows(hot_spark, source_of, monkeypatch):
+    dice, collected, collect = random.Random(5), [], type(hot_spark.range(0)).collect
+    scores = [dice.random() for _ in range(20_000)]
+    rows = [detection("10:00", confidence=c, gender="Man" if dice.uniform(-1, 1) < c else "Woman") for c in scores]
+    monkeypatch.setattr(calibration, "SECTIONS_PER_MERGE", 2)
+    monkeypatch.setattr(type(hot_spark.range(0)), "collect", lambda rows: collected.extend(got := collect(rows)) or got)
+    result = confidence_calibration(Source(hot_spark, source_of(detections=rows).folder).detections()).toArrow()
+    assert len(collected) < 10
+
+    # The best fit rises, and the running sum of its errors is never negative and is zero wherever it steps.
+    result = result.to_pandas().sort_values("confidence")
+    steps, errors = result["calibrated"].diff(-1).fillna(-1), (result["agreeing"] - result["calibrated"]).cumsum()
+    assert len(result) == 20_000 and steps.max() <= 0
+    assert errors.min() > -1e-6 and errors[steps < 0].max() < 1e-6
+
+
 def test_reliability_is_the_same_for_zones_too_large_for_one_row(spark, awkward_folder):
     detections = Source(spark, awkward_folder).detections()
     assert_same(camera_reliability(detections, 3, max_cells_per_row=10), camera_reliability(detections, 3))
@@ -161,6 +177,16 @@ def test_fault_scores_put_planted_faults_first_and_excuse_a_fleet_wide_holiday(s
     ]
 
 
+def test_a_long_outage_and_a_camera_that_never_returns_are_failing_and_a_stray_date_is_nothing(source_of):
+    days_heard = {1: [*range(10), *range(71, 80)], 2: range(70), 3: range(80)}
+    times = [(device, START + timedelta(days=day)) for device, days in days_heard.items() for day in days]
+    readings = [reading(time, device_id=device) for device, time in times for _ in range(30)]
+    scores = camera_fault_scores(**source_of(line_counts=[*readings, reading("9999-01-01 00:00", device_id=9)]).feeds())
+    suspects = values(scores.where("suspect IS NOT NULL"), "device_id", "suspect", "silent_days")
+    assert suspects == [(1, "failing", 61)] * 61 + [(2, "failing", 10)] * 10
+    assert scores.count() == 3 * 80 + 1
+
+
 @pytest.mark.parametrize(
     ("name", "column"),
     [
