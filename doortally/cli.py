@@ -5,29 +5,32 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doortally.functions.clock import DEFAULT_TZ, local_date
+from doortally.functions.clock import DEFAULT_TZ
 from doortally.jobs import (
     daily_demographics,
     daily_history,
+    dated_snapshots,
     exports,
     history_check,
     ingest,
     live_monitor,
+    publishing,
+    revisions,
     upkeep,
     visit_history,
     visit_monitor,
 )
 from doortally.jobs.warehouse import HISTORIES, SNAPSHOTS, Warehouse
-from doortally.periods import POLL_INTERVAL, Arrivals, Dates, instant_literal, with_zone
+from doortally.periods import POLL_INTERVAL, Arrivals, Dates, date_at, with_zone
 from doortally.plans.catalog import QUERIES
 from doortally.schemas import FEEDS
 from doortally.session import build_session
-from doortally.sources import database
+from doortally.sources.database import Connection
 from doortally.sources.feeds import ExportSource, Source
 from doortally.streaming.catalog import STREAMS
 
@@ -56,6 +59,7 @@ OPTIONS = {
 
 JOB = ("--source", "--from-export", "--target", "--tz", "--clock")
 DAILY_JOB = (*JOB, "--date", "--last-date")
+PUBLISHING = ("--url", "--login", "--tz", "--clock", "--date", "--last-date")
 
 
 class Run:
@@ -71,8 +75,9 @@ class Run:
 
     @property
     def source(self) -> Source:
-        kind = ExportSource if getattr(self.options, "from_export", False) else Source
-        return kind(self.spark, self.options.source)
+        if not getattr(self.options, "from_export", False):
+            return Source(self.spark, self.options.source)
+        return ExportSource(self.spark, self.options.source, quarantine=partial(ingest.quarantine, target=self.target))
 
     @property
     def target(self) -> Warehouse:
@@ -86,11 +91,17 @@ class Run:
     def after(self) -> datetime | None:
         return self.options.after and with_zone(self.spark, self.options.after, self.tz)
 
+    @cached_property
+    def day(self) -> date:
+        return self.options.date or date_at(self.spark, self.clock, self.tz)
+
     @property
     def dates(self) -> Dates:
-        today = self.spark.range(1).select(local_date(instant_literal(self.clock), self.tz))
-        first = self.options.date or today.first()[0]
-        return Dates(first, self.options.last_date or first)
+        return Dates(self.day, self.options.last_date or self.day)
+
+    @property
+    def connection(self) -> Connection:
+        return Connection(self.options.url, json.loads(self.options.login.read_text()) if self.options.login else {})
 
     def deliver(self, result: DataFrame) -> None:
         if self.options.save:
@@ -128,10 +139,16 @@ def _query(run: Run) -> None:
     run.deliver(QUERIES[run.options.query](run.spark, run.options.source))
 
 
-@command("live-monitor", *JOB, "--catch-up")
+@command("live-monitor", *JOB, "--catch-up", "--date")
 def _live_monitor(run: Run) -> None:
     """Load the last five minutes of readings and rebuild the live snapshots."""
-    live_monitor.run(run.source, run.target, run.clock, run.tz, run.options.catch_up)
+    live_monitor.run(run.source, run.target, run.clock, run.tz, run.options.catch_up, run.day)
+
+
+@command("snapshots", *JOB, "--date")
+def _snapshots(run: Run) -> None:
+    """Rebuild all four live snapshots for a date, from the rows that have arrived by the clock."""
+    dated_snapshots.run(run.source, run.target, run.clock, run.day, run.tz)
 
 
 @command("daily-history", *DAILY_JOB)
@@ -161,11 +178,11 @@ def _late_rerun(run: Run) -> None:
     run.deliver(daily_history.rerun_late_dates(run.source, run.target, run.clock, Arrivals(run.after), run.tz))
 
 
-@command("visit-monitor", *JOB, "--after", "--catch-up")
+@command("visit-monitor", *JOB, "--after", "--catch-up", "--date")
 def _visit_monitor(run: Run) -> None:
     """Turn the newest slices of far detections into stored visits and snapshots."""
     after = None if run.options.catch_up else run.after or run.clock - POLL_INTERVAL
-    visit_monitor.run(run.source, run.target, Arrivals(after, run.clock), run.clock, run.tz)
+    visit_monitor.run(run.source, run.target, Arrivals(after, run.clock), run.clock, run.tz, run.day)
 
 
 @command("visit-history", *DAILY_JOB)
@@ -216,6 +233,15 @@ def _sketch_tracks(run: Run) -> None:
     upkeep.sketch_tracks(run.source, run.target, run.dates)
 
 
+@command("merge-revisions", *JOB, "--after")
+def _merge_revisions(run: Run) -> None:
+    """Keep each detection's newest version. With --after, only what arrived or changed since is merged."""
+    load, since = run.source.detections(), Arrivals(run.after)
+    if run.after:
+        load = load.where(since.cover("created_at") | since.cover("updated_at"))
+    revisions.merge_load(load, run.target, run.tz)
+
+
 @command("export-stays", "--source", "--output", "--tz")
 def _export_stays(run: Run) -> None:
     """Write last-in first-out stays as CSV."""
@@ -228,12 +254,25 @@ def _export_pairs(run: Run) -> None:
     exports.export_pairs(run.source, run.options.output, run.tz)
 
 
-@command("publish", "report", "--target", "--url", "--login")
+@command("publish", "report", "--target", *PUBLISHING)
 def _publish(run: Run) -> None:
-    """Reload the database table of the same name from a stored snapshot or history."""
-    login = json.loads(run.options.login.read_text()) if run.options.login else {}
-    report = getattr(run.target, run.options.report).read()
-    database.publish(report, database.Connection(run.options.url, login), run.options.report)
+    """Copy a stored snapshot, or dates of a stored history, to the database table of the same name."""
+    if run.options.report in SNAPSHOTS:
+        publishing.publish_snapshot(run.target, run.connection, run.options.report)
+    else:
+        publishing.publish_histories(run.target, run.connection, run.dates, run.clock, (run.options.report,))
+
+
+@command("publish-history", "--target", *PUBLISHING)
+def _publish_history(run: Run) -> None:
+    """Copy dates of the visitor, hourly peak and demographic histories to the database."""
+    publishing.publish_histories(run.target, run.connection, run.dates, run.clock)
+
+
+@command("publish-details", "--source", *PUBLISHING)
+def _publish_details(run: Run) -> None:
+    """Keep the tracks, visits and pairs behind the reports in the database."""
+    publishing.publish_details(run.source, run.connection, run.dates, run.clock, run.tz)
 
 
 @command("stream", "stream", "--source", "--target", "--tz", "--interval")

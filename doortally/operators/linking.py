@@ -14,38 +14,45 @@ from doortally.operators.tracks import track_spans
 from doortally.schemas import SESSION, TRACK
 from doortally.workspace import checkpoint
 
+# A tracker that has lost a person finds them again within this time.
+MAX_STITCH_GAP = 2 * SECOND
+
 # Steps in start and end from a grid cell to half of its neighbours; the other half step to it.
 _NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
 
-def stitch_tracks(frames: DataFrame, max_gap: int = 2 * SECOND) -> DataFrame:
+def stitch_tracks(frames: DataFrame, max_gap: int = MAX_STITCH_GAP) -> DataFrame:
     """Chain tracks where the tracker lost a person and found them again under a new number.
 
     A track chooses the first to start after its end, and the last to end before its start, within
     ``max_gap`` and with ties to the smaller number. Only mutual choices link. On the session's
     timeline of starts and ends, that is exactly an end directly followed by a start.
     """
+    placed = chain_spans(track_spans(frames), F.col("object_id"), max_gap)
+    totals = {"chain_length": F.max("position"), "chain_start": F.min("start"), "chain_end": F.max("end")}
+    chains = with_group_totals(checkpoint(placed), [*SESSION, "chain_id"], **totals)
+    duration = (F.col("chain_end") - F.col("chain_start")).alias("chain_duration_us")
+    return chains.select(*TRACK, "chain_id", "position", "chain_length", duration)
+
 
-    def links(tracks: DataFrame, sessions: Groups) -> DataFrame:
+def chain_spans(spans: DataFrame, number: Column, max_gap: int = MAX_STITCH_GAP) -> DataFrame:
+    """Add the ``chain_id`` and ``position`` of :func:`stitch_tracks` to any spans that a ``number`` tells apart."""
+
+    def links(some: DataFrame, sessions: Groups) -> DataFrame:
         marks = (
-            tracks.select(*TRACK, F.posexplode(F.array("start", "end")).alias("is_end", "at"))
+            some.select(*SESSION, "node", F.posexplode(F.array("start", "end")).alias("is_end", "at"))
             .groupBy(*SESSION, "at", F.col("is_end").cast("boolean").alias("is_end"))
-            .agg(F.min("object_id").alias("node"))
+            .agg(F.min("node").alias("node"))
         )
         ending = F.when(F.col("is_end"), F.struct("at", "node"))
         timeline = sessions.timeline(marks, "at", "is_end").previous(ended=ending)
         linked = timeline.rows.where(~F.col("is_end") & (F.col("at") - F.col("ended.at") <= max_gap))
         return linked.select(*SESSION, "node", F.col("ended.node").alias("parent"))
 
-    spans = checkpoint(track_spans(frames))
-    roots = find_roots(per_group(spans, SESSION, links), SESSION)
-    placed = spans.join(roots.withColumnRenamed("node", "object_id"), TRACK, "left").withColumns(
-        {"chain_id": F.coalesce("root", "object_id"), "position": F.coalesce("depth", F.lit(0)) + 1}
+    spans = checkpoint(spans.withColumn("node", number))
+    return spans.join(find_roots(per_group(spans, SESSION, links), SESSION), [*SESSION, "node"], "left").withColumns(
+        {"chain_id": F.coalesce("root", "node"), "position": F.coalesce("depth", F.lit(0)) + 1}
     )
-    totals = {"chain_length": F.max("position"), "chain_start": F.min("start"), "chain_end": F.max("end")}
-    chains = with_group_totals(checkpoint(placed), [*SESSION, "chain_id"], **totals)
-    duration = (F.col("chain_end") - F.col("chain_start")).alias("chain_duration_us")
-    return chains.select(*TRACK, "chain_id", "position", "chain_length", duration)
 
 
 def find_parties(frames: DataFrame, start_gap: int = 3 * SECOND, end_gap: int = 10 * SECOND) -> DataFrame:

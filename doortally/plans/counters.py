@@ -5,19 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doortally.jobs import daily_history, history_check, live_monitor
+from doortally.jobs import daily_history, dated_snapshots, history_check, live_monitor
 from doortally.jobs.warehouse import publish_snapshot
 from doortally.models import traffic_index
 from doortally.operators.counters import arrived_on_time
 from doortally.operators.names import enrich_names
 from doortally.operators.sets import union_all
-from doortally.periods import ALL_DATES
+from doortally.periods import ALL_DATES, POLL_INTERVAL
 from doortally.plans.trial import TRIAL_CLOCK, trial_run
 from doortally.reports import monitor, traffic
-from doortally.schemas import ZONE_DAY, ddl
+from doortally.schemas import NAMED_ZONE, ZONE_DAY, ddl
 from doortally.sources.feeds import Source
 from doortally.sources.store import DatedTable
-from doortally.workspace import scratch_folder
+from doortally.workspace import scratch_folder, side_by_side
 
 
 def monitor_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +57,21 @@ def live_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_names(reports.select("report", *ZONE_DAY, "hour", "gender", "count"), source.masters())
 
 
+def dated_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The four snapshots as each date's last poll leaves them.
+
+    Those of the trial clock's last full date come from a run of the job, and those of all others from one replay.
+    """
+    source, target = trial_run(spark, folder)
+    last_poll = TRIAL_CLOCK - POLL_INTERVAL
+    _, replayed = side_by_side(
+        spark, lambda: dated_snapshots.run(source, target, last_poll), lambda: dated_snapshots.at_closing(source)
+    )
+    return union_all(dated_snapshots.stored(target), replayed.where(F.col("date") != last_poll.date())).select(
+        "report", "date", "id", "created_at", *NAMED_ZONE, "hour", "gender", "age", "count", "avg_dwell_us"
+    )
+
+
 def daily_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """The history of visitor counts and mean dwell that the daily job writes."""
     source, target = trial_run(spark, folder)

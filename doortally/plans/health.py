@@ -51,3 +51,9 @@ def camera_clock_audit(spark: SparkSession, folder: str) -> DataFrame:
 def camera_fault_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Camera-days ranked by how likely the camera is blocked, moved or failing."""
     return fault_scores.camera_fault_scores(**Source(spark, folder).feeds())
+
+
+def missing_day_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each camera's daily visitors, estimated and marked where its counter recorded nothing."""
+    source = Source(spark, folder)
+    return cameras.missing_day_estimates(source.line_counts(), source.crossings())

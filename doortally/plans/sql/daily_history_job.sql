@@ -1,23 +1,9 @@
--- uses: day_totals, usable_crossings
-WITH RECURSIVE staged AS MATERIALIZED (
-    SELECT *, dense_rank() OVER (ORDER BY arrival::DATE, client_id, zone_id, device_id, gender) AS grp,
-        row_number() OVER (
-            PARTITION BY arrival::DATE, client_id, zone_id, device_id, gender ORDER BY activity_date, activity DESC
-        ) AS n
-    FROM (SELECT *, make_timestamp(epoch_us(created_at)) + INTERVAL 7 HOUR AS arrival FROM usable_crossings)
-    WHERE hour(arrival) >= 6
-), walk AS (
-    SELECT DISTINCT grp, 0::BIGINT AS n, []::BIGINT[] AS queue, NULL::BIGINT AS served FROM staged
-    UNION ALL
-    SELECT e.grp, e.n, if(activity = 'in', list_append(queue, e.n), queue[2:]), if(activity = 'out', queue[1], NULL)
-    FROM walk w JOIN staged e ON e.grp = w.grp AND e.n = w.n + 1
-), dwell AS (
-    SELECT i.date, i.client_id, i.zone_id, i.device_id, i.gender,
-        ((2 * sum(o.us - i.us) + count(*)) // (2 * count(*)))::BIGINT AS avg_dwell_us
-    FROM walk w
-    JOIN staged i ON i.grp = w.grp AND i.n = w.served
-    JOIN staged o ON o.grp = w.grp AND o.n = w.n
-    WHERE i.date = i.arrival::DATE
+-- uses: day_totals, staged_pairs
+WITH dwell AS (
+    SELECT date, client_id, zone_id, device_id, gender,
+        ((2 * sum(duration_us) + count(*)) // (2 * count(*)))::BIGINT AS avg_dwell_us
+    FROM staged_pairs
+    WHERE date = run_date
     GROUP BY ALL
 )
 SELECT date, client_id, client_name, zone_id, zone_name, gender, '' AS age, count, avg_dwell_us

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doortally.jobs import visit_history, visit_monitor
 from doortally.operators import visits
+from doortally.operators.detections import timed_detections
 from doortally.operators.names import enrich_names
 from doortally.periods import ALL_ARRIVALS, ALL_DATES, Arrivals, latest_instant
 from doortally.plans.trial import TRIAL_CLOCK, trial_run
-from doortally.reports.visits import visit_peak, visit_state
+from doortally.reports import visits as reports
 from doortally.sources.feeds import Source
 from doortally.sources.store import DatedTable
 from doortally.workspace import checkpoint
@@ -51,19 +52,19 @@ def visits_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 def visit_monitor_peak(spark: SparkSession, folder: str) -> DataFrame:
     """First-written visits per five-minute exit bucket, zone and gender."""
     source = Source(spark, folder)
-    return enrich_names(visit_peak(visits.first_visits(_slice_visits(source))), source.masters())
+    return enrich_names(reports.visit_peak(visits.first_visits(_slice_visits(source))), source.masters())
 
 
 def visit_history_state(spark: SparkSession, folder: str) -> DataFrame:
     """Daily visits and mean stay per zone and gender, from whole tracks."""
-    return enrich_names(visit_state(far_visits(spark, folder)), Source(spark, folder).masters())
+    return enrich_names(reports.visit_state(far_visits(spark, folder)), Source(spark, folder).masters())
 
 
 def visit_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
     """Visits and mean stay for every date, after the track-based monitoring job has taken all slices."""
     source, target = trial_run(spark, folder)
     visit_monitor.run(source, target, ALL_ARRIVALS, TRIAL_CLOCK)
-    return enrich_names(visit_state(target.visits.read()), source.masters())
+    return enrich_names(reports.visit_state(target.visits.read()), source.masters())
 
 
 def visit_history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +73,9 @@ def visit_history_job(spark: SparkSession, folder: str) -> DataFrame:
     visit_monitor.upsert(target.visits, checkpoint(_slice_visits(source)))
     visit_history.run(source, target, ALL_DATES, TRIAL_CLOCK)
     return target.visit_history_hours.read().drop("created_at")
+
+
+def stitched_visit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily visits and mean stay before and after splitting reused tracks and chaining fragments."""
+    source = Source(spark, folder)
+    return enrich_names(reports.stitched_visit_history(timed_detections(source.detections(), "far")), source.masters())

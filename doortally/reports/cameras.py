@@ -9,7 +9,7 @@ from doortally.functions.nulls import all_present
 from doortally.functions.timetext import offset_micros, parse_instant
 from doortally.operators.counters import far_readings
 from doortally.operators.detections import timed_detections
-from doortally.operators.ordered import Groups, per_group
+from doortally.operators.ordered import Groups, earlier_rows, per_group
 from doortally.operators.sets import union_all
 from doortally.periods import OPENING_HOUR
 from doortally.reports.traffic import camera_day_visitors
@@ -101,12 +101,6 @@ def feed_reconciliation(
     line_counts: DataFrame, crossings: DataFrame, detections: DataFrame, tz: str = DEFAULT_TZ
 ) -> DataFrame:
     """Each camera's daily entries by its counter, its crossings and its tracks; null where a feed is silent."""
-    counted = camera_day_visitors(line_counts, tz).withColumnRenamed("visitors", "counter_entries")
-    crossed = (
-        crossings.where((F.col("activity") == "in") & all_present(*CAMERA, "activity_date"))
-        .groupBy(local_date("activity_date", tz).alias("date"), *CAMERA)
-        .agg(F.count_distinct("id").alias("crossing_entries"))
-    )
     tracked = (
         timed_detections(detections, "far")
         .groupBy(TRACK)
@@ -115,8 +109,53 @@ def feed_reconciliation(
         .agg(F.count("*").alias("far_tracks"))
     )
     return (
-        union_all(counted, crossed, tracked)
+        union_all(_entries_by_feed(line_counts, crossings, tz), tracked)
         .groupBy(CAMERA_DAY)
         .agg(*(F.max(measure).alias(measure) for measure in ("counter_entries", "crossing_entries", "far_tracks")))
         .withColumn("difference", F.col("counter_entries") - F.col("crossing_entries"))
     )
+
+
+def missing_day_estimates(line_counts: DataFrame, crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``visitors`` for every date from a counting camera's first to its last, with the ``source`` of the number.
+
+    Where the ``counter`` recorded nothing, the date's ``crossings`` are scaled by their median ratio to the counter.
+    Failing that, it is ``interpolated`` between the nearest counted dates. Estimates never feed other estimates.
+    """
+    camera, counted = Window.partitionBy(CAMERA), F.col("counter_entries")
+    count = F.when(counted.isNotNull(), F.struct("date", counted.alias("visitors")))
+    measures = [F.max(name).alias(name) for name in ("counter_entries", "crossing_entries")]
+    days = _entries_by_feed(line_counts, crossings, tz).groupBy(CAMERA_DAY).agg(*measures)
+    days = days.withColumns(
+        {
+            "ratio": F.median(counted / F.col("crossing_entries")).over(camera),
+            "before": F.max(count).over(camera.orderBy("date")),
+            "after": F.min(count).over(earlier_rows(CAMERA, [F.desc("date")])),
+            "days_to_next": F.coalesce(F.datediff(F.lead("date").over(camera.orderBy("date")), "date"), F.lit(1)),
+        }
+    )
+    calendar = (
+        days.where(F.coalesce("before", "after").isNotNull())
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("days_to_next") - 1)))
+        .withColumn("date", F.date_add("date", "later"))
+    )
+    before, after, has_row = F.col("before"), F.col("after"), F.col("later") == 0
+    weighted = before.visitors * F.datediff(after.date, "date") + after.visitors * F.datediff("date", before.date)
+    rules = {
+        "counter": F.when(has_row, counted),
+        "crossings": F.when(has_row, F.col("crossing_entries") * F.col("ratio")),
+        "interpolated": F.coalesce(weighted / F.datediff(after.date, before.date), before.visitors, after.visitors),
+    }
+    source = F.coalesce(*(F.when(visitors.isNotNull(), name) for name, visitors in rules.items()))
+    return calendar.select(*CAMERA_DAY, source.alias("source"), F.coalesce(*rules.values()).alias("visitors"))
+
+
+def _entries_by_feed(line_counts: DataFrame, crossings: DataFrame, tz: str) -> DataFrame:
+    """For each camera and date, a row with its ``counter_entries`` and one with its ``crossing_entries``."""
+    counted = camera_day_visitors(line_counts, tz).withColumnRenamed("visitors", "counter_entries")
+    crossed = (
+        crossings.where((F.col("activity") == "in") & all_present(*CAMERA, "activity_date"))
+        .groupBy(local_date("activity_date", tz).alias("date"), *CAMERA)
+        .agg(F.count_distinct("id").alias("crossing_entries"))
+    )
+    return union_all(counted, crossed)

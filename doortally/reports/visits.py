@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doortally.functions.clock import DEFAULT_TZ, local_micros
+from doortally.functions.clock import DEFAULT_TZ, date_of, local_micros, wall_micros
 from doortally.functions.labels import hour_label
 from doortally.functions.nulls import all_present
 from doortally.functions.numbers import rounded_mean
-from doortally.schemas import ZONE
+from doortally.operators.linking import chain_spans
+from doortally.operators.sets import union_all
+from doortally.operators.tracks import split_appearances
+from doortally.schemas import SESSION, ZONE
+from doortally.workspace import checkpoint
 
 
 def visit_state(visits: DataFrame) -> DataFrame:
@@ -43,3 +47,28 @@ def party_footfall(members: DataFrame) -> DataFrame:
             F.max(size).alias("largest"),
         )
     )
+
+
+def stitched_visit_history(frames: DataFrame) -> DataFrame:
+    """Per zone and date, how much the tracker distorts the number of visits and their mean length.
+
+    ``tracks`` are as the tracker numbered them, ``appearances`` are those cut at long silences, and ``visits`` are
+    those chained where it lost a person for a moment. Each counts on the date of its start.
+    """
+    span = {"start": wall_micros("time_in"), "end": wall_micros("time_out")}
+    appearances = split_appearances(frames).withColumns(span)
+    appearances = checkpoint(chain_spans(appearances, F.struct("object_id", "appearance_no")))
+
+    def lengths(kind: str, key: str) -> DataFrame:
+        spans = appearances.groupBy(*SESSION, key).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        return spans.select(date_of(F.col("start")).alias("date"), *ZONE, (F.col("end") - F.col("start")).alias(kind))
+
+    keys = {"track": "object_id", "appearance": "node", "visit": "chain_id"}
+    return (
+        union_all(*(lengths(kind, key) for kind, key in keys.items()))
+        .groupBy("date", *ZONE)
+        .agg(
+            *(F.count(kind).alias(f"{kind}s") for kind in keys),
+            *(rounded_mean(kind).alias(f"{kind}_avg_dwell_us") for kind in ("track", "visit")),
+        )
+    )

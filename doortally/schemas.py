@@ -17,6 +17,7 @@ CAMERA = [*ZONE, "device_id"]
 SESSION = [*CAMERA, "session_id"]
 TRACK = [*SESSION, "object_id"]
 
+NAMED_ZONE = ["client_id", "client_name", "zone_id", "zone_name"]
 ZONE_DAY = ["date", *ZONE]
 CAMERA_DAY = ["date", *CAMERA]
 

@@ -31,6 +31,14 @@ def test_daily_job_runs_straight_from_the_export(spark, source_of, tmp_path):
     main(["daily-history", "--source", source, "--from-export", "--target", str(tmp_path), "--date", "2024-03-04"])
     history = Warehouse(spark, str(tmp_path)).history_state.read()
     assert values(history, "gender", "count", "avg_dwell_us") == [("female", 1, 60_000_000), ("male", 0, None)]
+    assert values(Warehouse(spark, str(tmp_path)).quarantine.read(), "line_no", "outcome") == [(2, "bad_number")]
+
+
+def test_a_reading_dated_ahead_leaves_the_scheduled_snapshot_on_the_clocks_date(spark, source_of, tmp_path):
+    readings = [reading("10:01", male_in=1), reading("2024-03-09 10:00", arrived="10:02", male_in=9)]
+    source = source_of(feed_export=exported("line_counts", readings)).folder
+    main(["live-monitor", "--source", source, "--target", str(tmp_path), "--clock", "2024-03-04 10:05"])
+    assert values(Warehouse(spark, str(tmp_path)).monitor_state.read(), "count") == [0, 1]
 
 
 def test_query_saves_its_result_but_never_over_existing_files(spark, source_of, tmp_path):
@@ -56,6 +64,7 @@ def test_live_snapshot_is_published_to_a_database_in_place_of_the_earlier_one(sp
     [
         *(name for name, (_, options) in COMMANDS.items() if options == DAILY_JOB and name != "daily-history"),
         *("visit-monitor", "late-rerun", "validate-export", "export-stays", "export-pairs", "stream monitor_state"),
+        *("snapshots", "merge-revisions"),
     ],
 )
 def test_every_other_job_runs_and_writes_under_its_folder(source_of, tmp_path, command):

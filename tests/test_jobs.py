@@ -9,26 +9,32 @@ import pytest
 from doortally.jobs import (
     daily_demographics,
     daily_history,
+    dated_snapshots,
     exports,
     history_check,
     ingest,
     live_monitor,
+    revisions,
     upkeep,
     visit_history,
     visit_monitor,
 )
-from doortally.jobs.warehouse import Progress, Warehouse
+from doortally.jobs.progress import ArrivalLog
+from doortally.jobs.warehouse import Warehouse
 from doortally.operators.counters import distinct_readings
-from doortally.periods import ALL_DATES, Arrivals, Dates
+from doortally.operators.visits import far_frames, slice_visits
+from doortally.periods import ALL_ARRIVALS, ALL_DATES, Arrivals, Dates
 from doortally.plans.trial import scratch_database
 from doortally.reports.audience import approx_track_counts
 from doortally.reports.monitor import monitor_peak, monitor_state
 from doortally.schemas import CROSSINGS
+from doortally.sources import export
 from doortally.sources.database import DatabaseTable
 from doortally.sources.feeds import Source
 from doortally.workspace import checkpoint
 from tests.compare import assert_same
-from tests.rows import at, crossing, detection, exported, payload, reading, values, wall
+from tests.rows import at, crossing, detection, exported, payload, reading, values, wall, write_source
+from tests.stops import stopped_in_swap
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
 CLOCK = at("2024-03-06 00:10")
@@ -44,7 +50,7 @@ def test_scheduled_polls_take_their_window_and_make_up_for_a_failed_one(source_o
     # The cut-off line and the bad number are made up for the test.
     source = source_of(feed_export=exported("line_counts", [*items, '{"Item":', reading("10:02", male_in="n/a")]))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(live_monitor, "load_readings", stop)
+        patch.setattr(live_monitor, "store_readings", stop)
         live_monitor.run(source, target, at("10:05:30"))
 
     for _ in range(2):
@@ -56,17 +62,51 @@ def test_scheduled_polls_take_their_window_and_make_up_for_a_failed_one(source_o
     assert values(target.monitor_peak.read(), "id", "created_at") == [(n, at("10:10:30")) for n in range(1, 7)]
 
 
-def test_polls_skip_settled_lines_and_together_equal_one_catch_up(spark, source_of, target, tmp_path):
-    times = ["10:01", "10:02", "10:12", "10:03", "10:07", "10:13"]
-    source = source_of(feed_export=exported("line_counts", [reading(time) for time in times]))
-    for clock, next_line_no in [("10:05", 3), ("10:10", 3), ("10:15", 6)]:
+def test_polls_of_an_export_that_lags_and_starts_again_equal_one_catch_up(spark, source_of, target, tmp_path):
+    # The cut-off lines are made up for the test.
+    deliveries = {
+        "10:05": exported("line_counts", [reading("10:01"), reading("10:12"), '{"Item":', reading("10:03", id=None)]),
+        "10:10": exported("line_counts", [reading("10:04:59"), reading("10:07")], first_line_no=5),
+        "10:15": exported("line_counts", [reading("10:01"), reading("10:13"), '{"It']),
+    }
+    source = source_of()
+    for clock, lines in deliveries.items():
+        write_source(source.folder, feed_export=lines)
         live_monitor.run(source, target, at(clock))
-        assert target.monitor_progress.resume_point(None) == (at(clock), next_line_no)
+        assert max(values(target.readings.read(), "created_at")) <= at(clock)
 
     at_once = Warehouse(spark, str(tmp_path / "at_once"))
     live_monitor.run(source, at_once, at("10:15"), catch_up=True)
-    assert_same(target.readings.read(), at_once.readings.read())
-    assert_same(target.monitor_peak.read(), at_once.monitor_peak.read())
+    assert (at_once.readings.read().count(), at_once.quarantine.read().count()) == (7, 2)
+    for name in ("readings", "quarantine", "monitor_peak"):
+        assert_same(getattr(target, name).read(), getattr(at_once, name).read())
+
+
+def test_a_poll_reads_only_files_that_are_new_or_have_come_due(source_of, target, monkeypatch):
+    decoded, decode = [], export.decode
+
+    def noting_lines(lines, *arguments):
+        decoded.append(values(lines, "line_no"))
+        return decode(lines, *arguments)
+
+    monkeypatch.setattr(export, "decode", noting_lines)
+    source = source_of(feed_export=exported("line_counts", [reading("09:00"), reading("2030-01-01 00:00")]))
+    write_source(source.folder, feed_export=exported("line_counts", [reading("10:07")], first_line_no=3))
+    for clock in ("10:05", "10:10", "10:15"):
+        live_monitor.run(source, target, at(clock))
+    assert values(target.readings.read(), "line_no") == [3]
+    live_monitor.run(source, target, at("10:15"), catch_up=True)
+    assert decoded == [[1, 2, 3], [3], [], [1, 2, 3]]
+    assert values(target.readings.read(), "line_no") == [1, 2, 3]
+
+
+def test_a_payload_is_one_json_value_and_only_strings_are_attribute_values(source_of):
+    # The broken lines are made up for the test.
+    line = payload(reading("10:00", id="a"))
+    lines = [f" {line}\n", line + ',"x":1', line + "," + line, line + "]", line.replace('"a"', '{"a":1}')]
+    decoded = export.decode(source_of(feed_export=exported("line_counts", lines)).export(), "line_counts")
+    outcomes = [outcome[1:] for outcome in values(decoded, "line_no", "outcome", "id")]
+    assert outcomes == [("loaded", "a"), *[("malformed", None)] * 3, ("loaded", None)]
 
 
 def test_snapshots_hold_only_the_latest_date(source_of, target):
@@ -95,6 +135,22 @@ def test_imported_files_are_numbered_on_from_the_last_line(source_of, tmp_path):
     assert values(source.export().where("feed = 'line_counts'"), "line_no", "payload") == list(enumerate(lines, 41))
 
 
+def test_staging_a_date_opens_only_its_own_imported_files(source_of, target, tmp_path):
+    source = source_of(feed_export=exported("crossings", [crossing("09:00", "in")]))
+    lines = [payload(crossing(time, "out")) for time in ("2024-03-03 23:59", "23:59", "2024-03-05 00:00")]
+    (tmp_path / "lines.json").write_text("\n".join([*lines, "not an item"]))
+    for feed in ("crossings", "detections"):
+        ingest.import_files(source, str(tmp_path / "lines.json"), feed)
+    wanted = (f"={int(at('23:00').timestamp()) // 3600}", "=__HIVE_DEFAULT_PARTITION__")
+    for file in Path(source.path("feed_export")).glob("*/*/*.parquet"):
+        if not (file.parent.name.endswith(wanted) and file.parent.parent.name == "of_feed=crossings"):
+            file.write_text("made unreadable for the test")
+
+    ingest.stage_crossings(source, target, Dates.only(MONDAY))
+    assert values(target.crossing_items.read(), "line_no") == [1, 3]
+    assert values(target.quarantine.read(), "payload") == ["not an item"]
+
+
 def test_daily_history_by_date_equals_one_run_and_a_rerun_can_empty_a_date(spark, source_of, target, tmp_path):
     tuesday = [crossing(f"2024-03-05 08:{minute}", way) for minute, way in [("00", "in"), ("10", "out"), ("30", "out")]]
     # This entry of Monday arrives on Tuesday, where it uses up the first exit.
@@ -144,7 +200,7 @@ def test_visit_monitor_goes_on_after_the_last_finished_slice(source_of, target,
     source = source_of(detections=[*early, *later, detection("10:16", camera_type="far")])
     visit_monitor.run(source, target, Arrivals(wall("10:00"), wall("10:07")), CLOCK)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Progress, "record", stop)
+        patch.setattr(ArrivalLog, "finish", stop)
         visit_monitor.run(source, target, Arrivals(at("10:05"), at("10:10")), CLOCK)
     visit_monitor.run(source, target, Arrivals(at("10:10"), at("10:17")), CLOCK)
 
@@ -161,6 +217,65 @@ def test_visit_monitor_goes_on_after_the_last_finished_slice(source_of, target,
     assert values(target.visit_history_hours.read(), "hour") == ["10:00 - 11:00"]
 
 
+def test_a_backfill_after_scheduled_and_failed_runs_equals_one_run(spark, source_of, target, tmp_path, monkeypatch):
+    times = {"08:01": 1, "08:02": 2, "09:30": 1, "10:01": 1, "10:06": 1, "10:11": 3}
+    frames = [detection(time, number, camera_type="far") for time, number in times.items()]
+    source = source_of(detections=[*frames, detection("09:00", camera_type="far", created_at=None)])
+    visit_monitor.run(source, target, Arrivals(at("10:00"), at("10:05")), CLOCK)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(ArrivalLog, "finish", stop)
+        visit_monitor.run(source, target, Arrivals(at("09:00"), at("10:00")), CLOCK)
+    visit_monitor.run(source, target, ALL_ARRIVALS, CLOCK)
+
+    at_once = Warehouse(spark, str(tmp_path / "at_once"))
+    visit_monitor.run(source, at_once, ALL_ARRIVALS, CLOCK)
+    assert values(target.first_visits.read(), "time_in") == [wall("08:01"), wall("08:02"), wall("10:11")]
+    assert target.visit_progress.ranges.read().count() == 1
+    for name in ("visits", "first_visits", "far_archive"):
+        assert_same(getattr(target, name).read(), getattr(at_once, name).read())
+
+
+def test_visit_history_is_right_straight_after_a_stop_in_the_swap(source_of, target):
+    source = source_of(detections=[detection("10:01", 1, camera_type="far"), detection("10:06", 2, camera_type="far")])
+    slices = checkpoint(slice_visits(far_frames(source.detections())))
+    visit_monitor.upsert(target.visits, slices.where("object_id = 1"))
+    with stopped_in_swap():
+        visit_monitor.upsert(target.visits, slices.where("object_id = 2"))
+    visit_history.run(source, target, Dates.only(MONDAY), CLOCK)
+    assert values(target.visit_history_state.read(), "count") == [2]
+
+
+def test_dated_snapshots_show_their_own_day_as_it_stood_at_the_clock(source_of, target):
+    ahead, late = {"time": "2024-03-09 10:00", "arrived": "10:00"}, {"time": "11:00", "arrived": "2024-03-05 08:00"}
+    readings = [reading("10:00", male_in=1), reading(**ahead, male_in=9), reading(**late, male_in=2)]
+    frames = [detection("10:01", camera_type="far"), detection(**ahead, object_id=2, camera_type="far")]
+    source = source_of(line_counts=readings, detections=[*frames, detection(**late, object_id=3, camera_type="far")])
+
+    def men(clock, day=None):
+        dated_snapshots.run(source, target, clock, day)
+        states = dated_snapshots.stored(target).where("report LIKE '%state' AND gender IN ('male', 'Man')")
+        return values(states, "report", "date", "count")
+
+    assert men(wall("10:02")) == [("state", MONDAY, 1), ("visit_state", MONDAY, 1)]
+    assert men(CLOCK, MONDAY) == [("state", MONDAY, 2), ("visit_state", MONDAY, 2)]
+    assert men(CLOCK) == [] and dated_snapshots.stored(target).isEmpty()
+
+
+def test_a_revision_replaces_its_item_whole_and_an_older_version_never_does(source_of, target):
+    def emotions_after(*load):
+        revisions.merge_load(source_of(detections=list(load)).detections(), target)
+        return values(target.latest_detections.read(), "id", "emotion")
+
+    first = detection("10:00", id="a", updated_at=at("10:00"))
+    revised = first | {"created_at": at("2024-03-05 09:00"), "updated_at": at("2024-03-05 09:00"), "emotion": None}
+    tied = [detection("10:00", id="b", emotion=emotion) for emotion in ("sad", "angry", None)]
+    assert emotions_after(first, first, *tied) == [("a", "happy"), ("b", "sad")]
+    assert emotions_after(revised) == [("a", None), ("b", "sad")]
+    stored_files = set(target.latest_detections.read().inputFiles())
+    assert emotions_after(first, revised) == emotions_after(first) == [("a", None), ("b", "sad")]
+    assert set(target.latest_detections.read().inputFiles()) == stored_files
+
+
 def test_sketches_stored_day_by_day_count_a_track_once_over_the_period(source_of, target):
     source = source_of(detections=[detection("23:59"), detection("2024-03-05 00:01"), detection("2024-03-05 09:00", 2)])
     upkeep.sketch_tracks(source, target, Dates.only(MONDAY))
