@@ -3,15 +3,17 @@
 import functools
 import json
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from doortally.llm.arrays import bounded_batches, bytes_of, offsets_of, pack, unpack
 from doortally.llm.runtime import Batches
@@ -21,8 +23,10 @@ from doortally.sources import files
 ID_TYPE = "<u4"
 
 _BATCH_BYTES = 6 << 20
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2048
+_REMEMBERED_WORDS = 600_000
+_WORDS_PER_CALL = 128
+# A space and then Latin letters, which a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 def default_tokenizer() -> str:
@@ -73,8 +77,8 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """The same ids for a plain byte-level tokenizer, several times faster: it sees each word only once.
 
-    Such a tokenizer never joins a space to the visible character before it, so a text can be cut there and its
-    words encoded apart. The ids of a bounded number of words are remembered from batch to batch.
+    Such a tokenizer never joins white space to the visible character before it, or punctuation to a letter before
+    it. So a text can be cut there, and its words encoded apart. A bounded number of words is remembered.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -82,7 +86,10 @@ class WordEncoder(TextEncoder):
         # A byte-level token is written with one character for each of its bytes.
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-        self._words = self._word_ids = pa.array([], pa.binary())
+        in_special_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._may_open = np.zeros(256, bool)
+        self._may_open[[ord(mark) for mark in " \n" + string.punctuation if mark not in in_special_tokens]] = True
+        self._known: dict[bytes, bytes] = {}
 
     @staticmethod
     def suits(definition: dict) -> bool:
@@ -96,7 +103,7 @@ class WordEncoder(TextEncoder):
             and sum(len(token) == 1 for token in model["vocab"]) >= 256
             and all(
                 all("!" <= character <= "~" for character in token["content"])
-                and not (token["lstrip"] or token["rstrip"])
+                and not (token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].isalpha())
                 for token in definition["added_tokens"]
             )
         )
@@ -105,33 +112,53 @@ class WordEncoder(TextEncoder):
         data, text_offsets = bytes_of(texts)
         if not len(data):
             return np.zeros(0, ID_TYPE), text_offsets
-        cuts = _word_cuts(data, text_offsets)
-        # Words are kept in the order in which they were first met, so the common ones are at the front.
-        self._words, self._word_ids = self._words[:_REMEMBERED_WORDS], self._word_ids[:_REMEMBERED_WORDS]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, pack(data, cuts)]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
-        self._words, self._word_ids = coded.dictionary, word_ids
-        ids, word_offsets = unpack(word_ids.take(coded.indices[known:]), ID_TYPE)
+        cuts = self._cuts(data, text_offsets)
+        coded = pack(data, cuts).dictionary_encode()
+        ids, word_offsets = unpack(self._ids_of_words(coded.dictionary).take(coded.indices), ID_TYPE)
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.string())
-        calls = (strings[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        each = (self._ids(call.to_numpy(zero_copy_only=False).tolist()) for call in calls)
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """The edges of the texts, and places at which the tokenizer is certain to begin anew."""
+        places = np.flatnonzero(self._may_open.take(data))
+        mark, last, second_last, third_last = (data.take(places - back, mode="clip") for back in range(4))
+        # In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+        after_visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+        opens = np.where(mark <= 0x20, after_visible, _is_letter(last))
+        line_starts = places[opens & (mark == 0x0A)] + 1
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[places[opens]] = is_cut[text_offsets] = True
+        is_cut[line_starts[_is_letter(data.take(line_starts, mode="clip"))]] = True
+        return np.flatnonzero(is_cut)
+
+    def _ids_of_words(self, different: pa.Array) -> pa.Array:
+        # Common words are met early, so the newest are the ones to forget.
+        while len(self._known) > _REMEMBERED_WORDS:
+            self._known.popitem()
+        words = different.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        unknown = np.flatnonzero(~ids.astype(bool))
+        new = different.take(unknown).cast(pa.string())
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for some, encode in ((is_plain, self._ids_of_plain), (~is_plain, self._ids)):
+            ids[unknown[some]] = self._encode_words(new.filter(some), encode).to_numpy(zero_copy_only=False)
+        self._known.update(zip(words[unknown], ids[unknown], strict=True))
+        return pa.array(ids, pa.binary())
+
+    def _ids_of_plain(self, words: list[str]) -> list[int]:
+        """Straight from the tokenizer's model. Splitting would find nothing, and take twice as long as the rest."""
+        spelled, tokenize = normalizers.ByteLevel().normalize_str("".join(words)), self.tokenizer.model.tokenize
+        space = spelled[0]
+        return [token.id for letters in spelled[1:].split(space) for token in tokenize(space + letters)]
+
+    def _encode_words(self, words: pa.Array, encode: Callable[[list[str]], list[int]]) -> pa.Array:
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        each = (encode(strings[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(each), ID_TYPE)
         return pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(words)[1]))
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and the spaces that follow a character which is certainly not white space."""
-    spaces = np.flatnonzero(data == 0x20)
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
-    may_be_blank = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~may_be_blank]] = is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
 
 
 @functools.lru_cache(maxsize=1)
