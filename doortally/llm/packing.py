@@ -3,8 +3,8 @@
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import count, islice
-from operator import attrgetter
+from itertools import chain, count, groupby, islice
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ _ARROW_PIECES = pa.schema(
     {"doc_id": "int64", "start": "int64", "doc_tokens": "int64", "ids": "binary"}
     | {"sequence_id": "int64", "offset": "int64", "leftover": "bool"}
 )
-# A sequence id is its task's number and then a counter of this many bits, whose top bit marks the final merge.
+# A sequence id is its partition's number and then a counter of this many bits, whose top bit marks the final merge.
 _COUNTER_BITS = 32
 _SEQUENCES_PER_BATCH = 2048
 
@@ -126,7 +126,8 @@ def pack_documents(
     leftovers = pieces.where("leftover")
     merges = (leftovers.where("offset = 0").count() * capacity) // merge_tokens + 1
     leftovers = leftovers.repartition(merges, "sequence_id").sortWithinPartitions(-length, "sequence_id", "offset")
-    packed = pieces.where("not leftover").union(map_batches(leftovers, _merge_leftovers, _PIECES, **limits))
+    merged = map_batches(leftovers.withColumn("merge", F.spark_partition_id()), _merge_leftovers, _PIECES, **limits)
+    packed = pieces.where("not leftover").union(merged)
     return packed.select("doc_id", "start", length.alias("length"), "doc_tokens", "sequence_id", "offset", "ids")
 
 
@@ -154,15 +155,11 @@ def _pack_partition(batches: Batches, vocabulary: Vocabulary, **limits: int) ->
 
 
 def _merge_leftovers(batches: Batches, **limits: int) -> Batches:
-    packer = BestFit(**limits)
-
-    def closed() -> Iterator[Window]:
-        for batch in batches:
-            for row in batch.select(Piece._fields).to_pylist():
-                yield from packer.place(Piece(**row))
-        yield from packer.drain()
-
-    return _rows(closed(), count((2 * TaskContext.get().partitionId() + 1) << (_COUNTER_BITS - 1)), leftover=False)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for merge, pieces in groupby(rows, itemgetter("merge")):
+        packer, numbers = BestFit(**limits), count((2 * merge + 1) << (_COUNTER_BITS - 1))
+        closed = (window for row in pieces for window in packer.place(Piece(*map(row.get, Piece._fields))))
+        yield from _rows(chain(closed, packer.drain()), numbers, leftover=False)
 
 
 def _rows(windows: Iterable[Window], numbers: Iterator[int], leftover: bool) -> Batches:

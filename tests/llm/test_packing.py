@@ -60,7 +60,7 @@ def test_every_id_lies_in_exactly_one_piece(fragmented, vocabulary, ids_of):
     rows = [*enumerate(texts), (20, texts[20]), (None, "without an id")]
     docs = corpus.with_clashing_columns(documents(fragmented, rows, partitions=6))
     packed = pack_documents(docs, vocabulary, capacity=64, open_windows=8, max_padding=2, merge_tokens=1000)
-    pieces = records(packed)
+    pieces = records(packed.coalesce(1))
 
     placed = Counter(
         (piece["doc_id"], piece["doc_tokens"], *place)
