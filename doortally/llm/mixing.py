@@ -43,7 +43,7 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_copies:
 
     ``copies`` is the rate rounded down or up, so that each source's words come within half a document of its
     target. It depends on the seed, but not on the order or the partitioning of the rows. Rows with the same source,
-    id and text are rounded alike, as one document. A null or wordless text gets no copies. The texts are never shuffled.
+    id and text are rounded alike, as one document. A null or wordless text gets no copies. Texts are never shuffled.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("The scale can't be negative, and at least one copy must be allowed.")

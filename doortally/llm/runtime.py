@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -22,23 +23,22 @@ Batches = Iterator[pa.RecordBatch]
 # Small row groups let several tasks share a file, and bound what a reader holds of long rows.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
+_SUPPLIED: WeakSet[SparkContext] = WeakSet()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, whether or not it is installed there."""
-    _ship_once(spark.sparkContext)
-
-
-@functools.cache
-def _ship_once(context: SparkContext) -> None:
-    spark, package, packed = SparkSession(context), Path(doortally.__file__).parent, io.BytesIO()
+    package, packed = Path(doortally.__file__).parent, io.BytesIO()
     # Run from an archive, the library was submitted with the application and is everywhere already.
-    if package.is_dir():
-        with zipfile.ZipFile(packed, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        location = f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
-        files.write_bytes(spark, location, packed.getvalue())
-        context.addPyFile(location)
+    if spark.sparkContext in _SUPPLIED or not package.is_dir():
+        return
+    with zipfile.ZipFile(packed, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    location = f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
+    files.write_bytes(spark, location, packed.getvalue())
+    spark.sparkContext.addPyFile(location)
+    _SUPPLIED.add(spark.sparkContext)
 
 
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: StructType | str, **arguments) -> DataFrame:

@@ -88,7 +88,8 @@ def test_no_documents_give_no_rows_and_too_many_sources_an_error(spark, monkeypa
 def test_query_brings_the_samples_sources_near_their_targets(spark, sample):
     docs = queries.read_table(spark, sample("sf0.1"), "documents").select("doc_id", "source")
     sources = by_source(records(queries.source_mix(spark, sample("sf0.1")).join(docs, "doc_id"))).values()
-    assert sum(own[0]["target"] for own in sources) == pytest.approx(1.5 * sum(own[0]["source_size"] for own in sources))
+    targets, sizes = (sum(own[0][name] for own in sources) for name in ("target", "source_size"))
+    assert targets == pytest.approx(1.5 * sizes)
     for own in sources:
         assert sum(row["taken"] for row in own) == pytest.approx(own[0]["target"], rel=0.02)
         assert all(row["taken"] <= 2 * row["size"] for row in own)

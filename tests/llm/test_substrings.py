@@ -49,7 +49,7 @@ def test_words_and_intervals_equal_those_from_a_dictionary(fragmented, width):
         kept = [word for word, gone in zip(words_of(text), marks, strict=True) if not gone]
         return doc_id, kept, len(marks), sum(marks), [{"start": run[0], "end": run[-1] + 1} for run in runs]
 
-    actual = [(row["doc_id"], words_of(row["text"]), row["n_words"], row["n_removed"], row["removed"]) for row in result]
+    actual = [(r["doc_id"], words_of(r["text"]), r["n_words"], r["n_removed"], r["removed"]) for r in result]
     assert sorted(actual, key=repr) == sorted((described(*row) for row in rows), key=repr)
 
 

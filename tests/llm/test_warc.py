@@ -38,7 +38,8 @@ def test_pages_come_back_through_revisits_and_across_files(fragmented, tmp_path)
 def test_the_smallest_id_responds_unless_the_payload_is_small(spark, tmp_path):
     rows = [(5, "u", "éé"), (3, "u", "éé"), (3, "u", "éé"), (None, "u", "éé"), (7, None, "abc"), (8, "a\r\nb é", "abc")]
     index = warc.write_archive(pages(spark, rows), str(tmp_path), min_revisit_bytes=4)
-    assert values(warc.read_records(index, str(tmp_path)), "page_id", "url", "payload_bytes", "refers_to", "payload") == [
+    records = warc.read_records(index, str(tmp_path))
+    assert values(records, "page_id", "url", "payload_bytes", "refers_to", "payload") == [
         *[(3, "u", 4, None, "éé".encode())] * 2,
         (5, "u", 4, 3, None),
         (7, None, 3, None, b"abc"),
@@ -48,13 +49,15 @@ def test_the_smallest_id_responds_unless_the_payload_is_small(spark, tmp_path):
 
 
 def test_the_index_points_at_gzip_members_in_the_standard_layout(spark, tmp_path):
-    index = warc.write_archive(pages(spark, [(1, "http://a.test/", "hi"), (2, "http://b.test/", "hi")]), str(tmp_path), NOON)
+    rows = [(1, "http://a.test/", "hi"), (2, "http://b.test/", "hi")]
+    index = warc.write_archive(pages(spark, rows), str(tmp_path), NOON)
     response, revisit = (
         gzip.decompress((tmp_path / "records" / file).read_bytes()[offset : offset + length]).decode().split("\r\n")
         for _, file, offset, length in values(index, "page_id", *Location._fields)
     )
     assert response[:2] == ["WARC/1.1", "WARC-Type: response"] and response[-4:] == ["", "hi", "", ""]
-    assert {"WARC-Date: 2024-03-04T12:00:00Z", "WARC-Payload-Digest: sha1:YIVV7ELYGQTASQUNN5I3FRNPJQF542SC"} < {*revisit}
+    assert "WARC-Date: 2024-03-04T12:00:00Z" in response
+    assert "WARC-Payload-Digest: sha1:YIVV7ELYGQTASQUNN5I3FRNPJQF542SC" in revisit
     assert response[2].replace("Record-ID", "Refers-To") in revisit and "hi" not in revisit
 
 
