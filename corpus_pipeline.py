@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences, in five stages. This file is part of ``doortally.llm``.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return rows with the columns that they were given.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new folder for the sequences>
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from doortally.llm import jaccard, language, mixing, packing, substrings
 from doortally.llm.queries import MIX_MAX_COPIES, MIX_SCALE, SEQUENCE_TOKENS, read_table, source_weights
 from doortally.llm.runtime import store
 from doortally.llm.tokens import Vocabulary
+from doortally.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    source, output = sys.argv[1:]
+    packing.assemble_sequences(run(build_session("corpus-pipeline"), source), SEQUENCE_TOKENS).write.parquet(output)
