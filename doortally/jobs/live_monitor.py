@@ -33,15 +33,15 @@ def run(
     poll = ALL_ARRIVALS if catch_up else Arrivals.poll_at(clock)
     # The files are listed before the lines are, so that none counts as read without having been.
     after, listing = side_by_side(spark, lambda: cursor.first_start(poll.after), source.export_files)
-    survey = cursor.survey(listing, arrivals := Arrivals(after, poll.through))
+    stock = cursor.take_stock(listing, arrivals := Arrivals(after, poll.through))
 
-    lines = export.decode(source.export_by_file().where(cursor.is_due(survey)), "line_counts", tz)
+    lines = export.decode(source.export_by_file().where(cursor.is_due(stock)), "line_counts", tz)
     with cached(lines.where(Arrivals(after).cover() | F.isnull("created_at"))) as lines:
         store_readings(lines, target, arrivals, tz)
         readings, masters = as_line_counts(target.readings.read_day(day)), source.masters()
         side_by_side(
             spark,
-            lambda: cursor.advance(survey, lines, arrivals),
+            lambda: cursor.advance(stock, lines, arrivals),
             lambda: publish_snapshot(target.monitor_state, monitor_state(readings, tz), masters, clock),
             lambda: publish_snapshot(target.monitor_peak, monitor_peak(readings, tz), masters, clock),
         )

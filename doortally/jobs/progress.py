@@ -83,21 +83,21 @@ class ExportCursor:
         self.start.replace(self.start.spark.range(1, numPartitions=1).select(F.lit(_micros(after)).alias("after_us")))
         return after
 
-    def survey(self, listing: DataFrame, arrivals: Arrivals) -> DataFrame:
+    def take_stock(self, listing: DataFrame, arrivals: Arrivals) -> DataFrame:
         """Add to a listing of each ``path`` and ``file`` what is logged about it, and whether it is ``due``."""
         is_due = F.isnull("after_us") | (F.col("after_us") > _micros(arrivals.after)) | arrivals.cover("next_due")
         return checkpoint(listing.join(self.files.read(), ["path", "file"], "left").withColumn("due", is_due))
 
     @staticmethod
-    def is_due(survey: DataFrame) -> Column:
+    def is_due(stock: DataFrame) -> Column:
         """A condition on ``file`` that holds for all files that are due. Spark opens no others."""
-        due = [file for (file,) in survey.where("due").select("file").take(_MAX_NAMED_FILES + 1)]
+        due = [file for (file,) in stock.where("due").select("file").take(_MAX_NAMED_FILES + 1)]
         return F.col("file").isin(due) if len(due) <= _MAX_NAMED_FILES else F.lit(True)
 
-    def advance(self, survey: DataFrame, lines: DataFrame, arrivals: Arrivals) -> None:
+    def advance(self, stock: DataFrame, lines: DataFrame, arrivals: Arrivals) -> None:
         """Log that ``arrivals`` were loaded from the due files, whose ``lines`` have ``file`` and ``created_at``."""
         ahead = lines.where(Arrivals(after=arrivals.through).cover() if arrivals.through else F.lit(False))
         next_due = ahead.groupBy("file").agg(F.min("created_at").alias("next_due"))
-        loaded = survey.where("due").drop("next_due").join(next_due, "file", "left")
+        loaded = stock.where("due").drop("next_due").join(next_due, "file", "left")
         loaded = loaded.withColumn("after_us", F.lit(_micros(arrivals.after)))
-        self.files.replace(loaded.unionByName(survey.where("not due")))
+        self.files.replace(loaded.unionByName(stock.where("not due")))
