@@ -25,20 +25,19 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from doortally.functions.numbers import quotient
-from doortally.llm.arrays import bounded_batches, groups_of, look_up, mix, offsets_of, owners_of, pack, ranges, unpack
+from doortally.llm.arrays import look_up, mix, offsets_of, owners_of, ranges, run_offsets, unpack
 from doortally.llm.blocks import BLOCK_BYTES, Blocks, bucket_of, senders, to_blocks, to_buckets
 from doortally.llm.columns import restore_row, whole_row
 from doortally.llm.runtime import Batches, map_batches, store, working_tables
 from doortally.llm.words import Words
 from doortally.operators.graph import connected_components
-from doortally.workspace import shuffle_partitions
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_SETS = "doc_id long, digest binary, size long, shared binary, typicality float, scan_cost double"
+_SETS = "doc_id long, digest binary, size long, shared array<long>, typicality float, scan_cost double"
 _POSTINGS = "signature long, node long, size long, max_partner long, typicality float"
-# Comparing with pivots goes on while it finds links and the lists still hold more open pairs than this per entry.
-_OPEN_PAIRS_PER_POSTING = 32
+# Comparing with pivots goes on while it finds links and the rest would take more meetings than this per list entry.
+_MEETINGS_PER_POSTING = 32
 # A list with more components than this is divided among several tasks.
 _COMPONENTS_PER_TILE = 256
 _POSTINGS_PER_BATCH = 1 << 19
@@ -202,7 +201,7 @@ def _rank(block: pa.Table, totals: pa.Table, bound: Threshold, width: int, bucke
             "doc_id": block["doc_id"],
             "digest": digests,
             "size": size,
-            "shared": pack(shingles, offsets),
+            "shared": pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64)),
             "typicality": (np.bincount(row, commonness, len(block)) / np.maximum(size, 1)).astype(np.float32),
             # A scan passes over connected sets in one step, so a list costs it far less than its length.
             "scan_cost": np.bincount(row, (1 + commonness) * in_prefix, len(block)).astype(np.float64),
@@ -222,9 +221,9 @@ def _signatures(batches: Batches, bound: Threshold, boundary: int) -> Batches:
     If a signature is the first that two sets share, they overlap in at most that and the shingles after it.
     This bounds the size of the sets that it could lead to, ``max_partner``.
     """
-    for batch in bounded_batches(batches, "shared", 4 << 20):
-        shingles, offsets = unpack(batch["shared"], np.uint64)
-        size = batch["size"].to_numpy()
+    for batch in batches:
+        shingles = batch["shared"].flatten().to_numpy().view(np.uint64)
+        size, offsets = batch["size"].to_numpy(), offsets_of(batch["shared"].value_lengths().to_numpy())
         prefix = np.diff(offsets) - bound.min_overlap(size) + 1
         first, row = ranges(offsets[:-1], prefix), owners_of(offsets_of(prefix))
 
@@ -234,7 +233,7 @@ def _signatures(batches: Batches, bound: Threshold, boundary: int) -> Batches:
 
         first, row = first[size[row] < boundary], row[size[row] < boundary]
         seconds = (offsets[:-1] + prefix)[row] - first
-        for start, end in pairwise(groups_of(offsets_of(seconds)[:-1] // _POSTINGS_PER_BATCH)[2]):
+        for start, end in pairwise(run_offsets(offsets_of(seconds)[:-1] // _POSTINGS_PER_BATCH)):
             one, owner = (np.repeat(column[start:end], seconds[start:end]) for column in (first, row))
             other = ranges(first[start:end] + 1, seconds[start:end])
             # Where one common shingle can be enough, the second of a subset may be the end of the set.
@@ -261,18 +260,24 @@ def _connect(postings: DataFrame, nodes: DataFrame, bound: Threshold, keep: Keep
     """The ``label`` of each ``node`` that is not the smallest of its component."""
     postings = postings.withColumn("label", F.col("node"))
     labels = postings.select("node", "label").limit(0)
-    affordable = _OPEN_PAIRS_PER_POSTING * postings.count()
+    budget = _MEETINGS_PER_POSTING * postings.count()
+
+    def affordable(rows: DataFrame) -> bool:
+        return (rows.agg(F.sum("meetings")).first()[0] or 0) <= budget
+
     while True:
         pairs, postings = _pair_with_pivots(postings, keep)
         links = keep(_similar(pairs, nodes, bound))
-        labels = _merged(labels, links, keep)
-        postings = keep(_labelled(postings.drop("label"), labels))
+        if not (exhausted := links.isEmpty()):
+            labels = keep(_merged(labels, links))
+            postings = keep(_labelled(postings.drop("label"), labels))
         groups, lists = _open_lists(postings, keep)
-        if links.isEmpty() or (lists.agg(F.sum("open_pairs")).first()[0] or 0) <= affordable:
-            break
-    if lists.isEmpty():
-        return labels
-    return _merged(labels, keep(_similar(_pair_across_components(postings, groups, lists), nodes, bound)), keep)
+        if exhausted or affordable(lists):
+            visits = keep(_visits(postings, groups, lists))
+            if exhausted or affordable(visits):
+                break
+    links = keep(_similar(_pair_with_visited(visits, postings), nodes, bound))
+    return labels if links.isEmpty() else _merged(labels, links)
 
 
 def _pair_with_pivots(postings: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
@@ -290,23 +295,27 @@ def _open_lists(postings: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     groups = keep(postings.groupBy("signature", "label").agg(*bounds, F.count("*").cast("double").alias("sets")))
     lists = groups.groupBy("signature").agg(
         F.ceil(F.count("*") / _COMPONENTS_PER_TILE).alias("tiles"),
-        ((F.sum("sets") ** 2 - F.sum(F.col("sets") ** 2)) / 2).alias("open_pairs"),
-        (F.count("*") > 1).alias("open"),
+        (F.sum("sets") * (F.count("*") - 1) / 2).alias("meetings"),
     )
-    return groups, keep(lists.where("open").drop("open"))
+    return groups, keep(lists.where("meetings > 0"))
 
 
-def _pair_across_components(postings: DataFrame, groups: DataFrame, lists: DataFrame) -> DataFrame:
-    """Every remaining pair that could link. A component is opened only for sets that its bounds allow."""
+def _visits(postings: DataFrame, groups: DataFrame, lists: DataFrame) -> DataFrame:
+    """Where a set has to look into another component of a list, because that component's bounds allow a link."""
     postings, groups = (rows.join(lists.select("signature", "tiles"), "signature") for rows in (postings, groups))
     tile = F.pmod(F.xxhash64("label"), F.col("tiles")).alias("tile")
-    components = groups.select("signature", tile, F.struct("label", "size", "max_partner").alias("other"))
-    visits = (
+    components = groups.select("signature", tile, F.struct("label", "size", "max_partner", "sets").alias("other"))
+    visited = [F.col("other.label").alias("visited"), F.col("other.sets").alias("meetings")]
+    return (
         postings.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .join(components, ["signature", "tile"])
         .where((F.col("label") > F.col("other.label")) & _sizes_allow())
-        .select("signature", F.col("other.label").alias("visited"), "node", "label", "size", "max_partner")
+        .select("signature", "node", "label", "size", "max_partner", *visited)
     )
+
+
+def _pair_with_visited(visits: DataFrame, postings: DataFrame) -> DataFrame:
+    """Every remaining pair that could link."""
     other = F.struct("node", "label", "size", "max_partner").alias("other")
     members = postings.select("signature", F.col("label").alias("visited"), other)
     return _pairs(visits.join(members, ["signature", "visited"]).where(_sizes_allow()))
@@ -324,30 +333,18 @@ def _pairs(meetings: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, nodes: DataFrame, bound: Threshold) -> DataFrame:
     """Compare the pairs exactly. Returns the links between their components, as ``node`` and ``other``."""
     sets = nodes.select("node", "size", "shared")
-    # Pairs are tiny rows until they get their sets, so Spark would merge them into too few tasks.
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node", "other_node")
     both = pairs.join(sets, "node").join(sets.toDF("other_node", "other_size", "other_shared"), "other_node")
-    return map_batches(both.drop("node", "other_node"), _verify, "node long, other long", bound=bound)
-
-
-def _verify(batches: Batches, bound: Threshold) -> Batches:
-    for batch in batches:
-        (one, ones), (other, others) = unpack(batch["shared"], np.uint64), unpack(batch["other_shared"], np.uint64)
-        overlap = np.zeros(len(batch), np.int64)
-        for pair in range(len(batch)):
-            union = np.sort(np.concatenate([one[ones[pair] : ones[pair + 1]], other[others[pair] : others[pair + 1]]]))
-            overlap[pair] = np.count_nonzero(union[1:] == union[:-1])
-        links = batch["other_size"].to_numpy() <= bound.max_partner(batch["size"].to_numpy(), overlap)
-        yield batch.select(["label", "other_label"]).filter(links).rename_columns(["node", "other"])
+    overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
+    sizes = F.col("size") + F.col("other_size")
+    links = both.where(overlap * (bound.numerator + bound.denominator) >= sizes * bound.numerator)
+    return links.select(F.col("label").alias("node"), F.col("other_label").alias("other"))
 
 
-def _merged(labels: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after joining the components that ``links`` connect."""
-    if links.isEmpty():
-        return labels
     merges = connected_components(links, []).withColumnRenamed("component", "label")
     moved = _labelled(labels.toDF("member", "node"), merges).select(F.col("member").alias("node"), "label")
-    return keep(moved.unionByName(merges))
+    return moved.unionByName(merges)
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
