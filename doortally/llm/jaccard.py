@@ -28,9 +28,9 @@ from doortally.functions.numbers import quotient
 from doortally.llm.arrays import look_up, mix, offsets_of, owners_of, ranges, run_offsets, unpack
 from doortally.llm.blocks import BLOCK_BYTES, Blocks, bucket_of, senders, to_blocks, to_buckets
 from doortally.llm.columns import restore_row, whole_row
+from doortally.llm.components import components_of
 from doortally.llm.runtime import Batches, map_batches, store, working_tables
 from doortally.llm.words import Words
-from doortally.operators.graph import connected_components
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -342,7 +342,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, bound: Threshold) -> DataFrame:
 
 def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The labels after joining the components that ``links`` connect."""
-    merges = connected_components(links, []).withColumnRenamed("component", "label")
+    merges = components_of(links).withColumnRenamed("component", "label")
     moved = _labelled(labels.toDF("member", "node"), merges).select(F.col("member").alias("node"), "label")
     return moved.unionByName(merges)
 

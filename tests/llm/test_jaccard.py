@@ -79,6 +79,7 @@ def test_a_crowd_of_near_copies_costs_comparisons_in_proportion(spark, monkeypat
         return compare(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_similar", counting)
+    monkeypatch.setattr("doortally.llm.components.LINKS_PER_TASK", 100)
     assert {component for *_, component in found(spark, rows)} == {0}
     assert sum(compared) < 10 * len(rows)
 
