@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from doortally.functions.numbers import array_literal
 from doortally.periods import EPOCH, MICROSECOND, Arrivals
 from doortally.sources.store import Table
-from doortally.workspace import checkpoint
 
 # In a stored range, this stands for a start that is left open.
 _BEGINNING = -(1 << 63)
@@ -86,11 +85,13 @@ class ExportCursor:
     def take_stock(self, listing: DataFrame, arrivals: Arrivals) -> DataFrame:
         """Add to a listing of each ``path`` and ``file`` what is logged about it, and whether it is ``due``."""
         is_due = F.isnull("after_us") | (F.col("after_us") > _micros(arrivals.after)) | arrivals.cover("next_due")
-        return checkpoint(listing.join(self.files.read(), ["path", "file"], "left").withColumn("due", is_due))
+        self.files.finish_swap()
+        return listing.join(self.files.read(), ["path", "file"], "left").withColumn("due", is_due)
 
-    @staticmethod
-    def is_due(stock: DataFrame) -> Column:
+    def is_due(self, stock: DataFrame) -> Column:
         """A condition on ``file`` that holds for all files that are due. Spark opens no others."""
+        if not self.files.exists():
+            return F.lit(True)
         due = [file for (file,) in stock.where("due").select("file").take(_MAX_NAMED_FILES + 1)]
         return F.col("file").isin(due) if len(due) <= _MAX_NAMED_FILES else F.lit(True)
 

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -23,19 +25,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a one-machine session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only a one-machine session may leave it unset. It then gets a new folder, which goes when this process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="doortally-")
+        folder = _own_local_folder()
     in_use = context.getCheckpointDir()
     if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
+def _own_local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="doortally-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder inside the shared one. It is removed when this application ends."""
     return files.make_temporary_folder(spark, shared_folder(spark))[0]

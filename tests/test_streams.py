@@ -53,6 +53,7 @@ def after_rough_ride(ahead, spark, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         # In so small a bitmap many untouched groups share a bit with a touched group, as they do at scale.
         patch.setattr(Touched, "WORDS", 4)
+        patch.setattr("doortally.streaming.merging.COMPACTION_INTERVAL", 1)
         yield ahead(test_batches_order_and_crashes_change_nothing, ride)
 
 
