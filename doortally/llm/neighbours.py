@@ -194,13 +194,22 @@ def _scan_cells(batches: Batches, k: int) -> Batches:
     for (number, asks), group in groupby(stretches(), itemgetter(0)):
         rows = map(itemgetter(1), group)
         if not asks:
-            held = _Cell(number, pa.Table.from_batches(rows))
+            held = _Cell(number, _possible_winners(pa.Table.from_batches(rows), k))
         elif held and held.number == number:
             step = _NUMBERS_AT_ONCE // len(held.ids) + 1
             for queries in rows:
                 yield from (held.nearest(queries.slice(start, step), k) for start in range(0, len(queries), step))
 
 
+def _possible_winners(rows: pa.Table, k: int) -> pa.Table:
+    """Of equal vectors, only the ``k`` smallest ids besides a query's own can be among its nearest."""
+    kind, ids = rows["vector"].combine_chunks().dictionary_encode().indices.to_numpy(), rows["id"].to_numpy()
+    order = np.lexsort([ids, kind])
+    id_number, kinds = owners_of(run_offsets(kind[order], ids[order])), run_offsets(kind[order])
+    smaller_ids = id_number - np.repeat(id_number[kinds[:-1]], np.diff(kinds))
+    return rows.take(np.sort(order[smaller_ids <= k]))
+
+
 class _Cell:
     def __init__(self, number: int, rows: pa.Table):
         self.number, self.ids, self.leaves = number, rows["id"].to_numpy(), rows["leaf"].to_numpy()
