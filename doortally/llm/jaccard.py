@@ -290,35 +290,49 @@ def _pair_with_pivots(postings: DataFrame, keep: Keep) -> tuple[DataFrame, DataF
 
 
 def _open_lists(postings: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-    """The loosest bounds of each component within a list, and the lists that hold several components."""
-    bounds = [F.min("size").alias("size"), F.max("max_partner").alias("max_partner")]
-    groups = keep(postings.groupBy("signature", "label").agg(*bounds, F.count("*").cast("double").alias("sets")))
+    """The loosest bounds of each component's hosts within a list, and the lists in which these meet other sets."""
+    hosts = [
+        F.count_if(_is_host()).cast("double").alias("hosts"),
+        F.min(F.when(_is_host(), F.col("size"))).alias("size"),
+        F.max(F.when(_is_host(), F.col("max_partner"))).alias("max_partner"),
+    ]
+    groups = keep(postings.groupBy("signature", "label").agg(*hosts, F.count("*").cast("double").alias("sets")))
+    has_hosts = F.col("hosts") > 0
     lists = groups.groupBy("signature").agg(
-        F.ceil(F.count("*") / _COMPONENTS_PER_TILE).alias("tiles"),
-        (F.sum("sets") * (F.count("*") - 1) / 2).alias("meetings"),
+        F.ceil(F.count_if(has_hosts) / _COMPONENTS_PER_TILE).alias("tiles"),
+        (F.sum("sets") * F.count_if(has_hosts) - F.sum(F.when(has_hosts, F.col("sets")))).alias("meetings"),
     )
-    return groups, keep(lists.where("meetings > 0"))
+    return groups.where(has_hosts), keep(lists.where("meetings > 0"))
 
 
 def _visits(postings: DataFrame, groups: DataFrame, lists: DataFrame) -> DataFrame:
-    """Where a set has to look into another component of a list, because that component's bounds allow a link."""
+    """Where a set has to look at another component's hosts in a list, because their bounds allow a link."""
     postings, groups = (rows.join(lists.select("signature", "tiles"), "signature") for rows in (postings, groups))
     tile = F.pmod(F.xxhash64("label"), F.col("tiles")).alias("tile")
-    components = groups.select("signature", tile, F.struct("label", "size", "max_partner", "sets").alias("other"))
-    visited = [F.col("other.label").alias("visited"), F.col("other.sets").alias("meetings")]
+    components = groups.select("signature", tile, F.struct("label", "size", "max_partner", "hosts").alias("other"))
+    label, visited = F.col("label"), F.col("other.label")
     return (
         postings.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .join(components, ["signature", "tile"])
-        .where((F.col("label") > F.col("other.label")) & _sizes_allow())
-        .select("signature", "node", "label", "size", "max_partner", *visited)
+        .where(F.when(_is_host(), label > visited).otherwise(label != visited) & _sizes_allow())
+        .withColumns({"visited": visited, "meetings": F.col("other.hosts")})
+        .select("signature", "node", "label", "size", "max_partner", "visited", "meetings")
     )
 
 
 def _pair_with_visited(visits: DataFrame, postings: DataFrame) -> DataFrame:
     """Every remaining pair that could link."""
     other = F.struct("node", "label", "size", "max_partner").alias("other")
-    members = postings.select("signature", F.col("label").alias("visited"), other)
-    return _pairs(visits.join(members, ["signature", "visited"]).where(_sizes_allow()))
+    hosts = postings.where(_is_host()).select("signature", F.col("label").alias("visited"), other)
+    return _pairs(visits.join(hosts, ["signature", "visited"]).where(_sizes_allow()))
+
+
+def _is_host() -> Column:
+    """Whether a set can be the smaller of a pair in this list.
+
+    Pages that share a template but too little else are not, and so never meet each other, however many they are.
+    """
+    return F.col("max_partner") >= F.col("size")
 
 
 def _sizes_allow() -> Column:

@@ -84,6 +84,20 @@ def test_a_crowd_of_near_copies_costs_comparisons_in_proportion(spark, monkeypat
     assert sum(compared) < 10 * len(rows)
 
 
+def test_pages_that_share_only_a_template_never_meet_each_other(spark, monkeypatch):
+    template, meetings, visit = prose(random.Random(5), 104), [], jaccard._visits
+    # The most similar pages have 100 of their 126 shingles in common.
+    rows = [(n, " ".join(template + [f"{n}.{word}" for word in range(13 + n % 10)])) for n in range(1500)]
+
+    def counting(postings, groups, lists):
+        meetings.extend(values(lists, "meetings"))
+        return visit(postings, groups, lists)
+
+    monkeypatch.setattr(jaccard, "_visits", counting)
+    assert all(doc_id == component for doc_id, _, component in found(spark, rows))
+    assert meetings == []
+
+
 def test_the_boundary_is_where_the_saving_from_subsets_peaks():
     costs = [(4, 1, 5), (9, 6, 4), (20, 10, 15), (90, 200, 60)]
     assert jaccard.cheapest_boundary(Row(max_size=a, subset_cost=b, scan_cost=c) for a, b, c in costs) == 21
