@@ -82,6 +82,13 @@ def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: i
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers are reused, and would otherwise each stay at their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def look_up(keys: np.ndarray, known: np.ndarray) -> np.ndarray:

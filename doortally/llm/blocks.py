@@ -11,6 +11,7 @@ A hash that is in every document thus costs one entry per block. The texts are s
 that exchange for steps 1 and 3, and every step is a function of its input alone, so any task can be rerun.
 """
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doortally.llm.arrays import groups_of, pack
+from doortally.llm.arrays import groups_of, pack, release_memory
 from doortally.llm.runtime import ship_library
 from doortally.workspace import shuffle_partitions
 
@@ -52,6 +53,7 @@ class Blocks:
     ) -> DataFrame:
         """Run the three steps. ``question`` and ``reply`` declare the packed columns that follow the addresses."""
         ship_library(self.rows.sparkSession)
+        ask, answer, finish = map(_releasing_memory, (ask, answer, finish))
         questions = self.rows.groupBy("block").applyInArrow(ask, f"bucket int, block int, {question}")
         replies = questions.groupBy("bucket").applyInArrow(answer, f"block int, {reply}")
         return self.rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(finish, result)
@@ -78,6 +80,17 @@ def to_blocks(block: np.ndarray, **columns: np.ndarray) -> pa.Table:
     return _parcels("block", block, columns)
 
 
+def _releasing_memory(step: Callable[..., pa.Table]) -> Callable[..., pa.Table]:
+    def run(*tables: pa.Table) -> pa.Table:
+        result = step(*tables)
+        release_memory()
+        return result
+
+    # Spark counts a step's parameters, and shows its name in query plans.
+    run.__signature__, run.__name__ = inspect.signature(step), step.__name__
+    return run
+
+
 def _parcels(name: str, address: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
     order, addresses, offsets = groups_of(address)
     packed = {column: pack(values[order], offsets) for column, values in columns.items()}

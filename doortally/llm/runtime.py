@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import doortally
+from doortally.llm.arrays import release_memory
 from doortally.sources import files
 from doortally.workspace import scratch_folder, temporary_folder
 
@@ -46,7 +47,8 @@ def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: StructTyp
     ship_library(rows.sparkSession)
 
     def run(batches: Batches) -> Batches:
-        return step(batches, **arguments)
+        yield from step(batches, **arguments)
+        release_memory()
 
     # Query plans show this name.
     run.__name__ = step.__name__

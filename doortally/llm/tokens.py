@@ -22,7 +22,7 @@ from doortally.sources import files
 # Ids travel as binary values of this type: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 128
 # A space and then Latin letters, which a byte-level tokenizer hands to its model in one piece.
@@ -87,8 +87,8 @@ class WordEncoder(TextEncoder):
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         in_special_tokens = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        self._may_open = np.zeros(256, bool)
-        self._may_open[[ord(mark) for mark in " \n" + string.punctuation if mark not in in_special_tokens]] = True
+        marks = set(" \n" + string.punctuation).difference(in_special_tokens)
+        self._may_open = bytes(chr(byte) in marks for byte in range(256))
         self._known: dict[bytes, bytes] = {}
 
     @staticmethod
@@ -119,7 +119,7 @@ class WordEncoder(TextEncoder):
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """The edges of the texts, and places at which the tokenizer is certain to begin anew."""
-        places = np.flatnonzero(self._may_open.take(data))
+        places = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._may_open), bool))
         mark, last, second_last, third_last = (data.take(places - back, mode="clip") for back in range(4))
         # In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
         after_visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
