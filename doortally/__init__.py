@@ -1,3 +1,3 @@
 """Footfall analytics for camera feeds on Apache Spark: how many came, when, for how long, and who."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
