@@ -29,7 +29,7 @@ from doortally.llm.arrays import look_up, mix, offsets_of, owners_of, ranges, ru
 from doortally.llm.blocks import BLOCK_BYTES, Blocks, bucket_of, senders, to_blocks, to_buckets
 from doortally.llm.columns import restore_row, whole_row
 from doortally.llm.components import components_of
-from doortally.llm.runtime import Batches, map_batches, store, working_tables
+from doortally.llm.runtime import Batches, map_batches, shuffles_released, store, working_tables
 from doortally.llm.words import Words
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -86,7 +86,8 @@ def similarity_components(
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
     with working_tables(docs.sparkSession) as keep:
-        sets = keep(_ranked_sets(docs, bound, shingle_words, block_bytes))
+        with shuffles_released(docs.sparkSession):
+            sets = keep(_ranked_sets(docs, bound, shingle_words, block_bytes))
         nodes = keep(_distinct_sets(sets))
         if boundary is None:
             boundary = cheapest_boundary(_costs_by_size(nodes, bound).collect())

@@ -24,6 +24,8 @@ Batches = Iterator[pa.RecordBatch]
 # Small row groups let several tasks share a file, and bound what a reader holds of long rows.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -66,6 +68,18 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each action's shuffle files when it ends, and not whenever the garbage is next collected."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``store`` whose tables are removed at the end of the block."""
