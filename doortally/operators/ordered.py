@@ -22,9 +22,9 @@ from doortally.functions.numbers import quotient
 from doortally.operators.numbering import in_even_sections
 from doortally.workspace import checkpoint, shuffle_partitions
 
-# A group with more rows than this is worth dividing among tasks.
+# A group with more rows than this is worth dividing among tasks. On eight cores, both ways cost the same here.
 HOT_GROUP_SETTING = "spark.doortally.hotGroupRows"
-HOT_GROUP_ROWS = 250_000
+HOT_GROUP_ROWS = 1_000_000
 
 
 def _hot_group_rows(spark: SparkSession) -> int:
