@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from doortally.functions.numbers import array_literal
-from doortally.llm.arrays import bounded_batches, offsets_of, pack, run_offsets, unpack
+from doortally.llm.arrays import offsets_of, pack, run_offsets, unpack
 from doortally.llm.rans import FrequencyTable
 from doortally.llm.runtime import Batches, map_batches, working_tables
 from doortally.llm.task_files import TaskFile, claim_folder, open_file
@@ -47,6 +47,11 @@ _INDEX = pa.schema(
     | {"start": "int64", "n_tokens": "int64", "min_doc_id": "int64", "max_doc_id": "int64"}
 )
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+# Tokenized documents that wait for the frequency table. A section ends with a row that has only its counts by id.
+_WAITING = pa.schema(
+    {"doc_id": "int64", "start": "int64", "n_tokens": "int64", "ids": "binary"}
+    | {"section": "int32", "counts": pa.map_(pa.int64(), pa.int64())}
+)
 
 
 def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tokens: int = 1 << 20) -> DataFrame:
@@ -57,20 +62,22 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, block_tok
     a hash of their text.
     """
     spark = docs.sparkSession
-    uri = claim_folder(spark, folder)
+    uri, id_type = claim_folder(spark, folder), vocabulary.narrowest_type()
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
 
     with working_tables(spark) as keep:
-        encoded = keep(map_batches(texts, _tokenize_section, f"{_DOCUMENTS}, section int", vocabulary=vocabulary))
-        counts = map_batches(encoded.select("ids"), _count_ids, "id long, count long")
+        schema = from_arrow_schema(_WAITING)
+        waiting = keep(map_batches(texts, _tokenize_section, schema, vocabulary=vocabulary, id_type=id_type))
+        counts = waiting.select("section", F.explode("counts").alias("id", "count"))
         table = FrequencyTable.from_counts(_sums_by_number(counts, "id", "count")).to_bytes()
         files.write_bytes(spark, f"{folder}/frequencies", table)
 
-        section_starts = offsets_of(_sums_by_number(encoded, "section", "n_tokens")).tolist()
+        section_starts = offsets_of(_sums_by_number(counts, "section", "count")).tolist()
+        encoded = waiting.where(F.isnotnull("start")).drop("counts")
         placed = encoded.withColumn("start", F.col("start") + array_literal(section_starts, "bigint")[F.col("section")])
-        options = {"folder": f"{uri}/blocks", "table": table, "block_tokens": block_tokens}
+        options = {"folder": f"{uri}/blocks", "table": table, "block_tokens": block_tokens, "id_type": id_type}
         map_batches(placed, _write_blocks, from_arrow_schema(_INDEX), **options).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
@@ -93,9 +100,10 @@ def read_tokens(blocks: DataFrame, folder: str) -> DataFrame:
     return map_batches(blocks, _read_blocks, _DOCUMENTS, folder=f"{files.uri_of(spark, folder)}/blocks", table=table)
 
 
-def encode_block(documents: pa.Table, table: FrequencyTable) -> bytes:
-    """One block for consecutive documents, given as ``doc_id``, ``start`` and ``ids``."""
-    ids, offsets = unpack(documents["ids"], ID_TYPE)
+def encode_block(documents: pa.Table, table: FrequencyTable, id_type: np.dtype | str = ID_TYPE) -> bytes:
+    """One block for consecutive documents, given as ``doc_id``, ``start`` and ``ids`` of ``id_type``."""
+    ids, offsets = unpack(documents["ids"], id_type)
+    ids = ids.astype(ID_TYPE, copy=False)
     states, words = table.encode(ids, lanes=len(ids) // _TOKENS_PER_LANE + 1)
     start, doc_ids = documents["start"][0].as_py(), documents["doc_id"]
     arrays = doc_ids.fill_null(0).to_numpy(), doc_ids.is_valid().to_numpy(), np.diff(offsets), states, words
@@ -130,22 +138,17 @@ def _sums_by_number(rows: DataFrame, number: str, amount: str) -> np.ndarray:
     return np.array([sums.get(n, 0) for n in range(max(sums, default=0) + 1)], np.int64)
 
 
-def _tokenize_section(batches: Batches, vocabulary: Vocabulary) -> Batches:
-    """Each document's ids, with its ``start`` within this partition."""
-    start = 0
+def _tokenize_section(batches: Batches, vocabulary: Vocabulary, id_type: np.dtype) -> Batches:
+    """Each document's ids, with its ``start`` within this partition; and at last how often each id occurred."""
+    section, start, counts = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
     for batch, ids, offsets in vocabulary.encode(batches):
-        section = np.full(len(batch), TaskContext.get().partitionId(), np.int32)
-        columns = [batch["doc_id"], start + offsets[:-1], np.diff(offsets), pack(ids, offsets), section]
-        yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids", "section"])
+        columns = [batch["doc_id"], start + offsets[:-1], np.diff(offsets), pack(ids.astype(id_type), offsets)]
+        yield pa.record_batch([*columns, [section] * len(batch), [None] * len(batch)], schema=_WAITING)
         start += len(ids)
-
-
-def _count_ids(batches: Batches) -> Batches:
-    counts = np.zeros(0, np.int64)
-    for batch in bounded_batches(batches, "ids", 8 << 20):
-        earlier, counts = counts, np.bincount(unpack(batch["ids"], ID_TYPE)[0], minlength=len(counts))
+        earlier, counts = counts, np.bincount(ids, minlength=len(counts))
         counts[: len(earlier)] += earlier
-    yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+    by_id = list(zip(np.flatnonzero(counts).tolist(), counts[counts > 0].tolist(), strict=True))
+    yield pa.RecordBatch.from_pylist([{"section": section, "counts": by_id}], _WAITING)
 
 
 def _blocks(batches: Batches, block_tokens: int) -> Iterator[tuple[int, pa.Table]]:
@@ -168,13 +171,14 @@ def _blocks(batches: Batches, block_tokens: int) -> Iterator[tuple[int, pa.Table
         yield run_start, pa.Table.from_batches(held)
 
 
-def _write_blocks(batches: Batches, folder: str, table: bytes, block_tokens: int) -> Batches:
+def _write_blocks(batches: Batches, folder: str, table: bytes, block_tokens: int, id_type: np.dtype) -> Batches:
     frequencies = FrequencyTable.from_bytes(table)
     for run_start, blocks in groupby(_blocks(batches, block_tokens), itemgetter(0)):
         entries = []
         with TaskFile(folder, f"{run_start:020}", ".rans") as file:
             for _, documents in blocks:
-                block, doc_ids = encode_block(documents, frequencies), documents["doc_id"].drop_null().to_pylist()
+                block = encode_block(documents, frequencies, id_type)
+                doc_ids = documents["doc_id"].drop_null().to_pylist()
                 entries.append(
                     {
                         "offset": file.append(block),

@@ -46,6 +46,11 @@ class Vocabulary:
         definition = files.read_bytes(spark, location or default_tokenizer()).decode()
         return cls(spark.sparkContext.broadcast(definition), end_id)
 
+    def narrowest_type(self) -> np.dtype:
+        """The smallest unsigned type that holds every id."""
+        ids = Tokenizer.from_str(self.definition.value).get_vocab().values()
+        return np.min_scalar_type(max(self.end_id, *ids)).newbyteorder("<")
+
     def encode(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Batches of bounded size, each with the ids of its ``text`` column and their offsets by row.
 

@@ -102,6 +102,15 @@ def test_damage_is_noticed_and_a_store_is_never_overwritten(spark, vocabulary, t
         token_store.decode_block(block, FrequencyTable.from_counts(np.ones(9, int)))
 
 
+@pytest.mark.parametrize(("end_id", "id_bytes"), [(65_535, 2), (65_536, 4)])
+def test_ids_at_the_edge_of_two_bytes_come_back(spark, ids_of, tmp_path, end_id, id_bytes):
+    vocabulary = tokens.Vocabulary.load(spark, end_id=end_id)
+    assert vocabulary.narrowest_type().itemsize == id_bytes
+    index = token_store.write_tokens(documents(spark, [(1, "some words")]), str(tmp_path), vocabulary)
+    (stored,) = records(token_store.read_tokens(index, str(tmp_path)))
+    assert np.frombuffer(stored["ids"], "<u4").tolist() == [*ids_of("some words")[:-1], end_id]
+
+
 def test_no_documents_give_an_empty_store(spark, vocabulary, tmp_path):
     index = token_store.write_tokens(documents(spark, []), str(tmp_path), vocabulary)
     assert token_store.read_tokens(index, str(tmp_path)).isEmpty()
