@@ -42,8 +42,9 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_copies:
     above ``max_copies`` times its source's size; the excess goes to the others by weight.
 
     ``copies`` is the rate rounded down or up, so that each source's words come within half a document of its
-    target. It depends on the seed, but not on the order or the partitioning of the rows. Rows with the same source,
-    id and text are rounded alike, as one document. A null or wordless text gets no copies. Texts are never shuffled.
+    target, and mostly within a few words. It depends on the seed, but not on the order or the partitioning of the
+    rows. Rows with the same source, id and text are rounded alike, as one document. A null or wordless text gets no
+    copies. Texts are never shuffled.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("The scale can't be negative, and at least one copy must be allowed.")
@@ -60,9 +61,10 @@ def plan_mix(docs: DataFrame, weights: Weights, scale: float = 1.0, max_copies:
         measured = _numbered(measured.where("size > 0"), names)
         tilts = _solve_tilts(keep(measured.groupBy("number", "size").count()), sizes, targets, max_copies)
         rate = _rate(tilts, max_copies)
-        cutoffs = _rounding_cutoffs(measured.withColumn("rate", rate), targets)
+        cutoffs, exceptions = _plan_rounding(measured.withColumn("rate", rate), targets)
 
-    rounds_up = F.coalesce(_reluctance() <= _of_source(cutoffs), F.lit(False))
+    is_exception = F.coalesce(_reluctance() == _of_source(exceptions), F.lit(False))
+    rounds_up = _within(_reluctance(), cutoffs) != is_exception
     results = {
         "size": F.col("size"),
         "source_size": _of_source(sizes, "bigint"),
@@ -139,8 +141,8 @@ def _reluctance() -> Column:
     return F.when(fraction > 0, F.log(F.col("draw") / (1 - F.col("draw"))) - F.log(fraction / (1 - fraction)))
 
 
-def _rounding_cutoffs(rated: DataFrame, targets: list[float]) -> list[float | None]:
-    """For each source, the reluctance up to which documents round up, so that its words come nearest its target."""
+def _plan_rounding(rated: DataFrame, targets: list[float]) -> tuple[list[float | None], list[float | None]]:
+    """For each source, the reluctance up to which documents round up, and that of one which goes the other way."""
     rated = rated.withColumn("reluctance", _reluctance())
     open_size = F.when(F.col("reluctance").isNotNull(), F.col("size")).otherwise(0)
     sums = rated.groupBy("number").agg(F.sum(F.floor("rate") * F.col("size")), F.sum(open_size)).collect()
@@ -151,8 +153,23 @@ def _rounding_cutoffs(rated: DataFrame, targets: list[float]) -> list[float | No
     in_line = rated.dropna(subset="reluctance").groupBy("number", "reluctance").agg(F.sum("size").alias("size"))
     in_line = totals_before(in_line, ["number", "reluctance"], {"before": F.col("size")})
     middle = F.col("before") - _of_source(list(accumulate(open_sizes, initial=0)), "bigint") + F.col("size") / 2
-    cutoffs = dict(in_line.where(middle <= _of_source(missing)).groupBy("number").agg(F.max("reluctance")).collect())
-    return [cutoffs.get(number) for number in range(len(targets))]
+    front, cutoffs = in_line.where(middle <= _of_source(missing)), [None] * len(targets)
+    for number, cutoff, words in front.groupBy("number").agg(F.max("reluctance"), F.sum("size")).collect():
+        cutoffs[number], missing[number] = cutoff, missing[number] - words
+    return cutoffs, _best_exceptions(in_line, cutoffs, missing)
+
+
+def _best_exceptions(in_line: DataFrame, cutoffs: list[float | None], missing: list[float]) -> list[float | None]:
+    """The reluctance of the document that, rounded the other way, makes up most of what its source is still off by."""
+    change = F.when(_within(F.col("reluctance"), cutoffs), -F.col("size")).otherwise(F.col("size"))
+    helpful = in_line.withColumn("miss", F.abs(_of_source(missing) - change))
+    helpful = helpful.where(F.col("miss") < F.abs(_of_source(missing)))
+    best = dict(helpful.groupBy("number").agg(F.min(F.struct("miss", "reluctance"))["reluctance"]).collect())
+    return [best.get(number) for number in range(len(cutoffs))]
+
+
+def _within(reluctance: Column, cutoffs: list[float | None]) -> Column:
+    return F.coalesce(reluctance <= _of_source(cutoffs), F.lit(False))
 
 
 def _source_sizes(measured: DataFrame) -> tuple[list[str | None], list[int]]:

@@ -91,5 +91,5 @@ def test_query_brings_the_samples_sources_near_their_targets(spark, sample):
     targets, sizes = (sum(own[0][name] for own in sources) for name in ("target", "source_size"))
     assert targets == pytest.approx(1.5 * sizes)
     for own in sources:
-        assert sum(row["taken"] for row in own) == pytest.approx(own[0]["target"], rel=0.02)
+        assert sum(row["taken"] for row in own) == pytest.approx(own[0]["target"], rel=0.002)
         assert all(row["taken"] <= 2 * row["size"] for row in own)
