@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import DAY, SECOND, wall_micros
 from doortally.functions.numbers import array_literal
 from doortally.operators.detections import timed_detections
+from doortally.operators.joins import salted_join
+from doortally.operators.ordered import hot_groups
 from doortally.periods import start_of_last_week
 from doortally.schemas import CAMERA, CAMERA_DAY, CAMERA_DDL, TRACK
 from doortally.sources.store import Table
@@ -58,7 +60,8 @@ class LongStayModel:
         camera = Window.partitionBy(CAMERA)
         other_days = days.withColumns({name: F.sum(name).over(camera) - F.col(name) for name in stays})
         features, label = array_to_vector(F.array(_features())), F.col("long_stay").cast("double")
-        examples = sightings.join(other_days, CAMERA_DAY).select(features.alias("features"), label.alias("label"))
+        examples = salted_join(sightings, other_days, CAMERA_DAY, hot_groups(sightings, CAMERA_DAY), TRACK)
+        examples = examples.select(features.alias("features"), label.alias("label"))
 
         intercept, weights = 0.0, []
         if not sightings.isEmpty():
@@ -73,7 +76,8 @@ class LongStayModel:
         log_odds = sum((weight * feature for weight, feature in zip(weights, _features())), F.lit(intercept))
         # The last digits depend on the order in which the gradients were added up.
         probability = F.round(1 / (1 + F.exp(-log_odds)), 6).alias("probability")
-        return sightings.join(self.cameras.read(), CAMERA, "left").select(*sightings.columns, probability)
+        known = salted_join(sightings, self.cameras.read(), CAMERA, hot_groups(sightings, CAMERA), TRACK, "left")
+        return known.select(*sightings.columns, probability)
 
 
 def backtest_last_week(detections: DataFrame, model_folder: str) -> DataFrame:

@@ -5,6 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doortally.operators.joins import fits_broadcast, salted_join
+from doortally.operators.ordered import hot_groups
+from doortally.workspace import checkpoint
+
 
 class Masters(NamedTuple):
     """The master lists: ``clients(id, name)`` and ``zones(id, zone_name)``, each id at most once."""
@@ -17,11 +21,17 @@ def enrich_names(report: DataFrame, masters: Masters) -> DataFrame:
     """Put ``client_name`` after ``client_id`` and ``zone_name`` after ``zone_id``; null if unlisted.
 
     Apply it last, to aggregated rows. The lists grow with the business, so there is no broadcast
-    hint: Spark broadcasts them while they are below its size threshold and shuffles them beyond it.
+    hint: Spark broadcasts them while they are below its size threshold. Beyond it the report is
+    stored and weighed first, and the rows of a dominant client or zone are spread over all tasks.
     """
     clients = masters.clients.select(F.col("id").alias("client_id"), F.col("name").alias("client_name"))
     zones = masters.zones.select(F.col("id").alias("zone_id"), "zone_name")
     columns = list(report.columns)
     columns.insert(columns.index("client_id") + 1, "client_name")
     columns.insert(columns.index("zone_id") + 1, "zone_name")
-    return report.join(clients, "client_id", "left").join(zones, "zone_id", "left").select(columns)
+    if fits_broadcast(clients) and fits_broadcast(zones):
+        return report.join(clients, "client_id", "left").join(zones, "zone_id", "left").select(columns)
+    named = report = checkpoint(report)
+    for key, names in (("client_id", clients), ("zone_id", zones)):
+        named = salted_join(named, names, [key], hot_groups(report, [key]), report.columns, "left")
+    return named.select(columns)

@@ -31,22 +31,23 @@ def _hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_groups(rows: DataFrame, keys: Sequence[str], weight: Column | str | None = None) -> Column | None:
     """The condition that a row is in a hot group, or None if there is none. Costs one aggregate over the keys.
 
     Only the largest groups, twice as many as there are shuffle partitions, can be hot: any other is
     below half a partition's fair share. Groups are known by a hash here, since a collision would merely
-    treat an ordinary group as hot.
+    treat an ordinary group as hot. If the rows are summaries, ``weight`` says how many each stands for.
     """
     spark, group = rows.sparkSession, F.xxhash64(*keys)
-    large = rows.groupBy(group).count().where(F.col("count") > _hot_group_rows(spark))
+    size = F.count("*") if weight is None else F.sum(weight)
+    large = rows.groupBy(group).agg(size.alias("count")).where(F.col("count") > _hot_group_rows(spark))
     hot = [code for code, _ in large.orderBy(F.desc("count")).take(2 * shuffle_partitions(spark))]
     return group.isin(hot) if hot else None
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
     """``compute`` of the ordinary groups' rows, together with ``compute`` of the hot groups' rows."""
-    hot = _hot_groups(rows, keys)
+    hot = hot_groups(rows, keys)
     if hot is None:
         return compute(rows.repartition(*keys), Groups(tuple(keys)))
     ordinary = compute(rows.where(~hot).repartition(*keys), Groups(tuple(keys)))
@@ -55,7 +56,7 @@ def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of the whole group to each of its rows."""
-    hot = _hot_groups(rows, keys)
+    hot = hot_groups(rows, keys)
     in_place = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
     if hot is None:
         return rows.withColumns(in_place)

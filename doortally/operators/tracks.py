@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from doortally.functions.clock import FIVE_MINUTES, wall_micros
 from doortally.functions.numbers import floor_to
-from doortally.operators.votes import score_votes, label_votes, winning
+from doortally.operators.joins import salted_join
+from doortally.operators.ordered import hot_groups
+from doortally.operators.votes import label_votes, score_votes, winning
 from doortally.schemas import TRACK
+from doortally.workspace import checkpoint
 
 SPAN = ["time_in", "time_out", "duration_us"]
 PERSON = ["gender", "age", "emotion", "confidence"]
@@ -99,6 +102,12 @@ def split_appearances(frames: DataFrame) -> DataFrame:
 
 
 def number_appearances(frames: DataFrame) -> DataFrame:
-    """Give every frame the ``appearance_no`` that :func:`split_appearances` puts it under."""
-    numbers = _appearance_parts(frames).select(*TRACK, "part", "appearance_no")
-    return frames.withColumn("part", _part()).join(numbers, [*TRACK, "part"]).drop("part")
+    """Give every frame the ``appearance_no`` that :func:`split_appearances` puts it under.
+
+    A camera whose clock is stuck can put any number of frames into one part. Those are spread over all tasks.
+    """
+    keys = [*TRACK, "part"]
+    parts = checkpoint(_appearance_parts(frames).select(*keys, "appearance_no", "sightings"))
+    hot = hot_groups(parts, keys, "sightings")
+    numbered = salted_join(frames.withColumn("part", _part()), parts.drop("sightings"), keys, hot, frames.columns)
+    return numbered.drop("part")

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from doortally import workspace
+from doortally.operators.names import Masters, enrich_names
 from doortally.operators.numbering import number_rows
 from doortally.operators.ordered import HOT_GROUP_SETTING, per_group
 from doortally.operators.pairing import pair_fifo
+from doortally.operators.tracks import number_appearances
 from doortally.periods import Dates
 from doortally.plans.catalog import QUERIES
+from doortally.schemas import TRACK
 from doortally.sources.feeds import Source
 from tests.rows import crossing
 
@@ -61,6 +64,33 @@ def test_master_lists_are_not_broadcast_beyond_the_size_threshold(session, sampl
     assert "Broadcast" not in plan_of(QUERIES["monitor_peak"](session, sample("sf0.001")))
 
 
+@pytest.fixture
+def unaided(session):
+    """A session in which Spark neither broadcasts nor splits a skewed join, and 1,000 rows make a key hot."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    session.conf.set(HOT_GROUP_SETTING, "1000")
+    return session
+
+
+def test_a_dominant_client_gets_its_names_in_many_tasks(unaided):
+    number = F.when(F.col("id") < 9000, 0).otherwise(F.col("id"))
+    report = unaided.range(10_000).withColumns({"client_id": number, "zone_id": number})
+    listed = unaided.range(9500).select(F.col("id").cast("int"), F.col("id").cast("string").alias("name"))
+    named = workspace.checkpoint(enrich_names(report, Masters(listed, listed.toDF("id", "zone_name"))))
+    right = "client_name <=> zone_name AND client_name <=> if(client_id < 9500, string(client_id), NULL)"
+    assert named.count() == named.where(right).distinct().count() == 10_000
+    assert largest_share(named) < 0.5
+
+
+def test_the_frames_of_a_stuck_clock_are_numbered_in_many_tasks(unaided):
+    seen_at = F.expr("timestamp_ntz '2024-03-04 10:00:00' + if(id < 9990, interval 0 hour, interval 1 hour)")
+    frames = unaided.range(10_000).withColumns({**dict.fromkeys(TRACK, F.shiftright("id", 20)), "seen_at": seen_at})
+    numbered = workspace.checkpoint(number_appearances(frames))
+    assert dict(numbered.groupBy("appearance_no").count().collect()) == {1: 9990, 2: 10}
+    assert largest_share(numbered) < 0.55
+
+
 def test_a_hot_group_is_spread_over_tasks_and_still_runs_in_order(session):
     session.conf.set(HOT_GROUP_SETTING, "1000")
     rows = session.range(40_000).withColumn("key", F.when(F.col("id") < 30_000, -1).otherwise(F.col("id")))
