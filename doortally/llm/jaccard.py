@@ -31,6 +31,8 @@ from doortally.llm.columns import restore_row, whole_row
 from doortally.llm.components import components_of
 from doortally.llm.runtime import Batches, map_batches, shuffles_released, store, working_tables
 from doortally.llm.words import Words
+from doortally.operators.joins import salted_join
+from doortally.operators.ordered import hot_groups
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -98,7 +100,8 @@ def similarity_components(
         classes = keep(_labelled(nodes.select("node", "digest"), labels).select("digest", "label"))
         first_ids = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).join(classes, "digest")
         names = keep(first_ids.groupBy("label").agg(F.min("doc_id").alias("component_id")))
-        named = members.join(classes.join(names, "label"), "digest", "left")
+        classes = salted_join(classes, names, ["label"], hot_groups(classes, ["label"]), ["digest"])
+        named = salted_join(members, classes, ["digest"], hot_groups(members, ["digest"]), ["doc_id"], "left")
         return store(named.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
@@ -284,8 +287,10 @@ def _connect(postings: DataFrame, nodes: DataFrame, bound: Threshold, keep: Keep
 def _pair_with_pivots(postings: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """Pair each list's most typical set with its other sets. Also returns the lists without those pivots."""
     pivot = F.max(F.struct("typicality", "node", "label", "size", "max_partner")).alias("other")
-    lists = postings.groupBy("signature").agg(pivot, (F.min("label") < F.max("label")).alias("open"))
-    rest = postings.join(keep(lists.where("open").drop("open")), "signature")
+    is_open = (F.min("label") < F.max("label")).alias("open")
+    lists = keep(postings.groupBy("signature").agg(pivot, is_open, F.count("*").alias("sets")).where("open"))
+    hot = hot_groups(lists, ["signature"], "sets")
+    rest = salted_join(postings, lists.select("signature", "other"), ["signature"], hot, ["node"])
     rest = keep(rest.where(F.col("node") != F.col("other.node")))
     return _pairs(rest.where((F.col("label") != F.col("other.label")) & _sizes_allow())), rest.drop("other")
 

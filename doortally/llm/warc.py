@@ -23,11 +23,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from doortally.llm.arrays import bounded_batches
 from doortally.llm.runtime import Batches, map_batches, working_tables
 from doortally.llm.task_files import TaskFile, claim_folder, open_file
+from doortally.operators.joins import salted_join
+from doortally.operators.ordered import hot_groups
 from doortally.sources import files
 from doortally.workspace import shuffle_partitions
 
 RESPONSE, REVISIT = "response", "revisit"
 
+# In deciding whether a payload's copies are too many for one task, a page counts as this many narrow rows.
+_ROWS_PER_PAGE = 100
+
 _DESCRIPTION = {"page_id": "int64", "url": "string", "record_type": "string", "payload_digest": "string"}
 _INDEX = pa.schema(_DESCRIPTION | {"file": "string", "offset": "int64", "length": "int64"})
 _RECORDS = pa.schema(_DESCRIPTION | {"payload_bytes": "int64", "refers_to": "int64", "payload": "binary"})
@@ -77,7 +82,9 @@ def write_archive(
         .where("pages > 1")
     )
     with working_tables(spark) as keep:
-        records = pages.join(keep(originals), "content", "left")
+        originals = keep(originals)
+        hot = hot_groups(originals, ["content"], F.col("pages") * _ROWS_PER_PAGE)
+        records = salted_join(pages, originals, ["content"], hot, ["page_id", "url"], "left")
         records = records.select("page_id", "url", "payload", F.nullif("original", "page_id").alias("refers_to"))
         options = {
             "folder": f"{uri}/records",
@@ -113,7 +120,9 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
     needed = responses.join(selected.select("payload_digest").distinct(), "payload_digest")
     records = read_records(needed.dropDuplicates(["payload_digest"]), folder)
     payloads = records.select("payload_digest", F.col("payload").cast("string").alias("html"))
-    return selected.select("page_id", "url", "payload_digest").join(payloads, "payload_digest").drop("payload_digest")
+    page, digest = ["page_id", "url"], ["payload_digest"]
+    hot = hot_groups(selected, digest, F.lit(_ROWS_PER_PAGE))
+    return salted_join(selected.select(*page, *digest), payloads, digest, hot, page).drop(*digest)
 
 
 def coalesce_ranges(locations: Iterable[Location], max_gap: int, max_read: int) -> Iterator[list[Location]]:

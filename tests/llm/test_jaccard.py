@@ -62,6 +62,13 @@ def test_components_equal_those_of_all_pairs_wherever_the_boundary_lies(both_res
     assert actual == expected
 
 
+def test_salting_hot_copies_and_lists_changes_no_component(hot_spark):
+    dice = random.Random(4)
+    base = prose(dice, 120)
+    texts = [" ".join(edited(dice, base, n % 3)) for n in range(45)] + [None, "alone"] * 8
+    assert found(hot_spark, rows := list(enumerate(texts))) == by_all_pairs(rows)
+
+
 def test_exactly_four_fifths_links_and_so_does_a_very_long_text(spark):
     words, long = prose(random.Random(1), 15), prose(random.Random(2), 200_000)
     texts = [words[:12], words[:14], words[4:], words[4:-3], long, long[:160_001], long[40_000:]]

@@ -12,6 +12,7 @@ import pytest
 from doortally.llm import queries, warc
 from doortally.llm.task_files import TaskFile
 from doortally.llm.warc import Location
+from doortally.operators.ordered import HOT_GROUP_SETTING
 from tests.llm import corpus
 from tests.rows import values
 
@@ -35,6 +36,18 @@ def test_pages_come_back_through_revisits_and_across_files(fragmented, tmp_path)
     assert values(warc.read_pages(index.where("page_id = 70"), folder), *PAGES.names) == [rows[70]]
 
 
+def test_the_copies_of_a_hot_payload_are_written_by_many_tasks(hot_spark, tmp_path):
+    session = hot_spark.newSession()
+    for setting in (HOT_GROUP_SETTING, "spark.sql.adaptive.coalescePartitions.enabled"):
+        session.conf.set(setting, hot_spark.conf.get(setting))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(n, f"https://example.org/{n}", "Not found") for n in range(200)]
+    index = warc.write_archive(pages(session, rows), str(tmp_path))
+    assert len(set(values(index, "file"))) > 2
+    assert values(index.where("record_type = 'response'"), "page_id") == [0]
+    assert values(warc.read_pages(index, str(tmp_path)), *PAGES.names) == rows
+
+
 def test_the_smallest_id_responds_unless_the_payload_is_small(spark, tmp_path):
     rows = [(5, "u", "éé"), (3, "u", "éé"), (3, "u", "éé"), (None, "u", "éé"), (7, None, "abc"), (8, "a\r\nb é", "abc")]
     index = warc.write_archive(pages(spark, rows), str(tmp_path), min_revisit_bytes=4)
