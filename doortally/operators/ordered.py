@@ -4,7 +4,8 @@ A window sorts a whole group in one task. That is the cheapest plan for ordinary
 bottleneck when one camera is a third of a feed. :func:`per_group` therefore weighs the groups first
 and runs the same computation in two ways:
 
-* Ordinary groups are shuffled once by their key. Every later step is a window or aggregate in place.
+* Ordinary groups are shuffled once by their key, into more tasks the more rows they have. Every later
+  step is a window or aggregate in place.
 * Hot groups are range-partitioned into *sections*. Windows run inside the sections in parallel, and a
   small second window carries one summary from each section to the next.
 
@@ -13,6 +14,7 @@ A computation sees neither. It asks its :class:`Groups` for a :class:`Timeline`
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -26,6 +28,11 @@ from doortally.workspace import checkpoint, shuffle_partitions
 HOT_GROUP_SETTING = "spark.doortally.hotGroupRows"
 HOT_GROUP_ROWS = 1_000_000
 
+# A task gets about this many rows of ordinary groups. Spark would size it by compressed bytes, but a row that
+# is a dozen bytes in the shuffle takes hundreds in each of the sorts and aggregates that follow.
+TASK_ROWS_SETTING = "spark.doortally.taskRows"
+TASK_ROWS = 200_000
+
 
 def _hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
@@ -38,19 +45,34 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], weight: Column | str | None
     below half a partition's fair share. Groups are known by a hash here, since a collision would merely
     treat an ordinary group as hot. If the rows are summaries, ``weight`` says how many each stands for.
     """
-    spark, group = rows.sparkSession, F.xxhash64(*keys)
+    return _weigh(rows, keys, weight)[0]
+
+
+def _weigh(rows: DataFrame, keys: Sequence[str], weight: Column | str | None = None) -> tuple[Column | None, int]:
+    """The condition of :func:`hot_groups`, and the number of rows in all other groups."""
+    spark, group, count = rows.sparkSession, F.xxhash64(*keys), F.col("count")
     size = F.count("*") if weight is None else F.sum(weight)
-    large = rows.groupBy(group).agg(size.alias("count")).where(F.col("count") > _hot_group_rows(spark))
-    hot = [code for code, _ in large.orderBy(F.desc("count")).take(2 * shuffle_partitions(spark))]
-    return group.isin(hot) if hot else None
+    sizes = rows.groupBy(group.alias("code")).agg(size.alias("count"))
+    large = F.collect_list(F.when(count > _hot_group_rows(spark), F.struct(count, "code")))
+    largest = F.slice(F.sort_array(large, asc=False), 1, 2 * shuffle_partitions(spark))
+    hot, total = sizes.agg(largest, F.zeroifnull(F.sum(count))).first()
+    return group.isin([one.code for one in hot]) if hot else None, total - sum(one["count"] for one in hot)
+
+
+def _partitioned(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle ``count`` rows by group, into tasks of bounded size that keep all cores equally busy."""
+    spark = rows.sparkSession
+    tasks = count / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(ceil(tasks / cores) * cores, *keys) if tasks > 1 else rows.repartition(*keys)
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, "Groups"], DataFrame]) -> DataFrame:
     """``compute`` of the ordinary groups' rows, together with ``compute`` of the hot groups' rows."""
-    hot = hot_groups(rows, keys)
+    hot, count = _weigh(rows, keys)
     if hot is None:
-        return compute(rows.repartition(*keys), Groups(tuple(keys)))
-    ordinary = compute(rows.where(~hot).repartition(*keys), Groups(tuple(keys)))
+        return compute(_partitioned(rows, keys, count), Groups(tuple(keys)))
+    ordinary = compute(_partitioned(rows.where(~hot), keys, count), Groups(tuple(keys)))
     return ordinary.unionByName(compute(rows.where(hot), HotGroups(tuple(keys))))
 
 

@@ -25,20 +25,24 @@ BUSY_CROWD = 5
 def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per zone, the number of stays and their mean and longest dwell under each of the five policies."""
     return (
-        per_group(pairable(crossings, tz), CAMERA_DAY, _dwells_by_policy)
+        per_group(pairable(crossings, tz), CAMERA_DAY, _totals_by_policy)
         .groupBy(*ZONE, "policy")
         .agg(
             F.sum("entries").alias("entries"),
-            F.count("dwell_us").alias("pairs"),
-            rounded_mean("dwell_us").alias("avg_dwell_us"),
-            F.max("dwell_us").alias("max_dwell_us"),
+            F.zeroifnull(F.sum("pairs")).alias("pairs"),
+            rounded_ratio(F.sum("total_us"), F.sum("pairs")).alias("avg_dwell_us"),
+            F.max("longest_us").alias("max_dwell_us"),
         )
         .where(F.col("entries") > 0)
     )
 
 
-def _dwells_by_policy(crossings: DataFrame, cameras: Groups) -> DataFrame:
-    """The ``dwell_us`` of every policy's stays, and beside them the ``entries`` that each policy was given."""
+def _totals_by_policy(crossings: DataFrame, cameras: Groups) -> DataFrame:
+    """Per zone, the totals of every policy's stays, and beside them the ``entries`` that each policy was given.
+
+    Each policy is summed up before the union. Spark runs equally partitioned branches of a union in
+    the same tasks, so a union of the stays themselves would put the sorts of all policies into each.
+    """
     genders = cameras.finer("gender")
     steps = cameras.shared(count_steps(crossings, genders.keys))
     pooled_steps = steps.groupBy(*cameras.keys, "time").agg(
@@ -48,12 +52,21 @@ def _dwells_by_policy(crossings: DataFrame, cameras: Groups) -> DataFrame:
         *(F.lit("latest"), micros_between("latest_entry", "time_out")),
         *(F.lit("earliest"), micros_between("earliest_entry", "time_out")),
     )
-    return union_all(
+    stays = [
         fifo_stays(steps, genders).select(*ZONE, F.lit("fifo").alias("policy"), "dwell_us"),
         fifo_stays(pooled_steps, cameras).select(*ZONE, F.lit("pooled").alias("policy"), "dwell_us"),
         lifo_stays(steps, genders).select(*ZONE, F.lit("lifo").alias("policy"), "dwell_us"),
         entry_runs(steps, genders).select(*ZONE, F.explode(run_dwells).alias("policy", "dwell_us")),
-        steps.select(*ZONE, F.explode(F.lit(POLICIES)).alias("policy"), "entries"),
+    ]
+    totals = [
+        F.count("dwell_us").alias("pairs"),
+        exact_sum("dwell_us").alias("total_us"),
+        F.max("dwell_us").alias("longest_us"),
+    ]
+    entries = steps.groupBy(ZONE).agg(F.sum("entries").alias("entries"))
+    return union_all(
+        *(some.groupBy(*ZONE, "policy").agg(*totals) for some in stays),
+        entries.withColumn("policy", F.explode(F.lit(POLICIES))),
     )
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from doortally import workspace
 from doortally.operators.names import Masters, enrich_names
 from doortally.operators.numbering import number_rows
-from doortally.operators.ordered import HOT_GROUP_SETTING, per_group
+from doortally.operators.ordered import HOT_GROUP_SETTING, TASK_ROWS_SETTING, per_group
 from doortally.operators.pairing import pair_fifo
 from doortally.operators.tracks import number_appearances
 from doortally.periods import Dates
 from doortally.plans.catalog import QUERIES
+from doortally.reports.dwell import pairing_policy_comparison
 from doortally.schemas import TRACK
 from doortally.sources.feeds import Source
 from tests.rows import crossing
@@ -104,6 +105,24 @@ def test_a_hot_group_is_spread_over_tasks_and_still_runs_in_order(session):
     assert largest_share(hot) < 0.5
 
 
+@pytest.mark.parametrize("count", [20_000, 80_000])
+def test_ordinary_groups_get_more_tasks_as_they_grow_and_not_larger_ones(spark, count):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "1000")
+    rows = session.range(count).withColumn("key", F.shiftright("id", 2))
+    ranked = per_group(rows, ["key"], lambda some, groups: groups.timeline(some, "id").sums_before(rank=F.lit(1)).rows)
+    right = ranked.where("rank = id % 4")
+    assert right.count() == count
+    assert largest_share(right) * count < 1500
+
+
+def test_no_task_sorts_for_more_than_one_pairing_policy(source_of):
+    crossings = source_of(crossings=[crossing("10:00", "in"), crossing("10:01", "out")]).crossings()
+    below_union = plan_of(pairing_policy_comparison(crossings)).partition("Union")[2]
+    branches = [re.findall("Exchange|Window", branch) for branch in below_union.split("FileScan")]
+    assert [steps[0] for steps in branches if "Window" in steps] == ["Exchange"] * 4
+
+
 def test_a_mass_of_copies_is_counted_and_then_unfolded_in_parallel(session, source_of):
     session.conf.set(HOT_GROUP_SETTING, "500")
     folder = source_of(crossings=[crossing("10:00", "in"), crossing("10:01", "out")] * 20_000).folder
