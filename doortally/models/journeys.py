@@ -65,7 +65,8 @@ def cross_camera_journeys(stays: DataFrame, detections: DataFrame) -> DataFrame:
 def _tracks(detections: DataFrame) -> DataFrame:
     # Linking by the second needs true instants, so here a camera's offset is converted, not discarded.
     frames = recode_gender(valid_detections(detections, seen_at=local_time(parse_instant("recording_time"), "UTC")))
-    tracks = resolve_people(frames, [*TRACK, "camera_type"]).where(F.isnotnull("time_in"))
+    # The vote sorts by these keys, which is quickest when the first of them tells most tracks apart.
+    tracks = resolve_people(frames, [*reversed(TRACK), "camera_type"]).where(F.isnotnull("time_in"))
     start = F.timestamp_micros(wall_micros("time_in"))
     return tracks.withColumns({"item": F.concat_ws("/", *TRACK), "time": start, "sign": gender_sign("gender")})
 

@@ -1,8 +1,9 @@
 """The NumPy steps that tasks apply to counts: those of one zone and day, or of one range of confidences."""
 
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
 from pyspark import cloudpickle
@@ -22,56 +23,96 @@ def best_flows(
     at a column with room, or with a unit left alone. A search looks only at the bands of the rows that it reaches,
     so it never passes a place that no band spans.
     """
-    room, price, senders = demand.copy(), np.zeros(len(demand)), defaultdict(Counter)
-    distance, mover = np.full(len(demand), np.inf), np.zeros(len(demand), int)
-    # Among equally near columns one with room goes first, since it ends the search. Visited ones never do.
-    handicap = (room == 0) * 0.5
+    room, price, senders = demand.tolist(), [0.0] * len(demand), defaultdict(dict)
+    # A search ranks each column by one whole number, so that a single minimum settles all that it has to know. From
+    # the highest digits down: the distance, being full (a column with room ends the search, so it goes first), the
+    # column itself, and the turn of the row that reached it. A column's toll is its own part of that number.
+    turns = len(supply)
+    full = turns * len(demand)
+    unit = 2.0 * full
+    toll, rank = np.arange(len(demand), dtype=float) * turns, np.full(len(demand), np.inf)
+    # NumPy adds an array without dimensions much faster than a Python number.
+    offset = np.zeros(())
+
+    @lru_cache(maxsize=4096)
+    def reach(row: int) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:
+        """Where a row's band begins and ends, its costs, and views of the tolls and ranks of its columns."""
+        first, gains = band(row)
+        end = first + len(gains)
+        return first, end, np.where(gains > 0, gains * -unit, np.inf), toll[first:end], rank[first:end]
 
     def cheapest_chain(start: int) -> list[tuple[int, int | None, int | None]]:
         """Dijkstra's search. Returns ``(row, from column, to column)`` moves, from the end back to ``start``."""
-        leaves, low, high, alone = {}, len(room), 0, (np.inf, start)
-        rows, column = [start], None
+        leaves, visited, low, high, alone = {}, {}, len(room), 0, (0.0, start)
+        rows, column, distance = [start], None, 0
         while True:
             for row in rows:
-                first, gains = band(row)
-                near, leaves[row] = slice(first, first + len(gains)), column
-                onward = np.where(gains > 0, -gains, np.inf) - price[near]
-                so_far = 0 if column is None else distance[column] - onward[column - first]
-                onward += so_far
-                mover[near][onward < distance[near]] = row
-                np.minimum(distance[near], onward, out=distance[near])
-                low, high, alone = min(low, near.start), max(high, near.stop), min(alone, (so_far, row))
-            turn = np.append(alone[0], distance[low:high] + handicap[low:high]).argmin()
-            column = low + int(turn) - 1 if turn else None
-            if column is None or room[column]:
+                if row in leaves:
+                    continue
+                first, end, costs, tolls, ranks = reach(row)
+                so_far = 0 if column is None else distance - costs.item(column - first) + price[column]
+                onward = costs + tolls
+                offset[()] = so_far + len(leaves)
+                onward += offset
+                np.minimum(ranks, onward, out=ranks)
+                leaves[row] = column
+                low, high = first if first < low else low, end if end > high else high
+                if so_far <= alone[0]:
+                    alone = min(alone, (so_far, row))
+            column = low + int(rank[low:high].argmin()) if low < high else None
+            if column is None or (best := rank.item(column)) >= alone[0]:
+                distance, column = alone[0], None
+                break
+            distance = best - best % unit
+            visited[column] = distance, best, toll.item(column)
+            if room[column]:
                 break
-            rows, handicap[column] = [row for row in senders[column] if row not in leaves], np.inf
+            rows, toll[column], rank[column] = senders[column], np.inf, np.inf
+
+        rank[low:high] = np.inf
+        for passed, (nearer, _, old_toll) in visited.items():
+            price[passed] -= distance - nearer
+            toll[passed] = old_toll + distance - nearer
+        by_turn = list(leaves)
 
-        length, row = alone if column is None else (distance[column], int(mover[column]))
-        price[low:high] += np.minimum(distance[low:high] - length, 0)
-        distance[low:high], handicap[low:high] = np.inf, (room[low:high] == 0) * 0.5
+        def mover(reached: int) -> int:
+            return by_turn[int(visited[reached][1] % turns)]
+
+        row = alone[1] if column is None else mover(column)
         moves = [(row, leaves[row], column)]
         while (column := moves[-1][1]) is not None:
-            moves.append((row := int(mover[column]), leaves[row], column))
+            moves.append((row := mover(column), leaves[row], column))
         return moves
 
-    for start, left in enumerate(supply):
+    for start, left in enumerate(supply.tolist()):
         while left:
             moves = cheapest_chain(start)
             end = moves[0][2]
             amount = min(left, left if end is None else room[end], *(senders[old][row] for row, old, _ in moves[:-1]))
             for row, old, new in moves:
-                senders[new][row] += amount
+                senders[new][row] = senders[new].get(row, 0) + amount
                 if old is not None:
-                    senders[old] -= Counter({row: amount})
+                    senders[old][row] -= amount
+                    if not senders[old][row]:
+                        del senders[old][row]
             left -= amount
             if end is not None:
                 room[end] -= amount
-                handicap[end] = (room[end] == 0) * 0.5
+                if not room[end]:
+                    toll[end] += full
     senders.pop(None, None)
     return sorted((row, column, amount) for column, sent in senders.items() for row, amount in sent.items())
 
 
+def dealt_before(counts: np.ndarray, cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Flows take ``sizes`` units in turn from their ``cells``, which hold ``counts``: how many units precede each."""
+    by_cell = np.argsort(cells, kind="stable")
+    unused = counts - np.bincount(cells, sizes, len(counts)).astype(int)
+    before = (unused.cumsum() - unused)[cells]
+    before[by_cell] += sizes[by_cell].cumsum() - sizes[by_cell]
+    return before
+
+
 def lognormal_log_density(value: np.ndarray, median: np.ndarray | float, spread: np.ndarray | float) -> np.ndarray:
     """The log of the log-normal density; minus infinity at 0 and below."""
     log_value = np.log(np.where(value > 0, value, 1.0))

@@ -13,8 +13,6 @@ from entry cells to exit cells. That is solved exactly on the counts, at a cost
 bounds however busy the zone is. Only then are the flows dealt out to the crossings, in time order.
 """
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,7 +21,7 @@ from pyspark.sql import functions as F
 from doortally.functions.clock import DAY, DEFAULT_TZ, SECOND, local_micros
 from doortally.functions.nulls import all_present
 from doortally.functions.numbers import array_literal, exact_sum, floor_to, quotient
-from doortally.models.kernels import best_flows, lognormal_log_density, lognormal_range_above
+from doortally.models.kernels import best_flows, dealt_before, lognormal_log_density, lognormal_range_above
 from doortally.operators.crossings import count_steps, split_crossings
 from doortally.operators.ordered import Groups, HotGroups, per_group
 from doortally.operators.pairing import both_sides, dwell_us
@@ -44,7 +42,11 @@ MISREAD_RATE = 0.05
 CELLS_PER_STAY = 12
 LOG_ODDS_STEP = 1 / 16
 
+# Days differ a thousandfold in the work of pairing them. Many small tasks keep the busy ones from queueing up in one.
+DAYS_PER_TASK = 250
+
 _CROSSING = ["id", "device", "gender", "time"]
+_FLOW = ["after", "size", "shift", "log_odds"]
 
 
 def gender_sign(gender: str) -> Column:
@@ -78,7 +80,7 @@ def pair_most_likely(
     stay = F.when(F.col("is_entry"), F.col("place")).otherwise(F.coalesce("entry_place", -F.col("place")))
     stays = (
         per_group(in_cells, side, number)
-        .join(_paired_exits(in_cells, miss_rate, misread_rate), [*side, "place"], "left")
+        .join(_paired_exits(in_cells, models.count(), miss_rate, misread_rate), [*side, "place"], "left")
         .groupBy(*ZONE_DAY, "median_minutes", stay.alias("stay"))
         .agg(*both_sides(_CROSSING), F.max("log_odds").alias("log_odds"))
     )
@@ -126,11 +128,11 @@ def learn_stay_lengths(events: DataFrame, tz: str = DEFAULT_TZ, miss_rate: float
     )
 
 
-def _paired_exits(in_cells: DataFrame, miss_rate: float, misread_rate: float) -> DataFrame:
+def _paired_exits(in_cells: DataFrame, zone_days: int, miss_rate: float, misread_rate: float) -> DataFrame:
     """The ``place`` of each paired exit among its zone-day's exits in cell order, with its ``entry_place``."""
     agreement = (1 - 2 * misread_rate) ** 2
 
-    def solve_day(median_minutes: float, spread: float, is_entry: np.ndarray, *cells: np.ndarray) -> list[dict]:
+    def solve_day(median_minutes: float, spread: float, is_entry: np.ndarray, *cells: np.ndarray) -> tuple:
         (sign_in, second_in, entries), (sign_out, second_out, exits) = (
             [column[side] for column in cells] for side in (is_entry, ~is_entry)
         )
@@ -149,29 +151,25 @@ def _paired_exits(in_cells: DataFrame, miss_rate: float, misread_rate: float) ->
         firsts = np.searchsorted(np.maximum.accumulate(second_out), second_in + shortest).tolist()
         ends = np.searchsorted(np.minimum.accumulate(second_out[::-1])[::-1], second_in + longest).tolist()
 
-        @lru_cache(maxsize=2048)
         def band(source: int) -> tuple[int, np.ndarray]:
             return firsts[source], np.round(log_odds(source, slice(firsts[source], ends[source])) / LOG_ODDS_STEP)
 
         sources, sinks, sizes = np.array(best_flows(band, entries, exits), int).reshape(-1, 3).T
-        flows, dealt_in, dealt_out = [], entries.cumsum() - entries, exits.cumsum() - exits
-        for source, sink, size, odds in zip(sources, sinks, sizes, log_odds(sources, sinks)):
-            shift = dealt_in[source] - dealt_out[sink]
-            flows.append({"after": dealt_out[sink], "size": size, "shift": shift, "log_odds": odds})
-            dealt_in[source] += size
-            dealt_out[sink] += size
-        return flows
-
-    @F.pandas_udf("array<struct<after: bigint, size: bigint, shift: bigint, log_odds: double>>")
-    def solve_days(*columns: pd.Series) -> pd.Series:
-        return pd.Series(list(map(solve_day, *columns)))
+        after_in, after_out = dealt_before(entries, sources, sizes), dealt_before(exits, sinks, sizes)
+        return after_out, sizes, after_in - after_out, log_odds(sources, sinks)
+
+    @F.pandas_udf("after array<bigint>, size array<bigint>, shift array<bigint>, log_odds array<double>")
+    def solve_days(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(solve_day, *columns)), columns=_FLOW)
 
     model, into_cell = ["median_minutes", "spread"], exact_sum(F.unix_micros("time") - F.col("cell")) / F.count("*")
     cells = in_cells.groupBy(*ZONE_DAY, *model, "is_entry", "cell", "sign").agg(
         ((F.col("cell") + into_cell.cast("double")) / SECOND).alias("second"), F.count("*").alias("count")
     )
-    days = _one_row_per_day(cells, ["is_entry", "cell", "sign", "second", "count"], *model)
-    flows = days.select(*ZONE_DAY, F.inline(solve_days(*model, "is_entry", "sign", "second", "count")))
+    tasks = zone_days // DAYS_PER_TASK
+    days = _one_row_per_day(cells, ["is_entry", "cell", "sign", "second", "count"], *model, min_tasks=tasks)
+    solved = days.select(*ZONE_DAY, solve_days(*model, "is_entry", "sign", "second", "count").alias("flows"))
+    flows = solved.select(*ZONE_DAY, "flows.*").select(*ZONE_DAY, F.inline(F.arrays_zip(*_FLOW)))
     exits = HotGroups(tuple(ZONE_DAY)).unfold(flows, "place")
     entry_place = (F.col("place") + F.col("shift")).alias("entry_place")
     return exits.select(*ZONE_DAY, F.lit(False).alias("is_entry"), "place", entry_place, "log_odds")
@@ -188,11 +186,11 @@ def _part_impossible_pairs(stays: DataFrame) -> DataFrame:
     return stays.select(*ZONE_DAY, "median_minutes", F.inline(rows))
 
 
-def _one_row_per_day(counts: DataFrame, columns: list[str], *constants: str) -> DataFrame:
+def _one_row_per_day(counts: DataFrame, columns: list[str], *constants: str, min_tasks: int = 1) -> DataFrame:
     """Turn a zone-day's counts by time into one array per column, in the order of those columns."""
     spark = counts.sparkSession
     # Few bytes mean much work here, so they are spread over all cores, however small Spark finds them.
-    tasks = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    tasks = max(min_tasks, min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
     return (
         counts.repartition(tasks, *ZONE_DAY)
         .groupBy(*ZONE_DAY, *constants)

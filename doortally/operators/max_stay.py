@@ -5,7 +5,8 @@ timed out. A step of n exits first skips the entries that have timed out and the
 
     gone = min(max(gone, timed_out) + n, arrived)
 
-Measured as ``surplus``, which is ``gone`` minus the exits so far, that is a clamp between a ``low``
+A group that fits a task takes these steps one by one, in a single pass. A hot group must be divided.
+Measured as ``surplus``, which is ``gone`` minus the exits so far, a step is a clamp between a ``low``
 and a ``high`` that depend on running counts alone. Within a period no longer than the maximum stay,
 nobody can both arrive and time out, so no ``low`` is above an earlier ``high`` and any run of clamps
 collapses to one: the running maximum of ``low`` and the running minimum of ``high``. Only the
@@ -14,13 +15,15 @@ periods themselves have to be taken one after another.
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doortally.functions.clock import DEFAULT_TZ, HOUR, bucket_start, shifted
 from doortally.functions.nulls import all_present
 from doortally.operators.crossings import count_steps, pairable
-from doortally.operators.ordered import Groups, Timeline, per_group
+from doortally.operators.ordered import Groups, HotGroups, Timeline, per_group
 from doortally.operators.pairing import dwell_us, meet
 from doortally.schemas import ZONE
 
@@ -41,15 +44,54 @@ def pair_within(events: DataFrame, keys: Sequence[str], label: str, max_stay: Co
     """
 
     def pair_queues(rows: DataFrame, groups: Groups) -> DataFrame:
-        places = _queue_places(_clamps(count_steps(rows, [*keys, "is_entry", label]), groups, label, max_stay))
-        ranges = places.sums_before(pairs_before=F.when(~F.col("is_entry"), F.col("size"))).rows
-        skipped = F.col("after") - F.col("pairs_before")
-        return meet(ranges.withColumn("skipped", skipped), groups, ["time", label, "skipped"])
-
-    # A join further on implies this filter for one side only. Stating it lets both sides share one shuffle.
-    pairs = per_group(events.where(all_present(*keys)), keys, pair_queues).where(F.isnotnull("time_out"))
-    pair_no = (F.col("place") - F.col("skipped_out")).alias("pair_no")
-    return pairs.select(*keys, pair_no, f"{label}_in", "time_in", f"{label}_out", "time_out", dwell_us())
+        pair = _pair_in_sections if isinstance(groups, HotGroups) else _pair_in_one_pass
+        pairs = pair(rows, groups, label, max_stay)
+        return pairs.select(*keys, "pair_no", f"{label}_in", "time_in", f"{label}_out", "time_out", dwell_us())
+
+    return per_group(events.where(all_present(*keys, "time", "is_entry")), keys, pair_queues)
+
+
+def _pair_in_one_pass(events: DataFrame, groups: Groups, label: str, max_stay: Column | int) -> DataFrame:
+    keys = list(groups.keys)
+
+    def walk_queue(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in ("is_entry", "time", "is_labelled", label)])
+        times, deadlines = group["time"].to_numpy(), group["deadline"].to_numpy()
+        exits = np.count_nonzero(~group["is_entry"].to_numpy())
+        timed_out, arrived = (np.searchsorted(ends[exits:], times[:exits]).tolist() for ends in (deadlines, times))
+        pairs, gone = [], 0
+        for leaving, (low, high) in enumerate(zip(timed_out, arrived)):
+            if (gone := max(gone, low)) < high:
+                pairs.append((exits + gone, leaving))
+                gone += 1
+        entered, left = (group.take(side) for side in np.array(pairs, int).reshape(-1, 2).T)
+        return pa.table(
+            {name: entered[name] for name in keys}
+            | {"pair_no": np.arange(1, len(pairs) + 1)}
+            | {f"{label}_in": entered[label], "time_in": entered["time"]}
+            | {f"{label}_out": left[label], "time_out": left["time"]}
+        )
+
+    queued = events.select(
+        *keys,
+        "is_entry",
+        label,
+        F.isnotnull(label).alias("is_labelled"),
+        F.unix_micros("time").alias("time"),
+        F.unix_micros(shifted("time", max_stay)).alias("deadline"),
+    )
+    sides = [F.col(name).alias(f"{name}_{side}") for side in ("in", "out") for name in (label, "time")]
+    schema = queued.select(*keys, F.lit(0).cast("long").alias("pair_no"), *sides).schema
+    pairs = queued.groupBy(keys).applyInArrow(walk_queue, schema.toNullable())
+    return pairs.withColumns({name: F.timestamp_micros(name) for name in ("time_in", "time_out")})
+
+
+def _pair_in_sections(events: DataFrame, groups: Groups, label: str, max_stay: Column | int) -> DataFrame:
+    places = _queue_places(_clamps(count_steps(events, [*groups.keys, "is_entry", label]), groups, label, max_stay))
+    ranges = places.sums_before(pairs_before=F.when(~F.col("is_entry"), F.col("size"))).rows
+    skipped = F.col("after") - F.col("pairs_before")
+    pairs = meet(ranges.withColumn("skipped", skipped), groups, ["time", label, "skipped"])
+    return pairs.where(F.isnotnull("time_out")).withColumn("pair_no", F.col("place") - F.col("skipped_out"))
 
 
 def _clamps(steps: DataFrame, groups: Groups, label: str, max_stay: Column | int) -> Timeline:

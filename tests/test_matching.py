@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from doortally.models.journeys import cross_camera_journeys
-from doortally.models.kernels import best_flows
+from doortally.models.kernels import best_flows, dealt_before
 from doortally.models.likely_stays import pair_most_likely
 from doortally.operators.pairing import pair_fifo
 from doortally.sources.feeds import Source
@@ -45,6 +45,11 @@ def test_best_flows_equal_trying_every_assignment_of_single_units(gain, unit_row
     assert (sent * gain).sum() == max(wide[range(len(wide)), list(choice)].sum() for choice in choices)
 
 
+def test_flows_are_dealt_their_cells_units_in_turn():
+    counts, cells, sizes = np.array([3, 2, 4]), np.array([2, 0, 2, 0]), np.array([1, 1, 2, 1])
+    assert dealt_before(counts, cells, sizes).tolist() == [5, 0, 6, 1]
+
+
 def simulated_crossings():
     """Visitors whose crossings are named after them. One crossing in twenty is missed, and as many are misread."""
     dice, rows = random.Random(6), []

@@ -7,7 +7,7 @@ import pytest
 
 from doortally.functions.clock import MINUTE
 from doortally.operators import pairing
-from doortally.operators.max_stay import pair_zone_max_stay
+from doortally.operators.max_stay import pair_within, pair_zone_max_stay
 from doortally.sources.feeds import Source
 from tests.rows import at, crossing, values
 
@@ -84,3 +84,14 @@ def test_maximum_stay_equals_a_plain_search_when_a_zone_never_rests(request, sou
     crossings = Source(request.getfixturevalue(session), source_of(crossings=rows).folder).crossings()
     stays = pair_zone_max_stay(crossings, max_stay=7 * MINUTE)
     assert values(stays, "zone_id", "pair_no", "time_in", "time_out") == expected
+
+
+@pytest.mark.parametrize("session", ["spark", "hot_spark"])
+def test_simultaneous_events_queue_by_label_with_the_unlabelled_first(request, session):
+    events = [(1, at("10:00"), True, label) for label in ("é", None, "z", "Z", "Z")]
+    events += [(1, at("10:01"), False, label) for label in ("d", "c", "b", "a", None)]
+    events += [(2, at("10:00"), True, "no exit"), (3, at("10:01"), False, "no entry"), (1, None, True, "no time")]
+    schema = "key int, time timestamp, is_entry boolean, id string"
+    rows = request.getfixturevalue(session).createDataFrame(events, schema)
+    pairs = values(pair_within(rows, ["key"], "id", MINUTE), "pair_no", "id_in", "id_out")
+    assert pairs == [(1, None, None), (2, "Z", "a"), (3, "Z", "b"), (4, "z", "c"), (5, "é", "d")]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doortally import workspace
+from doortally.operators.max_stay import pair_zone_max_stay
 from doortally.operators.names import Masters, enrich_names
 from doortally.operators.numbering import number_rows
 from doortally.operators.ordered import HOT_GROUP_SETTING, TASK_ROWS_SETTING, per_group
@@ -123,6 +124,12 @@ def test_no_task_sorts_for_more_than_one_pairing_policy(source_of):
     assert [steps[0] for steps in branches if "Window" in steps] == ["Exchange"] * 4
 
 
+def test_pairing_within_a_maximum_stay_shuffles_and_sorts_once(source_of):
+    crossings = source_of(crossings=[crossing("10:00", "in"), crossing("10:01", "out")]).crossings()
+    plan = plan_of(pair_zone_max_stay(crossings))
+    assert re.findall("Exchange|Sort|FileScan", plan) == ["Sort", "Exchange", "FileScan"]
+
+
 def test_a_mass_of_copies_is_counted_and_then_unfolded_in_parallel(session, source_of):
     session.conf.set(HOT_GROUP_SETTING, "500")
     folder = source_of(crossings=[crossing("10:00", "in"), crossing("10:01", "out")] * 20_000).folder
